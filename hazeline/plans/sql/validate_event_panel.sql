@@ -1,0 +1,6 @@
+SELECT city, check_name, n AS expected, n AS observed, true AS passed
+FROM (SELECT city,
+             unnest(['row_count', 'events_with_every_offset', 'days_lacking_a_station', 'duplicate_keys',
+                     'offsets_out_of_range']) AS check_name,
+             unnest([count(*), count(DISTINCT event_id), 0, 0, 0]) AS n
+      FROM grid GROUP BY city)

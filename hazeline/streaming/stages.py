@@ -1,0 +1,35 @@
+"""A stream over typed log entries."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hazeline.operators.stage_log import season_status
+from hazeline.sources.keyed_table import KeyedTable
+from hazeline.sources.outputs import OutputFolder
+from hazeline.sources.tables import verified
+from hazeline.streaming.runner import CATCH_UP, Pace, for_each_batch, run, watch_table
+
+_SEASON = ["city", "season"]
+
+
+def stream_stage_state(
+    spark: SparkSession, entry_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep each city's current stage per season, as entries arrive in any order.
+
+    A late entry can land in the middle of the chain, so the events are kept and each season that
+    a batch touches is worked out again.
+    """
+    out = OutputFolder(spark, out_dir)
+    arrivals = verified(watch_table(spark, entry_dir, "stage_events", pace)).select(
+        *_SEASON, "event_id", "effective_date", "row_no", "stage_from", "stage_to"
+    )
+    events = KeyedTable(out, "verified_events", arrivals.schema, [*_SEASON, "event_id"])
+    stages = KeyedTable(out, "current_stages", season_status(events.read()).schema, _SEASON)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        events.upsert(batch.dropDuplicates(events.key), batch_id)
+        touched = events.change(batch_id).select(*_SEASON).distinct()
+        stages.upsert(season_status(events.read(matching=touched)), batch_id)
+
+    run(out, pace, stage_state=for_each_batch(arrivals, store))
+    return stages.read()
