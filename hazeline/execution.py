@@ -42,6 +42,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition for work that costs far more than its bytes suggest, which would be merged by size."""
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame that several actions read. Lost blocks are recomputed from its lineage."""

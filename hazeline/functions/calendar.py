@@ -1,15 +1,15 @@
-"""Seasons, calendar parts and runs of days.
+"""Seasons, calendar parts and runs of days. Arguments are column names.
 
 Every October to February is a *season*. The *study seasons* are those that begin within the
 study; the standing reports count only these, as the log of an earlier one is not known.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hazeline.functions.columns import ColumnOrName, as_column
 from hazeline.study import SEASON_FIRST_MONTH, SEASON_LAST_MONTH, Study
 
 # Names of the days before, on and after an event: in the window view, and in tables and charts.
@@ -17,79 +17,87 @@ WINDOW_PERIODS = ("before", "event_day", "after")
 PERIODS = ("Pre", "Event", "Post")
 
 
-def season_year(day: ColumnOrName) -> Column:
+def season_year(day: str) -> Column:
     """The year in which the day's season began, null off season."""
-    month, year = F.month(day), F.year(day)
-    return F.when(month >= SEASON_FIRST_MONTH, year).when(month <= SEASON_LAST_MONTH, year - 1)
+    return F.expr(_season_year(day))
 
 
-def season_name(year: ColumnOrName) -> Column:
+def season_name(year: str) -> Column:
     """The label, such as `2022-23`, of the season that began in `year`."""
-    year = as_column(year)
-    return F.concat(year, F.lit("-"), F.right(year + 1, F.lit(2)))
+    return F.expr(_season_name(year))
 
 
-def season_label(day: ColumnOrName) -> Column:
+def season_label(day: str) -> Column:
     """The label of the day's season, null off season."""
-    return season_name(season_year(day))
+    return F.expr(_season_name(_season_year(day)))
 
 
-def read_season(label: ColumnOrName) -> Column:
+def read_season(label: str) -> Column:
     """The first year of a season label, null if the label is malformed."""
-    year = F.regexp_substr(label, F.lit(r"^\d{1,4}")).try_cast("int")
-    return F.when(season_name(year) == as_column(label), year)
+    year = f"try_cast(left({label}, 4) AS int)"
+    return F.expr(f"if({label} = {_season_name(year)}, {year}, NULL)")
 
 
-def season_first_day(year: ColumnOrName) -> Column:
-    return F.make_date(year, F.lit(SEASON_FIRST_MONTH), F.lit(1))
+def season_first_day(year: str) -> Column:
+    return F.expr(f"make_date({year}, {SEASON_FIRST_MONTH}, 1)")
 
 
-def season_last_day(year: ColumnOrName) -> Column:
-    return F.last_day(F.make_date(as_column(year) + 1, F.lit(SEASON_LAST_MONTH), F.lit(1)))
+def season_last_day(year: str) -> Column:
+    return F.expr(f"last_day(make_date({year} + 1, {SEASON_LAST_MONTH}, 1))")
 
 
-def in_study(day: ColumnOrName, study: Study) -> Column:
-    return as_column(day).between(study.first_day, study.last_day)
+def in_study(day: str, study: Study) -> Column:
+    return F.expr(_within(day, study.first_day, study.last_day))
 
 
-def in_study_season(day: ColumnOrName, study: Study) -> Column:
+def in_study_season(day: str, study: Study) -> Column:
     """Whether the day is in a study season, as date ranges that a Parquet scan can skip by."""
-    day, inside = as_column(day), F.lit(False)
-    for season in study.seasons:
-        inside |= day.between(season.first_day, season.last_day)
-    return inside
+    ranges = (_within(day, season.first_day, season.last_day) for season in study.seasons)
+    return F.expr(" OR ".join(ranges) or "false")
 
 
-def study_season(day: ColumnOrName, study: Study) -> Column:
+def study_season(day: str, study: Study) -> Column:
     """The label of the day's study season, null on all other days."""
-    day, label = as_column(day), F.lit(None).cast("string")
+    label = "string(NULL)"
     for season in study.seasons:
-        label = F.when(day.between(season.first_day, season.last_day), season.label).otherwise(label)
-    return label
+        label = f"if({_within(day, season.first_day, season.last_day)}, '{season.label}', {label})"
+    return F.expr(label)
 
 
 def study_days(study: Study) -> Column:
     """An array of every day of the study."""
-    return F.sequence(F.lit(study.first_day), F.lit(study.last_day))
+    return F.expr(f"sequence(DATE '{study.first_day}', DATE '{study.last_day}')")
 
 
-def month_start(day: ColumnOrName) -> Column:
+def month_start(day: str) -> Column:
     """The first of the month: a cheaper grouping key than its label."""
     return F.trunc(day, "month")
 
 
-def year_month(day: ColumnOrName) -> Column:
+def year_month(day: str) -> Column:
     """The month as `yyyy-MM`."""
-    return F.substring_index(as_column(day).cast("string"), "-", 2)
+    return F.expr(f"substring_index(string({day}), '-', 2)")
 
 
-def day_of_week(day: ColumnOrName) -> Column:
+def day_of_week(day: str) -> Column:
     """Sunday is 0 and Saturday 6."""
     return F.dayofweek(day) - 1
 
 
-def period_label(rel_day: ColumnOrName, names: Sequence[str] = PERIODS) -> Column:
+def period_label(rel_day: str, names: Sequence[str] = PERIODS) -> Column:
     """Name a negative, zero or positive distance from an event."""
-    rel_day = as_column(rel_day)
     before, on, after = names
-    return F.when(rel_day < 0, before).when(rel_day == 0, on).otherwise(after)
+    return F.expr(f"CASE WHEN {rel_day} < 0 THEN '{before}' WHEN {rel_day} = 0 THEN '{on}' ELSE '{after}' END")
+
+
+def _season_year(day: str) -> str:
+    return f"""CASE WHEN month({day}) >= {SEASON_FIRST_MONTH} THEN year({day})
+                    WHEN month({day}) <= {SEASON_LAST_MONTH} THEN year({day}) - 1 END"""
+
+
+def _season_name(year: str) -> str:
+    return f"concat({year}, '-', substr(string({year} + 1), -2))"
+
+
+def _within(day: str, first: date, last: date) -> str:
+    return f"({day} >= DATE '{first}' AND {day} <= DATE '{last}')"

@@ -23,6 +23,11 @@ def labelled_rows(names: Sequence[str], rows: Mapping[str, Sequence[ColumnOrName
     return as_rows(names, ([F.lit(label), *cells] for label, cells in rows.items()))
 
 
+def computed_once(*named_sql: str) -> Column:
+    """Columns for use inside a lambda, into which Spark would inline a plain projection per element."""
+    return F.expr(f"inline(array(struct({', '.join(named_sql)})))")
+
+
 def or_zero(count: ColumnOrName) -> Column:
     """A count that an outer join or an empty sum left null."""
     return F.coalesce(count, F.lit(0))

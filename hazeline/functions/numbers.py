@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hazeline.functions.columns import ColumnOrName, as_column
-from hazeline.measures import PLAUSIBLE
 
 # Numbers this close are taken as equal, so that results don't depend on the order of a sum.
 TOLERANCE = 1e-9
@@ -16,20 +15,21 @@ def rounded(value: ColumnOrName, decimals: int) -> Column:
     return F.round(value + F.signum(value) * TOLERANCE, decimals)
 
 
+def rounded_sql(value: str, decimals: int | str) -> str:
+    """`rounded` as SQL in plain arithmetic, which is several times faster on a column of every row."""
+    scale = f"pow(10, {decimals})"
+    nearest = f"signum({value}) * floor((abs({value}) + {TOLERANCE}) * {scale} + 0.5D) / {scale} + 0"
+    return f"if(abs({value}) * {scale} < 1e15, {nearest}, {value})"
+
+
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """`part` as a percentage of `whole`, null if that is zero."""
     return F.try_divide(as_column(part) * 100.0, whole)
 
 
-def is_implausible(value: ColumnOrName, measure: str) -> Column:
-    """Whether a value of `measure` lies outside its plausible range; null for null."""
-    low, high, _ = PLAUSIBLE[measure]
-    return ~as_column(value).between(float(low), float(high))
-
-
-def null_count(value: ColumnOrName) -> Column:
+def null_count(column: str) -> Column:
     """Aggregate: the number of nulls."""
-    return F.count_if(F.isnull(value))
+    return F.expr(f"count_if({column} IS NULL)")
 
 
 def sorted_values(value: ColumnOrName) -> Column:

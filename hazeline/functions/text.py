@@ -2,58 +2,65 @@
 
 Spark's own casts accept too much (`1d` is a number and `2030` a date), so each reader checks the
 shape of the text first. Unreadable text gives null, with or without ANSI mode.
-"""
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from hazeline.functions.columns import ColumnOrName
+Each function takes and returns SQL, so that it serves for a column as well as for the elements
+of an array.
+"""
 
 # Alert stages run from 0 (none in force) to 4.
 STAGES = (0, 1, 2, 3, 4)
 
-_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-_DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-_TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
-_YEAR_MONTH_DAY = r"\A(?!0000)\d{4}-\d\d?-\d\d?\z"
+_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_PLAIN_DECIMAL = r"-?\d{1,15}+(?:\.\d*+)?"
+_TIMESTAMP = r"(?!0000)\d{4}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"
+_YEAR_MONTH_DAY = r"(?!0000)\d{4}-\d\d?-\d\d?"
 
 
-def trimmed(text: ColumnOrName) -> Column:
+def trimmed(text: str) -> str:
     """The text without white space of any kind at its ends."""
-    return F.btrim(text, F.lit(_WHITE_SPACE))
+    return rf"regexp_extract({text}, r'(?s)\A{_SPACE}*+((?:.*(?!{_SPACE}).)?)')"
 
 
-def is_blank(text: ColumnOrName) -> Column:
+def is_blank(text: str) -> str:
     """Whether the text is null, empty or all white space."""
-    return F.isnull(text) | F.rlike(text, F.lit(f"\\A[{_WHITE_SPACE}]*+\\z"))
+    return f"({text} IS NULL OR {_matches(text, f'{_SPACE}*+')})"
 
 
-def is_true(text: ColumnOrName) -> Column:
+def is_true(text: str) -> str:
     """Whether the text says "true", in any case. Never null."""
-    return F.equal_null(F.lower(trimmed(text)), F.lit("true"))
+    return f"(lower({trimmed(text)}) <=> 'true')"
 
 
-def read_decimal(text: ColumnOrName) -> Column:
+def read_decimal(text: str) -> str:
     """A finite decimal number such as `7.`, `+18` or `2.5e1`; padding is ignored."""
-    number = _if_matches(trimmed(text), _DECIMAL).try_cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    number = f"double({trimmed(text)})"
+    # Nearly every cell is a plain number, which needs neither trimming nor a test for overflow.
+    return f"""CASE WHEN {_matches(text, _PLAIN_DECIMAL)} THEN double({text})
+                    WHEN {_matches(text, _padded(_DECIMAL))}
+                    THEN if(abs({number}) < double('inf'), {number}, NULL) END"""
 
 
-def read_stage(text: ColumnOrName) -> Column:
+def read_stage(text: str) -> str:
     """An alert stage. Spreadsheets save whole numbers as `2.0`, so that is stage 2."""
-    number = read_decimal(text)
-    return F.when(number.isin(*STAGES), number).cast("int")
+    stages = ", ".join(f"{stage}D, {stage}" for stage in STAGES)
+    return f"try_element_at(map({stages}), {read_decimal(text)})"
 
 
-def read_timestamp_date(text: ColumnOrName) -> Column:
+def read_timestamp_date(text: str) -> str:
     """The date of `yyyy-MM-dd` or `yyyy-MM-dd HH:mm:ss`; padding is ignored."""
-    return _if_matches(trimmed(text), _TIMESTAMP).try_cast("date")
+    return f"""try_cast(CASE WHEN {_matches(text, _TIMESTAMP)} THEN {text}
+                             WHEN {_matches(text, _padded(_TIMESTAMP))} THEN {trimmed(text)} END AS date)"""
 
 
-def read_date(text: ColumnOrName) -> Column:
+def read_date(text: str) -> str:
     """A `yyyy-M-d` date, with or without leading zeros but with nothing around it."""
-    return _if_matches(text, _YEAR_MONTH_DAY).try_cast("date")
+    return f"try_cast(if({_matches(text, _YEAR_MONTH_DAY)}, {text}, NULL) AS date)"
+
+
+def _matches(text: str, pattern: str) -> str:
+    return rf"{text} RLIKE r'\A{pattern}\z'"
 
 
-def _if_matches(text: ColumnOrName, pattern: str) -> Column:
-    return F.call_function("if", F.rlike(text, F.lit(pattern)), text, F.lit(None))
+def _padded(pattern: str) -> str:
+    return f"{_SPACE}*+{pattern}{_SPACE}*+"

@@ -10,17 +10,10 @@ from hazeline.operators.keys import READING_KEY, repeated_keys
 from hazeline.operators.missingness import worst_missingness
 from hazeline.sources.folders import read_folder
 from hazeline.sources.outputs import OutputFolder
-from hazeline.sources.station_files import parse_files, split_files, with_station
+from hazeline.sources.station_files import read_delivery, split_files
 from hazeline.study import DEFAULT_STUDY, Study
 
 
-def read_delivery(
-    spark: SparkSession, raw_dir: str, registry: DataFrame, study: Study = DEFAULT_STUDY
-) -> DataFrame:
-    """One parsed row per file in the folder, with the station that its name points to."""
-    return with_station(parse_files(read_folder(spark, raw_dir), study), registry)
-
-
 def ingest_station_files(
     spark: SparkSession,
     raw_dir: str,

@@ -12,7 +12,7 @@ from hazeline.study import DEFAULT_STUDY, Study
 
 def scan_event_logs(spark: SparkSession, log_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every record of every log in a folder, as typed by hand; wrong headers are reported."""
-    log_files = read_logs_once(spark, log_dir)
+    log_files = read_log_folder(spark, log_dir)
     wrong = split_logs(log_files).where("NOT header_ok").select("log_id", "city", "version_no", "header")
     OutputFolder(spark, out_dir).write_report("wrong_headers", wrong)
     return log_records(log_files).drop("city")
@@ -22,10 +22,10 @@ def validate_event_logs(
     spark: SparkSession, log_dir: str, out_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Write the findings on every log in a folder, and give each log its verdict."""
-    log_files = read_logs_once(spark, log_dir)
-    findings = log_rules.all_findings(log_files, study)
-    stored = OutputFolder(spark, out_dir).write_report("log_findings", findings)
-    return log_rules.log_verdicts(log_files, stored)
+    log_files = read_log_folder(spark, log_dir)
+    out = OutputFolder(spark, out_dir)
+    findings = out.write_report("log_findings", log_rules.all_findings(log_files, study))
+    return out.write_verdicts("event_logs", log_rules.log_verdicts(log_files, findings))
 
 
 def load_verified_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -38,8 +38,3 @@ def load_verified_events(spark: SparkSession, data_dir: str, out_dir: str | None
         lambda: out.write_report("unreadable_events", log_loading.unreadable_events(newest)),
     )
     return events.drop("verified")
-
-
-def read_logs_once(spark: SparkSession, log_dir: str) -> DataFrame:
-    """Pack the many tiny files into a few partitions, so that each is opened only once."""
-    return checkpoint(read_log_folder(spark, log_dir).hint("rebalance"))

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.execution import cached, concurrently
 from hazeline.jobs import deliveries, panel, state
-from hazeline.jobs.logs import read_logs_once
 from hazeline.jobs.progress import Progress
 from hazeline.operators import file_audit, log_loading, log_rules
 from hazeline.operators.before_after import panel_before_after
 from hazeline.operators.joins import union_all
 from hazeline.operators.keys import fingerprint
+from hazeline.sources.event_logs import read_log_folder
 from hazeline.sources.folders import list_folder
 from hazeline.sources.outputs import OutputFolder
+from hazeline.sources.station_files import read_delivery
 from hazeline.study import DEFAULT_STUDY, Study
 
 
@@ -64,7 +65,7 @@ def run_study(
 def _take_in_files(progress: Progress, raw_dir: str, registry: DataFrame, study: Study) -> DataFrame:
     """Parse the raw files once for the inventory, the audit and the station-day table."""
     out = progress.out
-    with cached(deliveries.read_delivery(out.spark, raw_dir, registry, study)) as files:
+    with cached(read_delivery(out.spark, raw_dir, registry, study)) as files:
         inventory = file_audit.file_inventory(files, study)
         readings, *_ = concurrently(
             out.spark,
@@ -76,7 +77,7 @@ def _take_in_files(progress: Progress, raw_dir: str, registry: DataFrame, study:
 
 
 def _take_in_logs(out: OutputFolder, log_dir: str, study: Study) -> None:
-    log_files = read_logs_once(out.spark, log_dir)
+    log_files = read_log_folder(out.spark, log_dir)
     findings = out.write_report("log_findings", log_rules.all_findings(log_files, study))
     newest = log_loading.newest_logs(log_files)
     events = log_loading.verified_events(log_loading.accepted_logs(newest, findings))

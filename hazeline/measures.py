@@ -32,16 +32,21 @@ class Bounds(NamedTuple):
     """An inclusive range, and the label given to values outside it."""
 
     low: float
-    high: float
+    high: float | None
     label: str
 
+    def excludes(self, value: str) -> str:
+        """SQL: whether `value` lies outside the range; null for null."""
+        above = "" if self.high is None else f" OR {value} > {self.high}"
+        return f"({value} < {self.low}{above})"
+
 
 # Physically plausible ranges. Values outside them are flagged, never dropped or clipped.
 PLAUSIBLE = {
-    PM25: Bounds(0, float("inf"), "negative concentration"),
-    PM10: Bounds(0, float("inf"), "negative concentration"),
+    PM25: Bounds(0, None, "negative concentration"),
+    PM10: Bounds(0, None, "negative concentration"),
     TEMP: Bounds(-10, 55, "temperature out of [-10, 55] C"),
     RH: Bounds(0, 100, "RH out of [0, 100] %"),
-    WIND: Bounds(0, float("inf"), "negative wind speed"),
+    WIND: Bounds(0, None, "negative wind speed"),
     WIND_DIR: Bounds(0, 360, "wind direction out of [0, 360] deg"),
 }

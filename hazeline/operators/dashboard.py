@@ -60,9 +60,9 @@ def selection_measures(readings: DataFrame, events: DataFrame) -> DataFrame:
     keys = ["city", "season_choice", "year_choice"]
     rows = readings.withColumn("season_year", calendar.season_year("obs_date"))
     medians = (
-        pool_by(rows, ["city"])
+        pool_by(rows, ["city"], POLLUTANTS, detail=["season_year", "file_year"])
         .transform(_per_choice)
-        .describe(keys, POLLUTANTS)
+        .describe(keys)
         .groupBy(*keys)
         .agg(
             *(
@@ -218,16 +218,24 @@ def calendar_rollup(readings: DataFrame) -> DataFrame:
 def station_rollup(readings: DataFrame, registry: DataFrame) -> DataFrame:
     """PM2.5 measures of the network, each city, each role within a city, and each station."""
     path = ("city", "geographic_role", "station_id")
-    cities = pool_by(with_role(readings, registry), ["city"])
-    levels = {
-        "network": pool_by(readings, []).describe([], [PM25]),
-        "city": cities.describe(path[:1], [PM25]),
-        "role": cities.describe(path[:2], [PM25]),
-        "station": with_role(describe_bounded(readings, ["city", "station_id"], [PM25]), registry),
-    }
+    role_and_city = labelled_rows(
+        ["drill_level", "geographic_role"], {"role": ["geographic_role"], "city": [F.lit("all")]}
+    )
+    cities = (
+        pool_by(with_role(readings, registry), ["city"], [PM25], detail=["geographic_role"])
+        .transform(lambda rows: rows.select(*rows.drop("geographic_role").columns, role_and_city))
+        .describe(["drill_level", "city", "geographic_role"])
+    )
+    network = pool_by(readings, [], [PM25]).describe([])
+    stations = with_role(describe_bounded(readings, ["city", "station_id"], [PM25]), registry)
+    levels = (
+        network.withColumn("drill_level", F.lit("network")),
+        cities,
+        stations.withColumn("drill_level", F.lit("station")),
+    )
     return union_all(
         described.selectExpr(
-            f"'{level}' AS drill_level",
+            "drill_level",
             *(key if key in described.columns else f"'all' AS {key}" for key in path),
             "n_rows",
             "n_values / n_rows AS completeness",
@@ -235,7 +243,7 @@ def station_rollup(readings: DataFrame, registry: DataFrame) -> DataFrame:
             "median AS pm25_median",
             "max_value AS pm25_max",
         )
-        for level, described in levels.items()
+        for described in levels
     )
 
 

@@ -12,17 +12,17 @@ from hazeline.study import DEFAULT_STUDY, Study
 
 def station_dimension(registry: DataFrame) -> DataFrame:
     """Type the registry: `selected` becomes 0 or 1, and unreadable coordinates null."""
-    return registry.select(
+    return registry.selectExpr(
         "station_id",
         "city",
         "station_name",
         "display_name",
         "operating_agency",
         "geographic_role",
-        is_true("selected").cast("int").alias("selected"),
+        f"int({is_true('selected')}) AS selected",
         "selection_reason",
-        read_decimal("latitude").alias("latitude"),
-        read_decimal("longitude").alias("longitude"),
+        f"{read_decimal('latitude')} AS latitude",
+        f"{read_decimal('longitude')} AS longitude",
     )
 
 

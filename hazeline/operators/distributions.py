@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from hazeline.functions.columns import labelled_rows, or_zero
 from hazeline.functions.numbers import TOLERANCE, rounded
 from hazeline.measures import MEASURES, PM25, POLLUTANTS, WEATHER
-from hazeline.operators.joins import union_all
 from hazeline.operators.quantiles import box_plot_bounded, describe_bounded, pool_by
 from hazeline.operators.state import in_season, with_stage
 from hazeline.study import DEFAULT_STUDY, Study
@@ -21,7 +20,7 @@ TAIL_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9, "p95": 0.95}
 
 def describe_measures(readings: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of each measure over all readings."""
-    described = pool_by(readings, []).describe([], measures, {"p25": 0.25, "median": 0.5, "p75": 0.75})
+    described = pool_by(readings, [], measures).describe([], {"p25": 0.25, "median": 0.5, "p75": 0.75})
     shown = ("mean", "std", "min_value", "p25", "median", "p75", "max_value")
     wanted = readings.sparkSession.tvf.explode(F.lit(list(measures))).toDF("measure")
     return wanted.join(described, "measure", "left").select(
@@ -64,30 +63,32 @@ def histograms(
 
 def box_stats(readings: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Box-plot figures of each measure: per city, per station and per calendar month."""
-    cities = pool_by(readings.withColumn("month", F.month("obs_date")), ["city"])
-    return union_all(
-        [
-            _grouping(cities.box_plot(["city"], measures), "all", "'all'"),
-            _grouping(box_plot_bounded(readings, ["city", "station_id"], measures), "station", "station_id"),
-            _grouping(cities.box_plot(["city", "month"], measures), "month", "lpad(string(month), 2, '0')"),
-        ]
+    groups = labelled_rows(
+        ["group_by", "group_key"], {"all": [F.lit("all")], "month": [F.expr("lpad(string(month), 2, '0')")]}
     )
+    city_wide = (
+        pool_by(readings.withColumn("month", F.month("obs_date")), ["city"], measures, detail=["month"])
+        .transform(lambda rows: rows.select("*", groups))
+        .box_plot(["city", "group_by", "group_key"])
+    )
+    by_station = box_plot_bounded(readings, ["city", "station_id"], measures)
+    return city_wide.unionByName(_grouping(by_station, "station", "station_id"))
 
 
 def tail_quantiles(readings: DataFrame, events: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Quartiles and upper tail of PM2.5: per station on all days, and per stage in season."""
     values = readings.where(F.isnotnull(PM25))
     by_station = describe_bounded(values, ["city", "station_id"], [PM25], TAIL_QUANTILES)
-    staged = pool_by(with_stage(in_season(values, study), events), ["city"])
-    by_stage = staged.describe(["city", "stage"], [PM25], TAIL_QUANTILES)
+    staged = pool_by(with_stage(in_season(values, study), events), ["city"], [PM25], detail=["stage"])
+    by_stage = staged.describe(["city", "stage"], TAIL_QUANTILES)
     return (
         _grouping(by_station, "station", "station_id")
-        .unionByName(_grouping(by_stage, "stage", "string(stage)"))
+        .unionByName(_grouping(by_stage, "stage", "stage"))
         .selectExpr("city", "group_by", "group_key", "n_values AS n_obs", *TAIL_QUANTILES, "p75 - p25 AS iqr")
     )
 
 
 def _grouping(statistics: DataFrame, name: str, key: str) -> DataFrame:
     """Replace a grouping's own key column by `group_by` and `group_key`."""
-    figures = statistics.drop("city", "station_id", "month", "stage").columns
-    return statistics.selectExpr("city", f"'{name}' AS group_by", f"{key} AS group_key", *figures)
+    figures = statistics.drop("city", key).columns
+    return statistics.selectExpr("city", f"'{name}' AS group_by", f"string({key}) AS group_key", *figures)

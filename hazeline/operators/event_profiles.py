@@ -110,7 +110,7 @@ def pooled_profile(
     half_width: int = HALF_WIDTH,
 ) -> DataFrame:
     """Each city's typical course around an event, with a band of one standard deviation."""
-    described = _cell_pools(readings, events, half_width).describe(["city", "rel_day"], measures)
+    described = cell_pools(readings, events, measures, half_width).describe(["city", "rel_day"])
     offsets = range(-half_width, half_width + 1)
     wanted = for_every(_studied_cities(readings, events), measure=measures, rel_day=offsets)
     return reported_statistics(wanted, described).withColumns(
@@ -128,7 +128,7 @@ def period_stats(
     half_width: int = HALF_WIDTH,
 ) -> DataFrame:
     """Count, mean, median and spread before, on and after each city's events."""
-    described = period_pools(readings, events, half_width).describe(["city", "period"], measures)
+    described = cell_pools(readings, events, measures, half_width).describe(["city", "period"])
     wanted = for_every(_studied_cities(readings, events), measure=measures, period=PERIODS)
     return reported_statistics(wanted, described)
 
@@ -137,7 +137,7 @@ def weather_period_table(
     readings: DataFrame, events: DataFrame, half_width: int = HALF_WIDTH
 ) -> DataFrame:
     """`period_stats` of the weather, with the three periods side by side."""
-    described = period_pools(readings, events, half_width).describe(["city", "period"], WEATHER)
+    described = cell_pools(readings, events, WEATHER, half_width).describe(["city", "period"])
     wanted = for_every(_studied_cities(readings, events), measure=WEATHER)
     return periods_side_by_side(wanted, described, ["city", "measure"], PERIODS)
 
@@ -149,14 +149,14 @@ def period_box_stats(
     half_width: int = HALF_WIDTH,
 ) -> DataFrame:
     """Box-plot figures before, on and after each city's events."""
-    return period_pools(readings, events, half_width).box_plot(["city", "period"], measures)
+    return cell_pools(readings, events, measures, half_width).box_plot(["city", "period"])
 
 
-def period_pools(readings: DataFrame, events: DataFrame, half_width: int) -> Pools:
-    """Each city's window cells, labelled with their `period`."""
-    return _cell_pools(readings, events, half_width).transform(
-        lambda cells: cells.withColumn("period", period_label("rel_day"))
-    )
+def cell_pools(readings: DataFrame, events: DataFrame, measures: Sequence[str], half_width: int) -> Pools:
+    """Each city's window cells, to be grouped by `rel_day` or `period`."""
+    cells = near_events(readings, event_dates(events), half_width)
+    pools = pool_by(cells, ["city"], measures, detail=["rel_day"], weight="n_events")
+    return pools.transform(lambda rows: rows.withColumn("period", period_label("rel_day")))
 
 
 def for_every(frame: DataFrame, **choices: Sequence) -> DataFrame:
@@ -191,11 +191,6 @@ def periods_side_by_side(
     return table.fillna(0, [f"{period.lower()}_count" for period in periods])
 
 
-def _cell_pools(readings: DataFrame, events: DataFrame, half_width: int) -> Pools:
-    cells = near_events(readings, event_dates(events), half_width)
-    return pool_by(cells, ["city"], weight="n_events")
-
-
 def _studied_cities(readings: DataFrame, events: DataFrame) -> DataFrame:
     return events.select("city").distinct().join(readings.select("city").distinct(), "city")
 

@@ -116,7 +116,7 @@ def panel_invariants(
     bad_rows = {
         "year_mismatch": F.expr("file_year != year(obs_date)"),
         "date_out_of_range": ~calendar.in_study("obs_date", study),
-        "blank_source": is_blank("source_file"),
+        "blank_source": F.expr(is_blank("source_file")),
     }
     stations = readings.groupBy("city", "station_id").agg(
         F.count("*").alias("n"), *(F.count_if(bad).alias(name) for name, bad in bad_rows.items())

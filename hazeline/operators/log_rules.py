@@ -99,9 +99,11 @@ def transition_rules() -> Iterator[Rule]:
 
 def read_records(records: DataFrame) -> DataFrame:
     """`log_records` with every cell trimmed, and the typed dates and stages beside them."""
-    return records.withColumns({name: trimmed(name) for name in LOG_COLUMNS}).withColumns(
-        {day: read_date(field) for field, day in DATES.items()}
-        | {stage: read_stage(field) for field, stage in STAGE_NUMBERS.items()}
+    cells = (f"{trimmed(name)} AS {name}" for name in LOG_COLUMNS)
+    return records.selectExpr("log_id", "city", "row_no", *cells).selectExpr(
+        "*",
+        *(f"{read_date(field)} AS {day}" for field, day in DATES.items()),
+        *(f"{read_stage(field)} AS {stage}" for field, stage in STAGE_NUMBERS.items()),
     )
 
 
@@ -138,7 +140,7 @@ def file_findings(log_files: DataFrame) -> DataFrame:
         )
     )
     repeats = (
-        records.groupBy("log_id", trimmed("event_id").alias("event_id"))
+        records.groupBy("log_id", F.expr(trimmed("event_id")).alias("event_id"))
         .agg(F.sort_array(F.collect_list("row_no")).alias("row_nos"))
         .where("event_id != '' AND size(row_nos) > 1")
         .selectExpr(
@@ -149,7 +151,7 @@ def file_findings(log_files: DataFrame) -> DataFrame:
         )
     )
     disorder = (
-        records.select("log_id", "row_no", read_date("effective_date").alias("day"))
+        records.selectExpr("log_id", "row_no", f"{read_date('effective_date')} AS day")
         .withColumn("previous_day", F.lag("day").over(Window.partitionBy("log_id").orderBy("row_no")))
         .groupBy("log_id")
         .agg(
@@ -186,7 +188,7 @@ def log_verdicts(log_files: DataFrame, findings: DataFrame) -> DataFrame:
     )
     ready = (
         log_records(log_files)
-        .where(trimmed("verified") == "Yes")
+        .where(f"{trimmed('verified')} = 'Yes'")
         .join(findings.where(f"severity = '{ERROR}'"), ["log_id", "row_no"], "left_anti")
         .groupBy("log_id")
         .agg(F.count("*").alias("n_ready"))

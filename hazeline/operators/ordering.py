@@ -63,7 +63,7 @@ def with_ranks(
         *frame.columns,
         "rows_before + place AS place",
         "if(continues_tie AND rank = 1, open_tie_rank, rows_before + rank) AS rank",
-        "scores_before + dense_rank AS dense_rank",
+        "scores_before + dense_rank - int(continues_tie) AS dense_rank",
     )
 
 

@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.execution import checkpoint
-from hazeline.functions.columns import labelled_rows
-from hazeline.functions.numbers import TOLERANCE, quantile, sorted_values
+from hazeline.functions.columns import computed_once, labelled_rows
+from hazeline.functions.numbers import TOLERANCE, quantile
 from hazeline.operators.ordering import with_running_total
 
 IN_MEMORY_ROWS = 250_000
-BROADCAST_KEYS = 100_000
+BROADCAST_KEYS = 10_000
 
 MEDIAN = {"median": 0.5}
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -30,135 +30,144 @@ _FENCES = (
 
 
 def describe_bounded(
-    frame: DataFrame,
-    keys: Sequence[str],
-    measures: Sequence[str],
-    quantiles: Mapping[str, float] = MEDIAN,
+    frame: DataFrame, keys: Sequence[str], measures: Sequence[str], quantiles: Mapping[str, float] = MEDIAN
 ) -> DataFrame:
     """One row per group and measure, for groups that are known to be small.
 
     Gives `n_rows`, `n_values`, `mean`, the sample `std`, `min_value`, `max_value` and the
     linearly interpolated `quantiles`. Statistics skip nulls.
     """
-    return _sorted_in_memory(frame, keys, measures, quantiles).drop("sorted")
+    return _describe_sorted(_sorted(_packed(frame, keys, measures), keys, measures), quantiles)
 
 
 def box_plot_bounded(frame: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Quartiles, whiskers and the outlier count of each small group and measure with values."""
-    fenced = _sorted_in_memory(frame, keys, measures, QUARTILES).selectExpr("*", *_FENCES)
-    inside = fenced.selectExpr("*", "filter(sorted, v -> v >= low_fence AND v <= high_fence) AS kept")
-    reach = inside.selectExpr(
-        "*", "array_min(kept) AS lowest", "array_max(kept) AS highest", "size(kept) AS n_inside"
-    )
-    return _box_columns(reach, keys)
+    return _box_plot_sorted(_sorted(_packed(frame, keys, measures), keys, measures), keys)
 
 
 @dataclass(frozen=True)
 class Pools:
-    """Rows split by the size of their pool. Groups must each lie within one pool.
+    """Values split by the size of their pool. Every group must lie within one pool.
 
-    Rows of `large` carry a `weight`; it is None if no pool is over the limit.
+    In `small` each measure is an array of values. In `large` it is one value with a `weight`;
+    `large` is None if no pool is over the limit.
     """
 
     small: DataFrame
     large: DataFrame | None
+    measures: Sequence[str]
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Pools":
-        """Add grouping columns, or list each row under several groups, after the shuffle."""
-        return Pools(step(self.small), None if self.large is None else step(self.large))
+        """Derive grouping columns from the `detail` columns; a row may go to several groups."""
+        return Pools(step(self.small), None if self.large is None else step(self.large), self.measures)
 
-    def describe(
-        self, keys: Sequence[str], measures: Sequence[str], quantiles: Mapping[str, float] = MEDIAN
-    ) -> DataFrame:
+    def describe(self, keys: Sequence[str], quantiles: Mapping[str, float] = MEDIAN) -> DataFrame:
         """The columns of `describe_bounded`."""
-        small = describe_bounded(self.small, keys, measures, quantiles)
+        small = _describe_sorted(self._sorted_small(keys), quantiles)
         if self.large is None:
             return small
-        counts = _ordered_counts(self.large, keys, measures)
+        counts = _ordered_counts(self.large, keys, self.measures)
         return small.unionByName(_describe_counts(counts, keys, quantiles))
 
-    def box_plot(self, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    def box_plot(self, keys: Sequence[str]) -> DataFrame:
         """The columns of `box_plot_bounded`."""
-        small = box_plot_bounded(self.small, keys, measures)
+        small = _box_plot_sorted(self._sorted_small(keys), keys)
         if self.large is None:
             return small
-        counts = _ordered_counts(self.large, keys, measures)
-        group = [*keys, "measure"]
-        fences = _describe_counts(counts, keys, QUARTILES).selectExpr(
-            f"struct({', '.join(group)}) AS box", "n_values", *QUARTILES, *_FENCES
-        )
-        reach = (
-            counts.withColumn("box", F.struct(*group))
-            .join(fences, "box")
-            .where("value >= low_fence AND value <= high_fence")
-            .groupBy(*group, "n_values", *QUARTILES)
-            .agg(
-                F.min("value").alias("lowest"),
-                F.max("value").alias("highest"),
-                F.sum("n").alias("n_inside"),
-            )
+        return small.unionByName(_box_plot_counts(_ordered_counts(self.large, keys, self.measures), keys))
+
+    def _sorted_small(self, keys: Sequence[str]) -> DataFrame:
+        merged = self.small.groupBy(*keys).agg(
+            F.sum("n_rows").alias("n_rows"),
+            *(F.expr(f"flatten(collect_list({measure})) AS {measure}") for measure in self.measures),
         )
-        return small.unionByName(_box_columns(reach, keys))
+        return _sorted(merged, keys, self.measures)
 
 
 def pool_by(
-    frame: DataFrame, keys: Sequence[str], weight: str | None = None, limit: int | None = None
+    frame: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    detail: Sequence[str] = (),
+    weight: str = "1",
 ) -> Pools:
-    """Count the rows under each value of the non-null `keys`, and split them at `limit`.
+    """Count the rows under each value of the non-null `keys`, and split them at `IN_MEMORY_ROWS`.
 
-    A row counts `weight` times. Small pools are shuffled by `keys` once, so every grouping
-    within them is computed without another shuffle.
+    `detail` names the other columns to group by later, and a row counts `weight` times. Small
+    pools are shuffled once and packed into arrays, from which every grouping is put together.
     """
-    limit = IN_MEMORY_ROWS if limit is None else limit
-    rows = frame.withColumn("weight", F.col(weight) if weight else F.lit(1))
+    rows = frame.selectExpr(*keys, *detail, *measures, f"{weight} AS weight")
     sizes = rows.groupBy(*keys).agg(F.sum("weight").alias("size"))
-    crowded = checkpoint(sizes.where(f"size > {limit}")).select(*keys)
-    n_crowded = crowded.count()
+    crowded = sizes.where(f"size > {IN_MEMORY_ROWS}").select(*keys)
+    listed = crowded.limit(BROADCAST_KEYS + 1).collect()
 
-    if n_crowded == 0:
+    if not listed:
         small, large = rows, None
     elif not keys:
         small, large = rows.limit(0), rows
     else:
-        crowded = F.broadcast(crowded) if n_crowded <= BROADCAST_KEYS else crowded
+        if len(listed) <= BROADCAST_KEYS:
+            crowded = F.broadcast(frame.sparkSession.createDataFrame(listed, crowded.schema))
         small = rows.join(crowded, list(keys), "left_anti")
         large = rows.join(crowded, list(keys), "left_semi")
 
-    if keys:
-        small = small.repartition(*keys)
-    if weight:
-        small = small.withColumn("weight", F.expr("explode(array_repeat(1, int(weight)))"))
-    return Pools(small, large)
+    packs = _packed(small.repartition(*keys) if keys else small, [*keys, *detail, "weight"], measures)
+    return Pools(packs.withColumn("weight", F.expr("explode(array_repeat(1, int(weight)))")), large, measures)
 
 
-def _sorted_in_memory(
-    frame: DataFrame, keys: Sequence[str], measures: Sequence[str], quantiles: Mapping[str, float]
-) -> DataFrame:
-    statistics = {
-        "n_values": F.count,
-        "mean": F.avg,
-        "std": F.stddev_samp,
-        "min_value": F.min,
-        "max_value": F.max,
-        "sorted": sorted_values,
-    }
-    wide = frame.groupBy(*keys).agg(
-        F.count("*").alias("n_rows"),
-        *(
-            aggregate(measure).alias(f"{measure}_{name}")
-            for measure in measures
-            for name, aggregate in statistics.items()
-        ),
-    )
-    per_measure = labelled_rows(
-        ["measure", *statistics],
-        {measure: [f"{measure}_{name}" for name in statistics] for measure in measures},
+def _packed(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(
+        F.count("*").alias("n_rows"), *(F.expr(f"collect_list({m}) AS {m}") for m in measures)
     )
+
+
+def _sorted(packs: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    per_measure = labelled_rows(["measure", "sorted"], {m: [F.sort_array(m)] for m in measures})
+    return packs.where("n_rows > 0").select(*keys, "n_rows", per_measure)
+
+
+def _with_quantiles(groups: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
+    columns = {name: quantile("sorted", fraction) for name, fraction in quantiles.items()}
+    return groups.withColumns({"n_values": F.expr("bigint(size(sorted))"), **columns})
+
+
+def _describe_sorted(groups: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
+    squares = "aggregate(sorted, 0D, (total, v) -> total + (v - mean) * (v - mean))"
     return (
-        wide.where("n_rows > 0")
-        .select(*keys, "n_rows", per_measure)
-        .withColumns({name: quantile("sorted", fraction) for name, fraction in quantiles.items()})
+        _with_quantiles(groups, quantiles)
+        .select("*", computed_once("try_divide(aggregate(sorted, 0D, (a, b) -> a + b), n_values) AS mean"))
+        .selectExpr(
+            "* EXCEPT (sorted)",
+            f"if(n_values > 1, sqrt({squares} / (n_values - 1)), NULL) AS std",
+            "get(sorted, 0) AS min_value",
+            "try_element_at(sorted, -1) AS max_value",
+        )
+    )
+
+
+def _box_plot_sorted(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    reach = (
+        _with_quantiles(groups, QUARTILES)
+        .select("*", computed_once(*_FENCES))
+        .selectExpr("*", "filter(sorted, v -> v >= low_fence AND v <= high_fence) AS kept")
+        .selectExpr("*", "array_min(kept) AS lowest", "array_max(kept) AS highest", "size(kept) AS n_inside")
     )
+    return _box_columns(reach, keys)
+
+
+def _box_plot_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    group = [*keys, "measure"]
+    fences = _describe_counts(counts, keys, QUARTILES).selectExpr(
+        f"struct({', '.join(group)}) AS box", "n_values", *QUARTILES, *_FENCES
+    )
+    reach = (
+        counts.withColumn("box", F.struct(*group))
+        .join(fences, "box")
+        .where("value >= low_fence AND value <= high_fence")
+        .groupBy(*group, "n_values", *QUARTILES)
+        .agg(F.min("value").alias("lowest"), F.max("value").alias("highest"), F.sum("n").alias("n_inside"))
+    )
+    return _box_columns(reach, keys)
 
 
 def _ordered_counts(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:

@@ -10,12 +10,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.calendar import period_label
 from hazeline.measures import PM25, WEATHER
-from hazeline.operators.event_profiles import (
-    covariate_profile,
-    for_every,
-    period_pools,
-    periods_side_by_side,
-)
+from hazeline.operators.event_profiles import cell_pools, covariate_profile, for_every, periods_side_by_side
 from hazeline.operators.quantiles import pool_by
 from hazeline.operators.stage_log import event_spacing
 from hazeline.operators.totals import mean_name, station_counts
@@ -36,9 +31,9 @@ def window_sensitivity(
 ) -> DataFrame:
     """Statistics before and after each city's events, per width and measure."""
     described = (
-        period_pools(readings, events, max(widths))
+        cell_pools(readings, events, measures, max(widths))
         .transform(lambda cells: _per_width(cells.where("rel_day != 0"), widths))
-        .describe(["city", "half_width", "period"], measures)
+        .describe(["city", "half_width", "period"])
     )
     cities = events.groupBy("city").agg(F.count("*").alias("n_events"))
     keys = ["city", "half_width", "measure"]
@@ -68,10 +63,10 @@ def isolated_event_sensitivity(
     cells = near_events(values, dates, max(widths)).where("rel_day != 0")
     keys = ["city", "half_width", "event_set"]
     described = (
-        pool_by(cells, ["city"], weight="n_events")
+        pool_by(cells, ["city"], [PM25], detail=["rel_day", "nearest_days"], weight="n_events")
         .transform(lambda rows: rows.withColumn("period", period_label("rel_day")))
         .transform(lambda rows: _per_event_set(_per_width(rows, widths)))
-        .describe([*keys, "period"], [PM25])
+        .describe([*keys, "period"])
     )
     wanted = (
         _per_event_set(for_every(dates, half_width=widths))

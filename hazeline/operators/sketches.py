@@ -1,38 +1,37 @@
-"""Network-wide estimates from mergeable sketches, so that only a few kilobytes are shuffled."""
+"""Network-wide estimates from mergeable sketches: one scan, and no shuffle of the readings."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions import calendar
-from hazeline.functions.columns import labelled_rows
 from hazeline.measures import MEASURES, PM25
 from hazeline.operators.distributions import TAIL_QUANTILES
 from hazeline.operators.stations import PM25_EXTREME
 
-# The rank of an estimated quantile is off by at most one part in this many.
-QUANTILE_ACCURACY = 4000
-# 2^14 registers give distinct counts a standard error of 0.8%.
+# KLL sketches of this size place 99% of estimates within 0.04% of the true rank.
+QUANTILE_SKETCH_SIZE = 8192
+# 2^14 HyperLogLog registers give distinct counts a standard error of 0.8%.
 REGISTER_BITS = 14
+# A month's sketches are merged in this many tasks first, so that no task reads one per map task.
+MERGE_BRANCHES = 512
 
 
 def approx_measure_quantiles(readings: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Estimated quantiles of each measure, per month and over `all` readings."""
-    fractions = F.lit(list(TAIL_QUANTILES.values()))
-    estimates = labelled_rows(
-        ["measure", "n_values", "estimates"],
-        {m: [F.count(m), F.percentile_approx(m, fractions, QUANTILE_ACCURACY)] for m in measures},
-    )
-    by_month = readings.groupBy(calendar.month_start("obs_date").alias("month")).agg(estimates)
+    sketches = {
+        measure: (f"kll_sketch_agg_double({measure}, {QUANTILE_SKETCH_SIZE})", "kll_merge_agg_double")
+        for measure in measures
+    }
     return (
-        by_month.unionByName(readings.agg(estimates), allowMissingColumns=True)
+        _by_period(readings, sketches)
+        .unpivot("period", list(measures), "measure", "sketch")
+        .selectExpr("*", "kll_sketch_get_n_double(sketch) AS n_values")
         .where("n_values > 0")
-        .select(
-            _period(),
-            "measure",
-            "n_values",
-            *(F.get("estimates", place).alias(name) for place, name in enumerate(TAIL_QUANTILES)),
+        .selectExpr(
+            "* EXCEPT (sketch)",
+            *(f"kll_sketch_get_quantile_double(sketch, {p}D) AS {name}" for name, p in TAIL_QUANTILES.items()),
         )
     )
 
@@ -42,23 +41,23 @@ def approx_reporting_stations(readings: DataFrame, extreme: float = PM25_EXTREME
     counted = {
         "n_stations": "station_id",
         "n_cities": "city",
-        "n_extreme_stations": F.when(F.col(PM25) > extreme, F.col("station_id")),
+        "n_extreme_stations": f"if({PM25} > {extreme}, station_id, NULL)",
     }
+    sketches = {name: (f"hll_sketch_agg({key}, {REGISTER_BITS})", "hll_union_agg") for name, key in counted.items()}
+    periods = _by_period(readings.where(F.isnotnull(PM25)), {"n_obs": ("count(*)", "sum"), **sketches})
+    return periods.withColumns({name: F.hll_sketch_estimate(name) for name in counted})
+
+
+def _by_period(readings: DataFrame, sketches: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Build and merge each named sketch, given as its SQL and the aggregate that merges it."""
+    merges = [F.expr(f"{merge}({name}) AS {name}") for name, (_, merge) in sketches.items()]
     return (
-        readings.where(F.isnotnull(PM25))
-        .groupBy(calendar.month_start("obs_date").alias("month"))
-        .agg(
-            F.count("*").alias("n_obs"),
-            *(F.hll_sketch_agg(value, REGISTER_BITS).alias(name) for name, value in counted.items()),
-        )
+        readings.withColumn("branch", F.spark_partition_id() % MERGE_BRANCHES)
+        .groupBy(calendar.month_start("obs_date").alias("month"), "branch")
+        .agg(*(F.expr(f"{build} AS {name}") for name, (build, _) in sketches.items()))
+        .groupBy("month")
+        .agg(*merges)
         .rollup("month")
-        .agg(
-            F.sum("n_obs").alias("n_obs"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
-        )
-        .select(_period(), "n_obs", *counted)
+        .agg(*merges)
+        .select(F.coalesce(calendar.year_month("month"), F.lit("all")).alias("period"), *sketches)
     )
-
-
-def _period() -> Column:
-    return F.coalesce(calendar.year_month("month"), F.lit("all")).alias("period")

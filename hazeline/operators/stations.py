@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions import calendar
 from hazeline.functions.columns import labelled_rows
-from hazeline.functions.numbers import percent, quantile, rounded, sorted_values
+from hazeline.functions.numbers import percent, quantile, rounded, rounded_sql, sorted_values
 from hazeline.measures import PM10, PM25, WEATHER
 from hazeline.operators.dimensions import season_columns
 from hazeline.operators.ordering import with_ranks
@@ -99,9 +99,9 @@ def rolling_means(readings: DataFrame, lengths: Sequence[int] = (7, 30)) -> Data
         "station_id",
         "obs_date",
         PM25,
-        *(rounded(F.avg(PM25).over(frame), 1).alias(f"pm25_roll{n}") for n, frame in frames.items()),
+        *(F.avg(PM25).over(frame).alias(f"pm25_roll{n}") for n, frame in frames.items()),
         *(F.count(PM25).over(frame).alias(f"n_obs_{n}") for n, frame in frames.items()),
-    )
+    ).withColumns({f"pm25_roll{n}": F.expr(rounded_sql(f"pm25_roll{n}", 1)) for n in frames})
 
 
 def worst_days(readings: DataFrame, top: int = 10) -> DataFrame:

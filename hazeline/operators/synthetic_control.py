@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from hazeline.execution import spread_by
 from hazeline.measures import PM25
 from hazeline.operators.baselines import is_ordinary_day
 from hazeline.operators.windows import HALF_WIDTH, with_event_proximity
@@ -68,7 +69,7 @@ def synthetic_control(readings: DataFrame, events: DataFrame, half_width: int =
     def fit_city(city_days: pa.Table) -> pa.Table:
         return pa.Table.from_pylist(list(_fit_events(city_days, half_width)), _FIT_SCHEMA)
 
-    fits = days.groupBy("city").applyInArrow(fit_city, from_arrow_schema(_FIT_SCHEMA))
+    fits = spread_by(days, "city").groupBy("city").applyInArrow(fit_city, from_arrow_schema(_FIT_SCHEMA))
     return events.join(fits, ["city", "effective_date"]).selectExpr(
         "city",
         "event_id",

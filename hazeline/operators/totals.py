@@ -12,11 +12,11 @@ from hazeline.measures import SHORT_NAMES, WIND
 
 def totals(readings: DataFrame, keys: Sequence[ColumnOrName], measures: Sequence[str]) -> DataFrame:
     """Per group: `n_rows`, and for each measure the likes of `pm25_n`, `_sum`, `_min`, `_max`."""
-    parts = {"n": F.count, "sum": F.sum, "min": F.min, "max": F.max}
+    parts = {"n": "count", "sum": "sum", "min": "min", "max": "max"}
     return readings.groupBy(*keys).agg(
         F.count("*").alias("n_rows"),
         *(
-            aggregate(measure).alias(f"{SHORT_NAMES[measure]}_{part}")
+            F.expr(f"{aggregate}({measure}) AS {SHORT_NAMES[measure]}_{part}")
             for measure in measures
             for part, aggregate in parts.items()
         ),

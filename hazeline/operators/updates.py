@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.columns import labelled_rows
-from hazeline.functions.numbers import is_implausible, rounded
-from hazeline.measures import MEASURES, PM25
+from hazeline.functions.numbers import rounded
+from hazeline.measures import MEASURES, PLAUSIBLE, PM25
 from hazeline.operators.before_after import (
     EVENT_COLUMNS,
     after,
@@ -122,7 +122,7 @@ def plausibility_alerts(updates: DataFrame) -> DataFrame:
 
     On a stream, only messages that raised an alert are remembered.
     """
-    offending = {m: [F.when(is_implausible(m, m), F.col(m))] for m in MEASURES}
+    offending = {m: [F.expr(f"if({PLAUSIBLE[m].excludes(m)}, {m}, NULL)")] for m in MEASURES}
     return (
         updates.select("*", labelled_rows(["measure", "reading"], offending))
         .where("reading IS NOT NULL")

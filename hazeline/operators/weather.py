@@ -14,8 +14,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.numbers import is_implausible, rounded
-from hazeline.measures import PM25, RH, TEMP, WEATHER, WIND
+from hazeline.functions.numbers import rounded
+from hazeline.measures import PLAUSIBLE, PM25, RH, TEMP, WEATHER, WIND
 from hazeline.operators.before_after import after, before, either_side, mean_change
 from hazeline.operators.windows import HALF_WIDTH
 
@@ -33,9 +33,7 @@ _SHRINKAGE_DAYS = 5.0
 
 def usable(readings: DataFrame) -> DataFrame:
     """The rows whose PM2.5 and weather are all present and plausible."""
-    for measure in (PM25, *WEATHER):
-        readings = readings.where(~is_implausible(measure, measure))
-    return readings
+    return readings.where(" AND ".join(f"NOT {PLAUSIBLE[m].excludes(m)}" for m in (PM25, *WEATHER)))
 
 
 def city_models(readings: DataFrame) -> DataFrame:

@@ -7,11 +7,16 @@ of what a query returns, and the tests hold the Spark code to them.
 from importlib import resources
 
 
+def with_definitions(statement: str) -> str:
+    """A statement, preceded by the shared definitions that it may draw on."""
+    definitions = (resources.files(__package__) / "plain_sql_definitions.sql").read_text(encoding="utf-8")
+    return f"{definitions}SELECT * FROM (\n{statement})"
+
+
 def load_sql(*packages: str) -> dict[str, str]:
-    """The statements of the given packages by query name, each with the shared definitions."""
-    shared = (resources.files(__package__) / "plain_sql_definitions.sql").read_text(encoding="utf-8")
+    """The statements of the given packages by query name."""
     return {
-        file.name.removesuffix(".sql"): f"{shared}SELECT * FROM (\n{file.read_text(encoding='utf-8')})"
+        file.name.removesuffix(".sql"): with_definitions(file.read_text(encoding="utf-8"))
         for package in packages
         for file in sorted((resources.files(package) / "sql").iterdir(), key=lambda file: file.name)
     }

@@ -45,7 +45,7 @@ def sliced_station_ranks(
     The slice defaults to the registry's selected stations, the study seasons and its last year.
     """
     tables = Tables(spark, data_dir)
-    chosen = is_true("selected") if station_ids is None else F.col("station_id").isin(*station_ids)
+    chosen = F.expr(is_true("selected")) if station_ids is None else F.col("station_id").isin(*station_ids)
     if seasons is None:
         seasons = [season.label for season in tables.study.seasons]
     if years is None:

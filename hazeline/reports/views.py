@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.functions.calendar import study_season
-from hazeline.functions.numbers import TOLERANCE
+from hazeline.functions.numbers import rounded_sql
 from hazeline.operators import dimensions, state, windows
 from hazeline.operators.stage_log import season_end
 from hazeline.sources.storage import Location
@@ -12,7 +12,7 @@ from hazeline.study import DEFAULT_STUDY, Study
 
 _ROUNDING_FUNCTION = f"""
     CREATE OR REPLACE TEMPORARY FUNCTION rounded(x DOUBLE, decimals INT) RETURNS DOUBLE
-    RETURN signum(x) * floor((abs(x) + {TOLERANCE}) * pow(10, decimals) + 0.5) / pow(10, decimals) + 0"""
+    RETURN {rounded_sql("x", "decimals")}"""
 
 
 def register_views(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.execution import checkpoint
 from hazeline.sources.folders import read_folder
 
 # The header that a log must have.
@@ -37,12 +38,14 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     """
     complaint = F.concat("file_name", F.lit(" is not named <log_id>_<city>_v<version_no>.csv"))
     name = F.coalesce(F.regexp_substr("file_name", F.lit(_FILE_NAME)), F.raise_error(complaint))
-    return read_folder(spark, folder).select(
+    logs = read_folder(spark, folder).select(
         F.regexp_extract(name, _FILE_NAME, 1).cast("bigint").alias("log_id"),
         F.url_decode(F.regexp_extract(name, _FILE_NAME, 2)).alias("city"),
         F.regexp_extract(name, _FILE_NAME, 3).cast("int").alias("version_no"),
         "csv_text",
     )
+    # Several checks read the logs; packed together, the many tiny files are opened only once.
+    return checkpoint(logs.hint("rebalance"))
 
 
 def split_logs(log_files: DataFrame) -> DataFrame:
@@ -65,10 +68,13 @@ def log_records(log_files: DataFrame) -> DataFrame:
 
     Nothing is trimmed or interpreted; empty and absent cells are empty text.
     """
+    # Parsing inside the generator keeps Spark from repeating it in every filter that it pushes down.
+    parsed = F.transform(
+        F.expr("if(header_ok, records, NULL)"), lambda record: F.from_csv(record, LOG_SCHEMA, {"escape": '"'})
+    )
     return (
         split_logs(log_files)
-        .selectExpr("log_id", "city", "posexplode(if(header_ok, records, NULL)) AS (position, record)")
-        .withColumn("cells", F.from_csv("record", LOG_SCHEMA, {"escape": '"'}))
+        .select("log_id", "city", F.posexplode(parsed).alias("position", "cells"))
         .selectExpr(
             "log_id",
             "city",

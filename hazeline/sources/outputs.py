@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazeline.execution import concurrently, scratch_path
 from hazeline.sources.csv import read_csv, write_csv
@@ -55,8 +56,9 @@ class OutputFolder:
         return read_csv(self.spark, self.path(name), frame.schema)
 
     def write_report(self, name: str, frame: DataFrame) -> DataFrame:
-        """Like `write_csv`, for people to open: as few files as the size allows."""
-        return self.write_csv(name, frame.hint("rebalance"))
+        """Like `write_csv`, for people to open: as few files as the size allows, and lists as JSON."""
+        lists = {column: F.to_json(column) for column, kind in frame.dtypes if kind.startswith("array")}
+        return self.write_csv(name, frame.withColumns(lists).hint("rebalance"))
 
     def write_reports(self, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write several reports at once and return them as stored."""
@@ -68,9 +70,9 @@ class OutputFolder:
         writes = (partial(self.write_table, name, frame) for name, frame in tables.items())
         return dict(zip(tables, concurrently(self.spark, *writes)))
 
-    def write_verdicts(self, subject: str, verdicts: DataFrame) -> None:
+    def write_verdicts(self, subject: str, verdicts: DataFrame) -> DataFrame:
         """Record which checks on `subject` have `passed`, where a scheduler can look them up."""
-        self.write_csv(f"verdicts/{subject}", verdicts)
+        return self.write_csv(f"verdicts/{subject}", verdicts)
 
     def all_passed(self, subject: str) -> bool:
         verdicts = self.spark.read.csv(self.path(f"verdicts/{subject}"), header=True)

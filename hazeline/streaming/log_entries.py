@@ -12,7 +12,7 @@ _SEASON = ["city", "season"]
 
 
 def stream_stage_state(
-    spark: SparkSession, entry_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, feed_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each city's current stage per season, as entries arrive in any order.
 
@@ -20,7 +20,7 @@ def stream_stage_state(
     a batch touches is worked out again.
     """
     out = OutputFolder(spark, out_dir)
-    arrivals = verified(watch_table(spark, entry_dir, "stage_events", pace)).select(
+    arrivals = verified(watch_table(spark, feed_dir, "stage_events", pace)).select(
         *_SEASON, "event_id", "effective_date", "row_no", "stage_from", "stage_to"
     )
     events = KeyedTable(out, "verified_events", arrivals.schema, [*_SEASON, "event_id"])

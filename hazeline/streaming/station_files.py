@@ -45,7 +45,8 @@ def stream_station_files(
         monthly.upsert(new.unionByName(so_far).groupBy(*_STATION_MONTH).agg(*sums), batch_id)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(with_station(batch, registry)) as files:
+        # Spark lists a batch's files twice if one has a name like `copy[1].csv`.
+        with cached(with_station(batch.dropDuplicates(["source_file"]), registry)) as files:
             rows = typed_rows(resolved_files(files), "station_id", "city", "file_year", "source_file")
             concurrently(
                 spark,
