@@ -84,7 +84,8 @@ def build_parser() -> argparse.ArgumentParser:
 def _arguments(spark: SparkSession, command: Callable[..., DataFrame], options: argparse.Namespace) -> dict:
     """The given options as the command's arguments; the others keep the function's defaults."""
     parameters = inspect.signature(command).parameters
-    arguments = {name: value for name, value in vars(options).items() if name in parameters and value is not None}
+    given = {name: value for name, value in vars(options).items() if value is not None}
+    arguments = {name: given[name] for name in parameters if name in given}
     if "registry" in arguments:
         arguments["registry"] = read_table(spark, options.registry, "stations")
     if "study" in arguments:

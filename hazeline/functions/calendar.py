@@ -87,7 +87,7 @@ def day_of_week(day: str) -> Column:
 def period_label(rel_day: str, names: Sequence[str] = PERIODS) -> Column:
     """Name a negative, zero or positive distance from an event."""
     before, on, after = names
-    return F.expr(f"CASE WHEN {rel_day} < 0 THEN '{before}' WHEN {rel_day} = 0 THEN '{on}' ELSE '{after}' END")
+    return F.expr(f"if({rel_day} < 0, '{before}', if({rel_day} = 0, '{on}', '{after}'))")
 
 
 def _season_year(day: str) -> str:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.errors import DataError
+from hazeline.execution import cached
 from hazeline.operators import dimensions, event_profiles, integrity, profiling
 from hazeline.operators.keys import READING_KEY, fingerprint, repeated_keys
 from hazeline.operators.state import merge_state
@@ -27,15 +28,16 @@ def merge_daily_state(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def store_merged(out: OutputFolder, readings: DataFrame, events: DataFrame, study: Study) -> DataFrame:
+    """Write `merged_panel`."""
     return out.write_table("merged_panel", merge_state(readings, events, study))
 
 
 def validate_merged_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check that merging in the state lost no row, doubled none and left none without a stage."""
-    tables = Tables(spark, data_dir)
+    tables, out = Tables(spark, data_dir), OutputFolder(spark, out_dir)
     merged = merge_state(tables.readings, tables.events, tables.study)
-    out = OutputFolder(spark, out_dir)
-    return report_on_merged(out, merged, tables.registry, tables.events, tables.study)
+    with cached(merged.select("city", *READING_KEY, "season", "stage", "is_event_day")) as checked:
+        return report_on_merged(out, checked, tables.registry, tables.events, tables.study)
 
 
 def report_on_merged(
@@ -56,10 +58,11 @@ def panel_invariants(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Count breaches of what every analysis assumes: a balanced panel of registered stations."""
     tables, out = Tables(spark, data_dir), OutputFolder(spark, out_dir)
     readings, events, study = tables.readings, tables.events, tables.study
+    merged = merge_state(readings, events, study)
     on_readings, on_state = out.write_reports(
         {
             "panel_invariants": integrity.panel_invariants(readings, tables.registry, events, study),
-            "state_invariants": integrity.state_invariants(merge_state(readings, events, study), events, study),
+            "state_invariants": integrity.state_invariants(merged, events, study),
         }
     ).values()
     out.write_verdicts("invariants", integrity.verdicts(on_readings, on_state))
@@ -88,11 +91,15 @@ def build_event_panel(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def store_event_panel(out: OutputFolder, readings: DataFrame, events: DataFrame, study: Study) -> DataFrame:
+    """Write `event_panel` in key order."""
     panel = event_panel(readings, events, study)
     return out.write_table("event_panel", panel.orderBy("event_id", "station_id", "rel_day"))
 
 
-def report_on_event_panel(out: OutputFolder, panel: DataFrame, readings: DataFrame, events: DataFrame) -> None:
+def report_on_event_panel(
+    out: OutputFolder, panel: DataFrame, readings: DataFrame, events: DataFrame
+) -> None:
+    """Write the checks on a dense panel, and the count of its cells without PM2.5."""
     checks, _ = out.write_reports(
         {
             "event_panel_checks": integrity.check_event_panel(panel, readings, events),
@@ -105,9 +112,9 @@ def report_on_event_panel(out: OutputFolder, panel: DataFrame, readings: DataFra
 def weather_period_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The weather before, on and after each city's events; its box plots are written too."""
     tables = Tables(spark, data_dir)
-    boxes = event_profiles.period_box_stats(tables.readings, tables.events)
+    table, boxes = event_profiles.weather_by_period(tables.readings, tables.events)
     OutputFolder(spark, out_dir).write_report("weather_box_plots", boxes)
-    return event_profiles.weather_period_table(tables.readings, tables.events)
+    return table
 
 
 def export_station_days(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

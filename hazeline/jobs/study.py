@@ -49,13 +49,9 @@ def run_study(
 
     def event_study() -> DataFrame:
         stored = progress.table("event_panel", lambda: panel.store_event_panel(out, readings, events, study))
+        progress.step("panel_checks", lambda: panel.report_on_event_panel(out, stored, readings, events))
         comparison = panel_before_after(stored, events, study)
-        _, result = concurrently(
-            spark,
-            lambda: progress.step("panel_checks", lambda: panel.report_on_event_panel(out, stored, readings, events)),
-            lambda: progress.table("before_after", lambda: out.write_table("before_after", comparison)),
-        )
-        return result
+        return progress.table("before_after", lambda: out.write_table("before_after", comparison))
 
     *_, before_after = concurrently(spark, daily_state, merged_panel, event_study)
     progress.finish()

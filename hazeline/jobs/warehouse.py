@@ -9,12 +9,13 @@ from hazeline import reports
 from hazeline.errors import DataError
 from hazeline.execution import checkpoint
 from hazeline.functions.calendar import in_study_season
+from hazeline.functions.text import is_blank
 from hazeline.operators import log_loading, log_rules
 from hazeline.operators.dimensions import station_dimension
-from hazeline.operators.joins import union_all
+from hazeline.operators.joins import for_each_station, union_all
 from hazeline.operators.keys import READING_KEY, constraint_breaches, with_match
 from hazeline.operators.star_schema import relationship_report, star_schema
-from hazeline.operators.totals import city_days
+from hazeline.operators.totals import city_days, totals
 from hazeline.operators.windows import VIEW_HALF_WIDTH, near_events
 from hazeline.sources.outputs import OutputFolder
 from hazeline.sources.tables import Tables
@@ -38,18 +39,22 @@ def publish_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None =
     errors = checkpoint(log_loading.refusals(newest, log_rules.all_findings(newest, tables.study)))
     accepted = log_loading.accepted_logs(newest, errors)
     cities = accepted.select("city")
-    readings = tables.readings.join(cities, "city", "left_semi").select(*tables.readings.columns)
+    # Readings are admitted station by station; a join on the city alone would be badly skewed.
+    measured = for_each_station(cities, totals(tables.readings, ["city", "station_id"], []))
+    measured = checkpoint(with_match(measured, tables.registry, ["station_id"], "registered"))
+    admitted = measured.where("registered")
     contents = {
-        "station_dimension": station_dimension(tables.registry.join(cities, "city", "left_semi")),
-        "station_days": readings.join(tables.registry, "station_id", "left_semi"),
+        "station_dimension": station_dimension(for_each_station(cities, tables.registry)),
+        "station_days": tables.readings.join(admitted, ["station_id", "city"], "left_semi"),
         "stage_events": log_loading.verified_events(accepted),
     }
     _enforce_constraints(contents)
 
     out = OutputFolder(spark, out_dir)
-    strays = readings.groupBy("city", "station_id").count().join(tables.registry, "station_id", "left_anti")
+    strays = measured.where("registered IS NULL").drop("registered")
     out.write_reports({"refused_cities": errors, "unknown_stations": strays})
-    stored = out.write_tables({name: _blanks_as_null(table) for name, table in contents.items()})
+    cleaned = {name: _blanks_as_null(table, *CONSTRAINTS[name]) for name, table in contents.items()}
+    stored = out.write_tables(cleaned, partition_by={"station_days": ["file_year"]})
     reports.register_views(*stored.values(), tables.study)
 
     counts = _counts_by_city(*stored.values(), tables.study)
@@ -95,9 +100,9 @@ def _enforce_constraints(contents: dict[str, DataFrame]) -> None:
         raise DataError(f"{example.table} has a repeated key or lacks a required value: {example.breach}")
 
 
-def _blanks_as_null(table: DataFrame) -> DataFrame:
-    text = (name for name, kind in table.dtypes if kind == "string")
-    return table.withColumns({name: F.expr(f"if(trim({name}) = '', NULL, {name})") for name in text})
+def _blanks_as_null(table: DataFrame, key: Sequence[str], required: Sequence[str]) -> DataFrame:
+    optional = (name for name, kind in table.dtypes if kind == "string" and name not in (*key, *required))
+    return table.withColumns({name: F.expr(f"if({is_blank(name)}, NULL, {name})") for name in optional})
 
 
 def _counts_by_city(stations: DataFrame, readings: DataFrame, events: DataFrame, study: Study) -> DataFrame:

@@ -1,6 +1,7 @@
 """The dashboard's measures, precomputed for every selection and drill level."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,18 +29,19 @@ def slice_readings(
     stations: DataFrame | None = None,
     seasons: Sequence[str] | None = None,
     years: tuple[int, int] | None = None,
-    months: Sequence[int] | None = None,
+    **choices: Sequence,
 ) -> DataFrame:
     """Apply the dashboard's slicers; one left as None selects everything.
 
-    `stations` is any frame of station ids, such as the registry filtered by role.
+    `stations` is any frame of station ids, such as the filtered registry. `choices` lists the values
+    wanted in other columns, as in `active_stage=[3, 4]` on the enriched panel.
     """
     if seasons is not None:
         readings = readings.where(calendar.season_label("obs_date").isin(*seasons))
     if years is not None:
         readings = readings.where(F.col("file_year").between(*years))
-    if months is not None:
-        readings = readings.where(F.month("obs_date").isin(*months))
+    for column, values in choices.items():
+        readings = readings.where(F.col(column).isin(*values))
     return readings if stations is None else readings.join(stations, "station_id", "left_semi")
 
 
@@ -218,16 +220,17 @@ def calendar_rollup(readings: DataFrame) -> DataFrame:
 def station_rollup(readings: DataFrame, registry: DataFrame) -> DataFrame:
     """PM2.5 measures of the network, each city, each role within a city, and each station."""
     path = ("city", "geographic_role", "station_id")
+    add_role = partial(with_role, registry=registry)
     role_and_city = labelled_rows(
         ["drill_level", "geographic_role"], {"role": ["geographic_role"], "city": [F.lit("all")]}
     )
     cities = (
-        pool_by(with_role(readings, registry), ["city"], [PM25], detail=["geographic_role"])
+        pool_by(readings, ["city"], [PM25], detail=["geographic_role"], prepare=add_role)
         .transform(lambda rows: rows.select(*rows.drop("geographic_role").columns, role_and_city))
         .describe(["drill_level", "city", "geographic_role"])
     )
     network = pool_by(readings, [], [PM25]).describe([])
-    stations = with_role(describe_bounded(readings, ["city", "station_id"], [PM25]), registry)
+    stations = add_role(describe_bounded(readings, ["city", "station_id"], [PM25]))
     levels = (
         network.withColumn("drill_level", F.lit("network")),
         cities,

@@ -4,14 +4,15 @@ Implausible values count like any other, and wind direction is a plain number, n
 """
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.columns import labelled_rows, or_zero
 from hazeline.functions.numbers import TOLERANCE, rounded
 from hazeline.measures import MEASURES, PM25, POLLUTANTS, WEATHER
-from hazeline.operators.quantiles import box_plot_bounded, describe_bounded, pool_by
+from hazeline.operators.quantiles import FENCES, QUARTILES, box_plot_bounded, describe_bounded, pool_by
 from hazeline.operators.state import in_season, with_stage
 from hazeline.study import DEFAULT_STUDY, Study
 
@@ -75,11 +76,26 @@ def box_stats(readings: DataFrame, measures: Sequence[str] = MEASURES) -> DataFr
     return city_wide.unionByName(_grouping(by_station, "station", "station_id"))
 
 
+def box_outliers(readings: DataFrame, measures: Sequence[str] = POLLUTANTS) -> DataFrame:
+    """The single readings beyond the whiskers of their station's box plot."""
+    station = Window.partitionBy("station_id", "city")
+    fractions = list(QUARTILES.values())
+    boxes = readings.withColumns({f"{m}_box": F.percentile(m, fractions).over(station) for m in measures})
+    values = labelled_rows(["measure", "value", "box"], {m: [m, f"{m}_box"] for m in measures})
+    return (
+        boxes.select("city", "station_id", "obs_date", values)
+        .selectExpr("*", "box[0] AS q1", "box[2] AS q3")
+        .selectExpr("* EXCEPT (box, q1, q3)", *FENCES)
+        .where("value < low_fence OR value > high_fence")
+    )
+
+
 def tail_quantiles(readings: DataFrame, events: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Quartiles and upper tail of PM2.5: per station on all days, and per stage in season."""
     values = readings.where(F.isnotnull(PM25))
     by_station = describe_bounded(values, ["city", "station_id"], [PM25], TAIL_QUANTILES)
-    staged = pool_by(with_stage(in_season(values, study), events), ["city"], [PM25], detail=["stage"])
+    add_stage = partial(with_stage, events=events)
+    staged = pool_by(in_season(values, study), ["city"], [PM25], detail=["stage"], prepare=add_stage)
     by_stage = staged.describe(["city", "stage"], TAIL_QUANTILES)
     return (
         _grouping(by_station, "station", "station_id")

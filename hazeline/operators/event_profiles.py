@@ -9,19 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.execution import checkpoint
 from hazeline.functions.calendar import PERIODS, period_label
 from hazeline.functions.columns import labelled_rows, or_zero
 from hazeline.functions.numbers import percent, rounded
 from hazeline.measures import MEASURES, PM25, POLLUTANTS, SHORT_NAMES, WEATHER
 from hazeline.operators.quantiles import Pools, pool_by
-from hazeline.operators.totals import (
-    city_days,
-    mean_name,
-    mean_of_totals,
-    pooled_mean,
-    station_counts,
-)
-from hazeline.operators.windows import HALF_WIDTH, event_dates, near_events, window_days
+from hazeline.operators.stage_log import event_spacing
+from hazeline.operators.totals import city_days, mean_name, mean_of_totals, pooled_mean, station_counts
+from hazeline.operators.windows import HALF_WIDTH, event_dates, near_events, on_window_days, window_days
 
 
 def event_trajectory(readings: DataFrame, events: DataFrame, half_width: int = 14) -> DataFrame:
@@ -110,10 +106,9 @@ def pooled_profile(
     half_width: int = HALF_WIDTH,
 ) -> DataFrame:
     """Each city's typical course around an event, with a band of one standard deviation."""
-    described = cell_pools(readings, events, measures, half_width).describe(["city", "rel_day"])
-    offsets = range(-half_width, half_width + 1)
-    wanted = for_every(_studied_cities(readings, events), measure=measures, rel_day=offsets)
-    return reported_statistics(wanted, described).withColumns(
+    cities, cells = pool_cells(readings, events, measures, half_width)
+    wanted = for_every(cities.select("city"), measure=measures, rel_day=range(-half_width, half_width + 1))
+    return _reported_statistics(wanted, cells.describe(["city", "rel_day"])).withColumns(
         {
             "band_low": rounded(F.expr("mean - std"), 2),
             "band_high": rounded(F.expr("mean + std"), 2),
@@ -128,18 +123,19 @@ def period_stats(
     half_width: int = HALF_WIDTH,
 ) -> DataFrame:
     """Count, mean, median and spread before, on and after each city's events."""
-    described = cell_pools(readings, events, measures, half_width).describe(["city", "period"])
-    wanted = for_every(_studied_cities(readings, events), measure=measures, period=PERIODS)
-    return reported_statistics(wanted, described)
+    cities, cells = pool_cells(readings, events, measures, half_width)
+    wanted = for_every(cities.select("city"), measure=measures, period=PERIODS)
+    return _reported_statistics(wanted, cells.describe(["city", "period"]))
 
 
-def weather_period_table(
+def weather_by_period(
     readings: DataFrame, events: DataFrame, half_width: int = HALF_WIDTH
-) -> DataFrame:
-    """`period_stats` of the weather, with the three periods side by side."""
-    described = cell_pools(readings, events, WEATHER, half_width).describe(["city", "period"])
-    wanted = for_every(_studied_cities(readings, events), measure=WEATHER)
-    return periods_side_by_side(wanted, described, ["city", "measure"], PERIODS)
+) -> tuple[DataFrame, DataFrame]:
+    """The weather's `period_stats` with the three periods side by side, and its box plots."""
+    cities, cells = pool_cells(readings, events, WEATHER, half_width)
+    wanted = for_every(cities.select("city"), measure=WEATHER)
+    table = periods_side_by_side(wanted, cells.describe(["city", "period"]), ["city", "measure"], PERIODS)
+    return table, cells.box_plot(["city", "period"])
 
 
 def period_box_stats(
@@ -149,14 +145,29 @@ def period_box_stats(
     half_width: int = HALF_WIDTH,
 ) -> DataFrame:
     """Box-plot figures before, on and after each city's events."""
-    return cell_pools(readings, events, measures, half_width).box_plot(["city", "period"])
-
-
-def cell_pools(readings: DataFrame, events: DataFrame, measures: Sequence[str], half_width: int) -> Pools:
-    """Each city's window cells, to be grouped by `rel_day` or `period`."""
-    cells = near_events(readings, event_dates(events), half_width)
-    pools = pool_by(cells, ["city"], measures, detail=["rel_day"], weight="n_events")
-    return pools.transform(lambda rows: rows.withColumn("period", period_label("rel_day")))
+    _, cells = pool_cells(readings, events, measures, half_width)
+    return cells.box_plot(["city", "period"])
+
+
+def pool_cells(
+    readings: DataFrame, events: DataFrame, measures: Sequence[str], half_width: int, by_spacing: bool = False
+) -> tuple[DataFrame, Pools]:
+    """The cities with both stations and events, with their numbers, and those cities' window cells.
+
+    Cells can be grouped by `rel_day` and `period`, and if `by_spacing` by the event's `nearest_days`.
+    """
+    n_events = events.groupBy("city").agg(F.count("*").alias("n_events"))
+    cities = checkpoint(n_events.join(station_counts(readings), "city"))
+    pools = pool_by(
+        readings,
+        ["city"],
+        measures,
+        detail=["rel_day", "nearest_days"] if by_spacing else ["rel_day"],
+        prepare=lambda rows: near_events(rows, event_spacing(events), half_width),
+        weight="n_events",
+        sizes=cities.selectExpr("city", f"n_events * n_stations * {2 * half_width + 1} AS n_rows"),
+    )
+    return cities, pools.transform(lambda rows: rows.withColumn("period", period_label("rel_day")))
 
 
 def for_every(frame: DataFrame, **choices: Sequence) -> DataFrame:
@@ -166,15 +177,6 @@ def for_every(frame: DataFrame, **choices: Sequence) -> DataFrame:
     return frame
 
 
-def reported_statistics(wanted: DataFrame, described: DataFrame) -> DataFrame:
-    """Rounded statistics for each `wanted` group, including groups without any cell."""
-    return wanted.join(described, wanted.columns, "left").select(
-        *wanted.columns,
-        or_zero("n_values").alias("n_values"),
-        *(rounded(name, 2).alias(name) for name in ("mean", "median", "std")),
-    )
-
-
 def periods_side_by_side(
     wanted: DataFrame, described: DataFrame, keys: Sequence[str], periods: Sequence[str]
 ) -> DataFrame:
@@ -191,8 +193,13 @@ def periods_side_by_side(
     return table.fillna(0, [f"{period.lower()}_count" for period in periods])
 
 
-def _studied_cities(readings: DataFrame, events: DataFrame) -> DataFrame:
-    return events.select("city").distinct().join(readings.select("city").distinct(), "city")
+def _reported_statistics(wanted: DataFrame, described: DataFrame) -> DataFrame:
+    """Rounded statistics for each `wanted` group, including groups without any cell."""
+    return wanted.join(described, wanted.columns, "left").select(
+        *wanted.columns,
+        or_zero("n_values").alias("n_values"),
+        *(rounded(name, 2).alias(name) for name in ("mean", "median", "std")),
+    )
 
 
 def _window_totals(
@@ -200,5 +207,5 @@ def _window_totals(
 ) -> DataFrame:
     """City-day totals on every window day of the anchors whose city has any reading."""
     studied = anchors.join(readings.select("city").distinct(), "city")
-    days = window_days(studied, half_width)
-    return days.join(city_days(readings, measures), ["city", "obs_date"], "left")
+    totals = city_days(on_window_days(readings, anchors, half_width), measures)
+    return window_days(studied, half_width).join(totals, ["city", "obs_date"], "left")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 256
+BROADCAST_ROWS = 50_000
 
 
 def join_spans(
@@ -39,5 +40,16 @@ def for_each_station(city_rows: DataFrame, roster: DataFrame) -> DataFrame:
     return city_rows.join(used, "city").join(salted, ["city", "salt"]).drop("salt")
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame | None:
+    """A narrow frame, ready to broadcast if it proves to be short; None if it has no rows.
+
+    A longer one is returned as it is, and the join falls to adaptive execution's skew handling.
+    """
+    head = keys.limit(BROADCAST_ROWS + 1).toArrow()
+    if len(head) == 0:
+        return None
+    return F.broadcast(keys.sparkSession.createDataFrame(head)) if len(head) <= BROADCAST_ROWS else keys
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions import calendar
-from hazeline.functions.columns import labelled_rows, or_zero
+from hazeline.functions.columns import labelled_rows
 from hazeline.functions.numbers import null_count, percent, rounded
+from hazeline.functions.text import STAGES
 from hazeline.measures import MEASURES, PM25
 from hazeline.operators.joins import union_all
 from hazeline.study import DEFAULT_STUDY, Study
@@ -108,12 +109,13 @@ def overview(staged_rows: DataFrame) -> DataFrame:
     """Rows, dates and stages per city of a daily state or a merged table."""
     has_stations = "station_id" in staged_rows.columns
     stations = [F.count_distinct("station_id").alias("n_stations")] if has_stations else []
+    stages = (F.expr(f"if(any(stage = {stage}), '{stage}', NULL)") for stage in STAGES)
     return staged_rows.groupBy("city").agg(
         F.count("*").alias("n_rows"),
         *stations,
         *date_range(),
-        F.concat_ws(" ", F.sort_array(F.collect_set("stage")).cast("array<string>")).alias("stages"),
-        or_zero(F.sum("is_event_day")).alias("n_event_day_rows"),
+        F.concat_ws(" ", *stages).alias("stages"),
+        F.expr("count_if(is_event_day = 1)").alias("n_event_day_rows"),
         F.count("season").alias("n_in_season_rows"),
     )
 

@@ -12,18 +12,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.execution import checkpoint
 from hazeline.functions.columns import computed_once, labelled_rows
 from hazeline.functions.numbers import TOLERANCE, quantile
+from hazeline.operators.joins import broadcast_if_few
 from hazeline.operators.ordering import with_running_total
 
 IN_MEMORY_ROWS = 250_000
-BROADCAST_KEYS = 10_000
 
 MEDIAN = {"median": 0.5}
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-_FENCES = (
+# Values beyond these, 1.5 box lengths from the box, are outliers.
+FENCES = (
     f"q1 - 1.5D * (q3 - q1) - {TOLERANCE}D AS low_fence",
     f"q3 + 1.5D * (q3 - q1) + {TOLERANCE}D AS high_fence",
 )
@@ -49,8 +49,8 @@ def box_plot_bounded(frame: DataFrame, keys: Sequence[str], measures: Sequence[s
 class Pools:
     """Values split by the size of their pool. Every group must lie within one pool.
 
-    In `small` each measure is an array of values. In `large` it is one value with a `weight`;
-    `large` is None if no pool is over the limit.
+    In `small` each measure is an array of values. `large` counts each `measure` and `value`, and
+    is None if no pool is over the limit.
     """
 
     small: DataFrame
@@ -66,15 +66,14 @@ class Pools:
         small = _describe_sorted(self._sorted_small(keys), quantiles)
         if self.large is None:
             return small
-        counts = _ordered_counts(self.large, keys, self.measures)
-        return small.unionByName(_describe_counts(counts, keys, quantiles))
+        return small.unionByName(_describe_counts(_ordered_counts(self.large, keys), keys, quantiles))
 
     def box_plot(self, keys: Sequence[str]) -> DataFrame:
         """The columns of `box_plot_bounded`."""
         small = _box_plot_sorted(self._sorted_small(keys), keys)
         if self.large is None:
             return small
-        return small.unionByName(_box_plot_counts(_ordered_counts(self.large, keys, self.measures), keys))
+        return small.unionByName(_box_plot_counts(_ordered_counts(self.large, keys), keys))
 
     def _sorted_small(self, keys: Sequence[str]) -> DataFrame:
         merged = self.small.groupBy(*keys).agg(
@@ -85,34 +84,47 @@ class Pools:
 
 
 def pool_by(
-    frame: DataFrame,
+    readings: DataFrame,
     keys: Sequence[str],
     measures: Sequence[str],
+    *,
     detail: Sequence[str] = (),
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     weight: str = "1",
+    sizes: DataFrame | None = None,
 ) -> Pools:
-    """Count the rows under each value of the non-null `keys`, and split them at `IN_MEMORY_ROWS`.
+    """Split the readings by whether their value of the non-null `keys` has over `IN_MEMORY_ROWS`.
 
-    `detail` names the other columns to group by later, and a row counts `weight` times. Small
-    pools are shuffled once and packed into arrays, from which every grouping is put together.
+    `prepare` then joins on the `detail` columns to group by later, and a row counts `weight` times.
+    If either multiplies rows, `sizes` must give an upper bound for each pool as `n_rows`.
     """
-    rows = frame.selectExpr(*keys, *detail, *measures, f"{weight} AS weight")
-    sizes = rows.groupBy(*keys).agg(F.sum("weight").alias("size"))
-    crowded = sizes.where(f"size > {IN_MEMORY_ROWS}").select(*keys)
-    listed = crowded.limit(BROADCAST_KEYS + 1).collect()
-
-    if not listed:
-        small, large = rows, None
-    elif not keys:
-        small, large = rows.limit(0), rows
+    keys = list(keys)
+    if sizes is None:
+        sizes = readings.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+    crowded = broadcast_if_few(sizes.where(f"n_rows > {IN_MEMORY_ROWS}"))
+    if crowded is None:
+        small, large = readings, None
+    elif keys:
+        small, large = readings.join(crowded, keys, "left_anti"), readings.join(crowded, keys, "left_semi")
     else:
-        if len(listed) <= BROADCAST_KEYS:
-            crowded = F.broadcast(frame.sparkSession.createDataFrame(listed, crowded.schema))
-        small = rows.join(crowded, list(keys), "left_anti")
-        large = rows.join(crowded, list(keys), "left_semi")
+        small, large = readings.limit(0), readings
+
+    def prepared(rows: DataFrame) -> DataFrame:
+        return prepare(rows).selectExpr(*keys, *detail, *measures, f"{weight} AS weight")
+
+    # One shuffle by pool serves every grouping within it.
+    small = prepared(small).repartition(*keys) if keys else prepared(small)
+    packs = _packed(small, [*keys, *detail, "weight"], measures)
+    return Pools(
+        packs.withColumn("weight", F.expr("explode(array_repeat(1, int(weight)))")),
+        None if large is None else _counted(prepared(large), [*keys, *detail], measures),
+        measures,
+    )
+
 
-    packs = _packed(small.repartition(*keys) if keys else small, [*keys, *detail, "weight"], measures)
-    return Pools(packs.withColumn("weight", F.expr("explode(array_repeat(1, int(weight)))")), large, measures)
+def _counted(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    values = rows.unpivot([*keys, "weight"], list(measures), "measure", "value")
+    return values.groupBy(*keys, "measure", "value").agg(F.sum("weight").alias("n_rows"))
 
 
 def _packed(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -148,7 +160,7 @@ def _describe_sorted(groups: DataFrame, quantiles: Mapping[str, float]) -> DataF
 def _box_plot_sorted(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
     reach = (
         _with_quantiles(groups, QUARTILES)
-        .select("*", computed_once(*_FENCES))
+        .select("*", computed_once(*FENCES))
         .selectExpr("*", "filter(sorted, v -> v >= low_fence AND v <= high_fence) AS kept")
         .selectExpr("*", "array_min(kept) AS lowest", "array_max(kept) AS highest", "size(kept) AS n_inside")
     )
@@ -158,7 +170,7 @@ def _box_plot_sorted(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _box_plot_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     group = [*keys, "measure"]
     fences = _describe_counts(counts, keys, QUARTILES).selectExpr(
-        f"struct({', '.join(group)}) AS box", "n_values", *QUARTILES, *_FENCES
+        f"struct({', '.join(group)}) AS box", "n_values", *QUARTILES, *FENCES
     )
     reach = (
         counts.withColumn("box", F.struct(*group))
@@ -170,16 +182,11 @@ def _box_plot_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _box_columns(reach, keys)
 
 
-def _ordered_counts(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Each distinct `value` with its count `n`, and the running total of those counts."""
-    values = labelled_rows(["measure", "value"], {measure: [measure] for measure in measures})
-    counts = (
-        rows.select(*keys, "weight", values)
-        .groupBy(*keys, "measure", "value")
-        .agg(F.sum("weight").alias("n_rows"))
-        .selectExpr("*", "if(value IS NULL, 0, n_rows) AS n")
-    )
-    return with_running_total(counts, [*keys, "measure"], "value", "n")
+def _ordered_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each distinct `value` of a group with its count `n`, and the running total of those counts."""
+    merged = counts.groupBy(*keys, "measure", "value").agg(F.sum("n_rows").alias("n_rows"))
+    values = merged.selectExpr("*", "if(value IS NULL, 0, n_rows) AS n")
+    return with_running_total(values, [*keys, "measure"], "value", "n")
 
 
 def _describe_counts(

@@ -8,13 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.calendar import period_label
 from hazeline.measures import PM25, WEATHER
-from hazeline.operators.event_profiles import cell_pools, covariate_profile, for_every, periods_side_by_side
-from hazeline.operators.quantiles import pool_by
+from hazeline.operators.event_profiles import covariate_profile, for_every, periods_side_by_side, pool_cells
 from hazeline.operators.stage_log import event_spacing
-from hazeline.operators.totals import mean_name, station_counts
-from hazeline.operators.windows import near_events
+from hazeline.operators.totals import mean_name
 
 # Days on each side of an event: the standard comparison, and the full sweep.
 WIDTHS = (5, 7, 10)
@@ -30,16 +27,13 @@ def window_sensitivity(
     measures: Sequence[str] = (PM25, *WEATHER),
 ) -> DataFrame:
     """Statistics before and after each city's events, per width and measure."""
-    described = (
-        cell_pools(readings, events, measures, max(widths))
-        .transform(lambda cells: _per_width(cells.where("rel_day != 0"), widths))
-        .describe(["city", "half_width", "period"])
-    )
-    cities = events.groupBy("city").agg(F.count("*").alias("n_events"))
+    cities, cells = pool_cells(readings, events, measures, max(widths))
+    per_width = cells.transform(lambda rows: _per_width(rows.where("rel_day != 0"), widths))
+    described = per_width.describe(["city", "half_width", "period"])
     keys = ["city", "half_width", "measure"]
-    wanted = for_every(
-        cities.join(station_counts(readings), "city"), half_width=widths, measure=measures
-    ).selectExpr(*keys, "n_events * n_stations * (2 * half_width + 1) AS total_rows")
+    wanted = for_every(cities, half_width=widths, measure=measures).selectExpr(
+        *keys, "n_events * n_stations * (2 * half_width + 1) AS total_rows"
+    )
     return periods_side_by_side(wanted, described, keys, _SIDES)
 
 
@@ -58,18 +52,12 @@ def isolated_event_sensitivity(
     readings: DataFrame, events: DataFrame, widths: Sequence[int] = SWEEP_WIDTHS
 ) -> DataFrame:
     """PM2.5 before and after, per width: for all events, and for those that overlap no other."""
-    dates = event_spacing(events)
-    values = readings.where(F.isnotnull(PM25))
-    cells = near_events(values, dates, max(widths)).where("rel_day != 0")
+    _, cells = pool_cells(readings.where(F.isnotnull(PM25)), events, [PM25], max(widths), by_spacing=True)
+    per_set = cells.transform(lambda rows: _per_event_set(_per_width(rows.where("rel_day != 0"), widths)))
     keys = ["city", "half_width", "event_set"]
-    described = (
-        pool_by(cells, ["city"], [PM25], detail=["rel_day", "nearest_days"], weight="n_events")
-        .transform(lambda rows: rows.withColumn("period", period_label("rel_day")))
-        .transform(lambda rows: _per_event_set(_per_width(rows, widths)))
-        .describe([*keys, "period"])
-    )
+    described = per_set.describe([*keys, "period"])
     wanted = (
-        _per_event_set(for_every(dates, half_width=widths))
+        _per_event_set(for_every(event_spacing(events), half_width=widths))
         .groupBy(*keys)
         .agg(F.sum("n_events").alias("n_events"))
     )

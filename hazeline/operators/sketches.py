@@ -24,15 +24,13 @@ def approx_measure_quantiles(readings: DataFrame, measures: Sequence[str] = MEAS
         measure: (f"kll_sketch_agg_double({measure}, {QUANTILE_SKETCH_SIZE})", "kll_merge_agg_double")
         for measure in measures
     }
+    estimates = (f"kll_sketch_get_quantile_double(sketch, {p}D) AS {q}" for q, p in TAIL_QUANTILES.items())
     return (
         _by_period(readings, sketches)
         .unpivot("period", list(measures), "measure", "sketch")
         .selectExpr("*", "kll_sketch_get_n_double(sketch) AS n_values")
         .where("n_values > 0")
-        .selectExpr(
-            "* EXCEPT (sketch)",
-            *(f"kll_sketch_get_quantile_double(sketch, {p}D) AS {name}" for name, p in TAIL_QUANTILES.items()),
-        )
+        .selectExpr("* EXCEPT (sketch)", *estimates)
     )
 
 
@@ -43,7 +41,9 @@ def approx_reporting_stations(readings: DataFrame, extreme: float = PM25_EXTREME
         "n_cities": "city",
         "n_extreme_stations": f"if({PM25} > {extreme}, station_id, NULL)",
     }
-    sketches = {name: (f"hll_sketch_agg({key}, {REGISTER_BITS})", "hll_union_agg") for name, key in counted.items()}
+    sketches = {
+        name: (f"hll_sketch_agg({key}, {REGISTER_BITS})", "hll_union_agg") for name, key in counted.items()
+    }
     periods = _by_period(readings.where(F.isnotnull(PM25)), {"n_obs": ("count(*)", "sum"), **sketches})
     return periods.withColumns({name: F.hll_sketch_estimate(name) for name in counted})
 

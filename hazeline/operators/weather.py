@@ -48,10 +48,11 @@ def adjusted_before_after(
 ) -> DataFrame:
     """Each station's change around each event, raw and less what the weather accounts for.
 
-    The `city_models` are linear, so they are applied to the change in mean weather and never
-    joined to single readings.
+    The `city_models` are linear, so they are applied to the change in mean weather. They arrive
+    by event rather than by city, which would put all of a large city's stations in one task.
     """
     explained = " + ".join(f"{coef} * {measure}" for coef, measure in zip(COEFFICIENTS, WEATHER))
+    per_event = events.select("city", "event_id").join(models, "city")
     return (
         either_side(usable(readings), events, half_width)
         .groupBy("city", "event_id", "station_id")
@@ -61,7 +62,7 @@ def adjusted_before_after(
             *(mean_change(measure).alias(measure) for measure in (PM25, *WEATHER)),
         )
         .where("n_before > 0 AND n_after > 0")
-        .join(models, "city", "left")
+        .join(per_event, ["city", "event_id"], "left")
         .select(
             "city",
             "event_id",

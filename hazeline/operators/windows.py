@@ -19,6 +19,14 @@ HALF_WIDTH = 7
 VIEW_HALF_WIDTH = 30
 
 
+def on_window_days(rows: DataFrame, events: DataFrame, half_width: int) -> DataFrame:
+    """The rows dated near an event of any city. This spares most of the year the shuffle."""
+    window = f"day -> sequence(date_sub(day, {half_width}), date_add(day, {half_width}))"
+    dates = F.expr(f"array_distinct(flatten(transform(collect_set(effective_date), {window})))")
+    # Distinct dates: the calendar bounds this broadcast, however many events there are.
+    return rows.join(F.broadcast(events.agg(F.explode(dates).alias("obs_date"))), "obs_date", "left_semi")
+
+
 def near_events(rows: DataFrame, events: DataFrame, half_width: int) -> DataFrame:
     """Pair dated rows with their city's events at most `half_width` days away; adds `rel_day`."""
     spans = events.selectExpr(
@@ -26,7 +34,7 @@ def near_events(rows: DataFrame, events: DataFrame, half_width: int) -> DataFram
         f"date_sub(effective_date, {half_width}) AS span_start",
         f"date_add(effective_date, {half_width}) AS span_end",
     )
-    pairs = join_spans(rows, spans).drop("span_start", "span_end")
+    pairs = join_spans(on_window_days(rows, events, half_width), spans).drop("span_start", "span_end")
     return pairs.withColumn("rel_day", F.datediff("obs_date", "effective_date"))
 
 
@@ -99,7 +107,9 @@ def event_panel(
     """The dense panel. Where a station has no row, the cell's measures and stage are null."""
     days = window_days(events.select("city", "event_id", "effective_date"), half_width)
     cells = for_each_station(with_stage(days, events), roster(readings))
-    rows = readings.select("city", "station_id", "obs_date", *MEASURES, F.lit(True).alias("found"))
+    rows = on_window_days(readings, events, half_width).selectExpr(
+        "city", "station_id", "obs_date", *MEASURES, "true AS found"
+    )
     has_state = F.col("found") & calendar.in_study("obs_date", study)
     return cells.join(rows.hint("merge"), ["station_id", "city", "obs_date"], "left").select(
         "city",

@@ -21,6 +21,11 @@ def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.box_stats(Tables(spark, data_dir).readings)
 
 
+def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that a station's box plots of PM2.5 and PM10 draw as single points."""
+    return distributions.box_outliers(Tables(spark, data_dir).readings)
+
+
 def tail_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How bad the bad PM2.5 days get, at each station and under each stage."""
     tables = Tables(spark, data_dir)

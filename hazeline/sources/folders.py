@@ -5,6 +5,7 @@ it binds columns by position and hides empty files and record order. A file hold
 or one log, so it is small, and the files are spread over the executors.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     # Scans skip files of zero bytes, but a failed download has to show up in the audits.
     if n_files < location.size()[0]:
         listing = scan.inputFiles()
-        listed = spark.createDataFrame(list(zip(listing)), "uri string")
+        listed = spark.createDataFrame(pa.table({"uri": pa.array(listing, pa.string())}))
         names = listed.select(_decoded(F.substring_index("uri", "/", -1)).alias("file_name"))
         empty = names.join(files, "file_name", "left_anti").withColumn("csv_text", F.lit(""))
         files, n_files = files.unionByName(empty), len(listing)

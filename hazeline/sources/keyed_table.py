@@ -4,6 +4,7 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hazeline.sources.outputs import OutputFolder
@@ -98,7 +99,7 @@ class KeyedTable:
     def _scan(self, kind: str, versions: Sequence[int], matching: DataFrame | None) -> DataFrame:
         schema = StructType([*self.schema.fields]).add("version", "long")
         if not versions:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return self.spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
         reader = self.spark.read.schema(schema).option("basePath", (self.root / kind).path)
         rows = reader.parquet(*(self._folder(kind, version).path for version in versions))
         return rows if matching is None else rows.join(matching, matching.columns, "left_semi")

@@ -65,9 +65,12 @@ class OutputFolder:
         writes = (partial(self.write_report, name, frame) for name, frame in reports.items())
         return dict(zip(reports, concurrently(self.spark, *writes)))
 
-    def write_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def write_tables(
+        self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, Sequence[str]] | None = None
+    ) -> dict[str, DataFrame]:
         """Write several tables at once and return them as stored."""
-        writes = (partial(self.write_table, name, frame) for name, frame in tables.items())
+        columns = partition_by or {}
+        writes = (partial(self.write_table, name, tables[name], columns.get(name, ())) for name in tables)
         return dict(zip(tables, concurrently(self.spark, *writes)))
 
     def write_verdicts(self, subject: str, verdicts: DataFrame) -> DataFrame:

@@ -50,12 +50,13 @@ def store_changes(table: KeyedTable, changes: DataFrame, batch_id: int) -> DataF
 def run(out: OutputFolder, pace: Pace, **writers: DataStreamWriter) -> None:
     """Run the named streams side by side until all have ended, or one fails."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    queries = []
+    running = []
     try:
         for name, writer in writers.items():
-            queries.append(writer.trigger(**trigger).start(checkpointLocation=out.path(f"checkpoints/{name}")))
-        while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
-            pass
+            checkpoints = out.path(f"checkpoints/{name}")
+            running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoints))
+        while running:
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
     finally:
-        for query in queries:
+        for query in running:
             query.stop()

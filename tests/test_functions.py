@@ -29,7 +29,7 @@ def test_trimming_agrees_with_python(spark):
 
 
 def test_only_finite_decimals_are_numbers(spark):
-    numbers = {"7.": 7, "+18": 18, "2.5e1": 25, "-.5": -0.5, "\u00a03\t": 3, "1234567890123456789": 1234567890123456789.0}
+    numbers = {"7.": 7, "+18": 18, "2.5e1": 25, "-.5": -0.5, "\u00a03\t": 3, "1" + "0" * 20: 1e20}
     others = ["", ".", "NA", "NaN", "Infinity", "1d", "0x10", "1e999", "9" * 400, "3,5", "1 2", "1_0", "٣", None]
     assert evaluate(spark, text.read_decimal("x"), [*numbers, *others]) == numbers | dict.fromkeys(others)
 
@@ -47,7 +47,8 @@ def test_timestamps_need_one_of_two_exact_forms(spark):
 
 def test_log_dates_may_lack_leading_zeros(spark):
     bad = ["05-01-2030", "2030-13-01", " 2030-01-05", "2030-01-05\n", "2030-01"]
-    assert evaluate(spark, text.read_date("x"), ["2030-1-5", *bad]) == {"2030-1-5": date(2030, 1, 5)} | dict.fromkeys(bad)
+    good = dict.fromkeys(["2030-1-5", "2030-01-05"], date(2030, 1, 5))
+    assert evaluate(spark, text.read_date("x"), [*good, *bad]) == good | dict.fromkeys(bad)
 
 
 def test_seasons_span_the_new_year(spark):

@@ -7,7 +7,7 @@ from itertools import accumulate
 import numpy as np
 import pytest
 
-from hazeline.operators import quantiles, sketches
+from hazeline.operators import joins, quantiles, sketches
 from hazeline.operators.distributions import TAIL_QUANTILES
 from hazeline.operators.nearest import EARTH_RADIUS_KM, nearest_in_city
 from hazeline.operators.ordering import with_ranks, with_running_total
@@ -37,10 +37,10 @@ def test_running_totals_continue_across_slices(spark):
     assert rows(totals, "running_total", "group_total") == [(n, 10_000) for n in accumulate(range(1, 200, 2))]
 
 
-@pytest.mark.parametrize(("in_memory_rows", "broadcast_keys"), [(10_000, 10), (50, 10), (0, 1)])
-def test_weighted_statistics_agree_with_numpy(spark, monkeypatch, in_memory_rows, broadcast_keys):
+@pytest.mark.parametrize(("in_memory_rows", "broadcast_rows"), [(10_000, 10), (50, 10), (0, 1)])
+def test_weighted_statistics_agree_with_numpy(spark, monkeypatch, in_memory_rows, broadcast_rows):
     monkeypatch.setattr(quantiles, "IN_MEMORY_ROWS", in_memory_rows)
-    monkeypatch.setattr(quantiles, "BROADCAST_KEYS", broadcast_keys)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     chance = random.Random(3)
     groups = {
         "spread": [chance.gauss(0, 50) for _ in range(300)],

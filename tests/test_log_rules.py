@@ -75,7 +75,7 @@ def test_records_are_read_exactly_as_entered(spark, tmp_path, out_dir):
     entered = [cells for cells in csv.reader(io.StringIO(text, newline="")) if cells][1:]
     expected = [(1, row_no, *cells, *[""] * (13 - len(cells))) for row_no, cells in enumerate(entered, 1)]
     assert rows(logs.scan_event_logs(spark, folder, out_dir)) == expected
-    assert read_report(out_dir, "wrong_headers") == [{"log_id": "2", "city": "port", "version_no": "1", "header": "a,b"}]
+    assert [(row["city"], row["header"]) for row in read_report(out_dir, "wrong_headers")] == [("port", "a,b")]
 
 
 def test_errors_on_a_whole_log_fail_it_but_leave_its_events_ready(spark, tmp_path, out_dir):

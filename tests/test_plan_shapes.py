@@ -25,8 +25,8 @@ def plan_of(result: DataFrame, capsys) -> str:
 def test_no_query_pairs_all_rows_or_calls_python_per_row(large, sample_dir, capsys, name):
     plan = plan_of(QUERIES[name](large, sample_dir), capsys)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-    # The histograms' broadcast has one row per measure.
-    assert ("BroadcastExchange" in plan) == (name == "measure_histograms")
+    # Only lists of distinct dates and of measures are bounded whatever the data.
+    assert set(re.findall(r"BroadcastExchange\nInput \[\d+\]: \[(\w+)", plan)) <= {"obs_date", "measure"}
 
 
 @pytest.mark.parametrize("name", ["before_after", "event_windows", "station_by_stage", "enriched_panel"])

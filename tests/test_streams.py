@@ -47,7 +47,7 @@ def deliver(feed: Path, out_dir: str, table: str, deliveries: Sequence, run: Cal
 
 def test_an_older_message_never_overwrites_a_newer_one(spark, feed, registry, out_dir):
     deliveries = [
-        [update(5, "a", "2024-01-01", 9, 50.0), update(1, "b", "2024-01-01", 1, 10.0), update(8, "who", "2024-01-01", 1)],
+        [update(5, "a", "2024-01-01", 9, 50.0), update(1, "b", "2024-01-01", 1, 10.0), update(8, "x", "2024-01-01", 1)],
         [update(6, "a", "2024-01-01", 2, 99.0), update(2, "b", "2024-01-01", 1), update(9, "a", None, 1)],
     ]
     current = deliver(
@@ -82,7 +82,9 @@ def test_a_correction_withdraws_its_value_from_the_day_and_the_week_after(spark,
 def test_a_message_delivered_again_raises_no_second_alert(spark, feed, out_dir):
     faulty = update(1, None, None, 0, -99.0, rh_pct=100.5, air_temp_c=55.0)
     deliveries = [[faulty, faulty], [faulty, update(2, "a", "2024-01-01", 900, -0.1)]]
-    alerts = deliver(feed, out_dir, "reading_updates", deliveries, lambda: stream_plausibility_alerts(spark, feed, out_dir))
+    alerts = deliver(
+        feed, out_dir, "reading_updates", deliveries, lambda: stream_plausibility_alerts(spark, feed, out_dir)
+    )
     assert rows(alerts, "update_id", "measure", "reading") == [
         (1, "pm25_ugm3", -99.0),
         (1, "rh_pct", 100.5),

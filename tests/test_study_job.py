@@ -8,8 +8,18 @@ from hazeline.jobs import panel
 from hazeline.jobs.progress import Progress
 from hazeline.jobs.study import run_study
 from hazeline.sources.outputs import OutputFolder
-from tests.building import day, frame, log_text, raw_name, raw_text, read_report, record, station, whole_year
-from tests.building import write_files
+from tests.building import (
+    day,
+    frame,
+    log_text,
+    raw_name,
+    raw_text,
+    read_report,
+    record,
+    station,
+    whole_year,
+    write_files,
+)
 from tests.comparing import rows
 
 
@@ -37,7 +47,8 @@ def test_a_stopped_study_resumes_from_its_finished_tables(spark, tmp_path, out_d
         ("town", "E1", "summer", day("2022-10-12"), 1, 0, 0, None, None, None),
     ]
     assert set(Path(out_dir, "station_days.parquet").iterdir()) == finished
-    assert [(row["city"], row["code"]) for row in read_report(out_dir, "quarantined_logs")] == [("port", "bad_stage_to")]
+    refused = read_report(out_dir, "quarantined_logs")
+    assert [(row["city"], row["code"]) for row in refused] == [("port", "bad_stage_to")]
     assert {row["passed"] for row in read_report(out_dir, "summary/gate_verdicts")} == {"false"}
     out = OutputFolder(spark, out_dir)
     assert [out.all_passed(name) for name in ("daily_state", "merged_panel", "event_panel")] == [True, False, True]

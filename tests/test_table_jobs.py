@@ -78,7 +78,11 @@ def test_upserts_survive_a_stop_a_repeat_and_a_late_older_message(spark, tmp_pat
         return rows(updates.upsert_readings(spark, data_dir, out_dir), "obs_date", "pm25_ugm3", "origin")
 
     feed = [update(1, "a", "2023-12-31", 5), update(2, "a", "2024-01-01", 5, 7.0), update(3, None, None, 5)]
-    expected = [(day("2023-12-30"), 1.0, "kept"), (day("2023-12-31"), None, "updated"), (day("2024-01-01"), 7.0, "inserted")]
+    expected = [
+        (day("2023-12-30"), 1.0, "kept"),
+        (day("2023-12-31"), None, "updated"),
+        (day("2024-01-01"), 7.0, "inserted"),
+    ]
     assert apply("first", *feed) == expected
     assert list(pd.read_parquet(f"{out_dir}/rejected_updates.parquet").reason) == ["null_station"]
 
