@@ -18,8 +18,8 @@ from hazeline.study import Study
 # The option that supplies each parameter of a command's function.
 OPTIONS = {
     "data_dir": ("--data", {"required": True, "help": "folder of stored tables"}),
-    "raw_dir": ("--raw", {"required": True, "help": "folder of raw station files"}),
-    "log_dir": ("--logs", {"required": True, "help": "folder of saved event logs"}),
+    "raw_dir": ("--raw", {"required": True, "help": "folder or .parquet archive of raw station files"}),
+    "log_dir": ("--logs", {"required": True, "help": "folder or .parquet archive of saved event logs"}),
     "feed_dir": ("--feed", {"required": True, "help": "folder in which Parquet files land"}),
     "registry": ("--stations", {"required": True, "help": "the station registry, as Parquet or .csv"}),
     "study": ("--study", {"help": "JSON file with the study's first and last day"}),

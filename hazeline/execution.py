@@ -47,6 +47,12 @@ def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Spread a scan that has too few splits to keep the cores busy. A large one is left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame that several actions read. Lost blocks are recomputed from its lineage."""

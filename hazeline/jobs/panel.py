@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.errors import DataError
-from hazeline.execution import cached
+from hazeline.execution import cached, on_all_cores
 from hazeline.operators import dimensions, event_profiles, integrity, profiling
 from hazeline.operators.keys import READING_KEY, fingerprint, repeated_keys
 from hazeline.operators.state import merge_state
@@ -29,7 +29,7 @@ def merge_daily_state(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def store_merged(out: OutputFolder, readings: DataFrame, events: DataFrame, study: Study) -> DataFrame:
     """Write `merged_panel`."""
-    return out.write_table("merged_panel", merge_state(readings, events, study))
+    return out.write_table("merged_panel", merge_state(on_all_cores(readings, "station_id"), events, study))
 
 
 def validate_merged_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -44,7 +44,7 @@ def report_on_merged(
     out: OutputFolder, merged: DataFrame, registry: DataFrame, events: DataFrame, study: Study
 ) -> DataFrame:
     """Write the checks on a merged table, and its overview; returns the checks."""
-    checks, _ = out.write_reports(
+    checks, _ = out.write_csvs(
         {
             "merged_checks": integrity.check_merged(merged, registry, events, study),
             "merged_overview": profiling.overview(merged),
@@ -59,7 +59,7 @@ def panel_invariants(spark: SparkSession, data_dir: str, out_dir: str | None = N
     tables, out = Tables(spark, data_dir), OutputFolder(spark, out_dir)
     readings, events, study = tables.readings, tables.events, tables.study
     merged = merge_state(readings, events, study)
-    on_readings, on_state = out.write_reports(
+    on_readings, on_state = out.write_csvs(
         {
             "panel_invariants": integrity.panel_invariants(readings, tables.registry, events, study),
             "state_invariants": integrity.state_invariants(merged, events, study),
@@ -100,7 +100,7 @@ def report_on_event_panel(
     out: OutputFolder, panel: DataFrame, readings: DataFrame, events: DataFrame
 ) -> None:
     """Write the checks on a dense panel, and the count of its cells without PM2.5."""
-    checks, _ = out.write_reports(
+    checks, _ = out.write_csvs(
         {
             "event_panel_checks": integrity.check_event_panel(panel, readings, events),
             "cells_without_pm25": integrity.cells_without_pm25(panel),
@@ -119,8 +119,8 @@ def weather_period_table(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def export_station_days(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the readings as CSV, prove that they read back the same, and sum up the export."""
-    readings = Tables(spark, data_dir).readings
-    exported = OutputFolder(spark, out_dir).write_csv("station_days.csv", readings.hint("rebalance"))
+    readings, out = Tables(spark, data_dir).readings, OutputFolder(spark, out_dir)
+    exported = out.write_csv("station_days.csv", on_all_cores(readings, "station_id"))
     if fingerprint(readings).unionByName(fingerprint(exported)).distinct().count() != 1:
         raise DataError("the export does not read back as the stored table")
     return profiling.source_file_summary(exported)

@@ -34,7 +34,7 @@ def store_daily_state(out: OutputFolder, cities: DataFrame, events: DataFrame, s
 def report_on_state(out: OutputFolder, state: DataFrame, events: DataFrame, study: Study) -> DataFrame:
     """Write all checks on a state read from Parquet; returns those against the events."""
     as_stored = state.withColumn("position", F.struct("_metadata.file_name", "_metadata.row_index"))
-    event_checks, calendar_checks, _ = out.write_reports(
+    event_checks, calendar_checks, _ = out.write_csvs(
         {
             "state_event_checks": integrity.check_state_against_events(state, events, study),
             "state_calendar_checks": integrity.check_state_calendar(as_stored, "position", study),

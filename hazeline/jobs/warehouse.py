@@ -12,7 +12,7 @@ from hazeline.functions.calendar import in_study_season
 from hazeline.functions.text import is_blank
 from hazeline.operators import log_loading, log_rules
 from hazeline.operators.dimensions import station_dimension
-from hazeline.operators.joins import for_each_station, union_all
+from hazeline.operators.joins import broadcast_if_few, for_each_station, union_all
 from hazeline.operators.keys import READING_KEY, constraint_breaches, with_match
 from hazeline.operators.star_schema import relationship_report, star_schema
 from hazeline.operators.totals import city_days, totals
@@ -42,7 +42,7 @@ def publish_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None =
     # Readings are admitted station by station; a join on the city alone would be badly skewed.
     measured = for_each_station(cities, totals(tables.readings, ["city", "station_id"], []))
     measured = checkpoint(with_match(measured, tables.registry, ["station_id"], "registered"))
-    admitted = measured.where("registered")
+    admitted = broadcast_if_few(measured.where("registered"))
     contents = {
         "station_dimension": station_dimension(for_each_station(cities, tables.registry)),
         "station_days": tables.readings.join(admitted, ["station_id", "city"], "left_semi"),
@@ -75,7 +75,7 @@ def run_sql_reports(
     """
     reports.open_views(spark, data_dir)
     results = dict(reports.load_report(spark, name) for name in names or reports.STANDING_REPORTS)
-    saved = OutputFolder(spark, out_dir).write_reports(results)
+    saved = OutputFolder(spark, out_dir).write_csvs(results)
     return union_all(
         rows.agg(F.lit(name).alias("report"), F.count("*").alias("n_rows")) for name, rows in saved.items()
     )

@@ -11,22 +11,20 @@ BROADCAST_ROWS = 50_000
 
 
 def join_spans(
-    rows: DataFrame, spans: DataFrame, how: str = "inner", day: str = "obs_date"
+    rows: DataFrame, spans: DataFrame, how: str = "inner", day: str = "obs_date", block_days: int = 7
 ) -> DataFrame:
     """Match each row with the spans (`city`, `span_start`, `span_end`) that hold its day.
 
-    Each span is listed under the weeks it touches, which makes this an equi-join on city and
-    week: a row meets only the spans near it, and a large city is spread over all its weeks.
+    Each span is listed under the blocks of days that it touches, which makes this an equi-join on
+    city and block: a row meets only the spans near it, and a large city is spread over all blocks.
     """
-    weeks = "sequence(unix_date(span_start) div 7, unix_date(span_end) div 7)"
-    by_week = spans.withColumnRenamed("city", "span_city").selectExpr(
-        "*", f"explode({weeks}) AS span_week"
-    )
+    blocks = f"sequence(unix_date(span_start) div {block_days}, unix_date(span_end) div {block_days})"
+    by_block = spans.withColumnRenamed("city", "span_city").selectExpr("*", f"explode({blocks}) AS block")
     holds_day = F.expr(
-        f"""city = span_city AND unix_date({day}) div 7 = span_week
+        f"""city = span_city AND unix_date({day}) div {block_days} = block
             AND {day} >= span_start AND {day} <= span_end"""
     )
-    return rows.join(by_week, holds_day, how).drop("span_city", "span_week")
+    return rows.join(by_block, holds_day, how).drop("span_city", "block")
 
 
 def for_each_station(city_rows: DataFrame, roster: DataFrame) -> DataFrame:
@@ -40,14 +38,12 @@ def for_each_station(city_rows: DataFrame, roster: DataFrame) -> DataFrame:
     return city_rows.join(used, "city").join(salted, ["city", "salt"]).drop("salt")
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame | None:
-    """A narrow frame, ready to broadcast if it proves to be short; None if it has no rows.
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """A narrow frame, ready to broadcast if it proves to be short.
 
     A longer one is returned as it is, and the join falls to adaptive execution's skew handling.
     """
     head = keys.limit(BROADCAST_ROWS + 1).toArrow()
-    if len(head) == 0:
-        return None
     return F.broadcast(keys.sparkSession.createDataFrame(head)) if len(head) <= BROADCAST_ROWS else keys
 
 

@@ -57,17 +57,20 @@ def coverage_adjusted_levels(readings: DataFrame, stations_per_shard: int = STAT
     The offsets of each group of linked stations add up to zero, which makes the levels unique.
     """
     values = readings.where(F.isnotnull(PM25))
+    large_cities = broadcast_if_few(station_counts(values).where(f"n_stations > {stations_per_shard}"))
+    # Past a point, more shards would only move the work into the task that merges them.
+    n_shards = f"ceil(least(n_stations / {stations_per_shard}, sqrt(n_stations)))"
     stations = (
         values.groupBy("city", "station_id")
         .agg(F.collect_list(F.struct(F.unix_date("obs_date").alias("day"), PM25)).alias("series"))
-        .selectExpr("city", "station_id", "0L AS shard", "series.day AS days", f"series.{PM25} AS values")
+        .join(large_cities, "city", "left")
+        .selectExpr(
+            "city",
+            f"coalesce(pmod(xxhash64(station_id), {n_shards}), 0) AS shard",
+            "series.day AS days",
+            f"series.{PM25} AS values",
+        )
     )
-    large = broadcast_if_few(station_counts(values).where(f"n_stations > {stations_per_shard}"))
-    if large is not None:
-        # Past a point, more shards would only move the work into the task that merges them.
-        n_shards = f"ceil(least(n_stations / {stations_per_shard}, sqrt(n_stations)))"
-        shard = F.expr(f"coalesce(pmod(xxhash64(station_id), {n_shards}), 0)")
-        stations = stations.join(large, "city", "left").withColumn("shard", shard)
     summaries = stations.groupBy("city", "shard").applyInArrow(_summarise_shard, _SUMMARY_SCHEMA)
     return summaries.groupBy("city").applyInArrow(_solve_city, _LEVEL_SCHEMA)
 

@@ -102,7 +102,7 @@ def pool_by(
     if sizes is None:
         sizes = readings.groupBy(*keys).agg(F.count("*").alias("n_rows"))
     crowded = broadcast_if_few(sizes.where(f"n_rows > {IN_MEMORY_ROWS}"))
-    if crowded is None:
+    if crowded.isEmpty():
         small, large = readings, None
     elif keys:
         small, large = readings.join(crowded, keys, "left_anti"), readings.join(crowded, keys, "left_semi")

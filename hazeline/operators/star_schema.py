@@ -83,7 +83,10 @@ def relationship_report(tables: Mapping[str, DataFrame]) -> DataFrame:
 def _count_orphans(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     rows, is_orphan = tables[name], F.lit(False)
     for dimension, key in RELATIONSHIPS.get(name, {}).items():
-        rows = with_match(rows, tables[dimension].withColumnsRenamed(key), list(key.values()), dimension)
+        parent = tables[dimension].withColumnsRenamed(key)
+        # City-days compress so well that the size of their files would invite a huge broadcast.
+        parent = parent.hint("merge") if dimension == "dim_date" else parent
+        rows = with_match(rows, parent, list(key.values()), dimension)
         is_orphan |= F.isnull(dimension)
     return rows.agg(
         F.lit(name).alias("table_name"),

@@ -3,8 +3,7 @@
 Every station is under the same stage, so there is no untreated place to compare with; untreated
 *periods* serve as donors instead. As in the synthetic control method (Abadie, Diamond and
 Hainmueller, 2010), weights are non-negative, add up to one and are chosen on the days before the
-event alone. Each window is measured from its own mean before the event, since stages are
-declared at levels that calm weeks seldom reach.
+event alone. A blend can't leave the range of its donors, so read a gap with its `pre_rmse`.
 
 Spark reduces the readings to one row per city and day; NumPy then fits each city's events.
 """
@@ -47,10 +46,10 @@ _FIT_SCHEMA = pa.schema(
 
 
 def synthetic_control(readings: DataFrame, events: DataFrame, half_width: int = HALF_WIDTH) -> DataFrame:
-    """Per event with enough readings around it: observed and baseline PM2.5 after it, and the `gap`.
+    """Per event: the observed and the baseline PM2.5 after it, and the `gap` between them.
 
     A donor is an in-season date whose window is complete and overlaps no event's window.
-    `pre_rmse` says how closely the blend follows the lead-up. Without donors the baseline is null.
+    `pre_rmse` says how closely the blend follows the lead-up. `status` says why a baseline is null.
     """
     nearby = Window.partitionBy("city").orderBy(F.unix_date("obs_date")).rangeBetween(-half_width, half_width)
     event_days = events.selectExpr("city", "effective_date AS obs_date", f"double(NULL) AS {PM25}")
@@ -70,10 +69,12 @@ def synthetic_control(readings: DataFrame, events: DataFrame, half_width: int =
         return pa.Table.from_pylist(list(_fit_events(city_days, half_width)), _FIT_SCHEMA)
 
     fits = spread_by(days, "city").groupBy("city").applyInArrow(fit_city, from_arrow_schema(_FIT_SCHEMA))
-    return events.join(fits, ["city", "effective_date"]).selectExpr(
+    return events.join(fits, ["city", "effective_date"], "left").selectExpr(
         "city",
         "event_id",
         "effective_date",
+        """CASE WHEN n_donors IS NULL THEN 'too_few_readings' WHEN n_donors = 0 THEN 'no_donors'
+                ELSE 'fitted' END AS status""",
         "n_donors",
         "pre_rmse",
         "observed_after",
@@ -141,7 +142,6 @@ def _fit_events(city_days: pa.Table, half_width: int) -> Iterator[dict]:
         }
         if len(donors):
             misfits = donors - observed
-            misfits -= misfits[:, pre].mean(axis=1, keepdims=True)
             weights = blend_weights(misfits[:, pre])
             blend = weights @ misfits
             fit["pre_rmse"] = np.sqrt(np.mean(blend[pre] ** 2))

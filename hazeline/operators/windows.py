@@ -34,8 +34,11 @@ def near_events(rows: DataFrame, events: DataFrame, half_width: int) -> DataFram
         f"date_sub(effective_date, {half_width}) AS span_start",
         f"date_add(effective_date, {half_width}) AS span_end",
     )
-    pairs = join_spans(on_window_days(rows, events, half_width), spans).drop("span_start", "span_end")
-    return pairs.withColumn("rel_day", F.datediff("obs_date", "effective_date"))
+    # Wider windows get wider blocks, so that no event is listed more than five times.
+    block_days = max(7, half_width // 2 + 1)
+    pairs = join_spans(on_window_days(rows, events, half_width), spans, block_days=block_days)
+    rel_day = F.datediff("obs_date", "effective_date")
+    return pairs.drop("span_start", "span_end").withColumn("rel_day", rel_day)
 
 
 def window_days(events: DataFrame, half_width: int) -> DataFrame:

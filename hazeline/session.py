@@ -10,6 +10,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # One city can hold a third of the rows: split its join partitions even at the cost of a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Size estimates ignore `explode`, so leave all but tiny broadcasts to sizes measured at run time.
+    "spark.sql.autoBroadcastJoinThreshold": "2m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

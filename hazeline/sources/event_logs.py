@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.execution import checkpoint
-from hazeline.sources.folders import read_folder
+from hazeline.sources.folders import is_archive, read_folder
+from hazeline.sources.tables import read_table
 
 # The header that a log must have.
 LOG_COLUMNS = (
@@ -32,10 +33,12 @@ _HEADER = r"\A" + ",".join(f'(?:{name}|"{name}")' for name in LOG_COLUMNS) + r"\
 
 
 def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per saved log: `log_id`, `city`, `version_no` and `csv_text`.
+    """One row per saved log in a folder or archive: `log_id`, `city`, `version_no` and `csv_text`.
 
     A file with another kind of name stops the job, since it might be some city's newest log.
     """
+    if is_archive(folder):
+        return read_table(spark, folder, "log_files")
     complaint = F.concat("file_name", F.lit(" is not named <log_id>_<city>_v<version_no>.csv"))
     name = F.coalesce(F.regexp_substr("file_name", F.lit(_FILE_NAME)), F.raise_error(complaint))
     logs = read_folder(spark, folder).select(

@@ -10,12 +10,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.sources.storage import Location
+from hazeline.sources.tables import read_table
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def is_archive(path: str) -> bool:
+    """Whether the path names files packed into a Parquet table, as millions of them should be."""
+    return str(path).rstrip("/").endswith(".parquet")
+
+
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file in the folder but hidden ones. A folder without files is an error."""
+    """Every file in the folder or archive but hidden ones. A folder without files is an error."""
+    if is_archive(folder):
+        return read_table(spark, folder, "station_files")
     location = Location(spark, folder)
     scan = _scan(location)
     files, n_files = _as_text(scan), scan.count()

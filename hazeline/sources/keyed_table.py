@@ -1,6 +1,8 @@
 """A Parquet table whose rows can be replaced by key, at the cost of writing only those rows."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import partial
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,9 +18,10 @@ CHANGES_PER_SNAPSHOT = 20
 class KeyedTable:
     """The last full `snapshots/version=N`, overlaid by the later `changes/version=M`.
 
-    A version counts once Spark has finished writing it and is never written again. So a writer
-    may stop at any point and repeat its work, and readers never see half a change. There must
-    be one writer at a time. Superseded versions are left for the storage's retention rules.
+    Versions are numbered from 0 without gaps. One counts once Spark has finished writing it, and is
+    never written again. So a writer may stop at any point and repeat its work, and readers never
+    see half a change. There must be one writer at a time. Superseded versions are left for the
+    storage's retention rules.
     """
 
     def __init__(
@@ -69,6 +72,8 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Add `rows`, unique in the key, as `version`, unless that version is already there."""
+        if version > self.next_version():
+            raise ValueError(f"{self.root.path} lacks the versions before {version}")
         self._write("changes", version, rows)
         _, changes = self._live_versions()
         if len(changes) >= self.changes_per_snapshot:
@@ -84,17 +89,15 @@ class KeyedTable:
 
     def _live_versions(self, before: int | None = None) -> tuple[int | None, list[int]]:
         """The last finished snapshot, and the finished changes after it in ascending order."""
-        snapshot = next(self._finished("snapshots", None, before), None)
-        return snapshot, sorted(self._finished("changes", snapshot, before))
-
-    def _finished(self, kind: str, after: int | None, before: int | None) -> Iterator[int]:
-        """Finished versions strictly between the bounds, newest first."""
-        names = (self.root / kind).names()
-        versions = (int(name.removeprefix("version=")) for name in names if name.startswith("version="))
-        for version in sorted(versions, reverse=True):
-            in_range = (after is None or version > after) and (before is None or version < before)
-            if in_range and self._folder(kind, version).is_complete():
-                yield version
+
+        def counts(kind: str, version: int) -> bool:
+            return (before is None or version < before) and self._folder(kind, version).is_complete()
+
+        names = (self.root / "snapshots").names()
+        begun = (int(name.removeprefix("version=")) for name in names if name.startswith("version="))
+        snapshot = next(filter(partial(counts, "snapshots"), sorted(begun, reverse=True)), None)
+        later = count(0 if snapshot is None else snapshot + 1)
+        return snapshot, list(takewhile(partial(counts, "changes"), later))
 
     def _scan(self, kind: str, versions: Sequence[int], matching: DataFrame | None) -> DataFrame:
         schema = StructType([*self.schema.fields]).add("version", "long")

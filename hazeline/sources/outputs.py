@@ -51,19 +51,23 @@ class OutputFolder:
         return self.spark.read.schema(frame.schema).parquet(path)
 
     def write_csv(self, name: str, frame: DataFrame) -> DataFrame:
-        """Replace a folder of CSV files and return it as stored."""
+        """Replace a folder of CSV files and return it as stored. Lists are written as JSON."""
+        lists = (column for column, kind in frame.dtypes if kind.startswith("array"))
+        frame = frame.withColumns({column: F.to_json(column) for column in lists})
         write_csv(frame, self.path(name), mode="overwrite")
         return read_csv(self.spark, self.path(name), frame.schema)
 
+    def write_csvs(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write several CSV outputs at once and return them as stored."""
+        writes = (partial(self.write_csv, name, frame) for name, frame in frames.items())
+        return dict(zip(frames, concurrently(self.spark, *writes)))
+
     def write_report(self, name: str, frame: DataFrame) -> DataFrame:
-        """Like `write_csv`, for people to open: as few files as the size allows, and lists as JSON."""
-        lists = {column: F.to_json(column) for column, kind in frame.dtypes if kind.startswith("array")}
-        return self.write_csv(name, frame.withColumns(lists).hint("rebalance"))
+        """Like `write_csv`, for a few rows from many tasks: as few files as their size allows."""
+        return self.write_csv(name, frame.hint("rebalance"))
 
     def write_reports(self, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write several reports at once and return them as stored."""
-        writes = (partial(self.write_report, name, frame) for name, frame in reports.items())
-        return dict(zip(reports, concurrently(self.spark, *writes)))
+        return self.write_csvs({name: frame.hint("rebalance") for name, frame in reports.items()})
 
     def write_tables(
         self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, Sequence[str]] | None = None

@@ -18,6 +18,7 @@ from tests.building import (
     station,
     whole_year,
     write_files,
+    write_tables,
 )
 from tests.comparing import rows
 
@@ -127,3 +128,10 @@ def test_every_file_counts_towards_schema_drift(spark, raw_dir):
 def test_a_folder_without_files_is_an_error(spark, tmp_path, registry, out_dir, files):
     with pytest.raises(FileNotFoundError, match="holds no files"):
         deliveries.ingest_station_files(spark, write_files(tmp_path / "raw", files), registry, out_dir)
+
+
+def test_an_archive_gives_the_same_result_as_its_folder(spark, tmp_path, raw_dir, registry):
+    packed = [{"file_name": name, "csv_text": text} for name, text in FILES.items()]
+    archive = write_tables(tmp_path / "data", station_files=packed) + "/station_files.parquet"
+    from_archive, from_folder = (deliveries.quality_gate(spark, path, registry) for path in (archive, raw_dir))
+    assert rows(from_archive) == rows(from_folder)

@@ -177,7 +177,8 @@ def test_the_synthetic_baseline_recovers_a_known_drop(spark):
     events = [event(1, order, 0, 1), event(2, "2024-01-01", 1, 0), event(1, order, 0, 1, "port")]
     fits = synthetic_control(frame(spark, "station_days", readings), frame(spark, "stage_events", events))
 
-    without_donors, fit = fits.orderBy("city").collect()
+    without_donors, fit, unmeasured = fits.orderBy("event_id").collect()
+    assert [without_donors.status, fit.status, unmeasured.status] == ["no_donors", "fitted", "too_few_readings"]
     assert (without_donors.n_donors, without_donors.observed_after, without_donors.gap) == (0, 50.0, None)
     assert (fit.gap, fit.pre_rmse) == pytest.approx((-25, 0), abs=1)
     assert sum(fit.donor_weights) == pytest.approx(1)
