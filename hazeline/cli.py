@@ -2,12 +2,14 @@
 
 import argparse
 import inspect
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.catalog import COMMANDS
+from hazeline.errors import DataError
 from hazeline.session import build_session
 from hazeline.sources.outputs import OutputFolder
 from hazeline.sources.storage import Location
@@ -42,24 +44,31 @@ VALIDATIONS = {
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command, show the first rows of its result and return the exit status."""
+    """Run one command. The exit status is 1 for a failed check and 2 for unusable input."""
     parser = build_parser()
     options = parser.parse_args(argv)
     if options.save and not options.out_dir:
         parser.error("--save needs --out")
-    spark = spark or build_session()
+    try:
+        return 0 if run_command(spark or build_session(), options) else 1
+    except (DataError, FileNotFoundError, FileExistsError) as error:
+        print(f"hazeline: {error}", file=sys.stderr)
+        return 2
 
+
+def run_command(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Run the command, save or show its result, and say whether its checks passed."""
     command = COMMANDS[options.command]
     result = command(spark, **_arguments(spark, command, options))
     if options.save:
         out = OutputFolder(spark, options.out_dir)
-        save = out.write_report if options.save == "csv" else out.write_table
+        save = out.write_csv if options.save == "csv" else out.write_table
         result = save(f"results/{options.command}", result)
     if options.show:
         result.show(options.show, truncate=40)
 
     subject = VALIDATIONS.get(options.command)
-    return 0 if subject is None or OutputFolder(spark, options.out_dir).all_passed(subject) else 1
+    return subject is None or OutputFolder(spark, options.out_dir).all_passed(subject)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -24,6 +24,7 @@ def ingest_station_files(
     """Turn raw files into the station-day table, and quarantine what doesn't fit, with reasons."""
     with cached(read_delivery(spark, raw_dir, registry, study)) as files:
         out = OutputFolder(spark, out_dir)
+        out.write_study(study)
         station_days, _ = concurrently(
             spark,
             lambda: store_station_days(out, files),

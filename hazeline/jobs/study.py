@@ -31,6 +31,7 @@ def run_study(
     """
     inputs = (list_folder(spark, raw_dir), list_folder(spark, log_dir), registry)
     out = OutputFolder(spark, out_dir)
+    out.write_study(study)
     progress = Progress(out, str(fingerprint(union_all(map(fingerprint, inputs))).first().checksum))
 
     readings, events = concurrently(

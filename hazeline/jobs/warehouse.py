@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hazeline import reports
 from hazeline.errors import DataError
-from hazeline.execution import checkpoint
+from hazeline.execution import checkpoint, concurrently
 from hazeline.functions.calendar import in_study_season
 from hazeline.functions.text import is_blank
 from hazeline.operators import log_loading, log_rules
@@ -52,9 +52,13 @@ def publish_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     out = OutputFolder(spark, out_dir)
     strays = measured.where("registered IS NULL").drop("registered")
-    out.write_reports({"refused_cities": errors, "unknown_stations": strays})
     cleaned = {name: _blanks_as_null(table, *CONSTRAINTS[name]) for name, table in contents.items()}
-    stored = out.write_tables(cleaned, partition_by={"station_days": ["file_year"]})
+    stored, _ = concurrently(
+        spark,
+        lambda: out.write_tables(cleaned, partition_by={"station_days": ["file_year"]}),
+        lambda: out.write_reports({"refused_cities": errors, "unknown_stations": strays}),
+    )
+    out.write_study(tables.study)
     reports.register_views(*stored.values(), tables.study)
 
     counts = _counts_by_city(*stored.values(), tables.study)

@@ -4,7 +4,7 @@ A day's stage is set by the city's last event, by date and then place in the log
 the day's season. So a stage never carries into the next season, and is 0 off season.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions import calendar
@@ -43,23 +43,24 @@ def stage_spans(events: DataFrame) -> DataFrame:
         )
     )
 
-    season = Window.partitionBy("city", "season_year")
-    so_far = season.orderBy("span_start")
-    later = season.orderBy(F.desc("span_start")).rowsBetween(Window.unboundedPreceding, -1)
-    change_day = F.expr("if(change IS NULL, NULL, span_start)")
-    last_possible_day = F.coalesce(calendar.season_last_day("season_year"), "span_start")
-    first_possible_day = F.coalesce(calendar.season_first_day("season_year"), "span_start")
+    season = "PARTITION BY city, season_year ORDER BY span_start"
+    change_day = "nvl2(change, span_start, NULL)"
+    # Off season there are no bounds, and a span is just the event's own day.
+    bounds = {
+        "first_day": F.coalesce(calendar.season_first_day("season_year"), "span_start"),
+        "last_day": F.coalesce(calendar.season_last_day("season_year"), "span_start"),
+    }
     return (
-        cuts.withColumns(
-            {
-                "span_end": F.least(F.date_sub(F.lead("span_start").over(so_far), 1), last_possible_day),
-                "stage": F.last("change.stage_to", ignorenulls=True).over(so_far),
-                "last_change": F.max(change_day).over(so_far),
-                "next_change": F.min(change_day).over(later),
-            }
+        cuts.withColumns(bounds)
+        .selectExpr(
+            "*",
+            f"least(date_sub(lead(span_start) OVER ({season}), 1), last_day) AS span_end",
+            f"last(change.stage_to) IGNORE NULLS OVER ({season}) AS stage",
+            f"max({change_day}) OVER ({season}) AS last_change",
+            f"lead({change_day}) IGNORE NULLS OVER ({season}) AS next_change",
         )
-        .where(F.col("span_start").between(first_possible_day, F.col("span_end")))
-        .drop("season_year", "change")
+        .where("first_day <= span_start AND span_start <= span_end")
+        .drop("season_year", "change", *bounds)
     )
 
 

@@ -19,5 +19,5 @@ def load_report(spark: SparkSession, name: str) -> tuple[str, DataFrame]:
     if name.endswith(".sql"):
         return PurePosixPath(name).stem, spark.sql(Location(spark, name).read_text())
     if name not in STANDING_REPORTS:
-        raise ValueError(f"no report is called {name}; choose from {', '.join(STANDING_REPORTS)}")
+        raise FileNotFoundError(f"no report is called {name}; choose from {', '.join(STANDING_REPORTS)}")
     return name, spark.sql((_FILES / f"{name}.sql").read_text(encoding="utf-8"))

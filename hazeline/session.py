@@ -4,26 +4,32 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Fixed when the application starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Used unless the cluster or the caller says otherwise.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # One city can hold a third of the rows: split its join partitions even at the cost of a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Size estimates ignore `explode`, so leave all but tiny broadcasts to sizes measured at run time.
     "spark.sql.autoBroadcastJoinThreshold": "2m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    "spark.checkpoint.compress": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch the session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("hazeline").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("hazeline").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

@@ -14,6 +14,8 @@ from hazeline.sources.storage import Location
 
 CHANGES_PER_SNAPSHOT = 20
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class KeyedTable:
     """The last full `snapshots/version=N`, overlaid by the later `changes/version=M`.
@@ -85,7 +87,8 @@ class KeyedTable:
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
         folder = self._folder(kind, version)
         if not folder.is_complete():
-            rows.select(*self.schema.names).write.parquet(folder.path, mode="overwrite")
+            writer = rows.select(*self.schema.names).write.option(_MARK_SUCCESS, True)
+            writer.parquet(folder.path, mode="overwrite")
 
     def _live_versions(self, before: int | None = None) -> tuple[int | None, list[int]]:
         """The last finished snapshot, and the finished changes after it in ascending order."""

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from hazeline.execution import concurrently, scratch_path
 from hazeline.sources.csv import read_csv, write_csv
 from hazeline.sources.storage import Location
+from hazeline.sources.tables import STUDY_FILE
+from hazeline.study import Study
 
 _OWNER_MARK = "_hazeline"
 
@@ -41,7 +43,8 @@ class OutputFolder:
     def write_table(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a Parquet table and return it as stored."""
         path = self.table_path(name)
-        frame.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+        writer = frame.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+        writer.parquet(path, mode="overwrite")
         return self.spark.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
     def append_batch(self, name: str, frame: DataFrame, batch_id: int) -> DataFrame:
@@ -77,6 +80,10 @@ class OutputFolder:
         writes = (partial(self.write_table, name, tables[name], columns.get(name, ())) for name in tables)
         return dict(zip(tables, concurrently(self.spark, *writes)))
 
+    def write_study(self, study: Study) -> None:
+        """Pass the study's settings on to whoever reads this folder's tables."""
+        (self.root / STUDY_FILE).write_text(study.to_json())
+
     def write_verdicts(self, subject: str, verdicts: DataFrame) -> DataFrame:
         """Record which checks on `subject` have `passed`, where a scheduler can look them up."""
         return self.write_csv(f"verdicts/{subject}", verdicts)

@@ -43,6 +43,8 @@ class Location:
         return summary.getFileCount(), summary.getLength()
 
     def read_text(self) -> str:
+        if not self.exists():
+            raise FileNotFoundError(f"{self.path} does not exist")
         stream = self._file_system.open(self._hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -9,6 +9,8 @@ from hazeline.sources.csv import read_csv
 from hazeline.sources.storage import Location
 from hazeline.study import DEFAULT_STUDY, Study
 
+STUDY_FILE = "study.json"
+
 MEASURE_FIELDS = ", ".join(f"{measure} double" for measure in MEASURES)
 
 SCHEMAS = {
@@ -62,7 +64,7 @@ class Tables:
     @cached_property
     def study(self) -> Study:
         """The settings in the folder's `study.json`, or the defaults."""
-        settings = Location(self.spark, f"{self.data_dir}/study.json")
+        settings = Location(self.spark, self.data_dir) / STUDY_FILE
         return Study.from_json(settings.read_text()) if settings.exists() else DEFAULT_STUDY
 
     @cached_property

@@ -4,24 +4,27 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hazeline.sources.keyed_table import KeyedTable
 from hazeline.sources.outputs import OutputFolder
 from hazeline.sources.tables import SCHEMAS
 
 _POLL_SECONDS = 5
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
 class Pace:
     """How many files make a batch, and how often to look for more, such as `"5 minutes"`.
 
-    Without `every`, a stream takes in the files that are there and then ends.
+    Without `every`, a stream takes in the files that are there and then ends. Its state is split
+    into `partitions`, by default the session's shuffle partitions; the first start fixes that number.
     """
 
     files_per_batch: int = 10_000
     every: str | None = None
+    partitions: int | None = None
 
 
 CATCH_UP = Pace()
@@ -49,14 +52,23 @@ def store_changes(table: KeyedTable, changes: DataFrame, batch_id: int) -> DataF
 
 def run(out: OutputFolder, pace: Pace, **writers: DataStreamWriter) -> None:
     """Run the named streams side by side until all have ended, or one fails."""
-    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     running = []
     try:
         for name, writer in writers.items():
-            checkpoints = out.path(f"checkpoints/{name}")
-            running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoints))
+            running.append(_start(out.spark, writer, pace, out.path(f"checkpoints/{name}")))
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
     finally:
         for query in running:
             query.stop()
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter, pace: Pace, checkpoints: str) -> StreamingQuery:
+    """A stream copies the session's settings as it starts, so they can be put back at once."""
+    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
+    usual = spark.conf.get(_PARTITIONS)
+    spark.conf.set(_PARTITIONS, pace.partitions or usual)
+    try:
+        return writer.trigger(**trigger).start(checkpointLocation=checkpoints)
+    finally:
+        spark.conf.set(_PARTITIONS, usual)

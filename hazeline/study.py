@@ -1,7 +1,7 @@
 """The period under study and the alert seasons that it follows."""
 
 import json
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 
 # An alert season runs from 1 October to the end of February.
@@ -48,6 +48,9 @@ class Study:
             settings[name] = date.fromisoformat(settings[name])
         return cls(**settings)
 
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), default=str)
+
     @property
     def years(self) -> list[int]:
         return list(range(self.first_day.year, self.last_day.year + 1))

@@ -41,3 +41,8 @@ def test_a_broken_chain_of_stages_gives_a_failing_status(spark, tmp_path, out_di
 
 def test_an_unbalanced_panel_gives_a_failing_status(spark, awkward_dir, out_dir):
     assert main(["validate_merged_panel", "--data", awkward_dir, "--out", out_dir], spark) == 1
+
+
+def test_unusable_input_is_told_apart_from_a_failed_check(spark, tmp_path, capsys):
+    assert main(["before_after", "--data", str(tmp_path)], spark) == 2
+    assert "neither station_days.parquet nor station_days.csv" in capsys.readouterr().err

@@ -69,6 +69,7 @@ def test_malformed_season_labels_name_no_season(spark):
 def test_a_study_follows_only_the_seasons_that_begin_in_it():
     study = Study.from_json('{"first_day": "2023-11-01", "last_day": "2025-09-30"}')
     assert [(season.label, season.last_day) for season in study.seasons] == [("2024-25", date(2025, 2, 28))]
+    assert Study.from_json(study.to_json()) == study
     assert (Study().n_days, Study().n_off_season_days) == (730, 428)
     with pytest.raises(ValueError):
         Study(first_day=date(2030, 1, 1))
