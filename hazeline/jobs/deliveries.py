@@ -6,11 +6,12 @@ from hazeline.errors import DataError
 from hazeline.execution import cached, concurrently
 from hazeline.operators import file_audit, ingest
 from hazeline.operators.dimensions import station_dimension
-from hazeline.operators.keys import READING_KEY, repeated_keys
+from hazeline.operators.keys import repeated_keys
 from hazeline.operators.missingness import worst_missingness
 from hazeline.sources.folders import read_folder
 from hazeline.sources.outputs import OutputFolder
 from hazeline.sources.station_files import read_delivery, split_files
+from hazeline.sources.tables import READING_KEY
 from hazeline.study import DEFAULT_STUDY, Study
 
 

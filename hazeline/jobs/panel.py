@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from hazeline.errors import DataError
 from hazeline.execution import cached, on_all_cores
 from hazeline.operators import dimensions, event_profiles, integrity, profiling
-from hazeline.operators.keys import READING_KEY, fingerprint, repeated_keys
+from hazeline.operators.keys import fingerprint, repeated_keys
 from hazeline.operators.state import merge_state
 from hazeline.operators.windows import event_panel
 from hazeline.sources.outputs import OutputFolder
-from hazeline.sources.tables import Tables
+from hazeline.sources.tables import READING_KEY, Tables
 from hazeline.study import Study
 
 

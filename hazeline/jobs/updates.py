@@ -8,7 +8,7 @@ from hazeline.operators import keys, updates
 from hazeline.operators.before_after import before_after
 from hazeline.sources.keyed_table import KeyedTable
 from hazeline.sources.outputs import OutputFolder
-from hazeline.sources.tables import Tables
+from hazeline.sources.tables import READING_KEY, Tables
 
 
 def key_violations(
@@ -40,14 +40,14 @@ def upsert_readings(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     tables, out = Tables(spark, data_dir), OutputFolder(spark, out_dir)
     feed, copy = tables.read("reading_updates"), updates.as_updatable(tables.readings)
-    table = KeyedTable(out, "station_days", copy.schema, keys.READING_KEY)
+    table = KeyedTable(out.root / "station_days", copy.schema, READING_KEY)
     concurrently(
         spark,
         lambda: table.create(copy),
         lambda: out.write_table("rejected_updates", updates.rejected_updates(feed, tables.registry)),
     )
     current = updates.registered(updates.latest_updates(feed), tables.registry)
-    stored = table.read(matching=current.select(*keys.READING_KEY))
+    stored = table.read(matching=current.select(*READING_KEY))
     table.upsert(updates.reading_changes(stored, current), table.next_version())
     return table.read().drop("file_year", "source_file", "issued_at", "update_id")
 
@@ -59,7 +59,7 @@ def refresh_before_after(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     tables, out = Tables(spark, data_dir), OutputFolder(spark, out_dir)
     full = before_after(tables.readings, tables.events)
-    table = KeyedTable(out, "before_after", full.schema, ["city", "event_id", "station_id"])
+    table = KeyedTable(out.root / "before_after", full.schema, ["city", "event_id", "station_id"])
     current = updates.registered(updates.latest_updates(tables.read("reading_updates")), tables.registry)
     _, refreshed = concurrently(
         spark,

@@ -8,25 +8,12 @@ from pyspark.sql import functions as F
 from hazeline import reports
 from hazeline.errors import DataError
 from hazeline.execution import checkpoint, concurrently
-from hazeline.functions.calendar import in_study_season
-from hazeline.functions.text import is_blank
-from hazeline.operators import log_loading, log_rules
-from hazeline.operators.dimensions import station_dimension
-from hazeline.operators.joins import broadcast_if_few, for_each_station, union_all
-from hazeline.operators.keys import READING_KEY, constraint_breaches, with_match
+from hazeline.operators import log_loading, log_rules, warehouse
+from hazeline.operators.joins import union_all
+from hazeline.operators.keys import with_match
 from hazeline.operators.star_schema import relationship_report, star_schema
-from hazeline.operators.totals import city_days, totals
-from hazeline.operators.windows import VIEW_HALF_WIDTH, near_events
 from hazeline.sources.outputs import OutputFolder
 from hazeline.sources.tables import Tables
-from hazeline.study import Study
-
-# Each warehouse table's key, and its other columns that may not be null.
-CONSTRAINTS = {
-    "station_dimension": (("station_id",), ("city", "station_name")),
-    "station_days": (READING_KEY, ("city", "file_year", "source_file")),
-    "stage_events": (("city", "event_id"), ("effective_date", "season", "stage_from", "stage_to")),
-}
 
 
 def publish_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -38,36 +25,23 @@ def publish_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None =
     newest = checkpoint(log_loading.newest_logs(tables.read("log_files")))
     errors = checkpoint(log_loading.refusals(newest, log_rules.all_findings(newest, tables.study)))
     accepted = log_loading.accepted_logs(newest, errors)
-    cities = accepted.select("city")
-    # Readings are admitted station by station; a join on the city alone would be badly skewed.
-    measured = for_each_station(cities, totals(tables.readings, ["city", "station_id"], []))
-    measured = checkpoint(with_match(measured, tables.registry, ["station_id"], "registered"))
-    admitted = broadcast_if_few(measured.where("registered"))
-    contents = {
-        "station_dimension": station_dimension(for_each_station(cities, tables.registry)),
-        "station_days": tables.readings.join(admitted, ["station_id", "city"], "left_semi"),
-        "stage_events": log_loading.verified_events(accepted),
-    }
-    _enforce_constraints(contents)
+    measured = checkpoint(warehouse.measured_stations(accepted, tables.readings, tables.registry))
+    contents = warehouse.warehouse_tables(accepted, measured, tables.readings, tables.registry)
+    if breach := warehouse.breaches(contents).first():
+        raise DataError(f"{breach.table} has a repeated key or lacks a required value: {breach.description}")
 
     out = OutputFolder(spark, out_dir)
     strays = measured.where("registered IS NULL").drop("registered")
-    cleaned = {name: _blanks_as_null(table, *CONSTRAINTS[name]) for name, table in contents.items()}
     stored, _ = concurrently(
         spark,
-        lambda: out.write_tables(cleaned, partition_by={"station_days": ["file_year"]}),
+        lambda: out.write_tables(contents, partition_by={"station_days": ["file_year"]}),
         lambda: out.write_reports({"refused_cities": errors, "unknown_stations": strays}),
     )
     out.write_study(tables.study)
     reports.register_views(*stored.values(), tables.study)
 
-    counts = _counts_by_city(*stored.values(), tables.study)
-    return (
-        with_match(newest.select("city", "version_no"), cities, ["city"], "published")
-        .join(counts, "city", "left")
-        .fillna(0)
-        .fillna(False)
-    )
+    cities = with_match(newest.select("city", "version_no"), accepted, ["city"], "published").fillna(False)
+    return cities.join(warehouse.counts_by_city(*stored.values(), tables.study), "city", "left").fillna(0)
 
 
 def run_sql_reports(
@@ -91,38 +65,3 @@ def build_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None =
     stage_names = tables.read("stage_names")
     model = star_schema(tables.readings, tables.events, tables.registry, stage_names, tables.study)
     return relationship_report(OutputFolder(spark, out_dir).write_tables(model))
-
-
-def _enforce_constraints(contents: dict[str, DataFrame]) -> None:
-    breaches = union_all(
-        constraint_breaches(contents[name], key, required).select(
-            F.lit(name).alias("table"), F.to_json(F.struct("*")).alias("breach")
-        )
-        for name, (key, required) in CONSTRAINTS.items()
-    )
-    if example := breaches.first():
-        raise DataError(f"{example.table} has a repeated key or lacks a required value: {example.breach}")
-
-
-def _blanks_as_null(table: DataFrame, key: Sequence[str], required: Sequence[str]) -> DataFrame:
-    optional = (name for name, kind in table.dtypes if kind == "string" and name not in (*key, *required))
-    return table.withColumns({name: F.expr(f"if({is_blank(name)}, NULL, {name})") for name in optional})
-
-
-def _counts_by_city(stations: DataFrame, readings: DataFrame, events: DataFrame, study: Study) -> DataFrame:
-    """Rows of the three tables and of two views, the latter counted without building them."""
-    days = city_days(readings)
-    windows = near_events(days, events.select("city", "effective_date"), VIEW_HALF_WIDTH)
-    parts = {
-        "n_stations": (stations, "1"),
-        "n_station_days": (days, "n_rows"),
-        "n_events": (events, "1"),
-        "n_state_days": (days.where(in_study_season("obs_date", study)), "1"),
-        "n_window_rows": (windows, "n_rows"),
-    }
-    counted = union_all(
-        rows.selectExpr("city", f"'{name}' AS part", f"{n} AS n") for name, (rows, n) in parts.items()
-    )
-    return counted.groupBy("city").agg(
-        *(F.expr(f"sum(if(part = '{name}', n, 0))").alias(name) for name in parts)
-    )

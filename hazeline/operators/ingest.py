@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from hazeline.measures import MEASURES
 from hazeline.operators.file_audit import missing_columns, resolved_files, unresolved_files
-from hazeline.operators.keys import READING_KEY, repeated_keys
+from hazeline.operators.keys import repeated_keys
 from hazeline.sources.station_files import RAW_SCHEMA, typed_rows
+from hazeline.sources.tables import READING_KEY
 
 
 def refused_files(files: DataFrame) -> DataFrame:

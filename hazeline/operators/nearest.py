@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 from hazeline.execution import checkpoint
 from hazeline.functions.numbers import TOLERANCE
 from hazeline.operators.dimensions import station_dimension
-from hazeline.operators.joins import union_all
+from hazeline.operators.joins import broadcast_if_few, union_all
 
 EARTH_RADIUS_KM = 6371.0
 # The most sites that one search scans in a cell.
 SITES_PER_CELL = 128
 
 # Cells per earth radius at each depth. The first holds a whole city; then edges run from
-# 25 km down to less than a millimetre.
-_GRID_SCALES = (0, *(2**bits for bits in range(8, 36, 3)))
+# 1,600 km down to less than a millimetre.
+_GRID_SCALES = (0, *(2**bits for bits in range(2, 36, 3)))
 _AXES = ("x", "y", "z")
+_PARENT = ["city", "parent"]
 
 
 def replacement_stations(screen: DataFrame, registry: DataFrame) -> DataFrame:
@@ -50,13 +51,16 @@ def nearest_in_city(
         .agg(F.min("station_id").alias("nearest_id"))
         .select("city", "nearest_id", _point().alias("site"))
     )
-    searches = origins.select("city", "station_id", _point().alias("origin"))
-    to_split = searches.withColumn("cell", _cell("origin", 0))
+    points = origins.select("city", "station_id", _point().alias("origin"))
+    to_split = points.withColumn("cell", _cell("origin", 0))
 
     scans = []
     for parent_scale, scale in zip((0, *_GRID_SCALES), _GRID_SCALES):
-        cells = _cells(sites, parent_scale, scale)
-        reached = checkpoint(_worth_searching(to_split.withColumnRenamed("cell", "parent"), cells))
+        searches, cells = to_split.withColumnRenamed("cell", "parent"), _cells(sites, parent_scale, scale)
+        if scale:
+            # Near the top, all of a large city's searches meet in a few cells: a skewed shuffle.
+            cells = broadcast_if_few(cells.join(searches.select(*_PARENT).distinct(), _PARENT))
+        reached = checkpoint(_worth_searching(searches, cells))
         is_full = F.lit(scale != _GRID_SCALES[-1]) & (F.col("n_sites") > sites_per_cell)
         in_cells = sites.withColumn("cell", _cell("site", scale))
         scans.append(reached.where(~is_full).join(in_cells, ["city", "cell"]))
@@ -92,7 +96,7 @@ def _worth_searching(searches: DataFrame, cells: DataFrame) -> DataFrame:
     far = " + ".join(f"pow(greatest(origin.{a} - {a}_low, {a}_high - origin.{a}), 2)" for a in _AXES)
     bound = F.min(F.expr(f"sqrt({far})")).over(Window.partitionBy("station_id"))
     return (
-        searches.join(cells, ["city", "parent"])
+        searches.join(cells, _PARENT)
         .withColumn("bound", bound)
         .where(f"sqrt({near}) <= bound + {TOLERANCE}")
         .select("city", "station_id", "origin", "cell", "n_sites")

@@ -20,7 +20,8 @@ from hazeline.operators.before_after import (
     mean_change,
     pm25_comparison,
 )
-from hazeline.operators.keys import READING_KEY, with_match
+from hazeline.operators.keys import with_match
+from hazeline.sources.tables import READING_KEY
 
 FEED_SOURCE = "reading_updates"
 

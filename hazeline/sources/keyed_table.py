@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hazeline.sources.outputs import OutputFolder
 from hazeline.sources.storage import Location
 
 CHANGES_PER_SNAPSHOT = 20
@@ -28,14 +27,13 @@ class KeyedTable:
 
     def __init__(
         self,
-        out: OutputFolder,
-        name: str,
+        root: Location,
         schema: StructType,
         key: Sequence[str],
         changes_per_snapshot: int = CHANGES_PER_SNAPSHOT,
     ):
-        self.spark = out.spark
-        self.root = Location(out.spark, out.path(name))
+        self.spark = root.spark
+        self.root = root
         self.schema = schema
         self.key = list(key)
         self.changes_per_snapshot = changes_per_snapshot

@@ -3,13 +3,16 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hazeline.measures import MEASURES
 from hazeline.sources.csv import read_csv
+from hazeline.sources.keyed_table import KeyedTable
 from hazeline.sources.storage import Location
 from hazeline.study import DEFAULT_STUDY, Study
 
 STUDY_FILE = "study.json"
+READING_KEY = ("station_id", "obs_date")
 
 MEASURE_FIELDS = ", ".join(f"{measure} double" for measure in MEASURES)
 
@@ -48,7 +51,10 @@ def verified(entries: DataFrame) -> DataFrame:
 
 
 class Tables:
-    """A folder that holds each table as `<name>.parquet` or `<name>.csv`."""
+    """A folder that holds each table as `<name>.parquet` or `<name>.csv`.
+
+    The readings may also be the keyed table into which corrections are merged.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -59,6 +65,9 @@ class Tables:
             path = f"{self.data_dir}/{table}.{suffix}"
             if Location(self.spark, path).exists():
                 return read_table(self.spark, path, table)
+        corrected = Location(self.spark, f"{self.data_dir}/{table}")
+        if table == "station_days" and (corrected / "snapshots").exists():
+            return KeyedTable(corrected, StructType.fromDDL(SCHEMAS[table]), READING_KEY).read()
         raise FileNotFoundError(f"{self.data_dir} holds neither {table}.parquet nor {table}.csv")
 
     @cached_property

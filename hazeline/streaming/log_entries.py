@@ -23,8 +23,8 @@ def stream_stage_state(
     arrivals = verified(watch_table(spark, feed_dir, "stage_events", pace)).select(
         *_SEASON, "event_id", "effective_date", "row_no", "stage_from", "stage_to"
     )
-    events = KeyedTable(out, "verified_events", arrivals.schema, [*_SEASON, "event_id"])
-    stages = KeyedTable(out, "current_stages", season_status(events.read()).schema, _SEASON)
+    events = KeyedTable(out.root / "verified_events", arrivals.schema, [*_SEASON, "event_id"])
+    stages = KeyedTable(out.root / "current_stages", season_status(events.read()).schema, _SEASON)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         events.upsert(batch.dropDuplicates(events.key), batch_id)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.measures import PM25
 from hazeline.operators import trends, updates
-from hazeline.operators.keys import READING_KEY
 from hazeline.sources.keyed_table import KeyedTable
 from hazeline.sources.outputs import OutputFolder
+from hazeline.sources.tables import READING_KEY
 from hazeline.streaming.runner import CATCH_UP, Pace, for_each_batch, run, store_changes, watch_table
 
 _CITY_DAY = ["city", "obs_date"]
@@ -18,7 +18,7 @@ def stream_current_readings(
     """Keep the last-issued reading of each station-day, and quarantine messages that have none."""
     out, feed = OutputFolder(spark, out_dir), watch_table(spark, feed_dir, "reading_updates", pace)
     latest = updates.latest_updates(feed)
-    current = KeyedTable(out, "current_readings", latest.schema, READING_KEY)
+    current = KeyedTable(out.root / "current_readings", latest.schema, READING_KEY)
 
     def store(changes: DataFrame, batch_id: int) -> None:
         store_changes(current, updates.registered(changes, registry), batch_id)
@@ -39,9 +39,9 @@ def stream_daily_trends(
     """
     out = OutputFolder(spark, out_dir)
     latest = updates.latest_updates(watch_table(spark, feed_dir, "reading_updates", pace), [PM25])
-    readings = KeyedTable(out, "current_pm25", updates.registered(latest, registry).schema, READING_KEY)
+    readings = KeyedTable(out.root / "current_pm25", updates.registered(latest, registry).schema, READING_KEY)
     figures = trends.daily_pm25(readings.read())
-    daily = KeyedTable(out, "daily_trends", trends.revised_trend(figures, figures).schema, _CITY_DAY)
+    daily = KeyedTable(out.root / "daily_trends", trends.revised_trend(figures, figures).schema, _CITY_DAY)
 
     def store(changes: DataFrame, batch_id: int) -> None:
         changed = store_changes(readings, updates.registered(changes, registry), batch_id)

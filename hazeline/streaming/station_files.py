@@ -34,7 +34,7 @@ def stream_station_files(
     Files of no known station and rows without a date are quarantined; repeated dates all count.
     """
     out = OutputFolder(spark, out_dir)
-    monthly = KeyedTable(out, "monthly_coverage", StructType.fromDDL(_MONTHLY_SCHEMA), _STATION_MONTH)
+    monthly = KeyedTable(out.root / "monthly_coverage", StructType.fromDDL(_MONTHLY_SCHEMA), _STATION_MONTH)
 
     def add_rows(dated: DataFrame, batch_id: int) -> None:
         stored = out.append_batch("station_rows", dated, batch_id)

@@ -1,11 +1,17 @@
 """Properties of the physical plans that matter on a cluster and that results don't show."""
 
+import io
 import re
+from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hazeline.catalog import QUERIES
+from hazeline.operators.before_after import before_after
+from hazeline.operators.state import merge_state
+from tests.building import event, frame, reading
 
 
 @pytest.fixture(scope="module")
@@ -16,26 +22,50 @@ def large(spark):
     return session
 
 
-def plan_of(result: DataFrame, capsys) -> str:
-    result.explain("formatted")
-    return capsys.readouterr().out
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_no_query_pairs_all_rows_or_calls_python_per_row(large, sample_dir, capsys, name):
-    plan = plan_of(QUERIES[name](large, sample_dir), capsys)
+def test_no_query_pairs_all_rows_or_calls_python_per_row(large, sample_dir, name):
+    plan = plan_of(QUERIES[name](large, sample_dir))
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
     # Only lists of distinct dates and of measures are bounded whatever the data.
     assert set(re.findall(r"BroadcastExchange\nInput \[\d+\]: \[(\w+)", plan)) <= {"obs_date", "measure"}
 
 
-@pytest.mark.parametrize("name", ["before_after", "event_windows", "station_by_stage", "enriched_panel"])
-def test_readings_are_shuffled_by_city_and_week(large, sample_dir, capsys, name):
-    plan = plan_of(QUERIES[name](large, sample_dir), capsys)
-    assert re.search(r"hashpartitioning\(city#\d+, \(.*unix_date\(obs_date#\d+\).* div 7\)", plan)
+@pytest.mark.parametrize(
+    ("name", "block_days"),
+    [("before_after", 7), ("event_windows", 16), ("station_by_stage", 7), ("enriched_panel", 7)],
+)
+def test_readings_are_shuffled_by_city_and_block_of_days(large, sample_dir, name, block_days):
+    plan = plan_of(QUERIES[name](large, sample_dir))
+    assert re.search(rf"hashpartitioning\(city#\d+, \(.*unix_date\(obs_date#\d+\).* div {block_days}\)", plan)
 
 
-def test_season_filters_and_the_choice_of_columns_reach_the_scan(large, sample_dir, capsys):
-    plan = plan_of(QUERIES["reporting_by_day"](large, sample_dir), capsys)
+def test_season_filters_and_the_choice_of_columns_reach_the_scan(large, sample_dir):
+    plan = plan_of(QUERIES["reporting_by_day"](large, sample_dir))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(obs_date,2022-10-01\)", plan)
     assert "ReadSchema: struct<city:string,obs_date:date,pm25_ugm3:double>" in plan
+
+
+@pytest.mark.parametrize("operator", [before_after, merge_state])
+def test_adaptive_execution_can_split_a_large_citys_week(spark, operator):
+    session = spark.newSession()
+    for name, value in {
+        "autoBroadcastJoinThreshold": "-1",
+        "adaptive.autoBroadcastJoinThreshold": "-1",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "adaptive.advisoryPartitionSizeInBytes": "10k",
+    }.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    one_day = frame(session, "station_days", [reading("a", "2022-11-02", 5.0)])
+    stations = F.explode(F.sequence(F.lit(1), F.lit(30_000)))
+    readings = one_day.withColumn("station_id", stations).repartition(8)
+    events = frame(session, "stage_events", [event(1, "2022-11-01", 0, 1)])
+
+    result = operator(readings, events)
+    assert len(result.collect()) == 30_000
+    assert "skew=true" in plan_of(result)

@@ -46,7 +46,7 @@ def test_a_keyed_table_folds_its_changes_into_snapshots(spark, out_dir):
     def keyed(version: int):
         return spark.range(version, version + 2).selectExpr("id", f"{version} AS written_by")
 
-    table = KeyedTable(OutputFolder(spark, out_dir), "table", keyed(0).schema, ["id"], changes_per_snapshot=3)
+    table = KeyedTable(OutputFolder(spark, out_dir).root / "table", keyed(0).schema, ["id"], changes_per_snapshot=3)
     assert rows(table.read()) == []
     for version in range(5):
         table.upsert(keyed(version), table.next_version())

@@ -9,7 +9,7 @@ from hazeline.errors import DataError
 from hazeline.jobs import panel, updates, warehouse
 from hazeline.operators.before_after import before_after
 from hazeline.sources.keyed_table import KeyedTable
-from hazeline.sources.outputs import OutputFolder
+from hazeline.sources.storage import Location
 from hazeline.sources.tables import Tables
 from tests.building import day, log_file, log_text, read_report, reading, record, station, update, write_tables
 from tests.comparing import rows
@@ -94,6 +94,7 @@ def test_upserts_survive_a_stop_a_repeat_and_a_late_older_message(spark, tmp_pat
 
 def test_a_refreshed_table_equals_a_full_rebuild(spark, awkward, out_dir):
     updates.refresh_before_after(spark, awkward.data_dir, out_dir)
-    rebuilt = before_after(updates.upsert_readings(spark, awkward.data_dir), awkward.events)
-    stored = KeyedTable(OutputFolder(spark, out_dir), "before_after", rebuilt.schema, ["event_id", "station_id"])
+    updates.upsert_readings(spark, awkward.data_dir, out_dir)
+    rebuilt = before_after(Tables(spark, out_dir).readings, awkward.events)
+    stored = KeyedTable(Location(spark, out_dir) / "before_after", rebuilt.schema, ["event_id", "station_id"])
     assert rows(stored.read()) == rows(rebuilt) != rows(before_after(awkward.readings, awkward.events))
