@@ -30,9 +30,10 @@ def run_study(
     stop nothing. Started again after a stop, the job skips the steps that it had finished.
     """
     inputs = (list_folder(spark, raw_dir), list_folder(spark, log_dir), registry)
+    checksum = fingerprint(union_all(map(fingerprint, inputs))).first().checksum
     out = OutputFolder(spark, out_dir)
     out.write_study(study)
-    progress = Progress(out, str(fingerprint(union_all(map(fingerprint, inputs))).first().checksum))
+    progress = Progress(out, f"{checksum} {study.to_json()}")
 
     readings, events = concurrently(
         spark,

@@ -50,7 +50,7 @@ def network_ranks(readings: DataFrame) -> DataFrame:
     means = readings.groupBy("station_id").agg(
         F.count("*").alias("n_rows"), rounded(F.avg(PM25), 6).alias("pm25_mean")
     )
-    ranked = with_ranks(means, [], "pm25_mean", "station_id")
+    ranked = with_ranks(means.withColumn("scope", F.lit("network")), ["scope"], "pm25_mean", "station_id")
     return ranked.selectExpr(*means.columns, "int(dense_rank) AS station_rank")
 
 

@@ -43,9 +43,25 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
 
     A longer one is returned as it is, and the join falls to adaptive execution's skew handling.
     """
-    head = keys.limit(BROADCAST_ROWS + 1).toArrow()
-    return F.broadcast(keys.sparkSession.createDataFrame(head)) if len(head) <= BROADCAST_ROWS else keys
+    return _checked(keys)[0]
+
+
+def set_apart(rows: DataFrame, keys: DataFrame, on: list[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows that don't match `keys`, and those that do, or None if there are no keys."""
+    listed, is_empty = _checked(keys)
+    if is_empty:
+        return rows, None
+    if not on:
+        return rows.limit(0), rows
+    return rows.join(listed, on, "left_anti"), rows.join(listed, on, "left_semi")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
+
+
+def _checked(keys: DataFrame) -> tuple[DataFrame, bool]:
+    head = keys.limit(BROADCAST_ROWS + 1).toArrow()
+    if len(head) > BROADCAST_ROWS:
+        return keys, False
+    return F.broadcast(keys.sparkSession.createDataFrame(head)), len(head) == 0

@@ -8,9 +8,10 @@ eliminated station by station, which leaves equations in the dates alone:
 where `n` counts each date's stations, `excess` sums their departures from their own means, and
 each station gives `F` one row: the dates on which it reports, scaled to length one. All three add
 up over stations, and a QR step keeps `F` no taller than the calendar is long. So a city is
-summarised in shards, in parallel, and only these bounded summaries meet in one task.
+summarised in shards, in parallel, and these bounded summaries are merged in a tree.
 """
 
+import math
 import sys
 from collections.abc import Iterator
 from functools import reduce
@@ -22,6 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.execution import checkpoint
 from hazeline.measures import PM25
 from hazeline.operators.joins import broadcast_if_few
 from hazeline.operators.totals import station_counts
@@ -30,15 +32,19 @@ from hazeline.operators.totals import station_counts
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STATIONS_PER_SHARD = 2000
+MERGE_FAN_IN = 64
 
-_SUMMARY_SCHEMA = "city string, days array<int>, sums array<double>, factor array<double>, groups array<int>"
+_SUMMARY_SCHEMA = """
+    city string, shard bigint, days array<int>, sums array<double>, factor array<double>, groups array<int>"""
 _LEVEL_SCHEMA = "city string, obs_date date, n_stations bigint, raw_mean double, adjusted_level double"
 
+_Key = tuple[pa.Scalar, ...]
+_Batches = Iterator[pa.RecordBatch]
+
 
 class _Summary(NamedTuple):
     """The equations of some of a city's stations; every array has one column per day in `days`."""
 
-    city: str
     days: np.ndarray
     # Rows: stations, their values, their excess, and the sums of 1 / n and value / n, where n is
     # a station's number of days. The last two state that the offsets add up to zero.
@@ -48,46 +54,50 @@ class _Summary(NamedTuple):
     groups: np.ndarray
 
 
-_ARRAYS = _Summary._fields[1:]
-
-
-def coverage_adjusted_levels(readings: DataFrame, stations_per_shard: int = STATIONS_PER_SHARD) -> DataFrame:
+def coverage_adjusted_levels(
+    readings: DataFrame, stations_per_shard: int = STATIONS_PER_SHARD, fan_in: int = MERGE_FAN_IN
+) -> DataFrame:
     """Per city and date with PM2.5: `n_stations`, their `raw_mean` and the `adjusted_level`.
 
     The offsets of each group of linked stations add up to zero, which makes the levels unique.
     """
     values = readings.where(F.isnotnull(PM25))
-    large_cities = broadcast_if_few(station_counts(values).where(f"n_stations > {stations_per_shard}"))
-    # Past a point, more shards would only move the work into the task that merges them.
-    n_shards = f"ceil(least(n_stations / {stations_per_shard}, sqrt(n_stations)))"
+    sizes = station_counts(values).selectExpr("city", f"ceil(n_stations / {stations_per_shard}) AS n_shards")
+    large_cities = checkpoint(sizes.where("n_shards > 1"))
     stations = (
         values.groupBy("city", "station_id")
         .agg(F.collect_list(F.struct(F.unix_date("obs_date").alias("day"), PM25)).alias("series"))
-        .join(large_cities, "city", "left")
+        .join(broadcast_if_few(large_cities), "city", "left")
         .selectExpr(
             "city",
-            f"coalesce(pmod(xxhash64(station_id), {n_shards}), 0) AS shard",
+            "coalesce(pmod(xxhash64(station_id), n_shards), 0) AS shard",
             "series.day AS days",
             f"series.{PM25} AS values",
         )
     )
     summaries = stations.groupBy("city", "shard").applyInArrow(_summarise_shard, _SUMMARY_SCHEMA)
+    n_shards = large_cities.agg(F.max("n_shards")).first()[0] or 1
+    while n_shards > fan_in:
+        n_shards = math.ceil(n_shards / fan_in)
+        parents = summaries.withColumn("shard", F.expr(f"shard div {fan_in}"))
+        summaries = parents.groupBy("city", "shard").applyInArrow(_merge_shards, _SUMMARY_SCHEMA)
     return summaries.groupBy("city").applyInArrow(_solve_city, _LEVEL_SCHEMA)
 
 
-def _summarise_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    summary = reduce(_merge, map(_summarise, batches))
-    arrays = {name: getattr(summary, name).ravel() for name in _ARRAYS}
-    cells = {name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()}
-    yield pa.record_batch({"city": [summary.city], **cells})
+def _summarise_shard(key: _Key, stations: _Batches) -> _Batches:
+    yield _pack(key, reduce(_merge, map(_summarise, stations)))
+
 
+def _merge_shards(key: _Key, summaries: _Batches) -> _Batches:
+    yield _pack(key, reduce(_merge, _unpack(summaries)))
 
-def _solve_city(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    summary = reduce(_merge, (_unpack(batch, row) for batch in batches for row in range(len(batch))))
+
+def _solve_city(key: _Key, summaries: _Batches) -> _Batches:
+    summary = reduce(_merge, _unpack(summaries))
     n_stations, total = summary.sums[:2]
     yield pa.record_batch(
         {
-            "city": pa.repeat(summary.city, len(summary.days)),
+            "city": pa.repeat(key[0], len(summary.days)),
             "obs_date": pa.array(summary.days).cast(pa.date32()),
             "n_stations": n_stations.astype(np.int64),
             "raw_mean": total / n_stations,
@@ -96,10 +106,17 @@ def _solve_city(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
 
 
-def _unpack(batch: pa.RecordBatch, row: int) -> _Summary:
-    days, sums, factor, groups = (batch[name][row].values.to_numpy() for name in _ARRAYS)
-    by_day = (-1, len(days))
-    return _Summary(batch["city"][row].as_py(), days, sums.reshape(by_day), factor.reshape(by_day), groups)
+def _pack(key: _Key, summary: _Summary) -> pa.RecordBatch:
+    arrays = (pa.ListArray.from_arrays([0, array.size], array.ravel()) for array in summary)
+    city, shard = (pa.repeat(part, 1) for part in key)
+    return pa.record_batch({"city": city, "shard": shard, **dict(zip(summary._fields, arrays))})
+
+
+def _unpack(batches: _Batches) -> Iterator[_Summary]:
+    for batch in batches:
+        for row in zip(*(batch[name] for name in _Summary._fields)):
+            days, sums, factor, groups = (cell.values.to_numpy() for cell in row)
+            yield _Summary(days, sums.reshape(-1, len(days)), factor.reshape(-1, len(days)), groups)
 
 
 def _summarise(stations: pa.RecordBatch) -> _Summary:
@@ -115,7 +132,7 @@ def _summarise(stations: pa.RecordBatch) -> _Summary:
     factor = np.zeros((len(stations), len(days)))
     factor[station, day] = np.sqrt(share)
     groups = _link(len(days), np.split(day, np.cumsum(lengths)[:-1]))
-    return _Summary(stations["city"][0].as_py(), days, sums, _shorten(factor), groups)
+    return _Summary(days, sums, _shorten(factor), groups)
 
 
 def _merge(left: _Summary, right: _Summary) -> _Summary:
@@ -127,7 +144,7 @@ def _merge(left: _Summary, right: _Summary) -> _Summary:
         factors.append(np.zeros((len(part.factor), len(days))))
         factors[-1][:, place] = part.factor
         linked += [place[part.groups == group] for group in np.unique(part.groups)]
-    return _Summary(left.city, days, sums, _shorten(np.vstack(factors)), _link(len(days), linked))
+    return _Summary(days, sums, _shorten(np.vstack(factors)), _link(len(days), linked))
 
 
 def _shorten(factor: np.ndarray) -> np.ndarray:

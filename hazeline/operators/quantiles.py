@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.columns import computed_once, labelled_rows
 from hazeline.functions.numbers import TOLERANCE, quantile
-from hazeline.operators.joins import broadcast_if_few
+from hazeline.operators.joins import set_apart
 from hazeline.operators.ordering import with_running_total
 
 IN_MEMORY_ROWS = 250_000
@@ -98,16 +98,9 @@ def pool_by(
     `prepare` then joins on the `detail` columns to group by later, and a row counts `weight` times.
     If either multiplies rows, `sizes` must give an upper bound for each pool as `n_rows`.
     """
-    keys = list(keys)
     if sizes is None:
         sizes = readings.groupBy(*keys).agg(F.count("*").alias("n_rows"))
-    crowded = broadcast_if_few(sizes.where(f"n_rows > {IN_MEMORY_ROWS}"))
-    if crowded.isEmpty():
-        small, large = readings, None
-    elif keys:
-        small, large = readings.join(crowded, keys, "left_anti"), readings.join(crowded, keys, "left_semi")
-    else:
-        small, large = readings.limit(0), readings
+    small, large = set_apart(readings, sizes.where(f"n_rows > {IN_MEMORY_ROWS}"), list(keys))
 
     def prepared(rows: DataFrame) -> DataFrame:
         return prepare(rows).selectExpr(*keys, *detail, *measures, f"{weight} AS weight")

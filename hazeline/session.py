@@ -21,6 +21,8 @@ SQL_DEFAULTS = {
     # Size estimates ignore `explode`, so leave all but tiny broadcasts to sizes measured at run time.
     "spark.sql.autoBroadcastJoinThreshold": "2m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+    # Raw files are tens of kilobytes; at the usual cost per file a task would get only 32 of them.
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 

@@ -13,11 +13,12 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def write_csv(frame: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write with headers, ISO dates and blank nulls. Empty text is written as `""`."""
-    frame.write.csv(path, mode=mode, lineSep="\n", **_DIALECT)
+    frame.write.csv(path, mode=mode, lineSep="\n", timestampFormat=_MICROSECONDS, **_DIALECT)
 
 
 def read_csv(

@@ -129,7 +129,7 @@ def assert_levels_are_least_squares(readings, stations_per_shard: int) -> None:
         daily = part.groupby("obs_date")[PM25].agg(["count", "mean"]).assign(level=dense_levels(part))
         for when, count, *figures in daily.itertuples():
             expected.append((city, when, count, *(pytest.approx(figure, abs=1e-8) for figure in figures)))
-    assert rows(coverage_adjusted_levels(readings, stations_per_shard)) == expected
+    assert rows(coverage_adjusted_levels(readings, stations_per_shard, fan_in=3)) == expected
 
 
 def test_adjusted_levels_equal_dense_least_squares(tables):
