@@ -119,7 +119,7 @@ def weather_period_table(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def export_station_days(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the readings as CSV, prove that they read back the same, and sum up the export."""
-    readings, out = Tables(spark, data_dir).readings, OutputFolder(spark, out_dir)
+    readings, out = Tables(spark, data_dir).readings, OutputFolder(spark, out_dir, apart_from=data_dir)
     exported = out.write_csv("station_days.csv", on_all_cores(readings, "station_id"))
     if fingerprint(readings).unionByName(fingerprint(exported)).distinct().count() != 1:
         raise DataError("the export does not read back as the stored table")

@@ -30,7 +30,7 @@ def publish_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None =
     if breach := warehouse.breaches(contents).first():
         raise DataError(f"{breach.table} has a repeated key or lacks a required value: {breach.description}")
 
-    out = OutputFolder(spark, out_dir)
+    out = OutputFolder(spark, out_dir, apart_from=data_dir)
     strays = measured.where("registered IS NULL").drop("registered")
     stored, _ = concurrently(
         spark,

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.execution import checkpoint
-from hazeline.sources.folders import is_archive, read_folder
-from hazeline.sources.tables import read_table
+from hazeline.sources.folders import is_archive, read_archive, read_folder
 
 # The header that a log must have.
 LOG_COLUMNS = (
@@ -38,7 +37,7 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     A file with another kind of name stops the job, since it might be some city's newest log.
     """
     if is_archive(folder):
-        return read_table(spark, folder, "log_files")
+        return read_archive(spark, folder, "log_files")
     complaint = F.concat("file_name", F.lit(" is not named <log_id>_<city>_v<version_no>.csv"))
     name = F.coalesce(F.regexp_substr("file_name", F.lit(_FILE_NAME)), F.raise_error(complaint))
     logs = read_folder(spark, folder).select(

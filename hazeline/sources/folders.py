@@ -8,9 +8,10 @@ or one log, so it is small, and the files are spread over the executors.
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from hazeline.sources.storage import Location
-from hazeline.sources.tables import read_table
+from hazeline.sources.tables import SCHEMAS, read_table
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -20,10 +21,17 @@ def is_archive(path: str) -> bool:
     return str(path).rstrip("/").endswith(".parquet")
 
 
+def read_archive(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The files packed in an archive. As with a folder, having none is an error."""
+    if not Location(spark, path).exists() or (files := read_table(spark, path, table)).isEmpty():
+        raise FileNotFoundError(f"{path} holds no files")
+    return files
+
+
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file in the folder or archive but hidden ones. A folder without files is an error."""
     if is_archive(folder):
-        return read_table(spark, folder, "station_files")
+        return read_archive(spark, folder, "station_files")
     location = Location(spark, folder)
     scan = _scan(location)
     files, n_files = _as_text(scan), scan.count()
@@ -46,9 +54,18 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """A stream of the files that land in the folder, each taken once."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    return _as_text(reader.option("maxFilesPerTrigger", files_per_batch).load(str(folder)))
+    """A stream of the text files that land in the folder, each taken once."""
+    return _as_text(_watcher(spark, files_per_batch).load(str(folder), "binaryFile", _FILE_SCHEMA))
+
+
+def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
+    """A stream of the Parquet files that land in the folder, with the declared schema of `table`."""
+    return _watcher(spark, files_per_batch).load(str(folder), "parquet", SCHEMAS[table])
+
+
+def _watcher(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    # By default Spark ignores files dated a week before the newest, as copied downloads often are.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
 def _scan(folder: Location) -> DataFrame:

@@ -20,11 +20,14 @@ class OutputFolder:
 
     The folder must be new, empty or left by an earlier job, so a mistyped path can never cost
     anyone their files. Without a path, a new folder is made under `spark.checkpoint.dir`.
+    A job that writes a table of the same name as one it reads gives its input as `apart_from`.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
+    def __init__(self, spark: SparkSession, path: str | None = None, apart_from: str | None = None):
         self.spark = spark
         self.root = Location(spark, path or scratch_path(spark, "output"))
+        if apart_from is not None and Location(spark, apart_from).uri == self.root.uri:
+            raise FileExistsError(f"{self.root.path} is also the input, whose tables would be replaced")
         names = self.root.names()
         if not names:
             (self.root / _OWNER_MARK).write_text("Jobs replace the outputs in this folder.\n")

@@ -21,7 +21,8 @@ class Location:
     @property
     def uri(self) -> str:
         """The path with its file system spelled out."""
-        return self._file_system.makeQualified(self._hadoop_path).toUri().toString()
+        uri = self._file_system.makeQualified(self._hadoop_path).toUri()
+        return f"{uri.getScheme()}://{uri.getRawAuthority() or ''}{uri.getRawPath()}"
 
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)

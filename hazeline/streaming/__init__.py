@@ -2,5 +2,6 @@
 
 None of them has a watermark: a correction counts however late it comes. Each writes its batches
 under their batch number, so after a stop it resumes from its checkpoint in `out_dir` without
-losing or doubling a row. Called again, a job takes in only what has landed since.
+losing or doubling a row. Called again, a job takes in only what has landed since. Files must
+land whole: write them elsewhere and move them in.
 """

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.operators.stage_log import season_status
+from hazeline.sources.folders import watch_table
 from hazeline.sources.keyed_table import KeyedTable
 from hazeline.sources.outputs import OutputFolder
 from hazeline.sources.tables import verified
-from hazeline.streaming.runner import CATCH_UP, Pace, for_each_batch, run, watch_table
+from hazeline.streaming.runner import CATCH_UP, Pace, for_each_batch, run
 
 _SEASON = ["city", "season"]
 
@@ -20,7 +21,7 @@ def stream_stage_state(
     a batch touches is worked out again.
     """
     out = OutputFolder(spark, out_dir)
-    arrivals = verified(watch_table(spark, feed_dir, "stage_events", pace)).select(
+    arrivals = verified(watch_table(spark, feed_dir, "stage_events", pace.files_per_batch)).select(
         *_SEASON, "event_id", "effective_date", "row_no", "stage_from", "stage_to"
     )
     events = KeyedTable(out.root / "verified_events", arrivals.schema, [*_SEASON, "event_id"])

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.measures import PM25
 from hazeline.operators import trends, updates
+from hazeline.sources.folders import watch_table
 from hazeline.sources.keyed_table import KeyedTable
 from hazeline.sources.outputs import OutputFolder
 from hazeline.sources.tables import READING_KEY
-from hazeline.streaming.runner import CATCH_UP, Pace, for_each_batch, run, store_changes, watch_table
+from hazeline.streaming.runner import CATCH_UP, Pace, for_each_batch, run, store_changes
 
 _CITY_DAY = ["city", "obs_date"]
 
@@ -16,7 +17,7 @@ def stream_current_readings(
     spark: SparkSession, feed_dir: str, registry: DataFrame, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the last-issued reading of each station-day, and quarantine messages that have none."""
-    out, feed = OutputFolder(spark, out_dir), watch_table(spark, feed_dir, "reading_updates", pace)
+    out, feed = OutputFolder(spark, out_dir), _feed(spark, feed_dir, pace)
     latest = updates.latest_updates(feed)
     current = KeyedTable(out.root / "current_readings", latest.schema, READING_KEY)
 
@@ -38,7 +39,7 @@ def stream_daily_trends(
     A batch recomputes the city-days that it touches, and the trailing means that reach them.
     """
     out = OutputFolder(spark, out_dir)
-    latest = updates.latest_updates(watch_table(spark, feed_dir, "reading_updates", pace), [PM25])
+    latest = updates.latest_updates(_feed(spark, feed_dir, pace), [PM25])
     readings = KeyedTable(out.root / "current_pm25", updates.registered(latest, registry).schema, READING_KEY)
     figures = trends.daily_pm25(readings.read())
     daily = KeyedTable(out.root / "daily_trends", trends.revised_trend(figures, figures).schema, _CITY_DAY)
@@ -58,7 +59,11 @@ def stream_plausibility_alerts(
 ) -> DataFrame:
     """Append an alert for each implausible value, once, however often its message is delivered."""
     out = OutputFolder(spark, out_dir)
-    alerts = updates.plausibility_alerts(watch_table(spark, feed_dir, "reading_updates", pace))
+    alerts = updates.plausibility_alerts(_feed(spark, feed_dir, pace))
     path = out.table_path("alerts")
     run(out, pace, alerts=alerts.writeStream.format("parquet").option("path", path))
     return spark.read.schema(alerts.schema).parquet(path)
+
+
+def _feed(spark: SparkSession, feed_dir: str, pace: Pace) -> DataFrame:
+    return watch_table(spark, feed_dir, "reading_updates", pace.files_per_batch)

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hazeline.sources.keyed_table import KeyedTable
 from hazeline.sources.outputs import OutputFolder
-from hazeline.sources.tables import SCHEMAS
 
 _POLL_SECONDS = 5
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -30,12 +29,6 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def watch_table(spark: SparkSession, folder: str, table: str, pace: Pace) -> DataFrame:
-    """A stream of the Parquet files that land in a folder, with the declared schema of `table`."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", pace.files_per_batch)
-    return reader.parquet(str(folder))
-
-
 def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], object]) -> DataStreamWriter:
     """Hand each batch's new or changed rows to `handle`, with the batch number."""
     return stream.writeStream.outputMode("update").foreachBatch(handle)

@@ -1,5 +1,7 @@
 """Streams are stopped and restarted between deliveries, and made to replay their last batch."""
 
+import os
+import time
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -109,8 +111,18 @@ def test_each_station_file_counts_once(spark, feed, registry, out_dir):
     stream_station_files(spark, feed, registry, out_dir)
     forget_last_commit(out_dir)
     write_files(feed, {raw_name("a", 2022): raw_text(["2023-01-09,20"]), raw_name("b"): "Timestamp\n2023-02-01"})
+    os.utime(feed / raw_name("b"), (0, 0))
     monthly = stream_station_files(spark, feed, registry, out_dir, Pace(files_per_batch=1))
 
     assert rows(monthly) == [("a", "2023-01", 3, 2, 15.0), ("b", "2023-02", 1, 0, None)]
     stored = ("station_rows", "undated_rows", "unresolved_files")
     assert [spark.read.parquet(f"{out_dir}/{name}.parquet").count() for name in stored] == [4, 1, 1]
+
+
+def test_a_file_that_lands_with_an_old_date_is_still_taken(spark, feed, out_dir):
+    for number, modified in enumerate([time.time(), 0]):
+        path = feed / f"{number}.parquet"
+        pq.write_table(arrow_table("reading_updates", [update(number, "a", "2024-01-01", 0, -1.0)]), path)
+        os.utime(path, (modified, modified))
+        alerts = stream_plausibility_alerts(spark, feed, out_dir)
+    assert rows(alerts, "update_id") == [(0,), (1,)]

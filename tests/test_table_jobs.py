@@ -9,6 +9,7 @@ from hazeline.errors import DataError
 from hazeline.jobs import panel, updates, warehouse
 from hazeline.operators.before_after import before_after
 from hazeline.sources.keyed_table import KeyedTable
+from hazeline.sources.outputs import OutputFolder
 from hazeline.sources.storage import Location
 from hazeline.sources.tables import Tables
 from tests.building import day, log_file, log_text, read_report, reading, record, station, update, write_tables
@@ -98,3 +99,12 @@ def test_a_refreshed_table_equals_a_full_rebuild(spark, awkward, out_dir):
     rebuilt = before_after(Tables(spark, out_dir).readings, awkward.events)
     stored = KeyedTable(Location(spark, out_dir) / "before_after", rebuilt.schema, ["event_id", "station_id"])
     assert rows(stored.read()) == rows(rebuilt) != rows(before_after(awkward.readings, awkward.events))
+
+
+@pytest.mark.parametrize("job", [warehouse.publish_warehouse, panel.export_station_days])
+def test_a_job_never_replaces_the_table_that_it_reads(spark, out_dir, job):
+    OutputFolder(spark, out_dir)
+    write_tables(Path(out_dir), station_days=[reading("a", "2022-11-01", 1.0)])
+    with pytest.raises(FileExistsError, match="also the input"):
+        job(spark, out_dir, f"file://{out_dir}/")
+    assert Tables(spark, out_dir).readings.count() == 1
