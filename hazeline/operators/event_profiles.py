@@ -14,6 +14,7 @@ from hazeline.functions.calendar import PERIODS, period_label
 from hazeline.functions.columns import labelled_rows, or_zero
 from hazeline.functions.numbers import percent, rounded
 from hazeline.measures import MEASURES, PM25, POLLUTANTS, SHORT_NAMES, WEATHER
+from hazeline.operators.joins import join_on_city
 from hazeline.operators.quantiles import Pools, pool_by
 from hazeline.operators.stage_log import event_spacing
 from hazeline.operators.totals import city_days, mean_name, mean_of_totals, pooled_mean, station_counts
@@ -70,7 +71,7 @@ def event_missingness(
         .agg(*(F.sum(f"{SHORT_NAMES[m]}_n").alias(m) for m in MEASURES))
     )
     return (
-        anchors.join(station_counts(readings), "city")
+        join_on_city(anchors, station_counts(readings))
         .join(filled, ["city", "event_id"], "left")
         .select(
             "city",
@@ -206,6 +207,6 @@ def _window_totals(
     readings: DataFrame, anchors: DataFrame, measures: Sequence[str], half_width: int
 ) -> DataFrame:
     """City-day totals on every window day of the anchors whose city has any reading."""
-    studied = anchors.join(readings.select("city").distinct(), "city")
+    studied = join_on_city(anchors, readings.select("city").distinct())
     totals = city_days(on_window_days(readings, anchors, half_width), measures)
     return window_days(studied, half_width).join(totals, ["city", "obs_date"], "left")

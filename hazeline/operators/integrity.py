@@ -10,7 +10,7 @@ from hazeline.functions.columns import labelled_rows
 from hazeline.functions.numbers import null_count
 from hazeline.functions.text import STAGES, is_blank
 from hazeline.measures import PM25
-from hazeline.operators.joins import union_all
+from hazeline.operators.joins import join_on_city, union_all
 from hazeline.operators.keys import with_match
 from hazeline.operators.totals import station_counts
 from hazeline.operators.windows import HALF_WIDTH
@@ -191,8 +191,7 @@ def check_event_panel(
     )
     listed = events.selectExpr("city", "event_id", "true AS listed")
     cities = (
-        listed.join(per_event, ["city", "event_id"], "full")
-        .join(station_counts(readings), "city")
+        join_on_city(listed.join(per_event, ["city", "event_id"], "full"), station_counts(readings))
         .groupBy("city", "n_stations")
         .agg(
             F.count("listed").alias("n_events"),

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.execution import checkpoint
+
 SALTS = 256
 BROADCAST_ROWS = 50_000
 
@@ -27,6 +29,15 @@ def join_spans(
     return rows.join(by_block, holds_day, how).drop("span_city", "block")
 
 
+def join_on_city(rows: DataFrame, per_city: DataFrame) -> DataFrame:
+    """An inner join with one row per city, in a form that adaptive execution can split.
+
+    It can't where a side reuses the shuffle of its own aggregation, so the key is wrapped.
+    """
+    keyed = per_city.withColumn("city_key", F.struct("city")).drop("city")
+    return rows.withColumn("city_key", F.struct("city")).join(keyed, "city_key").drop("city_key")
+
+
 def for_each_station(city_rows: DataFrame, roster: DataFrame) -> DataFrame:
     """Repeat each row for every station (`city`, `station_id`) of its city.
 
@@ -41,7 +52,7 @@ def for_each_station(city_rows: DataFrame, roster: DataFrame) -> DataFrame:
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """A narrow frame, ready to broadcast if it proves to be short.
 
-    A longer one is returned as it is, and the join falls to adaptive execution's skew handling.
+    A longer one is checkpointed, and the join falls to adaptive execution's skew handling.
     """
     return _checked(keys)[0]
 
@@ -63,5 +74,5 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def _checked(keys: DataFrame) -> tuple[DataFrame, bool]:
     head = keys.limit(BROADCAST_ROWS + 1).toArrow()
     if len(head) > BROADCAST_ROWS:
-        return keys, False
+        return checkpoint(keys), False
     return F.broadcast(keys.sparkSession.createDataFrame(head)), len(head) == 0

@@ -46,20 +46,17 @@ def stage_spells(events: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
 
 def event_cards(events: DataFrame, stage_names: DataFrame) -> DataFrame:
     """Each event with its transition label and the names of both stages."""
-    cards = events
-    for side in ("from", "to"):
-        names = stage_names.groupBy(F.col("stage").alias(f"stage_{side}")).agg(
-            F.min("stage_label").alias(f"{side}_label")
-        )
-        cards = cards.join(names, f"stage_{side}", "left")
-    return cards.select(
+    names = stage_names.groupBy("stage").agg(F.min("stage_label").alias("label"))
+    # A map of the handful of stages; a join on so few keys could use only as many tasks.
+    lookup = names.agg(F.map_from_entries(F.collect_list(F.struct("stage", "label")))).scalar()
+    return events.withColumn("labels", lookup).select(
         "city",
         "event_id",
         "effective_date",
         "action_type",
         transition_label().alias("transition"),
-        "from_label",
-        "to_label",
+        F.try_element_at("labels", "stage_from").alias("from_label"),
+        F.try_element_at("labels", "stage_to").alias("to_label"),
         "official_order_title",
     )
 

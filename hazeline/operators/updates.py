@@ -20,7 +20,7 @@ from hazeline.operators.before_after import (
     mean_change,
     pm25_comparison,
 )
-from hazeline.operators.keys import with_match
+from hazeline.operators.joins import broadcast_if_few
 from hazeline.sources.tables import READING_KEY
 
 FEED_SOURCE = "reading_updates"
@@ -46,14 +46,17 @@ def rejected_updates(updates: DataFrame, registry: DataFrame) -> DataFrame:
     """The messages that belong to no known station-day, with the `reason`."""
     reason = F.expr(
         """CASE WHEN station_id IS NULL THEN 'null_station'
-                WHEN known IS NULL THEN 'unknown_station'
+                WHEN is_unknown THEN 'unknown_station'
                 WHEN obs_date IS NULL THEN 'null_date' END"""
     )
-    # Judging each key once keeps a station that floods the feed from skewing the lookup.
-    key = F.struct(*READING_KEY).alias("key")
-    keys = with_match(updates.select(*READING_KEY).distinct(), registry, ["station_id"], "known")
-    bad_keys = keys.select(key, reason.alias("reason")).where("reason IS NOT NULL")
-    return updates.select("*", key).join(bad_keys, "key").drop("key")
+    # Looking up distinct senders spares the feed a shuffle, which a flooding station would skew.
+    unknown = updates.select("station_id").distinct().join(registry, "station_id", "left_anti")
+    return (
+        updates.join(broadcast_if_few(unknown.selectExpr("*", "true AS is_unknown")), "station_id", "left")
+        .select(*updates.columns, reason.alias("reason"))
+        .where("reason IS NOT NULL")
+        .hint("rebalance")
+    )
 
 
 def as_updatable(readings: DataFrame) -> DataFrame:

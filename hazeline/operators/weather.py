@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.numbers import rounded
 from hazeline.measures import PLAUSIBLE, PM25, RH, TEMP, WEATHER, WIND
 from hazeline.operators.before_after import after, before, either_side, mean_change
+from hazeline.operators.joins import join_on_city
 from hazeline.operators.windows import HALF_WIDTH
 
 COEFFICIENTS = ("temp_coef", "rh_coef", "wind_coef")
@@ -52,7 +53,7 @@ def adjusted_before_after(
     by event rather than by city, which would put all of a large city's stations in one task.
     """
     explained = " + ".join(f"{coef} * {measure}" for coef, measure in zip(COEFFICIENTS, WEATHER))
-    per_event = events.select("city", "event_id").join(models, "city")
+    per_event = join_on_city(events.select("city", "event_id"), models)
     return (
         either_side(usable(readings), events, half_width)
         .groupBy("city", "event_id", "station_id")

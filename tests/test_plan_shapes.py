@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hazeline.catalog import QUERIES
 from hazeline.operators.before_after import before_after
+from hazeline.operators.event_profiles import event_missingness, event_profiles
 from hazeline.operators.state import merge_state
 from tests.building import event, frame, reading
 
@@ -51,8 +52,9 @@ def test_season_filters_and_the_choice_of_columns_reach_the_scan(large, sample_d
     assert "ReadSchema: struct<city:string,obs_date:date,pm25_ugm3:double>" in plan
 
 
-@pytest.mark.parametrize("operator", [before_after, merge_state])
-def test_adaptive_execution_can_split_a_large_citys_week(spark, operator):
+@pytest.fixture(scope="module")
+def skewed(spark):
+    """A session in which ten kilobytes make an oversized partition."""
     session = spark.newSession()
     for name, value in {
         "autoBroadcastJoinThreshold": "-1",
@@ -61,11 +63,26 @@ def test_adaptive_execution_can_split_a_large_citys_week(spark, operator):
         "adaptive.advisoryPartitionSizeInBytes": "10k",
     }.items():
         session.conf.set(f"spark.sql.{name}", value)
-    one_day = frame(session, "station_days", [reading("a", "2022-11-02", 5.0)])
-    stations = F.explode(F.sequence(F.lit(1), F.lit(30_000)))
-    readings = one_day.withColumn("station_id", stations).repartition(8)
-    events = frame(session, "stage_events", [event(1, "2022-11-01", 0, 1)])
-
-    result = operator(readings, events)
-    assert len(result.collect()) == 30_000
-    assert "skew=true" in plan_of(result)
+    return session
+
+
+@pytest.mark.parametrize(
+    ("operator", "crowded"),
+    [
+        (before_after, "station_id"),
+        (merge_state, "station_id"),
+        (event_profiles, "event_id"),
+        (event_missingness, "event_id"),
+    ],
+)
+def test_adaptive_execution_can_split_a_crowded_city(skewed, operator, crowded):
+    many = F.explode(F.sequence(F.lit(1), F.lit(20_000)))
+    tables = {
+        "station_id": frame(skewed, "station_days", [reading("a", "2022-11-02"), reading("a", "2022-05-05")]),
+        "event_id": frame(skewed, "stage_events", [event(1, "2022-11-01", 0, 1)]),
+    }
+    tables[crowded] = tables[crowded].withColumn(crowded, many).repartition(8)
+
+    result = operator(*tables.values())
+    assert len(result.collect()) >= 20_000
+    assert re.search(r"Join\(skew=true\).*\nLeft keys \[\d\]: \[(city#\d+, \(cast|city_key)", plan_of(result))
