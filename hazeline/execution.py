@@ -42,8 +42,8 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
-    """Partition for work that costs far more than its bytes suggest, which would be merged by size."""
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that cost far more than their bytes suggest, so that they aren't merged by size."""
     return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 

@@ -6,7 +6,7 @@ from hazeline.errors import DataError
 from hazeline.execution import cached, concurrently
 from hazeline.operators import file_audit, ingest
 from hazeline.operators.dimensions import station_dimension
-from hazeline.operators.keys import repeated_keys
+from hazeline.operators.keys import repeated_station_days
 from hazeline.operators.missingness import worst_missingness
 from hazeline.sources.folders import read_folder
 from hazeline.sources.outputs import OutputFolder
@@ -38,7 +38,7 @@ def store_station_days(out: OutputFolder, files: DataFrame) -> DataFrame:
     """Write `station_days` in key order, once the key is proven unique, and both quarantines."""
     with cached(ingest.judged_rows(files)) as rows:
         station_days = ingest.station_days(rows)
-        if not repeated_keys(station_days, READING_KEY).isEmpty():
+        if repeated_station_days(station_days).count():
             raise DataError("a station-day stands on several accepted rows")
         stored, *_ = concurrently(
             out.spark,

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazeline.errors import DataError
 from hazeline.execution import cached, on_all_cores
 from hazeline.operators import dimensions, event_profiles, integrity, profiling
-from hazeline.operators.keys import fingerprint, repeated_keys
+from hazeline.operators.keys import fingerprint, repeated_station_days
 from hazeline.operators.state import merge_state
 from hazeline.operators.windows import event_panel
 from hazeline.sources.outputs import OutputFolder
@@ -74,7 +74,7 @@ def profile_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None
     tables = Tables(spark, data_dir)
     OutputFolder(spark, out_dir).write_reports(
         {
-            "repeated_station_days": repeated_keys(tables.readings, READING_KEY),
+            "repeated_station_days": repeated_station_days(tables.readings),
             "labels": profiling.panel_labels(merge_state(tables.readings, tables.events, tables.study)),
             "first_rows": profiling.preview(tables.readings),
         }

@@ -6,6 +6,7 @@ from hazeline.errors import DataError
 from hazeline.execution import checkpoint, concurrently
 from hazeline.operators import keys, updates
 from hazeline.operators.before_after import before_after
+from hazeline.operators.joins import broadcast_if_few
 from hazeline.sources.keyed_table import KeyedTable
 from hazeline.sources.outputs import OutputFolder
 from hazeline.sources.tables import READING_KEY, Tables
@@ -41,13 +42,13 @@ def upsert_readings(spark: SparkSession, data_dir: str, out_dir: str | None = No
     tables, out = Tables(spark, data_dir), OutputFolder(spark, out_dir)
     feed, copy = tables.read("reading_updates"), updates.as_updatable(tables.readings)
     table = KeyedTable(out.root / "station_days", copy.schema, READING_KEY)
-    concurrently(
+    current, *_ = concurrently(
         spark,
+        lambda: checkpoint(updates.registered(updates.latest_updates(feed), tables.registry)),
         lambda: table.create(copy),
         lambda: out.write_table("rejected_updates", updates.rejected_updates(feed, tables.registry)),
     )
-    current = updates.registered(updates.latest_updates(feed), tables.registry)
-    stored = table.read(matching=current.select(*READING_KEY))
+    stored = table.read(matching=broadcast_if_few(current.select(*READING_KEY)))
     table.upsert(updates.reading_changes(stored, current), table.next_version())
     return table.read().drop("file_year", "source_file", "issued_at", "update_id")
 

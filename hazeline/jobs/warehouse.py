@@ -27,8 +27,8 @@ def publish_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None =
     accepted = log_loading.accepted_logs(newest, errors)
     measured = checkpoint(warehouse.measured_stations(accepted, tables.readings, tables.registry))
     contents = warehouse.warehouse_tables(accepted, measured, tables.readings, tables.registry)
-    if breach := warehouse.breaches(contents).first():
-        raise DataError(f"{breach.table} has a repeated key or lacks a required value: {breach.description}")
+    if breach := warehouse.breaches(contents).orderBy("table", "description").first():
+        raise DataError(f"{breach.table} breaks its constraints, first at {breach.description}")
 
     out = OutputFolder(spark, out_dir, apart_from=data_dir)
     strays = measured.where("registered IS NULL").drop("registered")

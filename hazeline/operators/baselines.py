@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazeline.execution import spread
 from hazeline.functions.calendar import season_year
 from hazeline.functions.numbers import TOLERANCE, rounded
 from hazeline.measures import PM25, WEATHER
@@ -71,15 +72,16 @@ def matched_day_baseline(readings: DataFrame, events: DataFrame, clearance: int
     days travel as one array, bounded by the calendar, and are searched in place.
     """
     day = F.struct("obs_date", "city", PM25, *WEATHER)
+    weights = [F.expr(f"coalesce(try_divide(1, var_samp({m})), 0) AS {m}_weight") for m in WEATHER]
+    flagged = with_event_proximity(usable(readings), events, clearance)
     stations = (
-        with_event_proximity(usable(readings), events, clearance)
-        .repartition("station_id")
+        spread(flagged.where(F.col("on_event_day") | is_ordinary_day()), "station_id")
         .groupBy("station_id")
         .agg(
             F.collect_list(F.when(F.col("on_event_day"), day)).alias("event_days"),
             F.sort_array(F.collect_list(F.when(is_ordinary_day(), day))).alias("candidates"),
-            *(F.expr(f"coalesce(try_divide(1, var_samp({m})), 0) AS {m}_weight") for m in WEATHER),
         )
+        .join(usable(readings).groupBy("station_id").agg(*weights), "station_id")
     )
     squares = " + ".join(f"{m}_weight * pow(other.{m} - {m}, 2)" for m in WEATHER)
     distances = f"transform(candidates, other -> if(other.city = city, sqrt({squares}), NULL))"

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from hazeline.measures import MEASURES
 from hazeline.operators.file_audit import missing_columns, resolved_files, unresolved_files
-from hazeline.operators.keys import repeated_keys
+from hazeline.operators.joins import broadcast_if_few
+from hazeline.operators.keys import repeated_station_days
 from hazeline.sources.station_files import RAW_SCHEMA, typed_rows
 from hazeline.sources.tables import READING_KEY
 
@@ -25,7 +26,8 @@ def judged_rows(files: DataFrame) -> DataFrame:
     """
     accepted = resolved_files(files).where(missing_columns(RAW_SCHEMA) == "")
     rows = typed_rows(accepted, "station_id", "city", "station_name", "file_year", "source_file")
-    return rows.join(repeated_keys(rows, READING_KEY), list(READING_KEY), "left").selectExpr(
+    repeated = broadcast_if_few(repeated_station_days(rows))
+    return rows.join(repeated, list(READING_KEY), "left").selectExpr(
         *rows.columns,
         """CASE WHEN obs_date IS NULL THEN 'unreadable_timestamp'
                 WHEN n_rows > 1 THEN 'repeated_station_day' END AS reason""",

@@ -11,7 +11,7 @@ from hazeline.functions.numbers import null_count
 from hazeline.functions.text import STAGES, is_blank
 from hazeline.measures import PM25
 from hazeline.operators.joins import join_on_city, union_all
-from hazeline.operators.keys import with_match
+from hazeline.operators.keys import repeated_station_days, with_match
 from hazeline.operators.totals import station_counts
 from hazeline.operators.windows import HALF_WIDTH
 from hazeline.study import DEFAULT_STUDY, Study
@@ -62,15 +62,9 @@ def check_merged(
     merged: DataFrame, registry: DataFrame, events: DataFrame, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Eight checks per city that the merged table is a whole panel with a stage on every row."""
-    stations = (
-        merged.groupBy("city", "station_id", "obs_date")
-        .agg(F.count("*").alias("n"), null_count("stage").alias("n_unstaged"))
-        .groupBy("city", "station_id")
-        .agg(
-            F.sum("n").alias("n"),
-            F.sum("n_unstaged").alias("n_unstaged"),
-            F.expr("sum(if(n > 1, n, 0))").alias("n_repeated"),
-        )
+    repeats = repeated_station_days(merged, "city").groupBy("city").agg(F.sum("n_rows").alias("n_repeated"))
+    stations = merged.groupBy("city", "station_id").agg(
+        F.count("*").alias("n"), null_count("stage").alias("n_unstaged")
     )
     by_station = (
         with_match(stations, registry, ["station_id"], "registered")
@@ -78,7 +72,6 @@ def check_merged(
         .agg(
             F.sum("n").alias("row_count"),
             F.count("station_id").alias("station_count"),
-            F.sum("n_repeated").alias("duplicate_keys"),
             F.sum("n_unstaged").alias("null_stage"),
             F.expr("sum(if(registered, n_unstaged, n))").alias("null_critical"),
         )
@@ -95,12 +88,12 @@ def check_merged(
         )
     )
     return _comparisons(
-        _with_registry_size(by_station.join(by_date, "city"), registry),
+        _with_registry_size(by_station.join(by_date, "city").join(repeats, "city", "left"), registry),
         {
             "row_count": (f"{study.n_days} * n_registered", "row_count"),
             "station_count": ("n_registered", "station_count"),
             "off_season_rows": (f"{study.n_off_season_days} * n_registered", "off_season_rows"),
-            "duplicate_keys": ("0", "duplicate_keys"),
+            "duplicate_keys": ("0", "n_repeated"),
             "null_stage": ("0", "null_stage"),
             "null_critical": ("0", "null_critical"),
             "missing_dates": ("0", "missing_dates"),

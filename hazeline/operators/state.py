@@ -7,6 +7,7 @@ the day's season. So a stage never carries into the next season, and is 0 off se
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.execution import spread
 from hazeline.functions import calendar
 from hazeline.functions.columns import labelled_rows, or_zero
 from hazeline.measures import MEASURES
@@ -95,7 +96,7 @@ def with_daily_state(rows: DataFrame, events: DataFrame, study: Study = DEFAULT_
 def city_calendar(cities: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Every day of the study for each distinct city."""
     days = F.explode(calendar.study_days(study))
-    return cities.select("city").distinct().withColumn("obs_date", days)
+    return spread(cities.select("city").distinct()).withColumn("obs_date", days)
 
 
 def daily_state(cities: DataFrame, events: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hazeline.execution import spread_by
+from hazeline.execution import spread
 from hazeline.measures import PM25
 from hazeline.operators.baselines import is_ordinary_day
 from hazeline.operators.windows import HALF_WIDTH, with_event_proximity
@@ -61,14 +61,14 @@ def synthetic_control(readings: DataFrame, events: DataFrame, half_width: int =
         .agg(F.avg(PM25).alias("level"))
     )
     is_donor = is_ordinary_day() & (F.count("level").over(nearby) == 2 * half_width + 1)
-    days = with_event_proximity(levels, events, 2 * half_width).select(
+    days = spread(with_event_proximity(levels, events, 2 * half_width), "city").select(
         "city", "obs_date", "level", "on_event_day", is_donor.alias("is_donor")
     )
 
     def fit_city(city_days: pa.Table) -> pa.Table:
         return pa.Table.from_pylist(list(_fit_events(city_days, half_width)), _FIT_SCHEMA)
 
-    fits = spread_by(days, "city").groupBy("city").applyInArrow(fit_city, from_arrow_schema(_FIT_SCHEMA))
+    fits = days.groupBy("city").applyInArrow(fit_city, from_arrow_schema(_FIT_SCHEMA))
     return events.join(fits, ["city", "effective_date"], "left").selectExpr(
         "city",
         "event_id",

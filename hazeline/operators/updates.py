@@ -21,6 +21,7 @@ from hazeline.operators.before_after import (
     pm25_comparison,
 )
 from hazeline.operators.joins import broadcast_if_few
+from hazeline.operators.windows import HALF_WIDTH, on_window_days
 from hazeline.sources.tables import READING_KEY
 
 FEED_SOURCE = "reading_updates"
@@ -100,6 +101,7 @@ def refreshed_comparisons(readings: DataFrame, current: DataFrame, events: DataF
 
     Adds `n_updated_days` and the `old_delta` from the readings alone.
     """
+    readings, current = (on_window_days(rows, events, HALF_WIDTH) for rows in (readings, current))
     of_updated_stations = readings.join(current.select("station_id").distinct(), "station_id")
     old = of_updated_stations.selectExpr(*READING_KEY, "city AS old_city", f"{PM25} AS old_value")
     days = old.join(current, list(READING_KEY), "full").selectExpr(

@@ -7,6 +7,7 @@ station and offset. In both, a reading near several events counts once for each.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazeline.execution import spread
 from hazeline.functions import calendar
 from hazeline.measures import MEASURES
 from hazeline.operators.joins import for_each_station, join_spans
@@ -109,7 +110,7 @@ def event_panel(
 ) -> DataFrame:
     """The dense panel. Where a station has no row, the cell's measures and stage are null."""
     days = window_days(events.select("city", "event_id", "effective_date"), half_width)
-    cells = for_each_station(with_stage(days, events), roster(readings))
+    cells = for_each_station(spread(with_stage(days, events), "event_id", "rel_day"), roster(readings))
     rows = on_window_days(readings, events, half_width).selectExpr(
         "city", "station_id", "obs_date", *MEASURES, "true AS found"
     )

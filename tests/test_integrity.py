@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazeline.operators import integrity
+from hazeline.operators.keys import repeated_station_days
 from hazeline.operators.state import daily_state, merge_state
 from hazeline.operators.windows import event_panel
 from tests.building import days, event, frame, reading, station
@@ -97,3 +98,11 @@ def test_event_panel(readings, events):
         "duplicate_keys": 4,
         "offsets_out_of_range": 2,
     }
+
+
+def test_bit_masks_find_a_repeat_on_any_day_and_no_false_one(spark):
+    dates = days("1969-10-20", "1970-03-15")
+    sound = [reading("sound", when) for when in dates]
+    doubled = [reading(str(when), when) for when in dates] * 2
+    found = repeated_station_days(frame(spark, "station_days", sound + doubled))
+    assert rows(found) == [(str(when), when, 2) for when in dates]
