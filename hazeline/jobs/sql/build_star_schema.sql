@@ -9,5 +9,6 @@ WITH members (table_name, station_id, city, day) AS (
 SELECT table_name, count(members.table_name) AS n_rows,
        count(day) FILTER (station_id NOT IN (SELECT station_id FROM stations) OR city NOT IN (SELECT city FROM stations)
                           OR year(day) NOT IN (2022, 2023)) AS n_orphans
-FROM unnest(['fact_station_day', 'fact_event_window', 'dim_event', 'dim_date', 'dim_station', 'dim_stage']) AS t (table_name)
+FROM unnest(['fact_station_day', 'fact_event_window', 'dim_event', 'dim_date', 'dim_station', 'dim_stage'])
+    AS t (table_name)
 LEFT JOIN members USING (table_name) GROUP BY table_name

@@ -5,9 +5,11 @@ WITH cities AS (
 breaches (city, check_name) AS (
     SELECT city, 'station_unbalanced' FROM station_days GROUP BY city, station_id HAVING count(*) != 730
     UNION ALL
-    SELECT city, 'date_unbalanced' FROM station_days JOIN cities USING (city) GROUP BY city, obs_date, s HAVING count(*) != s
+    SELECT city, 'date_unbalanced' FROM station_days JOIN cities USING (city)
+    GROUP BY city, obs_date, s HAVING count(*) != s
     UNION ALL
-    SELECT city, 'unknown_station' FROM (SELECT city, station_id FROM station_days EXCEPT SELECT city, station_id FROM stations)
+    SELECT city, 'unknown_station'
+    FROM (SELECT city, station_id FROM station_days EXCEPT SELECT city, station_id FROM stations)
     UNION ALL
     SELECT city, 'station_without_rows' FROM stations ANTI JOIN station_days USING (city, station_id)
     UNION ALL
@@ -17,7 +19,8 @@ breaches (city, check_name) AS (
     UNION ALL
     SELECT city, 'blank_source' FROM station_days WHERE regexp_full_match(source_file, '[\s\pZ]*')
     UNION ALL
-    SELECT city, 'event_date_unbalanced' FROM state JOIN cities USING (city) LEFT JOIN station_days USING (city, obs_date)
+    SELECT city, 'event_date_unbalanced'
+    FROM state JOIN cities USING (city) LEFT JOIN station_days USING (city, obs_date)
     WHERE in_study AND is_event_day = 1 GROUP BY city, obs_date, s HAVING count(station_id) != s
 )
 SELECT city, check_name, count(breaches.city) AS violations, count(breaches.city) = 0 AS passed

@@ -32,7 +32,8 @@ typed_stations AS (
     SELECT * EXCLUDE (file_token) REPLACE (
         coalesce(regexp_full_match(lower(selected), '[\s\pZ]*true[\s\pZ]*'), false)::INT AS selected,
         TRY_CAST(regexp_extract(latitude, '^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*$', 1) AS DOUBLE) AS latitude,
-        TRY_CAST(regexp_extract(longitude, '^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*$', 1) AS DOUBLE) AS longitude)
+        TRY_CAST(regexp_extract(longitude, '^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*$', 1) AS DOUBLE)
+            AS longitude)
     FROM stations
 ),
 
@@ -116,19 +117,22 @@ all_files AS (
 files AS (
     SELECT all_files.*, station_id, city, station_name, if(suffix(source_file, '_22.csv'), 2022, 2023) AS file_year
     FROM all_files
-    JOIN stations ON file_token = nullif(regexp_extract(source_file, '^raw_data_data_([^,]+),_.*_1D(_22)?\.csv$', 1), '')
+    JOIN stations
+      ON file_token = nullif(regexp_extract(source_file, '^raw_data_data_([^,]+),_.*_1D(_22)?\.csv$', 1), '')
 ),
 file_rows AS (
     SELECT *, TRY_CAST(regexp_extract(cells[list_position(header, 'Timestamp')],
                   '^\s*(\d{4}-\d\d-\d\d)( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\s*$', 1) AS DATE) AS obs_date
-    FROM (SELECT source_file, header, generate_subscripts(lines, 1) AS line_no, string_split(unnest(lines), ',') AS cells
+    FROM (SELECT source_file, header, generate_subscripts(lines, 1) AS line_no,
+                 string_split(unnest(lines), ',') AS cells
           FROM files)
     WHERE line_no > 1 AND cells != ['']
 ),
 file_cells AS (
     SELECT source_file, line_no, obs_date, measure,
            regexp_replace(coalesce(cells[list_position(header, raw_header)], ''), '^\s+|\s+$', '', 'g') AS cell,
-           CASE WHEN regexp_full_match(cell, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(TRY_CAST(cell AS DOUBLE))
+           CASE WHEN regexp_full_match(cell, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+               AND isfinite(TRY_CAST(cell AS DOUBLE))
                 THEN TRY_CAST(cell AS DOUBLE) END AS value
     FROM file_rows, measures
 ),
@@ -194,8 +198,10 @@ log_entries AS (
     SELECT *,
            TRY_CAST(regexp_extract(order_date, '^\d{4}-\d\d?-\d\d?$') AS DATE) AS signed_on,
            TRY_CAST(regexp_extract(effective_date, '^\d{4}-\d\d?-\d\d?$') AS DATE) AS effective_on,
-           list_position([0, 1, 2, 3, 4]::DOUBLE[], TRY_CAST(regexp_extract(stage_from, '^[\d.eE+-]+$') AS DOUBLE)) - 1 AS f,
-           list_position([0, 1, 2, 3, 4]::DOUBLE[], TRY_CAST(regexp_extract(stage_to, '^[\d.eE+-]+$') AS DOUBLE)) - 1 AS t
+           list_position([0, 1, 2, 3, 4]::DOUBLE[],
+               TRY_CAST(regexp_extract(stage_from, '^[\d.eE+-]+$') AS DOUBLE)) - 1 AS f,
+           list_position([0, 1, 2, 3, 4]::DOUBLE[], TRY_CAST(regexp_extract(stage_to, '^[\d.eE+-]+$') AS DOUBLE)) - 1
+               AS t
     FROM (SELECT log_id, row_no, regexp_replace(COLUMNS(* EXCLUDE (log_id, row_no)), '^[\s\pZ]+|[\s\pZ]+$', '', 'g')
           FROM log_records)
 ),
@@ -214,7 +220,8 @@ field_findings AS (
         ('order_date', 'bad_order_date', order_date != '' AND signed_on IS NULL),
         ('effective_date', 'bad_effective_date', effective_date != '' AND effective_on IS NULL),
         ('season', 'bad_season', season NOT IN ('', '2022-23', '2023-24')),
-        ('action_type', 'bad_action_type', action_type NOT IN ('', 'invoke', 'escalate', 'de_escalate', 'revoke', 'other')),
+        ('action_type', 'bad_action_type',
+            action_type NOT IN ('', 'invoke', 'escalate', 'de_escalate', 'revoke', 'other')),
         ('event_direction', 'bad_event_direction',
          event_direction NOT IN ('', 'activation', 'escalation', 'de_escalation', 'full_revocation', 'other')),
         ('immediate_effect', 'bad_immediate_effect', immediate_effect NOT IN ('', 'Yes', 'No')),
@@ -254,4 +261,5 @@ file_findings AS (
 ),
 findings AS (FROM field_findings UNION ALL BY NAME FROM transition_findings UNION ALL BY NAME FROM file_findings),
 accepted_logs AS (FROM logs WHERE newest AND log_id NOT IN (SELECT log_id FROM findings WHERE severity = 'ERROR')),
-accepted_events AS (SELECT city, log_entries.* FROM accepted_logs JOIN log_entries USING (log_id) WHERE verified = 'Yes')
+accepted_events AS (SELECT city, log_entries.* FROM accepted_logs JOIN log_entries USING (log_id)
+    WHERE verified = 'Yes')

@@ -4,6 +4,7 @@ SELECT column_name, data_type, count(*) FILTER (present AND value IS NULL) AS nu
 FROM (VALUES ('station_id', 'string'), ('city', 'string'), ('obs_date', 'date'), ('file_year', 'int'),
              ('source_file', 'string') UNION ALL SELECT measure, 'double' FROM measures) AS c (column_name, data_type)
 LEFT JOIN (SELECT *, true AS present
-           FROM (SELECT COLUMNS(*)::VARCHAR FROM station_days) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*))))
+           FROM (SELECT COLUMNS(*)::VARCHAR FROM station_days)
+           UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*))))
     USING (column_name)
 GROUP BY column_name, data_type

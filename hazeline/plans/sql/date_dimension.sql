@@ -1,4 +1,5 @@
-SELECT obs_date, year(obs_date)::INT AS cal_year, quarter(obs_date)::INT AS quarter_no, 'Qtr ' || quarter_no AS quarter_label,
+SELECT obs_date, year(obs_date)::INT AS cal_year, quarter(obs_date)::INT AS quarter_no,
+       'Qtr ' || quarter_no AS quarter_label,
        month(obs_date)::INT AS month_no, monthname(obs_date) AS month_name, strftime(obs_date, '%Y-%m') AS year_month,
        day(obs_date)::INT AS day_no, dayofweek(obs_date)::INT AS dow, dayname(obs_date) AS day_name,
        CASE WHEN month_no >= 10 THEN printf('%d-%02d', cal_year, (cal_year + 1) % 100)

@@ -3,7 +3,8 @@ WITH chosen AS (
     FROM changes AS e, range(3, 15) AS widths (h), (VALUES ('all'), ('isolated')) AS sets (event_set)
     WHERE event_set = 'all' OR NOT EXISTS (
         FROM changes AS other
-        WHERE other.city = e.city AND other.event_id != e.event_id AND abs(other.effective_date - e.effective_date) <= 2 * h)
+        WHERE other.city = e.city AND other.event_id != e.event_id
+            AND abs(other.effective_date - e.effective_date) <= 2 * h)
 )
 SELECT chosen.city, half_width, event_set, count(DISTINCT chosen.event_id) AS n_events,
        count(pm25_ugm3) FILTER (rel_day < 0) AS pre_count,

@@ -4,7 +4,8 @@ WITH ranges AS (
     FROM reading_values WHERE measure != 'wind_dir_deg' AND value IS NOT NULL GROUP BY ALL
 ),
 bins AS (
-    SELECT measure, i::INT AS bin_no, low + (high - low) * (i - 1) / 30 AS bin_start, low + (high - low) * i / 30 AS bin_end
+    SELECT measure, i::INT AS bin_no, low + (high - low) * (i - 1) / 30 AS bin_start,
+           low + (high - low) * i / 30 AS bin_end
     FROM ranges, range(1, 31) AS t (i)
 )
 SELECT bins.*, count(value) AS n_values

@@ -6,7 +6,8 @@ WITH judged AS (
 ),
 distances AS (
     SELECT a.city, a.station_id, b.station_id AS replacement_id,
-           2 * 6371 * asin(sqrt(sin((a.lat - b.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ** 2))
+           2 * 6371 * asin(sqrt(sin((a.lat - b.lat) / 2) ** 2
+               + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ** 2))
                AS distance_km
     FROM judged AS a LEFT JOIN judged AS b ON a.city = b.city AND a.located AND b.located AND NOT b.fails
     WHERE a.fails
