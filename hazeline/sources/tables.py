@@ -42,9 +42,10 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read `path` with the schema of `table`: as CSV if it ends in `.csv`, else as Parquet."""
     if path.endswith(".csv"):
         return read_csv(spark, path, SCHEMAS[table], line_end=None)
+    rows = spark.read.schema(SCHEMAS[table]).parquet(path)
     # Spark lists partition columns last, whatever the schema says.
     names = [field.split()[0] for field in SCHEMAS[table].split(",")]
-    return spark.read.schema(SCHEMAS[table]).parquet(path).selectExpr(*names)
+    return rows if rows.columns == names else rows.select(*names)
 
 
 def verified(entries: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ def test_the_warehouse_holds_only_accepted_cities_and_answers_sql(spark, awkward
     }
     assert {view: spark.table(view).where("city = 'town'").count() for view in views} == views
     assert rows(spark.sql("SELECT DISTINCT city FROM readings")) == [("hamlet",), ("resort",), ("town",)]
+    assert Tables(spark, out_dir).readings.dtypes == Tables(spark, awkward_dir).readings.dtypes
     assert "port" in {row["city"] for row in read_report(out_dir, "refused_cities")}
     assert [row["station_id"] for row in read_report(out_dir, "unknown_stations")] == ["unlisted"]
 
