@@ -1,18 +1,37 @@
 """Each operator applied, with its production settings, to a whole table of a data folder."""
 
+import warnings
 from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.llm.chat import digest_chats, format_chats
 from hazeline.llm.language_id import fit_languages, identify_languages
 from hazeline.llm.lm_scoring import fit_language_model, score_documents
 from hazeline.llm.mixing import Source, mix_sources
 from hazeline.llm.near_duplicates import near_duplicates
 from hazeline.llm.packing import cut_pieces, pack_pieces
+from hazeline.llm.pivot_search import build_index, quantize, search
+from hazeline.llm.pseudonyms import pseudonymize
+from hazeline.llm.quality import fit_references, judge_quality
+from hazeline.llm.url_filter import ALLOW, BLOCK, host_word_rule, judge_urls, site_rule
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
+KEY_SETTING = "spark.hazeline.pseudonym.secret"
+TRIAL_KEY = "a public key, for trials only"
+
+SITE_RULES = (
+    site_rule(ALLOW, "com"),
+    site_rule(BLOCK, "example.com", "/en/"),
+    site_rule(ALLOW, "www.example.com", "/en/"),
+    site_rule(BLOCK, "net", "/es/"),
+    site_rule(BLOCK, "net", "/fr/"),
+)
+# Words that give away advertising, gambling, adult and spam hosts. They decide where no site rule does.
+UNWANTED_HOST_WORDS = ("ads", "adserver", "adult", "bets", "casino", "pills", "porn", "spam", "tracker", "xxx")
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{table}.parquet")
@@ -23,11 +42,25 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_corpus_table(spark, data_dir, "documents"), threshold=0.85)
 
 
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with pseudonyms in place of personal data and secrets."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return pseudonymize(docs.select("doc_id", "text"), pseudonym_key(spark))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     return packing_manifest(read_corpus_table(spark, data_dir, "documents"))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each page: by the longest site `rule` that fits, or else by a `host_word`."""
+    rules = [*SITE_RULES, *(host_word_rule(BLOCK, word) for word in UNWANTED_HOST_WORDS)]
+    rule, by_word = F.col("rule"), F.col("rule").isin(*UNWANTED_HOST_WORDS)
+    verdicts = judge_urls(read_corpus_table(spark, data_dir, "pages"), rules)
+    return verdicts.withColumns({"rule": F.when(~by_word, rule), "host_word": F.when(by_word, rule)})
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under models trained on six sevenths of the corpus."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _is_held_out(n_folds=7)
@@ -35,12 +68,24 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality measures and verdict, against references learnt from the whole corpus."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return judge_quality(docs, fit_references(docs))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document."""
     usage = mix_sources(read_corpus_table(spark, data_dir, "documents"), weigh_sources).usage()
     return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches, among all embeddings, of each one whose id is divisible by 50."""
+    vectors = quantize(read_corpus_table(spark, data_dir, "embeddings"))
+    return search(build_index(vectors), vectors.where("vec_id % 50 = 0"), k=5)
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by models that never saw a quarter of the corpus."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _is_held_out(n_folds=4)
@@ -48,11 +93,24 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("doc_id", held_out.alias("held_out"), *predictions.columns[1:])
 
 
+def chat_round_trip(turns: DataFrame) -> DataFrame:
+    """Each conversation's digests, as read back from its formatted windows."""
+    return digest_chats(format_chats(turns))
+
+
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """The packed pieces with a checksum in place of their ids, which keeps the tokens out of the shuffle."""
     return pack_pieces(cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    """The session's secret key. Without one, a public key is used and anyone can undo the pseudonyms."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        warnings.warn(f"{KEY_SETTING} is not set, so these pseudonyms protect nothing", stacklevel=2)
+    return key or TRIAL_KEY
+
+
 def weigh_sources(sources: list[Source]) -> dict[Source, int]:
     return dict(zip(sources, cycle(SOURCE_WEIGHTS)))
 
