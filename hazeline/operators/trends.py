@@ -33,6 +33,12 @@ def daily_pm25(readings: DataFrame) -> DataFrame:
     )
 
 
+def days_within_reach(rows: DataFrame) -> DataFrame:
+    """The city-days that `revised_trend` needs to know when those of `rows` are fresh."""
+    nearby = F.sequence(F.date_sub("obs_date", TREND_DAYS - 1), F.date_add("obs_date", TREND_DAYS - 1))
+    return rows.select("city", "obs_date").distinct().withColumn("obs_date", F.explode(nearby)).distinct()
+
+
 def revised_trend(known: DataFrame, fresh: DataFrame) -> DataFrame:
     """The rows of a trend that change when `fresh` rows of `daily_pm25` replace or join `known` ones.
 

@@ -1,28 +1,33 @@
 """A Parquet table whose rows can be replaced by key, at the cost of writing only those rows."""
 
-from collections.abc import Sequence
-from functools import partial
+import json
+from collections.abc import Collection, Sequence
 from itertools import count, takewhile
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from hazeline.sources.storage import Location
 
 CHANGES_PER_SNAPSHOT = 20
+KEY_BUCKETS = 16
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_PARTS_FILE = "_parts.json"
 
 
 class KeyedTable:
-    """The last full `snapshots/version=N`, overlaid by the later `changes/version=M`.
+    """Parts in `snapshots/version=N/part=P`, overlaid by the later `changes/version=M`.
 
-    Versions are numbered from 0 without gaps. One counts once Spark has finished writing it, and is
-    never written again. So a writer may stop at any point and repeat its work, and readers never
-    see half a change. There must be one writer at a time. Superseded versions are left for the
-    storage's retention rules.
+    A part is a month of the key's date, or else a bucket of its first column. A lookup reads only the
+    parts that it names, and a snapshot rewrites only those that changed. Its `_parts.json` says which
+    version holds each part. Folders that it doesn't name are left for the storage's retention rules.
+
+    Versions are numbered from 0 without gaps. One counts once it is completely written, and is never
+    written again. So a writer may stop at any point and repeat its work, and readers never see half a
+    change. There must be one writer at a time.
     """
 
     def __init__(
@@ -37,73 +42,110 @@ class KeyedTable:
         self.schema = schema
         self.key = list(key)
         self.changes_per_snapshot = changes_per_snapshot
+        self._date = next((name for name in key if schema[name].dataType == DateType()), None)
 
     def next_version(self) -> int:
-        snapshot, changes = self._live_versions()
-        latest = changes[-1] if changes else snapshot
-        return 0 if latest is None else latest + 1
+        snapshot, _, changes = self._live_versions()
+        return max([snapshot, *changes]) + 1
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those `before` a version.
 
         `matching` holds values of some key columns; only their rows are resolved.
         """
-        snapshot, changes = self._live_versions(before)
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))
-        rows = self._scan("changes", changes, matching)
-        if len(changes) > 1:
-            rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
-        if snapshot is not None:
-            unchanged = self._scan("snapshots", [snapshot], matching).join(rows, self.key, "left_anti")
-            rows = rows.unionByName(unchanged)
-        return rows.select(*self.schema.names)
+        _, parts, changes = self._live_versions(before)
+        if parts and matching is not None and (self._date or self.key[0]) in matching.columns:
+            parts = _only(parts, self._parts_of(matching))
+        return self._resolve(parts, changes, matching)
 
     def has_change(self, version: int) -> bool:
         return self._folder("changes", version).is_complete()
 
     def change(self, version: int) -> DataFrame:
         """The rows that `version` added or replaced."""
-        return self._scan("changes", [version], None).drop("version")
+        return self._resolve({}, [version])
 
     def create(self, rows: DataFrame) -> None:
         """Start the table with `rows`, unless it exists already."""
         if self.next_version() == 0:
-            self._write("snapshots", 0, rows)
+            self._write_snapshot(0, rows, {})
+
+    def upsert(self, rows: DataFrame, version: int, deleting: DataFrame | None = None) -> None:
+        """Add `rows`, unique in the key, as `version`, unless that version is already there.
 
-    def upsert(self, rows: DataFrame, version: int) -> None:
-        """Add `rows`, unique in the key, as `version`, unless that version is already there."""
+        The rows whose keys are in `deleting`, and not in `rows`, are withdrawn.
+        """
         if version > self.next_version():
             raise ValueError(f"{self.root.path} lacks the versions before {version}")
-        self._write("changes", version, rows)
-        _, changes = self._live_versions()
+        if not self.has_change(version):
+            change = rows.select(*self.schema.names)
+            if deleting is not None:
+                withdrawn = deleting.select(*self.key).join(rows, self.key, "left_anti")
+                change = change.unionByName(withdrawn.withColumn("is_deleted", F.lit(True)), allowMissingColumns=True)
+            change.write.option(_MARK_SUCCESS, True).parquet(self._folder("changes", version).path, mode="overwrite")
+
+        _, parts, changes = self._live_versions()
         if len(changes) >= self.changes_per_snapshot:
-            self._write("snapshots", changes[-1], self.read())
+            touched = self._parts_of(self._changes(changes))
+            folded = self._resolve(_only(parts, touched), changes)
+            self._write_snapshot(changes[-1], folded, _only(parts, parts.keys() - touched))
 
-    def _folder(self, kind: str, version: int) -> Location:
-        return self.root / f"{kind}/version={version}"
+    def _part(self) -> Column:
+        month = f"year({self._date}) * 100 + month({self._date})"
+        return F.expr(
+            f"string(coalesce({month if self._date else f'pmod(xxhash64({self.key[0]}), {KEY_BUCKETS})'}, 0))"
+        )
 
-    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        folder = self._folder(kind, version)
-        if not folder.is_complete():
-            writer = rows.select(*self.schema.names).write.option(_MARK_SUCCESS, True)
-            writer.parquet(folder.path, mode="overwrite")
+    def _parts_of(self, rows: DataFrame) -> set[str]:
+        """There are no more than months in the calendar."""
+        return {part for (part,) in rows.select(self._part()).distinct().collect()}
 
-    def _live_versions(self, before: int | None = None) -> tuple[int | None, list[int]]:
-        """The last finished snapshot, and the finished changes after it in ascending order."""
+    def _folder(self, kind: str, version: int) -> Location:
+        return self.root / f"{kind}/version={version}"
 
-        def counts(kind: str, version: int) -> bool:
-            return (before is None or version < before) and self._folder(kind, version).is_complete()
+    def _write_snapshot(self, version: int, rows: DataFrame, untouched: dict[str, int]) -> None:
+        folder = self._folder("snapshots", version)
+        by_part = rows.select(*self.schema.names, self._part().alias("part")).hint("rebalance", "part")
+        by_part.write.option("partitionOverwriteMode", "static").parquet(folder.path, "overwrite", "part")
+        written = {name.removeprefix("part="): version for name in folder.names() if name.startswith("part=")}
+        (folder / _PARTS_FILE).write_text(json.dumps(untouched | written))
 
+    def _live_versions(self, before: int | None = None) -> tuple[int, dict[str, int], list[int]]:
+        """The last finished snapshot or -1, the version of each of its parts, and the finished changes after it."""
         names = (self.root / "snapshots").names()
         begun = (int(name.removeprefix("version=")) for name in names if name.startswith("version="))
-        snapshot = next(filter(partial(counts, "snapshots"), sorted(begun, reverse=True)), None)
-        later = count(0 if snapshot is None else snapshot + 1)
-        return snapshot, list(takewhile(partial(counts, "changes"), later))
+        snapshot, parts = -1, {}
+        for version in sorted((version for version in begun if before is None or version < before), reverse=True):
+            listing = self._folder("snapshots", version) / _PARTS_FILE
+            if listing.exists() and (text := listing.read_text()).endswith("}"):
+                snapshot, parts = version, json.loads(text)
+                break
+        later = count(snapshot + 1) if before is None else range(snapshot + 1, before)
+        return snapshot, parts, list(takewhile(self.has_change, later))
+
+    def _resolve(self, parts: dict[str, int], changes: Sequence[int], matching: DataFrame | None = None) -> DataFrame:
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))
+        rows = wanted(self._changes(changes))
+        if len(changes) > 1:
+            rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
+        if parts:
+            stored = self._scan("snapshots", [f"version={version}/part={part}" for part, version in parts.items()])
+            rows = rows.unionByName(wanted(stored.drop("part")).join(rows, self.key, "left_anti"))
+        return rows.where("is_deleted IS NULL").select(*self.schema.names)
+
+    def _changes(self, versions: Sequence[int]) -> DataFrame:
+        return self._scan("changes", [f"version={version}" for version in versions])
 
-    def _scan(self, kind: str, versions: Sequence[int], matching: DataFrame | None) -> DataFrame:
-        schema = StructType([*self.schema.fields]).add("version", "long")
-        if not versions:
+    def _scan(self, kind: str, folders: Sequence[str]) -> DataFrame:
+        schema = StructType([*self.schema.fields]).add("is_deleted", "boolean").add("version", "long")
+        if not folders:
             return self.spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
-        reader = self.spark.read.schema(schema).option("basePath", (self.root / kind).path)
-        rows = reader.parquet(*(self._folder(kind, version).path for version in versions))
-        return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+        base = (self.root / kind).path
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*(f"{base}/{name}" for name in folders))
+
+
+def _only(parts: dict[str, int], names: Collection[str]) -> dict[str, int]:
+    return {part: version for part, version in parts.items() if part in names}

@@ -47,7 +47,7 @@ def stream_daily_trends(
     def store(changes: DataFrame, batch_id: int) -> None:
         changed = store_changes(readings, updates.registered(changes, registry), batch_id)
         fresh = trends.daily_pm25(readings.read(matching=changed.select(*_CITY_DAY).distinct()))
-        known = daily.read(before=batch_id, matching=changed.select("city").distinct())
+        known = daily.read(before=batch_id, matching=trends.days_within_reach(changed))
         daily.upsert(trends.revised_trend(known, fresh), batch_id)
 
     run(out, pace, daily_trends=for_each_batch(latest, store))

@@ -1,3 +1,4 @@
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -58,6 +59,26 @@ def test_a_keyed_table_folds_its_changes_into_snapshots(spark, out_dir):
     assert rows(table.read(matching=spark.range(2, 4))) == [(2, 2), (3, 3)]
 
 
+def test_a_keyed_table_reads_and_rewrites_only_the_months_that_a_batch_touches(spark, out_dir):
+    year = spark.range(365).selectExpr("'a' AS id", "date_add(DATE '2023-01-01', int(id)) AS day", "0 AS value")
+    table = KeyedTable(OutputFolder(spark, out_dir).root / "table", year.schema, ["id", "day"], changes_per_snapshot=2)
+    table.create(year)
+    one_day = year.where("day = '2023-03-05'")
+    assert {
+        Path(file).parent.name for file in table.read(matching=one_day.drop("value")).inputFiles()
+    } == {"part=202303"}
+
+    table.upsert(one_day.selectExpr("id", "day", "1 AS value"), 1, deleting=year.where("month(day) IN (3, 4)"))
+    expected = sorted([*rows(year.where("month(day) NOT IN (3, 4)")), ("a", date(2023, 3, 5), 1)])
+    assert rows(table.read()) == expected
+    table.upsert(year.limit(0), 2)
+    assert [part.name for part in Path(out_dir, "table/snapshots/version=2").glob("part=*")] == ["part=202303"]
+    assert rows(table.read()) == expected
+
+    Path(out_dir, "table/snapshots/version=2/_parts.json").unlink()
+    assert rows(table.read()) == expected
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_path(spark, "work").startswith(shared_folder(spark))
     assert scratch_path(spark, "work") != scratch_path(spark, "work")
