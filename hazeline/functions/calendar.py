@@ -4,13 +4,13 @@ Every October to February is a *season*. The *study seasons* are those that begi
 study; the standing reports count only these, as the log of an earlier one is not known.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hazeline.study import SEASON_FIRST_MONTH, SEASON_LAST_MONTH, Study
+from hazeline.study import SEASON_FIRST_MONTH, SEASON_LAST_MONTH, Season, Study
 
 # Names of the days before, on and after an event: in the window view, and in tables and charts.
 WINDOW_PERIODS = ("before", "event_day", "after")
@@ -50,10 +50,19 @@ def in_study(day: str, study: Study) -> Column:
     return F.expr(_within(day, study.first_day, study.last_day))
 
 
+def in_ranges(day: str, ranges: Iterable[tuple[date, date]]) -> Column:
+    """Whether the day lies in one of the inclusive ranges, in a form that a Parquet scan can skip by."""
+    return F.expr(" OR ".join(_within(day, first, last) for first, last in ranges) or "false")
+
+
+def in_seasons(day: str, labels: Iterable[str]) -> Column:
+    """Whether the day is in one of the named seasons. A malformed label names none."""
+    seasons = filter(None, map(Season.from_label, labels))
+    return in_ranges(day, ((season.first_day, season.last_day) for season in seasons))
+
+
 def in_study_season(day: str, study: Study) -> Column:
-    """Whether the day is in a study season, as date ranges that a Parquet scan can skip by."""
-    ranges = (_within(day, season.first_day, season.last_day) for season in study.seasons)
-    return F.expr(" OR ".join(ranges) or "false")
+    return in_seasons(day, (season.label for season in study.seasons))
 
 
 def study_season(day: str, study: Study) -> Column:

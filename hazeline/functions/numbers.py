@@ -39,7 +39,11 @@ def sorted_values(value: ColumnOrName) -> Column:
 
 def quantile(values: str, fraction: float) -> Column:
     """The linearly interpolated quantile of the sorted array column `values`, null if empty."""
+    return F.expr(quantile_sql(values, fraction))
+
+
+def quantile_sql(values: str, fraction: float) -> str:
     position = f"({fraction}D * (size({values}) - 1))"
     below = f"get({values}, int(floor({position})))"
     above = f"get({values}, int(ceil({position})))"
-    return F.expr(f"{below} + ({position} - floor({position})) * ({above} - {below})")
+    return f"({below} + ({position} - floor({position})) * ({above} - {below}))"

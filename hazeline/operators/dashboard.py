@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.execution import checkpoint
 from hazeline.functions import calendar
 from hazeline.functions.columns import labelled_rows, or_zero
 from hazeline.functions.numbers import percent, rounded
@@ -14,7 +15,7 @@ from hazeline.operators.before_after import after, before
 from hazeline.operators.dimensions import with_role
 from hazeline.operators.joins import union_all
 from hazeline.operators.ordering import with_ranks
-from hazeline.operators.quantiles import describe_bounded, pool_by
+from hazeline.operators.quantiles import describe_all, describe_bounded, pool_by
 from hazeline.operators.totals import city_days, mean_name, mean_of_totals, pooled_mean, roster, totals
 from hazeline.operators.windows import HALF_WIDTH, near_events
 from hazeline.study import DEFAULT_STUDY, Study
@@ -37,7 +38,7 @@ def slice_readings(
     wanted in other columns, as in `active_stage=[3, 4]` on the enriched panel.
     """
     if seasons is not None:
-        readings = readings.where(calendar.season_label("obs_date").isin(*seasons))
+        readings = readings.where(calendar.in_seasons("obs_date", seasons))
     if years is not None:
         readings = readings.where(F.col("file_year").between(*years))
     for column, values in choices.items():
@@ -61,8 +62,10 @@ def selection_measures(readings: DataFrame, events: DataFrame) -> DataFrame:
     """
     keys = ["city", "season_choice", "year_choice"]
     rows = readings.withColumn("season_year", calendar.season_year("obs_date"))
+    measures = (*POLLUTANTS, *WEATHER)
+    station_totals = checkpoint(totals(rows, ["city", "station_id", "season_year", "file_year"], measures))
     medians = (
-        pool_by(rows, ["city"], POLLUTANTS, detail=["season_year", "file_year"])
+        pool_by(rows, ["city"], POLLUTANTS, detail=["season_year", "file_year"], sizes=_city_sizes(station_totals))
         .transform(_per_choice)
         .describe(keys)
         .groupBy(*keys)
@@ -73,9 +76,8 @@ def selection_measures(readings: DataFrame, events: DataFrame) -> DataFrame:
             )
         )
     )
-    measures = (*POLLUTANTS, *WEATHER)
     levels = (
-        _per_choice(totals(rows, ["city", "station_id", "season_year", "file_year"], measures))
+        _per_choice(station_totals)
         .groupBy(*keys)
         .agg(
             F.sum("n_rows").alias("n_rows"),
@@ -224,13 +226,13 @@ def station_rollup(readings: DataFrame, registry: DataFrame) -> DataFrame:
     role_and_city = labelled_rows(
         ["drill_level", "geographic_role"], {"role": ["geographic_role"], "city": [F.lit("all")]}
     )
+    stations = checkpoint(add_role(describe_bounded(readings, ["city", "station_id"], [PM25])))
     cities = (
-        pool_by(readings, ["city"], [PM25], detail=["geographic_role"], prepare=add_role)
+        pool_by(readings, ["city"], [PM25], detail=["geographic_role"], prepare=add_role, sizes=_city_sizes(stations))
         .transform(lambda rows: rows.select(*rows.drop("geographic_role").columns, role_and_city))
         .describe(["drill_level", "city", "geographic_role"])
     )
-    network = pool_by(readings, [], [PM25]).describe([])
-    stations = add_role(describe_bounded(readings, ["city", "station_id"], [PM25]))
+    network = describe_all(readings, [PM25])
     levels = (
         network.withColumn("drill_level", F.lit("network")),
         cities,
@@ -250,6 +252,10 @@ def station_rollup(readings: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def _city_sizes(groups: DataFrame) -> DataFrame:
+    return groups.groupBy("city").agg(F.sum("n_rows").alias("n_rows"))
+
+
 def _per_choice(rows: DataFrame) -> DataFrame:
     """List each row under its own season and year, and under `all` of either."""
     season = F.coalesce(calendar.season_name("season_year"), F.lit("off"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.columns import labelled_rows, or_zero
 from hazeline.functions.numbers import TOLERANCE, rounded
 from hazeline.measures import MEASURES, PM25, POLLUTANTS, WEATHER
-from hazeline.operators.quantiles import FENCES, QUARTILES, box_plot_bounded, describe_bounded, pool_by
+from hazeline.operators.quantiles import FENCES, QUARTILES, box_plot_bounded, describe_all, describe_bounded, pool_by
 from hazeline.operators.state import in_season, with_stage
 from hazeline.study import DEFAULT_STUDY, Study
 
@@ -21,7 +21,7 @@ TAIL_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9, "p95": 0.95}
 
 def describe_measures(readings: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of each measure over all readings."""
-    described = pool_by(readings, [], measures).describe([], {"p25": 0.25, "median": 0.5, "p75": 0.75})
+    described = describe_all(readings, measures, {"p25": 0.25, "median": 0.5, "p75": 0.75})
     shown = ("mean", "std", "min_value", "p25", "median", "p75", "max_value")
     wanted = readings.sparkSession.tvf.explode(F.lit(list(measures))).toDF("measure")
     return wanted.join(described, "measure", "left").select(

@@ -50,20 +50,18 @@ def for_each_station(city_rows: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """A narrow frame, ready to broadcast if it proves to be short.
+    """A narrow frame, computed once and ready to broadcast if it proves to be short.
 
-    A longer one is checkpointed, and the join falls to adaptive execution's skew handling.
+    With a longer one, the join falls to adaptive execution's skew handling.
     """
     return _checked(keys)[0]
 
 
 def set_apart(rows: DataFrame, keys: DataFrame, on: list[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows that don't match `keys`, and those that do, or None if there are no keys."""
-    listed, is_empty = _checked(keys)
-    if is_empty:
+    listed, n_keys = _checked(keys)
+    if n_keys == 0:
         return rows, None
-    if not on:
-        return rows.limit(0), rows
     return rows.join(listed, on, "left_anti"), rows.join(listed, on, "left_semi")
 
 
@@ -71,8 +69,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _checked(keys: DataFrame) -> tuple[DataFrame, bool]:
-    head = keys.limit(BROADCAST_ROWS + 1).toArrow()
-    if len(head) > BROADCAST_ROWS:
-        return checkpoint(keys), False
-    return F.broadcast(keys.sparkSession.createDataFrame(head)), len(head) == 0
+def _checked(keys: DataFrame) -> tuple[DataFrame, int]:
+    stored = checkpoint(keys)
+    n_keys = stored.count()
+    return F.broadcast(stored) if n_keys <= BROADCAST_ROWS else stored, n_keys

@@ -67,18 +67,24 @@ def with_ranks(
     )
 
 
+def stored_slices(frame: DataFrame, order: Sequence[str], slices: int | None = None) -> DataFrame:
+    """The rows, stored with the number of their `slice`: one of several consecutive ranges of `order`."""
+    return checkpoint(_sliced(frame, order, slices))
+
+
 def with_running_total(
-    frame: DataFrame, keys: Sequence[str], order: str, amount: str, slices: int | None = None
+    sliced: DataFrame, keys: Sequence[str], order: str, amount: str, only_slices: str = "true"
 ) -> DataFrame:
-    """Add `running_total` of `amount` along `order`, which is unique within a group, and
-    `group_total`."""
-    local = checkpoint(_sliced(frame, [*keys, order], slices))
+    """Add `running_total` of `amount` along `order`, which is unique within a group, and `group_total`.
+
+    `sliced` comes from `stored_slices`. Only the slices that meet a condition on their `total_before`,
+    `slice_total` and `group_total` are sorted and returned.
+    """
     offsets = (
-        local.groupBy(*keys, "slice")
+        sliced.groupBy(*keys, "slice")
         .agg(F.sum(amount).alias("slice_total"))
         .select(
-            *keys,
-            "slice",
+            "*",
             or_zero(F.sum("slice_total").over(_earlier_slices(keys))).alias("total_before"),
             F.sum("slice_total").over(Window.partitionBy(*keys)).alias("group_total"),
         )
@@ -88,10 +94,9 @@ def with_running_total(
         .orderBy(order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    within = local.withColumn("total_within", F.sum(amount).over(so_far))
-    return _join_slices(within, offsets, keys).selectExpr(
-        *frame.columns, "total_before + total_within AS running_total", "group_total"
-    )
+    running_total = F.col("total_before") + F.sum(amount).over(so_far)
+    wanted = _join_slices(sliced, offsets.where(only_slices), keys)
+    return wanted.select(*sliced.columns, running_total.alias("running_total"), "group_total")
 
 
 def _sliced(frame: DataFrame, order: Sequence[Column | str], slices: int | None) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Spark's exact `percentile` gathers a group in one task. That is right for a station, whose rows
 are bounded by the calendar, and for most cities, but not for a large city or the whole network.
-`pool_by` therefore counts the rows first. Pools under a limit are sorted in memory; the others
-are reduced to a count per distinct value and ordered by a distributed sort.
+The network is always reduced to a count per distinct value, and those counts are cut into ranges;
+only the ranges that hold a wanted rank are sorted. `pool_by` does the same for the cities over a
+limit, and sorts the others in memory.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.columns import computed_once, labelled_rows
 from hazeline.functions.numbers import TOLERANCE, quantile
 from hazeline.operators.joins import set_apart
-from hazeline.operators.ordering import with_running_total
+from hazeline.operators.ordering import stored_slices, with_running_total
 
 IN_MEMORY_ROWS = 250_000
 
@@ -45,12 +46,19 @@ def box_plot_bounded(frame: DataFrame, keys: Sequence[str], measures: Sequence[s
     return _box_plot_sorted(_sorted(_packed(frame, keys, measures), keys, measures), keys)
 
 
+def describe_all(frame: DataFrame, measures: Sequence[str], quantiles: Mapping[str, float] = MEDIAN) -> DataFrame:
+    """The columns of `describe_bounded` over all rows, with one plan at every size."""
+    return _describe_counts(
+        _ordered_counts(_unpivoted(frame.withColumn("weight", F.lit(1)), [], measures), []), [], quantiles
+    )
+
+
 @dataclass(frozen=True)
 class Pools:
     """Values split by the size of their pool. Every group must lie within one pool.
 
-    In `small` each measure is an array of values. `large` counts each `measure` and `value`, and
-    is None if no pool is over the limit.
+    In `small` each measure is an array of values. `large` has a row for each `measure` and `value`,
+    which stands for `n_rows`. It is None if no pool is over the limit.
     """
 
     small: DataFrame
@@ -106,18 +114,20 @@ def pool_by(
         return prepare(rows).selectExpr(*keys, *detail, *measures, f"{weight} AS weight")
 
     # One shuffle by pool serves every grouping within it.
-    small = prepared(small).repartition(*keys) if keys else prepared(small)
-    packs = _packed(small, [*keys, *detail, "weight"], measures)
+    packs = _packed(prepared(small).repartition(*keys), [*keys, *detail, "weight"], measures)
     return Pools(
         packs.withColumn("weight", F.expr("explode(array_repeat(1, int(weight)))")),
-        None if large is None else _counted(prepared(large), [*keys, *detail], measures),
+        None if large is None else _unpivoted(prepared(large), [*keys, *detail], measures),
         measures,
     )
 
 
-def _counted(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    values = rows.unpivot([*keys, "weight"], list(measures), "measure", "value")
-    return values.groupBy(*keys, "measure", "value").agg(F.sum("weight").alias("n_rows"))
+def _unpivoted(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    return rows.unpivot([*keys, F.col("weight").alias("n_rows")], list(measures), "measure", "value")
+
+
+def _counted(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return values.groupBy(*keys, "measure", "value").agg(F.sum("n_rows").alias("n_rows"))
 
 
 def _packed(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -175,11 +185,10 @@ def _box_plot_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _box_columns(reach, keys)
 
 
-def _ordered_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each distinct `value` of a group with its count `n`, and the running total of those counts."""
-    merged = counts.groupBy(*keys, "measure", "value").agg(F.sum("n_rows").alias("n_rows"))
-    values = merged.selectExpr("*", "if(value IS NULL, 0, n_rows) AS n")
-    return with_running_total(values, [*keys, "measure"], "value", "n")
+def _ordered_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each distinct `value` of a group with its count `n`, stored in slices of consecutive values."""
+    counts = _counted(values, keys).selectExpr("*", "if(value IS NULL, 0, n_rows) AS n")
+    return stored_slices(counts, [*keys, "measure", "value"])
 
 
 def _describe_counts(
@@ -189,19 +198,33 @@ def _describe_counts(
     # Equals sum(n * (value - mean)^2). Spark centres covariances as it goes, so this keeps the
     # digits that the textbook difference of two large sums would lose.
     squares = f"count(value) * (covar_pop(n * value, value) - {mean} * covar_pop(n, value))"
-    return counts.groupBy(*keys, "measure").agg(
+    group = [*keys, "measure"]
+    moments = counts.groupBy(*group).agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum("n").alias("n_values"),
         F.expr(mean).alias("mean"),
         F.expr(f"sqrt(abs(try_divide({squares}, sum(n) - 1)))").alias("std"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
-        *(_quantile_of_counts(fraction).alias(name) for name, fraction in quantiles.items()),
     )
+    holds_a_rank = " OR ".join(
+        f"(total_before <= ceil({_position(fraction)}) AND total_before + slice_total > floor({_position(fraction)}))"
+        for fraction in quantiles.values()
+    )
+    ranked = (
+        with_running_total(counts, group, "value", "n", only_slices=holds_a_rank)
+        .groupBy(F.struct(*group).alias("group"))
+        .agg(*(_quantile_of_counts(fraction).alias(name) for name, fraction in quantiles.items()))
+    )
+    return moments.withColumn("group", F.struct(*group)).join(ranked, "group", "left").drop("group")
+
+
+def _position(fraction: float) -> str:
+    return f"({fraction}D * (group_total - 1))"
 
 
 def _quantile_of_counts(fraction: float) -> Column:
-    position = f"({fraction}D * (group_total - 1))"
+    position = _position(fraction)
     below = f"min(value) FILTER (WHERE running_total > floor({position}))"
     above = f"min(value) FILTER (WHERE running_total > ceil({position}))"
     return F.expr(f"{below} + max({position} - floor({position})) * ({above} - {below})")

@@ -10,17 +10,22 @@ from hazeline.functions.numbers import rounded
 from hazeline.measures import SHORT_NAMES, WIND
 
 
-def totals(readings: DataFrame, keys: Sequence[ColumnOrName], measures: Sequence[str]) -> DataFrame:
-    """Per group: `n_rows`, and for each measure the likes of `pm25_n`, `_sum`, `_min`, `_max`."""
+def total_columns(measures: Sequence[str]) -> list[Column]:
+    """Aggregates: `n_rows`, and for each measure the likes of `pm25_n`, `_sum`, `_min`, `_max`."""
     parts = {"n": "count", "sum": "sum", "min": "min", "max": "max"}
-    return readings.groupBy(*keys).agg(
+    return [
         F.count("*").alias("n_rows"),
         *(
             F.expr(f"{aggregate}({measure}) AS {SHORT_NAMES[measure]}_{part}")
             for measure in measures
             for part, aggregate in parts.items()
         ),
-    )
+    ]
+
+
+def totals(readings: DataFrame, keys: Sequence[ColumnOrName], measures: Sequence[str]) -> DataFrame:
+    """The `total_columns` of each group."""
+    return readings.groupBy(*keys).agg(*total_columns(measures))
 
 
 def city_days(readings: DataFrame, measures: Sequence[str] = ()) -> DataFrame:

@@ -4,6 +4,9 @@ Sparse windows hold only the days that have a row. The dense panel has a cell fo
 station and offset. In both, a reading near several events counts once for each.
 """
 
+from heapq import nlargest
+from itertools import chain, pairwise
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,13 +22,21 @@ from hazeline.study import DEFAULT_STUDY, Study
 HALF_WIDTH = 7
 VIEW_HALF_WIDTH = 30
 
+MAX_DATE_RANGES = 16
+
 
 def on_window_days(rows: DataFrame, events: DataFrame, half_width: int) -> DataFrame:
-    """The rows dated near an event of any city. This spares most of the year the shuffle."""
-    window = f"day -> sequence(date_sub(day, {half_width}), date_add(day, {half_width}))"
-    dates = F.expr(f"array_distinct(flatten(transform(collect_set(effective_date), {window})))")
-    # Distinct dates: the calendar bounds this broadcast, however many events there are.
-    return rows.join(F.broadcast(events.agg(F.explode(dates).alias("obs_date"))), "obs_date", "left_semi")
+    """The rows in a few date ranges that hold every event's window. The scan can skip all others."""
+    # Distinct dates: the calendar bounds this list, however many events there are.
+    days = sorted(events.agg(F.collect_set(F.unix_date("effective_date"))).first()[0])
+    gaps = [(before, after) for before, after in pairwise(days) if after - before > 2 * half_width + 1]
+    widest = sorted(nlargest(MAX_DATE_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    edges = [*days[:1], *chain.from_iterable(widest), *days[-1:]]
+    ranges = (
+        f"(obs_date >= date_from_unix_date({first - half_width}) AND obs_date <= date_from_unix_date({last + half_width}))"
+        for first, last in zip(edges[::2], edges[1::2])
+    )
+    return rows.where(" OR ".join(ranges) or "false")
 
 
 def near_events(rows: DataFrame, events: DataFrame, half_width: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """The period under study and the alert seasons that it follows."""
 
 import json
+import re
 from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 
@@ -15,6 +16,12 @@ class Season:
 
     year: int
 
+    @classmethod
+    def from_label(cls, label: str) -> "Season | None":
+        """The season named like `2022-23`; None for any other text."""
+        season = cls(int(label[:4])) if re.match(r"[1-8]\d{3}-", label) else None
+        return season if season and season.label == label else None
+
     @property
     def label(self) -> str:
         return f"{self.year}-{(self.year + 1) % 100:02d}"

@@ -10,7 +10,7 @@ import pytest
 from hazeline.operators import joins, quantiles, sketches
 from hazeline.operators.distributions import TAIL_QUANTILES
 from hazeline.operators.nearest import EARTH_RADIUS_KM, nearest_in_city
-from hazeline.operators.ordering import with_ranks, with_running_total
+from hazeline.operators.ordering import stored_slices, with_ranks, with_running_total
 from tests.comparing import rows
 
 
@@ -33,7 +33,9 @@ def test_ranks_carry_ties_across_slices(spark, slices):
 
 def test_running_totals_continue_across_slices(spark):
     numbers = spark.range(200).selectExpr("id % 2 AS parity", "id", "id AS amount")
-    totals = with_running_total(numbers, ["parity"], "id", "amount", slices=9).where("parity = 1")
+    totals = with_running_total(
+        stored_slices(numbers, ["parity", "id"], 9), ["parity"], "id", "amount"
+    ).where("parity = 1")
     assert rows(totals, "running_total", "group_total") == [(n, 10_000) for n in accumulate(range(1, 200, 2))]
 
 
@@ -62,6 +64,32 @@ def test_weighted_statistics_agree_with_numpy(spark, monkeypatch, in_memory_rows
         assert result == pytest.approx(expected, abs=1e-6, rel=0)
 
 
+def test_quantiles_are_found_across_many_slices(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "23")
+    values = [float(n * n % 61) for n in range(90)]
+    fractions = {f"p{percent}": percent / 100 for percent in range(0, 101, 7)}
+    described = quantiles.describe_all(
+        session.createDataFrame([(v,) for v in [*values, None]], "v double"), ["v"], fractions
+    )
+    assert rows(described, *fractions) == [pytest.approx(tuple(np.quantile(values, list(fractions.values()))))]
+
+
+@pytest.mark.parametrize("n_keys", [5, 50])
+def test_keys_are_computed_once_on_either_side_of_the_broadcast_limit(spark, monkeypatch, n_keys):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    keys = joins.broadcast_if_few(spark.range(n_keys).mapInArrow(counted, "id long"))
+    assert spark.range(100).join(keys, "id").count() == n_read.value == n_keys
+
+
 def haversine_km(a: tuple, b: tuple) -> float:
     lat_a, lon_a, lat_b, lon_b = map(math.radians, (*a, *b))
     chord = math.sin((lat_a - lat_b) / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_a - lon_b) / 2) ** 2
