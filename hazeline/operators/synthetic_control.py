@@ -3,7 +3,8 @@
 Every station is under the same stage, so there is no untreated place to compare with; untreated
 *periods* serve as donors instead. As in the synthetic control method (Abadie, Diamond and
 Hainmueller, 2010), weights are non-negative, add up to one and are chosen on the days before the
-event alone. A blend can't leave the range of its donors, so read a gap with its `pre_rmse`.
+event alone. A blend can't leave the range of its donors, so read a gap with its `pre_rmse`, and
+against the `placebo_rmse`: the size of the gaps that the same method finds where nothing was ordered.
 
 Spark reduces the readings to one row per city and day; NumPy then fits each city's events.
 """
@@ -39,6 +40,9 @@ _FIT_SCHEMA = pa.schema(
         "pre_rmse": pa.float64(),
         "observed_after": pa.float64(),
         "baseline_after": pa.float64(),
+        "n_placebos": pa.int32(),
+        "placebo_rmse": pa.float64(),
+        "placebo_p": pa.float64(),
         "donor_dates": pa.list_(pa.date32()),
         "donor_weights": pa.list_(pa.float64()),
     }
@@ -50,6 +54,7 @@ def synthetic_control(readings: DataFrame, events: DataFrame, half_width: int =
 
     A donor is an in-season date whose window is complete and overlaps no event's window.
     `pre_rmse` says how closely the blend follows the lead-up. `status` says why a baseline is null.
+    `placebo_p` is the share of gaps at least as large, among the placebos' and the event's own.
     """
     nearby = Window.partitionBy("city").orderBy(F.unix_date("obs_date")).rangeBetween(-half_width, half_width)
     event_days = events.selectExpr("city", "effective_date AS obs_date", f"double(NULL) AS {PM25}")
@@ -80,6 +85,9 @@ def synthetic_control(readings: DataFrame, events: DataFrame, half_width: int =
         "observed_after",
         "baseline_after",
         "observed_after - baseline_after AS gap",
+        "n_placebos",
+        "placebo_rmse",
+        "placebo_p",
         "donor_dates",
         "donor_weights",
     )
@@ -128,6 +136,7 @@ def _fit_events(city_days: pa.Table, half_width: int) -> Iterator[dict]:
 
     is_donor, is_event = city_days["is_donor"].to_numpy(), city_days["on_event_day"].to_numpy()
     donors, donor_dates = windows[is_donor], dates[is_donor]
+    placebo_gaps = _placebo_gaps(donors, offsets[is_donor], half_width) if is_event.any() else []
     rel_day = np.arange(-half_width, half_width + 1)
     for effective_date, observed in zip(dates[is_event].tolist(), windows[is_event]):
         known = ~np.isnan(observed)
@@ -138,6 +147,7 @@ def _fit_events(city_days: pa.Table, half_width: int) -> Iterator[dict]:
             "city": city_days["city"][0].as_py(),
             "effective_date": effective_date,
             "n_donors": len(donors),
+            "n_placebos": len(placebo_gaps),
             "observed_after": observed[post].mean(),
         }
         if len(donors):
@@ -148,4 +158,21 @@ def _fit_events(city_days: pa.Table, half_width: int) -> Iterator[dict]:
             fit["baseline_after"] = fit["observed_after"] + blend[post].mean()
             fit["donor_dates"] = donor_dates[weights > 0].tolist()
             fit["donor_weights"] = weights[weights > 0].tolist()
+            if len(placebo_gaps):
+                fit["placebo_rmse"] = np.sqrt(np.mean(placebo_gaps**2))
+                fit["placebo_p"] = (1 + np.sum(abs(placebo_gaps) >= abs(blend[post].mean()))) / (1 + len(placebo_gaps))
         yield fit
+
+
+def _placebo_gaps(donors: np.ndarray, days: np.ndarray, half_width: int) -> np.ndarray:
+    """The gaps of donors that are treated as events, each blended from the donors whose windows it doesn't touch.
+
+    Placebo dates lie more than `half_width` days apart, so no two share a day after.
+    """
+    gaps, last_day = [], -np.inf
+    for day, observed in zip(days, donors):
+        misfits = donors[abs(days - day) > 2 * half_width] - observed
+        if day - last_day > half_width and len(misfits):
+            gaps.append(-(blend_weights(misfits[:, :half_width]) @ misfits)[half_width + 1 :].mean())
+            last_day = day
+    return np.array(gaps)

@@ -183,3 +183,26 @@ def test_the_synthetic_baseline_recovers_a_known_drop(spark):
     assert (fit.gap, fit.pre_rmse) == pytest.approx((-25, 0), abs=1)
     assert sum(fit.donor_weights) == pytest.approx(1)
     assert all(abs((when - order).days) > 14 for when in fit.donor_dates)
+
+
+def test_placebos_tell_a_drop_from_noise(spark):
+    order, winter, noise = day("2022-12-15"), days("2022-10-01", "2023-02-28"), np.random.default_rng(1)
+    drops = {f"city {number}": 40 * (number % 2) for number in range(60)}
+    readings = [
+        reading(
+            city,
+            when,
+            150 + 30 * np.sin(when.toordinal() / 5) + noise.normal(0, 10) - drop * (0 < (when - order).days <= 7),
+            city,
+        )
+        for city, drop in drops.items()
+        for when in winter
+    ]
+    events = frame(spark, "stage_events", [event(1, order, 0, 1, city) for city in drops])
+    fits = synthetic_control(frame(spark, "station_days", readings), events).toArrow().to_pandas()
+
+    dropped, level = (fits[fits.city.map(drops) == drop] for drop in (40, 0))
+    assert fits.n_placebos.min() >= 10
+    assert np.sqrt(np.mean(level.gap**2)) == pytest.approx(level.placebo_rmse.mean(), rel=0.3)
+    assert (dropped.gap < -2 * dropped.placebo_rmse).all() and (dropped.placebo_p < 0.1).all()
+    assert (level.placebo_p < 0.1).mean() < 0.25
