@@ -1,10 +1,12 @@
 """Sharing work between the actions of a job: checkpoints, caches and concurrent writes."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -36,6 +38,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def share_import_path(spark: SparkSession) -> None:
+    """Let the Python workers of a local session import this library. A cluster gets it through `--py-files`."""
+    context, home = spark.sparkContext, str(Path(__file__).resolve().parents[1])
+    paths = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if context.master.startswith("local") and home not in paths:
+        context.environment["PYTHONPATH"] = os.pathsep.join([*paths, home])
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute the frame now and keep it in the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
@@ -47,12 +57,6 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Spread a scan that has too few splits to keep the cores busy. A large one is left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() < cores else scan
-
-
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame that several actions read. Lost blocks are recomputed from its lineage."""

@@ -6,12 +6,11 @@ from hazeline.errors import DataError
 from hazeline.execution import cached, concurrently
 from hazeline.operators import file_audit, ingest
 from hazeline.operators.dimensions import station_dimension
-from hazeline.operators.keys import repeated_station_days
+from hazeline.operators.keys import blocks_with_repeats, day_blocks
 from hazeline.operators.missingness import worst_missingness
 from hazeline.sources.folders import read_folder
 from hazeline.sources.outputs import OutputFolder
-from hazeline.sources.station_files import read_delivery, split_files
-from hazeline.sources.tables import READING_KEY
+from hazeline.sources.station_files import name_files, parse_files, read_delivery, split_files, with_station
 from hazeline.study import DEFAULT_STUDY, Study
 
 
@@ -23,14 +22,14 @@ def ingest_station_files(
     study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
     """Turn raw files into the station-day table, and quarantine what doesn't fit, with reasons."""
-    with cached(read_delivery(spark, raw_dir, registry, study)) as files:
-        out = OutputFolder(spark, out_dir)
-        out.write_study(study)
-        station_days, _ = concurrently(
-            spark,
-            lambda: store_station_days(out, files),
-            lambda: out.write_table("station_dimension", station_dimension(registry)),
-        )
+    files = with_station(name_files(read_folder(spark, raw_dir), study), registry)
+    out = OutputFolder(spark, out_dir)
+    out.write_study(study)
+    station_days, _ = concurrently(
+        spark,
+        lambda: store_station_days(out, parse_files(ingest.by_station(files))),
+        lambda: out.write_table("station_dimension", station_dimension(registry)),
+    )
     return station_days
 
 
@@ -38,12 +37,12 @@ def store_station_days(out: OutputFolder, files: DataFrame) -> DataFrame:
     """Write `station_days` in key order, once the key is proven unique, and both quarantines."""
     with cached(ingest.judged_rows(files)) as rows:
         station_days = ingest.station_days(rows)
-        if repeated_station_days(station_days).count():
+        if blocks_with_repeats(day_blocks(station_days)).take(1):
             raise DataError("a station-day stands on several accepted rows")
         stored, *_ = concurrently(
             out.spark,
-            lambda: out.write_table("station_days", station_days.orderBy(*READING_KEY)),
-            lambda: out.write_report("quarantined_files", ingest.refused_files(files)),
+            lambda: out.write_table("station_days", station_days),
+            lambda: out.write_report("quarantined_files", ingest.refused_files(rows)),
             lambda: out.write_report("quarantined_rows", ingest.held_back_rows(rows)),
         )
     return stored
@@ -121,4 +120,4 @@ def plausibility_flags(
 
 def schema_drift(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The different headers in a folder. A healthy delivery has one."""
-    return file_audit.schema_drift(split_files(read_folder(spark, raw_dir)))
+    return file_audit.schema_drift(split_files(name_files(read_folder(spark, raw_dir))))

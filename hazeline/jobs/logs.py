@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.execution import checkpoint, concurrently
 from hazeline.operators import log_loading, log_rules
-from hazeline.sources.event_logs import log_records, read_log_folder, split_logs
+from hazeline.sources.event_logs import log_records, read_log_folder, saved_logs, split_logs
 from hazeline.sources.outputs import OutputFolder
 from hazeline.sources.tables import Tables
 from hazeline.study import DEFAULT_STUDY, Study
@@ -28,9 +28,16 @@ def validate_event_logs(
     return out.write_verdicts("event_logs", log_rules.log_verdicts(log_files, findings))
 
 
-def load_verified_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Type the verified records of each city's newest log, and report those that can't be read."""
-    newest = checkpoint(log_loading.newest_logs(Tables(spark, data_dir).read("log_files")))
+def load_verified_events(
+    spark: SparkSession, data_dir: str | None = None, out_dir: str | None = None, log_dir: str | None = None
+) -> DataFrame:
+    """Type the verified records of each city's newest log, and report those that can't be read.
+
+    The logs are the files in `log_dir`, or else the data folder's `log_files`.
+    """
+    if data_dir is None and log_dir is None:
+        raise FileNotFoundError("name a data folder or a folder of logs")
+    newest = checkpoint(log_loading.newest_logs(saved_logs(Tables(spark, data_dir or log_dir), log_dir)))
     out = OutputFolder(spark, out_dir)
     events, _ = concurrently(
         spark,

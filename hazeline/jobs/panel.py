@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.errors import DataError
-from hazeline.execution import cached, on_all_cores
+from hazeline.execution import cached, concurrently
+from hazeline.functions.calendar import month_start
 from hazeline.operators import dimensions, event_profiles, integrity, profiling
 from hazeline.operators.keys import fingerprint, repeated_station_days
 from hazeline.operators.state import merge_state
@@ -22,14 +23,19 @@ def station_dimension(spark: SparkSession, data_dir: str, out_dir: str | None =
 def merge_daily_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every reading with the stage that was in force when it was taken."""
     tables, out = Tables(spark, data_dir), OutputFolder(spark, out_dir)
-    merged = store_merged(out, tables.readings, tables.events, tables.study)
-    out.write_report("merged_overview", profiling.overview(merged))
+    inputs = tables.readings, tables.events, tables.study
+    merged, _ = concurrently(
+        spark,
+        lambda: store_merged(out, *inputs),
+        lambda: out.write_report("merged_overview", profiling.merged_overview(*inputs)),
+    )
     return merged
 
 
 def store_merged(out: OutputFolder, readings: DataFrame, events: DataFrame, study: Study) -> DataFrame:
-    """Write `merged_panel`."""
-    return out.write_table("merged_panel", merge_state(on_all_cores(readings, "station_id"), events, study))
+    """Write `merged_panel`, with a folder for each `month`."""
+    merged = merge_state(readings, events, study).withColumn("month", month_start("obs_date"))
+    return out.write_table("merged_panel", merged, partition_by=["month"]).drop("month")
 
 
 def validate_merged_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -47,7 +53,7 @@ def report_on_merged(
     checks, _ = out.write_csvs(
         {
             "merged_checks": integrity.check_merged(merged, registry, events, study),
-            "merged_overview": profiling.overview(merged),
+            "merged_overview": profiling.merged_overview(merged, events, study),
         }
     ).values()
     out.write_verdicts("merged_panel", integrity.verdicts(checks))
@@ -75,7 +81,7 @@ def profile_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None
     OutputFolder(spark, out_dir).write_reports(
         {
             "repeated_station_days": repeated_station_days(tables.readings),
-            "labels": profiling.panel_labels(merge_state(tables.readings, tables.events, tables.study)),
+            "labels": profiling.panel_labels(tables.readings, tables.events, tables.study),
             "first_rows": profiling.preview(tables.readings),
         }
     )
@@ -96,10 +102,19 @@ def store_event_panel(out: OutputFolder, readings: DataFrame, events: DataFrame,
     return out.write_table("event_panel", panel.orderBy("event_id", "station_id", "rel_day"))
 
 
-def report_on_event_panel(
-    out: OutputFolder, panel: DataFrame, readings: DataFrame, events: DataFrame
-) -> None:
-    """Write the checks on a dense panel, and the count of its cells without PM2.5."""
+def validate_event_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check that a stored panel has each verified event, station of its city and relative day exactly once.
+
+    The panel is the folder's `stored_panel`, or the `event_panel` that a job built there.
+    """
+    tables = Tables(spark, data_dir)
+    return report_on_event_panel(
+        OutputFolder(spark, out_dir), tables.read("stored_panel"), tables.readings, tables.events
+    )
+
+
+def report_on_event_panel(out: OutputFolder, panel: DataFrame, readings: DataFrame, events: DataFrame) -> DataFrame:
+    """Write the checks on a dense panel, and the count of its cells without PM2.5; returns the checks."""
     checks, _ = out.write_csvs(
         {
             "event_panel_checks": integrity.check_event_panel(panel, readings, events),
@@ -107,6 +122,7 @@ def report_on_event_panel(
         }
     ).values()
     out.write_verdicts("event_panel", integrity.verdicts(checks))
+    return checks
 
 
 def weather_period_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -120,7 +136,7 @@ def weather_period_table(spark: SparkSession, data_dir: str, out_dir: str | None
 def export_station_days(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the readings as CSV, prove that they read back the same, and sum up the export."""
     readings, out = Tables(spark, data_dir).readings, OutputFolder(spark, out_dir, apart_from=data_dir)
-    exported = out.write_csv("station_days.csv", on_all_cores(readings, "station_id"))
+    exported = out.write_csv("station_days.csv", readings)
     if fingerprint(readings).unionByName(fingerprint(exported)).distinct().count() != 1:
         raise DataError("the export does not read back as the stored table")
     return profiling.source_file_summary(exported)

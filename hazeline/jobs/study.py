@@ -7,6 +7,8 @@ from hazeline.jobs import deliveries, panel, state
 from hazeline.jobs.progress import Progress
 from hazeline.operators import file_audit, log_loading, log_rules
 from hazeline.operators.before_after import panel_before_after
+from hazeline.operators.dimensions import station_dimension
+from hazeline.operators.ingest import by_station
 from hazeline.operators.joins import union_all
 from hazeline.operators.keys import fingerprint
 from hazeline.sources.event_logs import read_log_folder
@@ -35,10 +37,11 @@ def run_study(
     out.write_study(study)
     progress = Progress(out, f"{checksum} {study.to_json()}")
 
-    readings, events = concurrently(
+    readings, events, _ = concurrently(
         spark,
         lambda: _take_in_files(progress, raw_dir, registry, study),
         lambda: progress.table("stage_events", lambda: _take_in_logs(out, log_dir, study)),
+        lambda: progress.step("stations", lambda: out.write_table("station_dimension", station_dimension(registry))),
     )
 
     def daily_state() -> None:
@@ -67,7 +70,7 @@ def _take_in_files(progress: Progress, raw_dir: str, registry: DataFrame, study:
         inventory = file_audit.file_inventory(files, study)
         readings, *_ = concurrently(
             out.spark,
-            lambda: progress.table("station_days", lambda: deliveries.store_station_days(out, files)),
+            lambda: progress.table("station_days", lambda: deliveries.store_station_days(out, by_station(files))),
             lambda: progress.step("inventory", lambda: out.write_report("file_inventory", inventory)),
             lambda: progress.step("audit", lambda: deliveries.store_audit(out, files, registry, study)),
         )

@@ -8,30 +8,36 @@ from pyspark.sql import functions as F
 from hazeline import reports
 from hazeline.errors import DataError
 from hazeline.execution import checkpoint, concurrently
+from hazeline.jobs.deliveries import ingest_station_files
 from hazeline.operators import log_loading, log_rules, warehouse
 from hazeline.operators.joins import union_all
 from hazeline.operators.keys import with_match
 from hazeline.operators.star_schema import relationship_report, star_schema
+from hazeline.sources.event_logs import saved_logs
 from hazeline.sources.outputs import OutputFolder
 from hazeline.sources.tables import Tables
+from hazeline.study import DEFAULT_STUDY, Study
 
 
-def publish_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def publish_warehouse(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, log_dir: str | None = None
+) -> DataFrame:
     """Rebuild the warehouse from the cities whose newest log has no error, and open it to SQL.
 
-    Everything is checked before anything is written. Readings of unknown stations are left out.
+    The logs are the files in `log_dir`, or else the data folder's `log_files`. Everything is checked
+    before anything is written. Readings of unknown stations are left out.
     """
     tables = Tables(spark, data_dir)
-    newest = checkpoint(log_loading.newest_logs(tables.read("log_files")))
+    newest = checkpoint(log_loading.newest_logs(saved_logs(tables, log_dir)))
     errors = checkpoint(log_loading.refusals(newest, log_rules.all_findings(newest, tables.study)))
     accepted = log_loading.accepted_logs(newest, errors)
-    measured = checkpoint(warehouse.measured_stations(accepted, tables.readings, tables.registry))
-    contents = warehouse.warehouse_tables(accepted, measured, tables.readings, tables.registry)
-    if breach := warehouse.breaches(contents).orderBy("table", "description").first():
+    survey = checkpoint(warehouse.surveyed_readings(accepted, tables.readings, tables.registry))
+    contents = warehouse.warehouse_tables(accepted, survey, tables.readings, tables.registry)
+    if breach := warehouse.breaches(contents, survey).orderBy("table", "description").first():
         raise DataError(f"{breach.table} breaks its constraints, first at {breach.description}")
 
     out = OutputFolder(spark, out_dir, apart_from=data_dir)
-    strays = measured.where("registered IS NULL").drop("registered")
+    strays = warehouse.unknown_stations(survey)
     stored, _ = concurrently(
         spark,
         lambda: out.write_tables(contents, partition_by={"station_days": ["file_year"]}),
@@ -51,14 +57,42 @@ def run_sql_reports(
 
     A name that ends in `.sql` is the path of a query of one's own.
     """
-    reports.open_views(spark, data_dir)
-    results = dict(reports.load_report(spark, name) for name in names or reports.STANDING_REPORTS)
-    saved = OutputFolder(spark, out_dir).write_csvs(results)
+    saved = save_reports(OutputFolder(spark, out_dir), data_dir, names or reports.STANDING_REPORTS)
     return union_all(
         rows.agg(F.lit(name).alias("report"), F.count("*").alias("n_rows")) for name, rows in saved.items()
     )
 
 
+def save_reports(out: OutputFolder, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    """Run the reports on a data folder or warehouse, and return them as saved."""
+    reports.open_views(out.spark, data_dir)
+    return out.write_csvs(dict(reports.load_report(out.spark, name) for name in names))
+
+
+def raw_files_to_reports(
+    spark: SparkSession,
+    raw_dir: str,
+    log_dir: str,
+    registry: DataFrame,
+    out_dir: str | None = None,
+    study: Study = DEFAULT_STUDY,
+    names: Sequence[str] | None = None,
+) -> DataFrame:
+    """Ingest raw files, publish the warehouse and run its reports; returns each city's control totals.
+
+    Each step reads only what the one before it wrote, to `ingested`, `warehouse` and `reports`. `names`
+    may choose standing reports and add `.sql` files of one's own, which are saved but have no totals.
+    """
+    out = OutputFolder(spark, out_dir)
+    ingest_station_files(spark, raw_dir, registry, out.path("ingested"), study)
+    cities = publish_warehouse(spark, out.path("ingested"), out.path("warehouse"), log_dir)
+    saved = save_reports(
+        OutputFolder(spark, out.path("reports")), out.path("warehouse"), names or reports.STANDING_REPORTS
+    )
+    published = cities.where("published").select("city")
+    return reports.control_totals(saved, published, Tables(spark, out.path("warehouse")).registry)
+
+
 def build_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the dashboard's facts and dimensions, and count the rows that point nowhere."""
     tables = Tables(spark, data_dir)

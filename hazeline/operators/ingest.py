@@ -1,39 +1,45 @@
 """From parsed station files to the station-day table. No value is imputed or clipped."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.measures import MEASURES
-from hazeline.operators.file_audit import missing_columns, resolved_files, unresolved_files
-from hazeline.operators.joins import broadcast_if_few
-from hazeline.operators.keys import repeated_station_days
+from hazeline.operators.file_audit import UNRESOLVED_REASON, missing_columns
 from hazeline.sources.station_files import RAW_SCHEMA, typed_rows
 from hazeline.sources.tables import READING_KEY
 
 
-def refused_files(files: DataFrame) -> DataFrame:
-    """Files that belong to no station or lack a needed column, with the `reason`."""
-    lacking = missing_columns(RAW_SCHEMA)
-    reason = F.concat(F.lit("missing_columns: "), lacking)
-    incomplete = resolved_files(files).where(lacking != "").select("source_file", reason.alias("reason"))
-    return unresolved_files(files).unionByName(incomplete)
+def by_station(files: DataFrame) -> DataFrame:
+    """Deal files out by ranges of their station: the one shuffle of an ingest. Others stand for themselves."""
+    n_tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.withColumn("owner", F.coalesce("station_id", "source_file")).repartitionByRange(n_tasks, "owner")
 
 
 def judged_rows(files: DataFrame) -> DataFrame:
-    """The rows of all other files. Those that can't be stored have a `reason`.
+    """The rows of parsed files that went through `by_station`, in order of station and date.
 
-    Where a station-day stands on several rows nothing says which is right, so all are held back.
+    Those that can't be stored have a `reason`. A file that belongs to no station or lacks a column is
+    one row with its `refusal`. Where a station-day stands on several rows nothing says which is right,
+    so all are held back.
     """
-    accepted = resolved_files(files).where(missing_columns(RAW_SCHEMA) == "")
-    rows = typed_rows(accepted, "station_id", "city", "station_name", "file_year", "source_file")
-    repeated = broadcast_if_few(repeated_station_days(rows))
-    return rows.join(repeated, list(READING_KEY), "left").selectExpr(
-        *rows.columns,
+    lacking = F.concat(F.lit("missing_columns: "), F.nullif(missing_columns(RAW_SCHEMA), F.lit("")))
+    judged_files = files.withColumn(
+        "refusal", F.when(F.isnull("station_id"), F.expr(UNRESOLVED_REASON)).otherwise(lacking)
+    )
+    about_file = ("owner", "station_id", "city", "station_name", "file_year", "source_file", "refusal")
+    rows = typed_rows(judged_files, *about_file, only_if="refusal IS NULL")
+    return rows.withColumn("n_rows", F.count("*").over(Window.partitionBy("owner", "obs_date"))).selectExpr(
+        "* EXCEPT (owner, n_rows)",
         """CASE WHEN obs_date IS NULL THEN 'unreadable_timestamp'
                 WHEN n_rows > 1 THEN 'repeated_station_day' END AS reason""",
     )
 
 
+def refused_files(judged: DataFrame) -> DataFrame:
+    """The files to quarantine whole."""
+    return judged.where("refusal IS NOT NULL").selectExpr("source_file", "refusal AS reason")
+
+
 def station_days(judged: DataFrame) -> DataFrame:
     """The rows to store."""
     return judged.where("reason IS NULL").select(
@@ -43,5 +49,5 @@ def station_days(judged: DataFrame) -> DataFrame:
 
 def held_back_rows(judged: DataFrame) -> DataFrame:
     """The rows to quarantine, each traceable to its place in its file."""
-    held_back = judged.where("reason IS NOT NULL")
+    held_back = judged.where("reason IS NOT NULL AND row_no IS NOT NULL")
     return held_back.select("source_file", "row_no", "reason", *READING_KEY, *MEASURES)

@@ -10,9 +10,9 @@ from hazeline.functions.columns import labelled_rows
 from hazeline.functions.numbers import null_count
 from hazeline.functions.text import STAGES, is_blank
 from hazeline.measures import PM25
-from hazeline.operators.joins import join_on_city, union_all
+from hazeline.operators.joins import union_all
 from hazeline.operators.keys import repeated_station_days, with_match
-from hazeline.operators.totals import station_counts
+from hazeline.operators.totals import roster, station_counts
 from hazeline.operators.windows import HALF_WIDTH
 from hazeline.study import DEFAULT_STUDY, Study
 
@@ -168,39 +168,58 @@ def state_invariants(merged: DataFrame, events: DataFrame, study: Study = DEFAUL
 def check_event_panel(
     panel: DataFrame, readings: DataFrame, events: DataFrame, half_width: int = HALF_WIDTH
 ) -> DataFrame:
-    """Does each city's panel hold every event, station and offset exactly once?"""
+    """Does each city's panel hold every event, station and offset exactly once, and nothing else?
+
+    Only rows of the city's own events and stations fill a cell, so a renamed one can't pass for another.
+    """
     n_offsets = 2 * half_width + 1
-    in_range = f"abs(rel_day) <= {half_width}"
-    per_event = (
-        panel.groupBy("city", "event_id", "rel_day")
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("station_id").alias("n_present"))
+    anchor = F.date_sub("calendar_date", F.col("rel_day"))
+    windows = panel.groupBy("city", "event_id", "station_id").agg(
+        F.count("*").alias("n_rows"),
+        F.expr(f"count_if(abs(rel_day) > {half_width})").alias("n_stray"),
+        F.collect_set("rel_day").alias("offsets"),
+        F.when(F.min(anchor) == F.max(anchor), F.min(anchor)).alias("anchor"),
+    )
+    dated = windows.join(events.select("city", "event_id", "effective_date"), ["city", "event_id"], "left")
+    counts = {
+        "n_rows": "n_rows",
+        "n_stray": "n_stray",
+        "n_surplus": "n_rows - size(offsets)",
+        "n_unknown_event": "nvl2(effective_date, 0, n_rows)",
+        "n_unknown_station": "if(in_city, 0, n_rows)",
+        "n_misdated": "int(effective_date IS NOT NULL AND NOT anchor <=> effective_date)",
+    }
+    fills = "in_city AND effective_date IS NOT NULL AND array_contains(offsets, {})"
+    present = F.array(*(F.count_if(F.expr(fills.format(day))) for day in range(-half_width, half_width + 1)))
+    found = (
+        with_match(dated, roster(readings), ["city", "station_id"], "in_city")
         .groupBy("city", "event_id")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.expr("sum(n_rows - n_present)").alias("n_surplus"),
-            F.expr(f"sum(if({in_range}, 0, n_rows))").alias("n_stray"),
-            F.expr(f"collect_list(if({in_range}, n_present, NULL))").alias("present"),
-        )
+        .agg(*(F.sum(F.expr(count)).alias(name) for name, count in counts.items()), present.alias("present"))
     )
-    listed = events.selectExpr("city", "event_id", "true AS listed")
+    n_events = events.groupBy("city").agg(F.count("*").alias("n_events"))
     cities = (
-        join_on_city(listed.join(per_event, ["city", "event_id"], "full"), station_counts(readings))
-        .groupBy("city", "n_stations")
+        found.join(n_events.join(station_counts(readings), "city"), "city", "full")
+        .groupBy("city", "n_events", "n_stations")
         .agg(
-            F.count("listed").alias("n_events"),
-            *(F.sum(name).alias(name) for name in ("n_rows", "n_surplus", "n_stray")),
-            F.expr(f"count_if(array_size(present) = {n_offsets})").alias("n_whole"),
-            F.expr("sum(array_size(filter(present, n -> n != n_stations)))").alias("n_short_days"),
+            *(F.sum(name).alias(name) for name in counts),
+            F.expr("count_if(array_min(present) > 0)").alias("n_whole"),
+            F.expr("sum(array_size(filter(present, n -> n > 0 AND n < n_stations)))").alias("n_short_days"),
+            F.expr("coalesce(sum(aggregate(present, 0L, (total, n) -> total + n)), 0)").alias("n_filled"),
         )
     )
+    n_cells = f"n_events * n_stations * {n_offsets}"
     return _comparisons(
         cities,
         {
-            "row_count": (f"n_events * n_stations * {n_offsets}", "n_rows"),
+            "row_count": (n_cells, "n_rows"),
+            "cells_filled": (n_cells, "n_filled"),
             "events_with_every_offset": ("n_events", "n_whole"),
             "days_lacking_a_station": ("0", "n_short_days"),
             "duplicate_keys": ("0", "n_surplus"),
             "offsets_out_of_range": ("0", "n_stray"),
+            "rows_of_unknown_events": ("0", "n_unknown_event"),
+            "rows_of_unknown_stations": ("0", "n_unknown_station"),
+            "windows_on_wrong_dates": ("0", "n_misdated"),
         },
     )
 

@@ -11,6 +11,8 @@ from hazeline.functions.numbers import null_count, percent, rounded
 from hazeline.functions.text import STAGES
 from hazeline.measures import MEASURES, PM25
 from hazeline.operators.joins import union_all
+from hazeline.operators.state import with_daily_state
+from hazeline.operators.totals import city_days, station_counts, totals
 from hazeline.study import DEFAULT_STUDY, Study
 
 # Values that no working sensor gives. The temperature limits are wider than the plausible range.
@@ -105,42 +107,42 @@ def profile_panel(readings: DataFrame, events: DataFrame, study: Study = DEFAULT
     )
 
 
-def overview(staged_rows: DataFrame) -> DataFrame:
-    """Rows, dates and stages per city of a daily state or a merged table."""
-    has_stations = "station_id" in staged_rows.columns
-    stations = [F.count_distinct("station_id").alias("n_stations")] if has_stations else []
+def overview(staged_days: DataFrame, n_rows: str = "1") -> DataFrame:
+    """Rows, dates and stages per city, from days with their state that each stand for `n_rows`."""
     stages = (F.expr(f"if(any(stage = {stage}), '{stage}', NULL)") for stage in STAGES)
-    return staged_rows.groupBy("city").agg(
-        F.count("*").alias("n_rows"),
-        *stations,
+    return staged_days.groupBy("city").agg(
+        F.expr(f"sum({n_rows})").alias("n_rows"),
         *date_range(),
         F.concat_ws(" ", *stages).alias("stages"),
-        F.expr("count_if(is_event_day = 1)").alias("n_event_day_rows"),
-        F.count("season").alias("n_in_season_rows"),
+        F.expr(f"sum(if(is_event_day = 1, {n_rows}, 0))").alias("n_event_day_rows"),
+        F.expr(f"sum(nvl2(season, {n_rows}, 0))").alias("n_in_season_rows"),
+    )
+
+
+def merged_overview(readings: DataFrame, events: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """The `overview` of the merged table and its stations. The state is looked up once per city and day."""
+    return station_counts(readings).join(
+        overview(with_daily_state(city_days(readings), events, study), "n_rows"), "city"
     )
 
 
-def panel_labels(merged: DataFrame) -> DataFrame:
+def panel_labels(readings: DataFrame, events: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each city's stations, event dates, years, seasons and stages, with their rows.
 
-    A null season or stage is listed as a null `value`.
+    A null season or stage is listed as a null `value`. Only totals are joined to the state.
     """
-    labels = {
-        "station": "station_id",
-        "event_date": "event_date",
-        "year": "file_year",
-        "season": "season",
-        "stage": "stage",
-    }
-    as_text = {label: [F.expr(f"string({column})")] for label, column in labels.items()}
+
+    def labelled(groups: DataFrame, **labels: str) -> DataFrame:
+        as_text = {label: [F.expr(f"string({value})")] for label, value in labels.items()}
+        return groups.select("city", "n_rows", labelled_rows(["label", "value"], as_text))
+
+    days = with_daily_state(city_days(readings), events, study)
     return (
-        merged.withColumn("event_date", F.expr("if(is_event_day = 1, obs_date, NULL)"))
-        .groupBy("city", *labels.values())
-        .count()
-        .select("city", "count", labelled_rows(["label", "value"], as_text))
+        labelled(totals(readings, ["city", "station_id", "file_year"], []), station="station_id", year="file_year")
+        .union(labelled(days, event_date="if(is_event_day = 1, obs_date, NULL)", season="season", stage="stage"))
         .where("label != 'event_date' OR value IS NOT NULL")
         .groupBy("city", "label", "value")
-        .agg(F.sum("count").alias("n_rows"))
+        .agg(F.sum("n_rows").alias("n_rows"))
     )
 
 

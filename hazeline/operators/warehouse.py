@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from hazeline.functions.calendar import in_study_season
 from hazeline.functions.text import is_blank
 from hazeline.operators.dimensions import station_dimension
-from hazeline.operators.joins import broadcast_if_few, for_each_station, union_all
-from hazeline.operators.keys import constraint_breaches, with_match
+from hazeline.operators.joins import broadcast_if_few, for_each_station, join_on_city, union_all
+from hazeline.operators.keys import blocks_with_repeats, constraint_breaches, day_blocks, is_incomplete, with_match
 from hazeline.operators.log_loading import verified_events
-from hazeline.operators.totals import city_days, totals
+from hazeline.operators.totals import city_days, roster
 from hazeline.operators.windows import VIEW_HALF_WIDTH, near_events
 from hazeline.sources.tables import READING_KEY
 from hazeline.study import Study
@@ -24,18 +24,27 @@ CONSTRAINTS = {
 }
 
 
-def measured_stations(logs: DataFrame, readings: DataFrame, registry: DataFrame) -> DataFrame:
-    """The stations with readings in the logs' cities: `n_rows`, and `registered` as true or null."""
-    measured = for_each_station(logs.select("city"), totals(readings, ["city", "station_id"], []))
-    return with_match(measured, registry, ["station_id"], "registered")
+def surveyed_readings(logs: DataFrame, readings: DataFrame, registry: DataFrame) -> DataFrame:
+    """All that admitting and checking the readings needs, from one scan: the `day_blocks` of the logs' cities.
+
+    `registered` is true or null, and `incomplete` marks rows that lack a required value.
+    """
+    key, required = CONSTRAINTS["station_days"]
+    blocks = day_blocks(readings, "city", is_incomplete([*key, *required]).alias("incomplete"))
+    return with_match(join_on_city(blocks, logs.select("city")), registry, ["station_id"], "registered")
+
+
+def unknown_stations(survey: DataFrame) -> DataFrame:
+    """The stations whose readings are left out."""
+    return survey.where("registered IS NULL").groupBy("station_id", "city").agg(F.sum("n_rows").alias("n_rows"))
 
 
 def warehouse_tables(
-    logs: DataFrame, measured: DataFrame, readings: DataFrame, registry: DataFrame
+    logs: DataFrame, survey: DataFrame, readings: DataFrame, registry: DataFrame
 ) -> dict[str, DataFrame]:
     """The typed stations, readings and events of the cities whose accepted `logs` are given."""
     # Readings are admitted station by station; a join on the city alone would be badly skewed.
-    admitted = broadcast_if_few(measured.where("registered"))
+    admitted = broadcast_if_few(roster(survey.where("registered")))
     tables = {
         "station_dimension": station_dimension(for_each_station(logs.select("city"), registry)),
         "station_days": readings.join(admitted, ["station_id", "city"], "left_semi"),
@@ -44,13 +53,19 @@ def warehouse_tables(
     return {name: _blanks_as_null(name, table) for name, table in tables.items()}
 
 
-def breaches(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Every key value that breaks `CONSTRAINTS`, as `table` and a description."""
+def breaches(tables: Mapping[str, DataFrame], survey: DataFrame) -> DataFrame:
+    """Every key value, or station of the readings, that breaks `CONSTRAINTS`, as `table` and a description."""
+    found = {
+        name: constraint_breaches(tables[name], *CONSTRAINTS[name]) for name in ("station_dimension", "stage_events")
+    }
+    admitted = survey.where("registered")
+    found["station_days"] = blocks_with_repeats(admitted).selectExpr("station_id", "'repeated' AS fault").union(
+        admitted.where("incomplete").selectExpr("station_id", "'incomplete'")
+    )
     return union_all(
-        constraint_breaches(tables[name], key, required).select(
+        rows.select(
             F.lit(name).alias("table"), F.to_json(F.struct("*")).alias("description")
-        )
-        for name, (key, required) in CONSTRAINTS.items()
+        ) for name, rows in found.items()
     )
 
 

@@ -4,22 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.operators import file_audit, log_rules
 from hazeline.sources.event_logs import log_records
-from hazeline.sources.station_files import parse_files, split_files, with_station
+from hazeline.sources.station_files import name_files, parse_files, with_station
 from hazeline.sources.tables import Tables
 
 
 def missing_station_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that delivering cities still owe."""
     tables = Tables(spark, data_dir)
-    files = with_station(split_files(tables.read("station_files"), tables.study), tables.registry)
+    files = with_station(name_files(tables.read("station_files"), tables.study), tables.registry)
     return file_audit.missing_station_years(files, tables.registry, tables.study)
 
 
 def structural_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each station file has all six measures and each day of its year once."""
     tables = Tables(spark, data_dir)
-    files = with_station(parse_files(tables.read("station_files"), tables.study), tables.registry)
-    return file_audit.structural_audit(files, tables.study)
+    files = with_station(name_files(tables.read("station_files"), tables.study), tables.registry)
+    return file_audit.structural_audit(parse_files(files), tables.study)
 
 
 def log_field_findings(spark: SparkSession, data_dir: str) -> DataFrame:

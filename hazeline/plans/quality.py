@@ -2,9 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.operators import integrity, missingness, profiling
-from hazeline.operators.state import merge_state
-from hazeline.operators.windows import event_panel
+from hazeline.operators import missingness, profiling
 from hazeline.sources.tables import Tables
 
 
@@ -21,7 +19,7 @@ def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations, event dates, years, seasons and stages found in each city's panel."""
     tables = Tables(spark, data_dir)
-    return profiling.panel_labels(merge_state(tables.readings, tables.events, tables.study))
+    return profiling.panel_labels(tables.readings, tables.events, tables.study)
 
 
 def panel_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,13 +27,6 @@ def panel_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.preview(Tables(spark, data_dir).readings)
 
 
-def validate_event_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each city's dense panel has every event, station and relative day exactly once."""
-    tables = Tables(spark, data_dir)
-    panel = event_panel(tables.readings, tables.events, tables.study)
-    return integrity.check_event_panel(panel, tables.readings, tables.events)
-
-
 def station_year_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each measure that a station-year lacks."""
     return missingness.station_year_missingness(Tables(spark, data_dir).readings)

@@ -1,6 +1,6 @@
 """The warehouse as SQL views, and the standing reports that are written against them."""
 
-from hazeline.reports.catalog import STANDING_REPORTS, load_report
+from hazeline.reports.catalog import STANDING_REPORTS, control_totals, load_report
 from hazeline.reports.views import open_views, register_views
 
-__all__ = ["STANDING_REPORTS", "load_report", "open_views", "register_views"]
+__all__ = ["STANDING_REPORTS", "control_totals", "load_report", "open_views", "register_views"]

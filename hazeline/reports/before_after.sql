@@ -7,7 +7,7 @@ FROM (
     SELECT city, event_id, event_direction, stage_from, stage_to, station_id,
            avg(pm25_ugm3) FILTER (WHERE rel_day < 0) AS earlier,
            avg(pm25_ugm3) FILTER (WHERE rel_day > 0) AS later
-    FROM event_windows
-    WHERE abs(rel_day) BETWEEN 1 AND 7
+    FROM week_windows
+    WHERE rel_day != 0
     GROUP BY ALL
 )

@@ -1,10 +1,15 @@
 """The standing reports: one Spark SQL file each, in this package."""
 
+from collections.abc import Mapping
 from importlib import resources
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hazeline.functions.columns import or_zero
+from hazeline.functions.numbers import rounded
+from hazeline.operators.joins import union_all
 from hazeline.sources.storage import Location
 
 _FILES = resources.files(__package__)
@@ -13,6 +18,18 @@ STANDING_REPORTS = tuple(
     sorted(file.name.removesuffix(".sql") for file in _FILES.iterdir() if file.name.endswith(".sql"))
 )
 
+# The column whose sum is a report's control total, where that isn't `pm25_mean`.
+CONTROL_COLUMNS = {
+    "before_after": "pm25_delta",
+    "coverage_matrix": "pm25_days",
+    "exceedance_counts": "days_gt_120",
+    "reporting_by_day": "active_stage",
+    "rolling_means": "pm25_roll7",
+    "stage_spells": "days_stage_active",
+    "station_year_missingness": "pm25_null_pct",
+    "weather_by_stage": "wind_mean",
+}
+
 
 def load_report(spark: SparkSession, name: str) -> tuple[str, DataFrame]:
     """The title and rows of a standing report, or of the query in the file `name`."""
@@ -21,3 +38,27 @@ def load_report(spark: SparkSession, name: str) -> tuple[str, DataFrame]:
     if name not in STANDING_REPORTS:
         raise FileNotFoundError(f"no report is called {name}; choose from {', '.join(STANDING_REPORTS)}")
     return name, spark.sql((_FILES / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def control_totals(saved: Mapping[str, DataFrame], cities: DataFrame, registry: DataFrame) -> DataFrame:
+    """`n_rows` and the `control_total` of each saved standing report, for each of the `cities`.
+
+    A row without a city belongs to that of its station.
+    """
+    names = [name for name in saved if name in STANDING_REPORTS]
+    wanted = cities.withColumn("report", F.explode(F.lit(names).cast("array<string>")))
+    # The frame without rows keeps the union whole if no standing report was saved.
+    figures = [wanted.limit(0).selectExpr("report", "city", "string(NULL) AS station_id", "0D AS figure")]
+    for name in names:
+        owner = ("city", "NULL AS station_id") if "city" in saved[name].columns else ("NULL AS city", "station_id")
+        figure = f"double({CONTROL_COLUMNS.get(name, 'pm25_mean')}) AS figure"
+        figures.append(saved[name].selectExpr(f"'{name}' AS report", *owner, figure))
+    totals = (
+        union_all(figures)
+        .groupBy("report", "city", "station_id")
+        .agg(F.count("*").alias("n_rows"), F.sum("figure").alias("total"))
+        .join(registry.selectExpr("station_id", "city AS station_city"), "station_id", "left")
+        .groupBy(F.coalesce("city", "station_city").alias("city"), "report")
+        .agg(F.sum("n_rows").alias("n_rows"), rounded(F.sum("total"), 2).alias("control_total"))
+    )
+    return wanted.join(totals, ["city", "report"], "left").withColumn("n_rows", or_zero("n_rows"))

@@ -4,6 +4,5 @@ SELECT city,
        rel_day,
        count(pm25_ugm3) AS n_stations_reporting,
        rounded(avg(pm25_ugm3), 1) AS pm25_mean
-FROM event_windows
-WHERE abs(rel_day) <= 14
+FROM fortnight_windows
 GROUP BY city, event_id, rel_day

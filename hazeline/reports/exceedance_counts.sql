@@ -6,6 +6,5 @@ SELECT station_id,
        count_if(pm25_ugm3 > 120) AS days_gt_120,
        count_if(pm25_ugm3 > 250) AS days_gt_250,
        rounded(try_divide(100 * count_if(pm25_ugm3 > 120), count(pm25_ugm3)), 1) AS pct_days_gt_120
-FROM readings
-WHERE season IS NOT NULL
+FROM season_readings
 GROUP BY station_id, season

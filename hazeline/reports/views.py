@@ -6,7 +6,6 @@ from hazeline.functions.calendar import study_season
 from hazeline.functions.numbers import rounded_sql
 from hazeline.operators import dimensions, state, windows
 from hazeline.operators.stage_log import season_end
-from hazeline.sources.storage import Location
 from hazeline.sources.tables import Tables
 from hazeline.study import DEFAULT_STUDY, Study
 
@@ -24,10 +23,13 @@ def register_views(
         "readings": readings.withColumn("season", study_season("obs_date", study)),
         "verified_events": events.withColumn("season_end", season_end(study)),
         "calendar": dimensions.reading_calendar(readings, study),
+        "season_readings": state.in_season(readings, study),
         "season_state": state.in_season_state(readings, events, study),
         "staged_readings": state.with_stage(state.in_season(readings, study), events, "active_stage"),
         "enriched_readings": dimensions.enriched_panel(readings, stations, events, study),
         "event_windows": windows.event_windows(readings, events),
+        "fortnight_windows": windows.event_windows(readings, events, 14),
+        "week_windows": windows.event_windows(readings, events, 7),
     }
     for name, view in views.items():
         view.createOrReplaceTempView(name)
@@ -37,9 +39,4 @@ def register_views(
 def open_views(spark: SparkSession, data_dir: str) -> None:
     """Register the views over a data folder, or over a published warehouse."""
     tables = Tables(spark, data_dir)
-    published = Location(spark, data_dir) / "station_dimension.parquet"
-    if published.exists():
-        stations = spark.read.parquet(published.path)
-    else:
-        stations = dimensions.station_dimension(tables.registry)
-    register_views(stations, tables.readings, tables.events, tables.study)
+    register_views(dimensions.station_dimension(tables.registry), tables.readings, tables.events, tables.study)

@@ -1,10 +1,11 @@
 """Hand-kept logs of stage changes, read exactly as they were entered."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.execution import checkpoint
 from hazeline.sources.folders import is_archive, read_archive, read_folder
+from hazeline.sources.tables import Tables
 
 # The header that a log must have.
 LOG_COLUMNS = (
@@ -22,25 +23,28 @@ LOG_COLUMNS = (
     "notes",
     "verified",
 )
-LOG_SCHEMA = ", ".join(f"{name} string" for name in LOG_COLUMNS)
 
 # A saved log is named `<log_id>_<city>_v<version_no>.csv`, with the city percent-encoded.
 _FILE_NAME = r"\A(-?\d+)_(.*)_v(-?\d+)\.csv\z"
 # An RFC 4180 record: everything up to a line end that isn't inside quotes.
 _RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n)|")++'
+# A cell, quoted or not, and the comma after it. Spark's CSV parser would end a record at NUL or U+FFFF.
+_CELL = r'("(?:[^"]++|"")*+"|[^,]*+),'
 _HEADER = r"\A" + ",".join(f'(?:{name}|"{name}")' for name in LOG_COLUMNS) + r"\z"
 
 
 def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per saved log in a folder or archive: `log_id`, `city`, `version_no` and `csv_text`.
 
-    A file with another kind of name stops the job, since it might be some city's newest log.
+    A file with another kind of name stops the job, since it might be some city's newest log. Only hidden
+    files that aren't CSV, such as a file manager leaves, are passed over.
     """
     if is_archive(folder):
         return read_archive(spark, folder, "log_files")
     complaint = F.concat("file_name", F.lit(" is not named <log_id>_<city>_v<version_no>.csv"))
     name = F.coalesce(F.regexp_substr("file_name", F.lit(_FILE_NAME)), F.raise_error(complaint))
-    logs = read_folder(spark, folder).select(
+    files = read_folder(spark, folder).where("file_name NOT RLIKE '^[_.]' OR endswith(file_name, '.csv')")
+    logs = files.select(
         F.regexp_extract(name, _FILE_NAME, 1).cast("bigint").alias("log_id"),
         F.url_decode(F.regexp_extract(name, _FILE_NAME, 2)).alias("city"),
         F.regexp_extract(name, _FILE_NAME, 3).cast("int").alias("version_no"),
@@ -50,6 +54,11 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     return checkpoint(logs.hint("rebalance"))
 
 
+def saved_logs(tables: Tables, log_dir: str | None) -> DataFrame:
+    """The logs in `log_dir`, or without one the data folder's `log_files`."""
+    return tables.read("log_files") if log_dir is None else read_log_folder(tables.spark, log_dir)
+
+
 def split_logs(log_files: DataFrame) -> DataFrame:
     """Each log's `header` line, whether it is right, and its other non-empty `records`."""
     return (
@@ -71,9 +80,7 @@ def log_records(log_files: DataFrame) -> DataFrame:
     Nothing is trimmed or interpreted; empty and absent cells are empty text.
     """
     # Parsing inside the generator keeps Spark from repeating it in every filter that it pushes down.
-    parsed = F.transform(
-        F.expr("if(header_ok, records, NULL)"), lambda record: F.from_csv(record, LOG_SCHEMA, {"escape": '"'})
-    )
+    parsed = F.transform(F.expr("if(header_ok, records, NULL)"), _cells)
     return (
         split_logs(log_files)
         .select("log_id", "city", F.posexplode(parsed).alias("position", "cells"))
@@ -81,6 +88,14 @@ def log_records(log_files: DataFrame) -> DataFrame:
             "log_id",
             "city",
             "position + 1 AS row_no",
-            *(f"coalesce(cells.{name}, '') AS {name}" for name in LOG_COLUMNS),
+            *(f"coalesce(get(cells, {place}), '') AS {name}" for place, name in enumerate(LOG_COLUMNS)),
         )
     )
+
+
+def _cells(record: Column) -> Column:
+    def unquoted(cell: Column) -> Column:
+        inside = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.like('"%"'), inside).otherwise(cell)
+
+    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL)), unquoted)

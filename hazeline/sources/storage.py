@@ -3,7 +3,24 @@
 They go through the session's Hadoop file systems, so they work on any path that Spark can read.
 """
 
-from pyspark.sql import SparkSession
+from itertools import islice
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class FileInfo(NamedTuple):
+    name: str
+    length: int
+    modified_ms: int
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `uri` of every file in the listing that Spark already holds for a scan. It never enters Python."""
+    spark = scan.sparkSession
+    uris = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
 
 
 class Location:
@@ -24,6 +41,11 @@ class Location:
         uri = self._file_system.makeQualified(self._hadoop_path).toUri()
         return f"{uri.getScheme()}://{uri.getRawAuthority() or ''}{uri.getRawPath()}"
 
+    @property
+    def depth(self) -> int:
+        """The number of names in the absolute path."""
+        return self._file_system.makeQualified(self._hadoop_path).depth()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -38,20 +60,28 @@ class Location:
         entries = self._file_system.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def size(self) -> tuple[int, int]:
-        """The number of files at or below this path, and their bytes."""
-        summary = self._file_system.getContentSummary(self._hadoop_path)
-        return summary.getFileCount(), summary.getLength()
+    def files_matching(self, glob: str, limit: int) -> list[FileInfo]:
+        """The files among the folder's first `limit` entries whose names match. The JVM does the matching."""
+        matches = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(glob)
+        entries = islice(self._file_system.listStatus(self._hadoop_path, matches), limit)
+        return [FileInfo(e.getPath().getName(), e.getLen(), e.getModificationTime()) for e in entries if e.isFile()]
 
-    def read_text(self) -> str:
+    def count_files(self) -> int:
+        """The number of files at or below this path."""
+        return self._file_system.getContentSummary(self._hadoop_path).getFileCount()
+
+    def read_bytes(self) -> bytes:
         if not self.exists():
             raise FileNotFoundError(f"{self.path} does not exist")
         stream = self._file_system.open(self._hadoop_path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
     def write_text(self, text: str) -> None:
         stream = self._file_system.create(self._hadoop_path, True)
         try:

@@ -33,9 +33,12 @@ SCHEMAS = {
     "reading_updates": f"""
         update_id bigint, station_id string, obs_date date, issued_at timestamp,
         {MEASURE_FIELDS}""",
+    "stored_panel": """
+        event_id string, city string, station_id string, rel_day int, calendar_date date, pm25_ugm3 double""",
     "station_files": "file_name string, csv_text string",
     "log_files": "log_id bigint, city string, version_no int, csv_text string",
 }
+_STAND_INS = {"stations": "station_dimension", "stored_panel": "event_panel"}
 
 
 def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -53,10 +56,16 @@ def verified(entries: DataFrame) -> DataFrame:
     return entries.where("verified = 'Yes'")
 
 
+def _as_registry(dimension: DataFrame) -> DataFrame:
+    """The typed table doesn't keep how file names spell a station."""
+    return dimension.selectExpr("* EXCEPT (selected)", "string(selected = 1) AS selected", "string(NULL) AS file_token")
+
+
 class Tables:
     """A folder that holds each table as `<name>.parquet` or `<name>.csv`.
 
-    The readings may also be the keyed table into which corrections are merged.
+    It may also be a job's output: the readings may be the keyed table into which corrections are merged,
+    and a typed `station_dimension` or a built `event_panel` stands in for the table that it matches.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -71,6 +80,11 @@ class Tables:
         corrected = Location(self.spark, f"{self.data_dir}/{table}")
         if table == "station_days" and (corrected / "snapshots").exists():
             return KeyedTable(corrected, StructType.fromDDL(SCHEMAS[table]), READING_KEY).read()
+        if table in _STAND_INS and (
+            built := Location(self.spark, f"{self.data_dir}/{_STAND_INS[table]}.parquet")
+        ).exists():
+            rows = self.spark.read.parquet(built.path)
+            return (_as_registry(rows) if table == "stations" else rows).to(StructType.fromDDL(SCHEMAS[table]))
         raise FileNotFoundError(f"{self.data_dir} holds neither {table}.parquet nor {table}.csv")
 
     @cached_property

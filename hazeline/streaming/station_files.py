@@ -7,16 +7,18 @@ from pyspark.sql.types import StructType
 from hazeline.execution import cached, concurrently
 from hazeline.functions import calendar
 from hazeline.measures import PM25
-from hazeline.operators.file_audit import resolved_files, unresolved_files
+from hazeline.operators.file_audit import UNRESOLVED_REASON, resolved_files, unresolved_files
 from hazeline.operators.totals import mean_of_totals, totals
-from hazeline.sources.folders import watch_folder
+from hazeline.sources.folders import unwatched_files, watch_folder
 from hazeline.sources.keyed_table import KeyedTable
 from hazeline.sources.outputs import OutputFolder
-from hazeline.sources.station_files import parse_files, typed_rows, with_station
+from hazeline.sources.station_files import name_files, parse_files, typed_rows, with_station
 from hazeline.streaming.runner import CATCH_UP, Pace, for_each_batch, run
 from hazeline.study import DEFAULT_STUDY, Study
 
 _STATION_MONTH = ["station_id", "month"]
+# The quarantine's batch for empty and hidden files. Each look at the folder replaces it.
+_UNWATCHED_BATCH = -1
 _SUMS = ["n_rows", "pm25_n", "pm25_sum"]
 _MONTHLY_SCHEMA = "station_id string, month date, n_rows bigint, pm25_n bigint, pm25_sum double"
 
@@ -31,7 +33,8 @@ def stream_station_files(
 ) -> DataFrame:
     """Append each new file's typed rows, and keep every station's monthly PM2.5 coverage current.
 
-    Files of no known station and rows without a date are quarantined; repeated dates all count.
+    Files of no known station and rows without a date are quarantined; repeated dates all count. Empty and
+    hidden files start no batch. They are quarantined at the start, and with each batch of a lasting stream.
     """
     out = OutputFolder(spark, out_dir)
     monthly = KeyedTable(out.root / "monthly_coverage", StructType.fromDDL(_MONTHLY_SCHEMA), _STATION_MONTH)
@@ -44,6 +47,11 @@ def stream_station_files(
         sums = (F.sum(name).alias(name) for name in _SUMS)
         monthly.upsert(new.unionByName(so_far).groupBy(*_STATION_MONTH).agg(*sums), batch_id)
 
+    def quarantine_unwatched() -> None:
+        files = with_station(name_files(unwatched_files(spark, raw_dir), study), registry)
+        reason = f"if(station_id IS NULL, {UNRESOLVED_REASON}, 'empty_file') AS reason"
+        out.append_batch("unresolved_files", files.selectExpr("source_file", reason), _UNWATCHED_BATCH)
+
     def store(batch: DataFrame, batch_id: int) -> None:
         # Spark lists a batch's files twice if one has a name like `copy[1].csv`.
         with cached(with_station(batch.dropDuplicates(["source_file"]), registry)) as files:
@@ -54,8 +62,11 @@ def stream_station_files(
                 lambda: out.append_batch("undated_rows", rows.where("obs_date IS NULL"), batch_id),
                 lambda: out.append_batch("unresolved_files", unresolved_files(files), batch_id),
             )
+        if pace.every:
+            quarantine_unwatched()
 
-    arrivals = parse_files(watch_folder(spark, raw_dir, pace.files_per_batch), study)
+    quarantine_unwatched()
+    arrivals = parse_files(name_files(watch_folder(spark, raw_dir, pace.files_per_batch), study))
     run(out, pace, station_files=for_each_batch(arrivals, store))
     return monthly.read().select(
         "station_id",

@@ -41,9 +41,27 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
         reading_updates=_updates(chance),
         station_files=_station_files(chance),
         log_files=_logs(chance),
+        stored_panel=_stored_panel(chance),
     )
 
 
+def _stored_panel(chance: random.Random) -> list[dict]:
+    offsets = [*range(-7, 8)] * 3 + [8, -30]
+    return [
+        {
+            "city": city,
+            "event_id": event_id,
+            "station_id": station_id,
+            "rel_day": k,
+            "calendar_date": day("2022-10-10", k),
+        }
+        for city in ("town", "Town", "port")
+        for event_id in ("town-1", "town-2", "port-1", "ghost")
+        for station_id in ("a", "b", "mover", "zzz", None)
+        for k in chance.sample(offsets, chance.choice((3, 20, len(offsets))))
+    ]
+
+
 def _stations() -> list[dict]:
     return [
         station("a", geographic_role="centre", latitude=" 10.5 ", longitude="179.9"),

@@ -93,6 +93,8 @@ def test_event_panel(readings, events):
     )
     assert failures(integrity.check_event_panel(damaged, readings, events), "observed") == {
         "row_count": 63,
+        "cells_filled": 57,
+        "windows_on_wrong_dates": 2,
         "events_with_every_offset": 1,
         "days_lacking_a_station": 1,
         "duplicate_keys": 4,
@@ -100,6 +102,30 @@ def test_event_panel(readings, events):
     }
 
 
+@pytest.mark.parametrize(
+    ("column", "swapped", "expected"),
+    [
+        ("city", "city", {}),
+        (
+            "station_id",
+            "if(station_id = 'a', 'zzz', station_id)",
+            {"days_lacking_a_station": 30, "rows_of_unknown_stations": 30},
+        ),
+        ("station_id", "nullif(station_id, 'a')", {"days_lacking_a_station": 30, "rows_of_unknown_stations": 30}),
+        (
+            "event_id",
+            "if(event_id = 'town-1', 'ghost', event_id)",
+            {"events_with_every_offset": 1, "rows_of_unknown_events": 30},
+        ),
+    ],
+)
+def test_a_swap_that_keeps_the_row_count_is_found(readings, events, column, swapped, expected):
+    checks = integrity.check_event_panel(
+        event_panel(readings, events).withColumn(column, F.expr(swapped)), readings, events
+    )
+    assert failures(checks, "observed") == (expected and expected | {"cells_filled": 30})
+
+
 def test_bit_masks_find_a_repeat_on_any_day_and_no_false_one(spark):
     dates = days("1969-10-20", "1970-03-15")
     sound = [reading("sound", when) for when in dates]

@@ -5,8 +5,12 @@ from pathlib import Path
 import pytest
 
 from hazeline.jobs import panel
+from hazeline.jobs.logs import load_verified_events
 from hazeline.jobs.progress import Progress
 from hazeline.jobs.study import run_study
+from hazeline.jobs.warehouse import raw_files_to_reports, run_sql_reports
+from hazeline.plans.stations import station_summary
+from hazeline.reports import STANDING_REPORTS
 from hazeline.sources.outputs import OutputFolder
 from tests.building import (
     day,
@@ -53,6 +57,37 @@ def test_a_stopped_study_resumes_from_its_finished_tables(spark, tmp_path, out_d
     out = OutputFolder(spark, out_dir)
     assert [out.all_passed(name) for name in ("daily_state", "merged_panel", "event_panel")] == [True, False, True]
 
+    assert rows(station_summary(spark, out_dir), "station_id", "n_station_days") == [
+        ("a", 365),
+        ("b", 365),
+        ("summer", 1),
+    ]
+    assert rows(run_sql_reports(spark, out_dir, names=["before_after"])) == [("before_after", 1)]
+    assert rows(panel.validate_event_panel(spark, out_dir).select("passed").distinct()) == [(True,)]
+
+
+def test_raw_files_reach_the_reports_through_the_warehouse(spark, tmp_path, out_dir):
+    registry = frame(spark, "stations", [station("a"), station("b", "port"), station("idle", "hamlet")])
+    files = {raw_name(token, 2022): raw_text(whole_year(2022)) for token in "ab"}
+    raw_dir = write_files(tmp_path / "raw", files | {"_notes.csv": "x", raw_name("a"): ""})
+    logs = {
+        "1_town_v1.csv": log_text([record(notes="cut\x00here\uffff")]),
+        "2_port_v1.csv": log_text([record(stage_to="9")]),
+        "3_hamlet_v1.csv": log_text([]),
+    }
+    log_dir = write_files(tmp_path / "logs", logs)
+    totals = raw_files_to_reports(spark, raw_dir, log_dir, registry, out_dir)
+
+    figures = {(city, report): rest for city, report, *rest in rows(totals)}
+    assert set(figures) == {(city, report) for city in ("town", "hamlet") for report in STANDING_REPORTS}
+    assert all(figures["hamlet", report] == [0, None] for report in STANDING_REPORTS)
+    assert [
+        figures["town", report] for report in ("before_after", "coverage_matrix", "stage_spells")
+    ] == [[1, 24.0], [12, 365.0], [1, 139.0]]
+    assert len(read_report(f"{out_dir}/ingested", "quarantined_files")) == 2
+    assert rows(station_summary(spark, f"{out_dir}/warehouse"), "station_id") == [("a",)]
+    assert rows(load_verified_events(spark, log_dir=log_dir), "city", "notes") == [("town", "cut\x00here\uffff")]
+
 
 def test_steps_are_repeated_after_a_finished_run_or_with_other_inputs(spark, out_dir):
     out, done = OutputFolder(spark, out_dir), []
