@@ -4,13 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.errors import DataError
 from hazeline.execution import checkpoint, concurrently
+from hazeline.measures import PM25
 from hazeline.operators import keys, updates
 from hazeline.operators.before_after import before_after
 from hazeline.operators.joins import broadcast_if_few
+from hazeline.operators.windows import HALF_WIDTH, on_window_days
 from hazeline.sources.keyed_table import KeyedTable
 from hazeline.sources.outputs import OutputFolder
 from hazeline.sources.tables import READING_KEY, Tables
 
+COMPARISON_KEY = ("city", "event_id", "station_id")
+
 
 def key_violations(
     spark: SparkSession,
@@ -54,18 +58,39 @@ def upsert_readings(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def refresh_before_after(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bring a stored before/after table up to date with the feed, and return what was recomputed.
+    """Make a stored before/after table equal a full rebuild, and return the rows that updates have touched.
 
-    The feed must hold every message since the readings were stored.
+    Applied updates are kept, so the feed need hold only new messages. Only the stations whose readings,
+    updates or events differ from those behind their stored rows are recomputed and written.
     """
     tables, out = Tables(spark, data_dir), OutputFolder(spark, out_dir)
-    full = before_after(tables.readings, tables.events)
-    table = KeyedTable(out.root / "before_after", full.schema, ["city", "event_id", "station_id"])
-    current = updates.registered(updates.latest_updates(tables.read("reading_updates")), tables.registry)
-    _, refreshed = concurrently(
-        spark,
-        lambda: table.create(full),
-        lambda: checkpoint(updates.refreshed_comparisons(tables.readings, current, tables.events)),
+    arrived = checkpoint(updates.latest_updates(tables.read("reading_updates"), [PM25]))
+    applied = KeyedTable(out.root / "applied_updates", arrived.schema, READING_KEY)
+    applied.upsert(
+        updates.later_updates(applied.read(matching=arrived.select(*READING_KEY)), arrived), applied.next_version()
     )
-    table.upsert(refreshed, table.next_version())
-    return refreshed.selectExpr(*table.key, "n_updated_days", "old_delta", "pm25_delta AS new_delta")
+
+    corrections = updates.registered(applied.read(), tables.registry)
+    inputs = updates.comparison_inputs(tables.readings, corrections, tables.events)
+    readings, current = (on_window_days(rows, tables.events, HALF_WIDTH) for rows in (tables.readings, corrections))
+    _update_comparisons(out, inputs, readings, current, tables.events)
+    refreshed = updates.refreshed_comparisons(readings, current, tables.events)
+    return refreshed.selectExpr(*COMPARISON_KEY, "n_updated_days", "old_delta", "pm25_delta AS new_delta")
+
+
+def _update_comparisons(
+    out: OutputFolder, inputs: DataFrame, readings: DataFrame, current: DataFrame, events: DataFrame
+) -> None:
+    """Each row carries the checksum of its station's inputs, so rows and checksums change in one step."""
+    everything = before_after(updates.corrected_pm25(readings, current), events).join(inputs, "station_id")
+    table = KeyedTable(out.root / "before_after", everything.schema, COMPARISON_KEY)
+    if table.next_version() == 0:
+        table.create(everything)
+        return
+
+    stored = table.read()
+    both = inputs.join(stored.selectExpr("station_id", "inputs AS stored_inputs").distinct(), "station_id", "full")
+    stale = broadcast_if_few(both.where("NOT inputs <=> stored_inputs").drop("stored_inputs"))
+    readings, current, stored = (rows.join(stale, "station_id", "left_semi") for rows in (readings, current, stored))
+    fresh = checkpoint(before_after(updates.corrected_pm25(readings, current), events).join(stale, "station_id"))
+    table.upsert(fresh, table.next_version(), deleting=stored)

@@ -21,7 +21,7 @@ from hazeline.operators.before_after import (
     pm25_comparison,
 )
 from hazeline.operators.joins import broadcast_if_few
-from hazeline.operators.windows import HALF_WIDTH, on_window_days
+from hazeline.operators.keys import checksum
 from hazeline.sources.tables import READING_KEY
 
 FEED_SOURCE = "reading_updates"
@@ -96,26 +96,49 @@ def reading_changes(stored: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def refreshed_comparisons(readings: DataFrame, current: DataFrame, events: DataFrame) -> DataFrame:
-    """The `before_after` rows that the `current` updates touch, recomputed.
+def later_updates(applied: DataFrame, current: DataFrame) -> DataFrame:
+    """Those of the `current` updates that are new or were issued after the `applied` ones."""
+    old = applied.select(*READING_KEY, F.struct("issued_at", "update_id").alias("old"))
+    return current.join(old, list(READING_KEY), "left").where("old IS NULL OR (issued_at, update_id) > old").drop("old")
 
-    Adds `n_updated_days` and the `old_delta` from the readings alone.
-    """
-    readings, current = (on_window_days(rows, events, HALF_WIDTH) for rows in (readings, current))
-    of_updated_stations = readings.join(current.select("station_id").distinct(), "station_id")
-    old = of_updated_stations.selectExpr(*READING_KEY, "city AS old_city", f"{PM25} AS old_value")
-    days = old.join(current, list(READING_KEY), "full").selectExpr(
+
+def corrected_pm25(readings: DataFrame, current: DataFrame) -> DataFrame:
+    """The readings' PM2.5 as `old_value` and, after the `current` updates, under its own name."""
+    old = readings.selectExpr(*READING_KEY, "city AS old_city", f"{PM25} AS old_value")
+    return old.join(current, list(READING_KEY), "full").selectExpr(
         *READING_KEY,
         "coalesce(old_city, city) AS city",
         "update_id",
         "old_value",
-        f"if(update_id IS NULL, old_value, {PM25}) AS new_value",
+        f"if(update_id IS NULL, old_value, {PM25}) AS {PM25}",
     )
+
+
+def comparison_inputs(readings: DataFrame, current: DataFrame, events: DataFrame) -> DataFrame:
+    """A checksum per station of all that its `before_after` rows depend on: readings, updates and events."""
+
+    def summed(rows: DataFrame, keys: list[str], *columns: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(checksum([*keys, *columns]).alias("part"))
+
+    of_events = summed(events, ["city"], *EVENT_COLUMNS, "effective_date").withColumnRenamed("part", "of_events")
+    of_rows = summed(readings, ["city", "station_id"], "obs_date", PM25).union(
+        summed(current, ["city", "station_id"], "obs_date", PM25, "update_id")
+    )
+    parts = of_rows.join(of_events, "city", "left")
+    return parts.groupBy("station_id").agg(checksum(["part", "of_events"]).alias("inputs"))
+
+
+def refreshed_comparisons(readings: DataFrame, current: DataFrame, events: DataFrame) -> DataFrame:
+    """The `before_after` rows that the `current` updates touch, recomputed.
+
+    Adds `n_updated_days` and the `old_delta` from the readings alone.
+    """
+    of_updated_stations = readings.join(current.select("station_id").distinct(), "station_id")
     return (
-        either_side(days, events)
+        either_side(corrected_pm25(of_updated_stations, current), events)
         .groupBy(*EVENT_COLUMNS, "station_id")
         .agg(
-            *pm25_comparison(F.avg(before("new_value")), F.avg(after("new_value"))),
+            *pm25_comparison(F.avg(before(PM25)), F.avg(after(PM25))),
             F.count("update_id").alias("n_updated_days"),
             rounded(mean_change("old_value"), 1).alias("old_delta"),
         )

@@ -12,7 +12,20 @@ from hazeline.sources.keyed_table import KeyedTable
 from hazeline.sources.outputs import OutputFolder
 from hazeline.sources.storage import Location
 from hazeline.sources.tables import Tables
-from tests.building import day, log_file, log_text, read_report, reading, record, station, update, write_tables
+from tests.building import (
+    day,
+    days,
+    event,
+    frame,
+    log_file,
+    log_text,
+    read_report,
+    reading,
+    record,
+    station,
+    update,
+    write_tables,
+)
 from tests.comparing import rows
 
 
@@ -102,6 +115,44 @@ def test_a_refreshed_table_equals_a_full_rebuild(spark, awkward, out_dir):
     assert rows(stored.read()) == rows(rebuilt) != rows(before_after(awkward.readings, awkward.events))
 
 
+def test_a_table_refreshed_run_after_run_equals_a_rebuild(spark, tmp_path, out_dir):
+    cities = {"a": "town", "b": "town", "c": "port"}
+    readings = [
+        reading(name, when, float(when.day), city)
+        for name, city in cities.items()
+        for when in days("2022-11-01", "2022-11-30")
+    ]
+    first, second, elsewhere = event(1, "2022-11-10", 0, 1), event(2, "2022-11-20", 1, 2), event(
+        1, "2022-11-10", 0, 1, "port"
+    )
+    runs = [
+        (readings, [first, elsewhere], [update(1, "a", "2022-11-15", 5, 85.0)]),
+        (readings, [first, elsewhere], [update(2, "b", "2022-11-15", 6, 50.0), update(3, "a", "2022-11-15", 1, 0.0)]),
+        (readings, [first, second, elsewhere], []),
+        (readings, [second, elsewhere], []),
+        (readings[:60], [second, elsewhere], []),
+    ]
+    history, rewritten = [], []
+    for number, (stored_readings, events, feed) in enumerate(runs):
+        given = {
+            "stations": [station(*pair) for pair in cities.items()],
+            "station_days": stored_readings,
+            "stage_events": events,
+        }
+        updates.refresh_before_after(
+            spark, write_tables(tmp_path / f"run{number}", **given, reading_updates=feed), out_dir
+        )
+
+        history = sorted(history + feed, key=lambda message: message["issued_at"])
+        corrected = {(row["station_id"], row["obs_date"]): row["pm25_ugm3"] for row in stored_readings + history}
+        expected = [reading(name, when, value, cities[name]) for (name, when), value in corrected.items()]
+        rebuilt = before_after(frame(spark, "station_days", expected), frame(spark, "stage_events", events))
+        table = KeyedTable(Location(spark, out_dir) / "before_after", rebuilt.schema, updates.COMPARISON_KEY)
+        assert rows(table.read()) == rows(rebuilt)
+        rewritten += [{name for (name,) in rows(table.change(number), "station_id")}] if number else []
+    assert rewritten == [{"b"}, {"a", "b"}, {"a", "b"}, set()]
+
+
 @pytest.mark.parametrize("job", [warehouse.publish_warehouse, panel.export_station_days])
 def test_a_job_never_replaces_the_table_that_it_reads(spark, out_dir, job):
     OutputFolder(spark, out_dir)
