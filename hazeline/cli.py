@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.catalog import COMMANDS
 from hazeline.errors import DataError
+from hazeline.operators.slicers import Slicers
 from hazeline.session import build_session
 from hazeline.sources.outputs import OutputFolder
 from hazeline.sources.storage import Location
@@ -19,11 +20,11 @@ from hazeline.study import Study
 
 # The option that supplies each parameter of a command's function.
 OPTIONS = {
-    "data_dir": ("--data", {"required": True, "help": "folder of stored tables"}),
-    "raw_dir": ("--raw", {"required": True, "help": "folder or .parquet archive of raw station files"}),
-    "log_dir": ("--logs", {"required": True, "help": "folder or .parquet archive of saved event logs"}),
-    "feed_dir": ("--feed", {"required": True, "help": "folder in which Parquet files land"}),
-    "registry": ("--stations", {"required": True, "help": "the station registry, as Parquet or .csv"}),
+    "data_dir": ("--data", {"help": "folder of stored tables"}),
+    "raw_dir": ("--raw", {"help": "folder or .parquet archive of raw station files"}),
+    "log_dir": ("--logs", {"help": "folder or .parquet archive of saved event logs"}),
+    "feed_dir": ("--feed", {"help": "folder in which Parquet files land"}),
+    "registry": ("--stations", {"help": "the station registry, as Parquet or .csv"}),
     "study": ("--study", {"help": "JSON file with the study's first and last day"}),
     "names": ("--report", {"nargs": "+", "help": "standing reports, or .sql files; default: all reports"}),
     "strict": ("--strict", {"action": "store_true", "help": "fail on any violation"}),
@@ -32,13 +33,21 @@ OPTIONS = {
     "station_ids": ("--station", {"nargs": "+", "help": "stations in the slice"}),
     "seasons": ("--season", {"nargs": "+", "help": "seasons in the slice, such as 2022-23"}),
     "years": ("--years", {"nargs": 2, "type": int, "help": "first and last year in the slice"}),
+    "roles": ("--role", {"nargs": "+", "help": "geographic roles in the slice"}),
+    "in_season": ("--in-season", {"action": argparse.BooleanOptionalAction, "help": "only days in or off season"}),
+    "stages": ("--stage", {"nargs": "+", "type": int, "help": "stages in the slice"}),
+    "directions": ("--direction", {"nargs": "+", "help": "directions of the events in the slice"}),
+    "actions": ("--action", {"nargs": "+", "help": "actions of the events in the slice"}),
+    "widths": ("--width", {"nargs": "+", "type": int, "help": "days on each side of an event"}),
 }
+SLICERS = tuple(inspect.signature(Slicers).parameters)
 
 # The commands that exit with status 1 when a check fails, and the verdicts that they write.
 VALIDATIONS = {
     "validate_event_logs": "event_logs",
     "validate_daily_state": "daily_state",
     "validate_merged_panel": "merged_panel",
+    "validate_event_panel": "event_panel",
     "panel_invariants": "invariants",
 }
 
@@ -80,7 +89,12 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in parameters:
             if parameter in OPTIONS:
                 flag, settings = OPTIONS[parameter]
-                command.add_argument(flag, dest=parameter, **settings)
+                required = parameters[parameter].default is inspect.Parameter.empty
+                command.add_argument(flag, dest=parameter, required=required, **settings)
+        if "slicers" in parameters:
+            command.add_argument("--unsliced", action="store_true", help="keep everything")
+            for slicer in SLICERS:
+                command.add_argument(OPTIONS[slicer][0], dest=slicer, **OPTIONS[slicer][1])
         if "pace" in parameters:
             command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
             command.add_argument("--every", help='keep running, and look for files every "5 minutes", say')
@@ -99,6 +113,8 @@ def _arguments(spark: SparkSession, command: Callable[..., DataFrame], options:
         arguments["registry"] = read_table(spark, options.registry, "stations")
     if "study" in arguments:
         arguments["study"] = Study.from_json(Location(spark, options.study).read_text())
+    if "slicers" in parameters and (options.unsliced or given.keys() & set(SLICERS)):
+        arguments["slicers"] = Slicers(**{name: given.get(name) for name in SLICERS})
     if "pace" in parameters:
         arguments["pace"] = Pace(options.files_per_batch, options.every)
     return arguments

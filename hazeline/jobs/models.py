@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.measures import WEATHER
-from hazeline.operators import weather
+from hazeline.operators import improvements, weather
 from hazeline.sources.outputs import OutputFolder
 from hazeline.sources.tables import Tables
 
@@ -39,3 +39,11 @@ def weather_adjusted_series(
     about = (F.lit(value).alias(name) for name, value in description.items())
     out.write_csv("model_report", weather.residual_checks(stored).select(*about, "*"))
     return stored.drop("adjustment")
+
+
+def weakest_improvements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rank each city's stations by how little weather-adjusted PM2.5 fell after the stage rose, and save that."""
+    tables = Tables(spark, data_dir)
+    ranking = improvements.weakest_improvements(tables.readings, tables.events, tables.study)
+    labelled = ranking.withColumn("note", F.lit(f"descriptive only; {ADJUSTMENT_LABEL}"))
+    return OutputFolder(spark, out_dir).write_table("weakest_improvements", labelled).drop("note")

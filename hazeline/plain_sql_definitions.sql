@@ -82,6 +82,21 @@ station_changes AS (
            avg(pm25_ugm3) FILTER (rel_day < 0) AS earlier, avg(pm25_ugm3) FILTER (rel_day > 0) AS later
     FROM pairs WHERE abs(rel_day) BETWEEN 1 AND 7 GROUP BY ALL
 ),
+width_changes AS (
+    SELECT city, event_id, season, station_id, half_width::INT AS half_width, measure,
+           count(value) FILTER (rel_day < 0) AS n_before, count(value) FILTER (rel_day >= 0) AS n_after,
+           avg(value) FILTER (rel_day < 0) AS earlier, avg(value) FILTER (rel_day >= 0) AS later,
+           round((later - earlier)::DECIMAL(38, 9), 1)::DOUBLE AS mean_delta,
+           round((median(value) FILTER (rel_day >= 0) - median(value) FILTER (rel_day < 0))::DECIMAL(38, 9), 1)::DOUBLE
+               AS median_delta,
+           coalesce(min(nearest_days) <= 2 * half_width, false) AS windows_overlap
+    FROM (SELECT *, unnest(['pm25_ugm3', 'pm10_ugm3']) AS measure, unnest([pm25_ugm3, pm10_ugm3]) AS value FROM pairs)
+    LEFT JOIN (SELECT a.event_id, min(abs(a.effective_date - b.effective_date)) AS nearest_days
+               FROM changes AS a JOIN changes AS b ON a.city = b.city AND a.event_id != b.event_id
+               GROUP BY a.event_id) USING (event_id)
+    JOIN range(3, 15) AS widths (half_width) ON abs(rel_day) <= half_width
+    GROUP BY city, event_id, season, station_id, half_width, measure
+),
 wide_grid AS (
     FROM (SELECT city, event_id, event_direction, effective_date, station_id, i::INT AS rel_day,
                  effective_date + i::INT AS obs_date, ['Pre', 'Event', 'Post'][sign(i) + 2] AS period

@@ -7,8 +7,18 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.text import is_true
 from hazeline.operators import dashboard, dimensions
+from hazeline.operators.slicers import Slicers, sliced_visuals
 from hazeline.sources.tables import Tables
 
+# The view that the dashboard opens with: escalations in the first winter, under the higher stages.
+OPENING_SLICE = Slicers(
+    roles=("inner ring", "outer ring", "riverside"),
+    seasons=("2022-23",),
+    stages=(2, 3, 4),
+    directions=("activation", "escalation"),
+    actions=("escalate",),
+)
+
 
 def enriched_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its station, calendar and stage columns, ready to filter."""
@@ -33,6 +43,15 @@ def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.selection_measures(tables.readings, tables.events)
 
 
+def sliced_dashboard(spark: SparkSession, data_dir: str, slicers: Slicers = OPENING_SLICE) -> DataFrame:
+    """Each city's cards, daily trend and event averages under the dashboard's slicers.
+
+    A slicer that is left unset keeps everything. Without any choice, this is the dashboard's opening view.
+    """
+    tables = Tables(spark, data_dir)
+    return sliced_visuals(tables.readings, tables.registry, tables.events, slicers, tables.study)
+
+
 def sliced_station_ranks(
     spark: SparkSession,
     data_dir: str,

@@ -1,10 +1,12 @@
 """What the air and the weather did in the days around each stage change."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.operators import before_after as comparisons
 from hazeline.operators import event_profiles as profiles
-from hazeline.operators import sensitivity, windows
+from hazeline.operators import magnitudes, sensitivity, windows
 from hazeline.sources.tables import Tables
 
 
@@ -37,6 +39,22 @@ def direction_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.direction_consistency(before_after(spark, data_dir))
 
 
+def before_after_by_width(
+    spark: SparkSession, data_dir: str, widths: Sequence[int] = sensitivity.SWEEP_WIDTHS
+) -> DataFrame:
+    """Each event's change at each station, at every width, and where its sign flips."""
+    tables = Tables(spark, data_dir)
+    return magnitudes.changes_by_width(tables.readings, tables.events, widths).drop("season")
+
+
+def magnitude_consistency(
+    spark: SparkSession, data_dir: str, widths: Sequence[int] = magnitudes.CONSISTENCY_WIDTHS
+) -> DataFrame:
+    """How alike in size the changes are across events, stations and seasons, with crowded events apart."""
+    tables = Tables(spark, data_dir)
+    return magnitudes.magnitude_consistency(magnitudes.changes_by_width(tables.readings, tables.events, widths))
+
+
 def event_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city's PM2.5 on each of the 14 days either side of an event."""
     tables = Tables(spark, data_dir)

@@ -18,7 +18,9 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    """A small copy of realistic tables."""
+    """A small copy of realistic tables. Without one, only the tests on made-up rows run."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no folder of sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 

@@ -3,14 +3,25 @@ import inspect
 import pytest
 
 from hazeline.catalog import COMMANDS
-from hazeline.cli import OPTIONS, main
+from hazeline.cli import OPTIONS, SLICERS, main
 from hazeline.sources.tables import SCHEMAS
-from tests.building import event, log_text, raw_name, raw_text, read_report, record, write_files, write_tables
+from tests.building import (
+    day,
+    event,
+    log_text,
+    raw_name,
+    raw_text,
+    read_report,
+    reading,
+    record,
+    write_files,
+    write_tables,
+)
 
 
 def test_every_parameter_of_every_command_has_an_option():
     parameters = {name for command in COMMANDS.values() for name in inspect.signature(command).parameters}
-    assert parameters == {"spark", "out_dir", "pace", *OPTIONS}
+    assert parameters | set(SLICERS) == {"spark", "out_dir", "pace", "slicers", *OPTIONS}
 
 
 def test_a_query_prints_and_saves_its_result(spark, sample_dir, out_dir, capsys):
@@ -43,6 +54,28 @@ def test_an_unbalanced_panel_gives_a_failing_status(spark, awkward_dir, out_dir)
     assert main(["validate_merged_panel", "--data", awkward_dir, "--out", out_dir], spark) == 1
 
 
+def test_a_stored_event_panel_is_checked_as_it_is(spark, awkward_dir, tmp_path, out_dir):
+    assert main(["validate_event_panel", "--data", awkward_dir, "--out", out_dir], spark) == 1
+
+    cell = {"city": "town", "event_id": "town-1", "station_id": "a"}
+    data_dir = write_tables(
+        tmp_path / "data",
+        station_days=[reading("a", "2022-11-01")],
+        stage_events=[event(1, "2022-11-01", 0, 1)],
+        stored_panel=[{**cell, "rel_day": k, "calendar_date": day("2022-11-01", k)} for k in range(-7, 8)],
+    )
+    assert main(["validate_event_panel", "--data", data_dir, "--out", out_dir], spark) == 0
+
+
+def test_widths_and_slicers_are_options(spark, sample_dir, out_dir):
+    common = ["--data", sample_dir, "--out", out_dir, "--save", "csv", "--show", "0"]
+    assert main(["before_after_by_width", *common, "--width", "2", "20"], spark) == 0
+    assert {row["half_width"] for row in read_report(out_dir, "results/before_after_by_width")} == {"2", "20"}
+    assert main(["sliced_dashboard", *common, "--no-in-season", "--years", "2023", "2023"], spark) == 0
+    months = {row["point"][:7] for row in read_report(out_dir, "results/sliced_dashboard") if row["visual"] == "trend"}
+    assert months == {f"2023-0{month}" for month in range(3, 10)}
+
+
 def test_unusable_input_is_told_apart_from_a_failed_check(spark, tmp_path, capsys):
     assert main(["before_after", "--data", str(tmp_path)], spark) == 2
     assert "neither station_days.parquet nor station_days.csv" in capsys.readouterr().err

@@ -1,5 +1,6 @@
 """Properties of the physical plans that matter on a cluster and that results don't show."""
 
+import inspect
 import io
 import re
 from contextlib import redirect_stdout
@@ -8,11 +9,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.catalog import QUERIES
+from hazeline import Tables, reports
+from hazeline.catalog import COMMANDS, JOBS, QUERIES, STREAMS
 from hazeline.operators.before_after import before_after
 from hazeline.operators.event_profiles import event_missingness, event_profiles
 from hazeline.operators.state import merge_state
-from tests.building import event, frame, reading
+from hazeline.streaming.runner import Pace
+from tests.building import event, frame, raw_name, raw_text, reading, station, write_files
+
+UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+DATE_BOUNDS = r"PushedFilters: .*GreaterThanOrEqual\(obs_date,.*LessThanOrEqual\(obs_date,"
 
 
 @pytest.fixture(scope="module")
@@ -29,10 +35,25 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch) -> list[str]:
+    """The plans of all that is checkpointed or written during a test."""
+    plans, frames = [], type(spark.range(0))
+    checkpoint, write = frames.checkpoint, frames.write.fget
+
+    def recorded(result: DataFrame) -> DataFrame:
+        plans.append(result._sc._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted"))
+        return result
+
+    monkeypatch.setattr(frames, "checkpoint", lambda result: checkpoint(recorded(result)))
+    monkeypatch.setattr(frames, "write", property(lambda result: write(recorded(result))))
+    return plans
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_no_query_pairs_all_rows_or_calls_python_per_row(large, sample_dir, name):
+def test_no_query_pairs_all_rows_or_calls_python_per_row(large, sample_dir, stored_plans, name):
     plan = plan_of(QUERIES[name](large, sample_dir))
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert not any(re.search(UNSCALABLE, step) for step in [plan, *stored_plans])
     # Only lists of distinct dates and of measures are bounded whatever the data.
     assert set(re.findall(r"BroadcastExchange\nInput \[\d+\]: \[(\w+)", plan)) <= {"obs_date", "measure"}
 
@@ -52,6 +73,55 @@ def test_season_filters_and_the_choice_of_columns_reach_the_scan(large, sample_d
     assert "ReadSchema: struct<city:string,obs_date:date,pm25_ugm3:double>" in plan
 
 
+@pytest.mark.parametrize("name", ["before_after", "pooled_profile", "before_after_by_width", "sliced_station_ranks"])
+def test_date_bounds_reach_the_scan(large, sample_dir, stored_plans, name):
+    plans = [plan_of(QUERIES[name](large, sample_dir)), *stored_plans]
+    assert any(re.search(DATE_BOUNDS, plan) for plan in plans)
+
+
+@pytest.mark.parametrize(
+    "name", ["before_after", "event_trajectory", "exceedance_counts", "like_for_like_seasons", "season_rankings"]
+)
+def test_a_report_scans_its_dates_once(large, sample_dir, name):
+    reports.open_views(large, sample_dir)
+    _, report = reports.load_report(large, name)
+    report.collect()
+    assert re.search(DATE_BOUNDS, plan_of(report))
+    final = report._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[[^]]*pm25_ugm3", final)) == 1
+
+
+@pytest.mark.parametrize(
+    "name", [name for name, job in JOBS.items() if "data_dir" in inspect.signature(job).parameters]
+)
+def test_no_step_of_a_job_pairs_all_rows_or_calls_python(large, sample_dir, stored_plans, name):
+    plans = [plan_of(JOBS[name](large, sample_dir)), *stored_plans]
+    assert len(plans) > 1 and not any(re.search(UNSCALABLE, plan) for plan in plans)
+
+
+@pytest.mark.parametrize(
+    ("name", "n_scans"),
+    [("publish_warehouse", 2), ("dashboard_measures", 2), ("station_rollup", 3), ("describe_measures", 1)],
+)
+def test_the_readings_are_scanned_no_more_than_needed(large, sample_dir, stored_plans, name, n_scans):
+    plans = [plan_of(COMMANDS[name](large, sample_dir)), *stored_plans]
+    assert sum(plan.count(f"{sample_dir}/station_days.parquet]") for plan in plans) == n_scans
+
+
+def test_an_ingest_shuffles_its_rows_once(spark, tmp_path, stored_plans):
+    raw_dir = write_files(tmp_path / "raw", {raw_name("a"): raw_text(["2023-01-01,5"])})
+    JOBS["ingest_station_files"](spark, raw_dir, frame(spark, "stations", [station("a")]))
+    (plan,) = (plan for plan in stored_plans if re.search(r"AdaptiveSparkPlan\nOutput \[12\]: \[station_id", plan))
+    assert "rangepartitioning(owner" in plan and not re.search(r"partitioning\([^)]*obs_date", plan)
+
+
+def test_no_step_of_a_stream_pairs_all_rows_or_calls_python(large, sample, tmp_path, stored_plans):
+    sample.read("reading_updates").repartition(2).write.parquet(feed := str(tmp_path / "feed"))
+    stored_plans.clear()
+    STREAMS["stream_daily_trends"](large, feed, Tables(large, sample.data_dir).registry, pace=Pace(files_per_batch=1))
+    assert len(stored_plans) == 4 and not any(re.search(UNSCALABLE, plan) for plan in stored_plans)
+
+
 @pytest.fixture(scope="module")
 def skewed(spark):
     """A session in which ten kilobytes make an oversized partition."""

@@ -1,8 +1,11 @@
+import pytest
+
 from hazeline.operators.dashboard import slice_readings
 from hazeline.operators.dimensions import enriched_panel
+from hazeline.operators.slicers import Slicers, sliced_visuals
 from hazeline.plans.dashboard import sliced_station_ranks
 from hazeline.sources.tables import Tables
-from tests.building import event, reading, station, write_tables
+from tests.building import event, frame, reading, station, write_tables
 from tests.comparing import rows
 
 STATIONS = [station("a", geographic_role="centre"), station("b", selected="no"), station("c")]
@@ -22,3 +25,26 @@ def test_any_other_column_can_be_a_slicer(spark, tmp_path):
     tables = Tables(spark, write_tables(tmp_path, stations=STATIONS, station_days=READINGS, stage_events=events))
     panel = enriched_panel(tables.readings, tables.registry, tables.events)
     assert rows(slice_readings(panel, geographic_role=["centre"], active_stage=[3, 4]), "pm25_ugm3") == [(4.0,)]
+
+
+@pytest.mark.parametrize(
+    ("slicers", "n_readings", "n_cells"),
+    [
+        (Slicers(), 9, 45),
+        (Slicers(station_ids=["a", "b"], years=(2022, 2022)), 4, 12),
+        (Slicers(roles=["centre"], stages=[3]), 1, 8),
+        (Slicers(seasons=["2021-22", "nonsense"]), 3, 0),
+        (Slicers(in_season=False), 0, 0),
+        (Slicers(directions=["escalation"], actions=["escalate"]), 9, 45),
+        (Slicers(actions=["revoke"]), 9, 0),
+    ],
+)
+def test_each_slicer_narrows_the_visuals_that_it_applies_to(spark, slicers, n_readings, n_cells):
+    events = frame(
+        spark, "stage_events", [event(1, "2023-01-02", 1, 3, event_direction="escalation", action_type="escalate")]
+    )
+    visuals = sliced_visuals(
+        frame(spark, "station_days", READINGS), frame(spark, "stations", STATIONS), events, slicers
+    )
+    n_rows = dict(rows(visuals.groupBy("visual").sum("n_rows")))
+    assert [n_rows.get(visual, 0) for visual in ("card", "trend", "event")] == [n_readings, n_readings, n_cells]
