@@ -1,17 +1,17 @@
 """Running NumPy and Arrow code over a DataFrame in batches of bounded size."""
 
-import os
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hazeline.execution import share_import_path
+
 Columns = Mapping[str, pa.Array | np.ndarray | Sequence]
 
 TEXT_BYTES = 3 << 20
@@ -21,7 +21,7 @@ def map_partitions(
     frame: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
     """`mapInArrow` for a function that yields plain columns by name."""
-    _share_import_path(frame.sparkSession)
+    share_import_path(frame.sparkSession)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = to_arrow_schema(struct)
 
@@ -108,11 +108,3 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 def _as_array(values: pa.Array | np.ndarray | Sequence, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
-
-
-def _share_import_path(spark: SparkSession) -> None:
-    """Let the workers of a local session import this library. A cluster gets it through `--py-files`."""
-    context, home = spark.sparkContext, str(Path(__file__).resolve().parents[2])
-    paths = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if context.master.startswith("local") and home not in paths:
-        context.environment["PYTHONPATH"] = os.pathsep.join([*paths, home])

@@ -74,7 +74,9 @@ def format_chats(
         .select("conv_id", "segment", "is_context", "role", render_turn(F.col("role"), F.col("text")).alias("text"))
     )
     tokenizer = share_tokenizer(turns.sparkSession, tokenizer_path)
-    return map_partitions(in_order, partial(_format, tokenizer=tokenizer, budget=budget, most_turns=segment_turns), WINDOW)
+    return map_partitions(
+        in_order, partial(_format, tokenizer=tokenizer, budget=budget, most_turns=segment_turns), WINDOW
+    )
 
 
 def digest_chats(windows: DataFrame) -> DataFrame:
@@ -91,12 +93,16 @@ def digest_chats(windows: DataFrame) -> DataFrame:
     parsed = (
         windows.repartition("conv_id")
         .sortWithinPartitions("conv_id", "segment", "window_no")
-        .select("conv_id", lines.alias("lines"), F.array_join(targets, "").alias("loss"), F.length(text).alias("n_chars"))
+        .select(
+            "conv_id", lines.alias("lines"), F.array_join(targets, "").alias("loss"), F.length(text).alias("n_chars")
+        )
     )
     return map_partitions(parsed, lambda batches: _in_batches(_digests(batches)), DIGEST)
 
 
-def choose_span(sums: Sequence[int], is_target: Sequence[bool], start: int, room: int, budget: Budget) -> tuple[int, int]:
+def choose_span(
+    sums: Sequence[int], is_target: Sequence[bool], start: int, room: int, budget: Budget
+) -> tuple[int, int]:
     """The first turn of history and the end of the new turns, for a window whose new turns begin at `start`.
 
     `sums[i]` counts the tokens before turn `i`. History gives way to the first new turn. Unless the rest
@@ -113,13 +119,19 @@ def choose_span(sums: Sequence[int], is_target: Sequence[bool], start: int, room
 def _system_turns_for_later_segments(rows: DataFrame) -> DataFrame:
     """A copy of each conversation's first system turn for every segment after its own."""
     later = rows.where("segment > 0").selectExpr("conv_id AS later_id", "segment AS later_segment").distinct()
-    firsts = rows.where(F.col("role") == SYSTEM).groupBy("conv_id").agg(F.expr("min(struct(segment, turn, role, text)) AS row"))
+    firsts = (
+        rows.where(F.col("role") == SYSTEM)
+        .groupBy("conv_id")
+        .agg(F.expr("min(struct(segment, turn, role, text)) AS row"))
+    )
     return later.join(firsts, F.expr("later_id <=> conv_id AND later_segment > row.segment")).selectExpr(
         "conv_id", "row.turn", "row.role", "row.text", "later_segment AS segment", "true AS is_context"
     )
 
 
-def _format(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, budget: Budget, most_turns: int) -> Iterator[Columns]:
+def _format(
+    batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, budget: Budget, most_turns: int
+) -> Iterator[Columns]:
     def count_tokens(texts: pa.Array) -> list[int]:
         return np.diff(encoder_for(tokenizer.value).encode(texts)[1]).tolist()
 
@@ -180,7 +192,12 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             loss_hash.update(loss.encode())
             totals += (len(lines), len(loss), n_chars, 1)
         counts = dict(zip(("n_turns", "loss_chars", "formatted_chars", "n_windows"), totals.tolist()))
-        yield {"conv_id": conv_id, "turns_sha256": turns_hash.hexdigest(), "loss_sha256": loss_hash.hexdigest(), **counts}
+        yield {
+            "conv_id": conv_id,
+            "turns_sha256": turns_hash.hexdigest(),
+            "loss_sha256": loss_hash.hexdigest(),
+            **counts,
+        }
 
 
 def _in_batches(records: Iterable[dict]) -> Iterator[Columns]:

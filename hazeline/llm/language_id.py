@@ -99,7 +99,11 @@ def _with_prediction(rows: DataFrame, models: LanguageModels) -> DataFrame:
 
 def _predict(texts: pa.Array, models: LanguageModels) -> Columns:
     if not models.tries:
-        return {"lang_pred": [UNDETERMINED] * len(texts), "score": [0.0] * len(texts), "bits_per_byte": [None] * len(texts)}
+        return {
+            "lang_pred": [UNDETERMINED] * len(texts),
+            "score": [0.0] * len(texts),
+            "bits_per_byte": [None] * len(texts),
+        }
     grams, offsets = ppm.split_grams(texts, models.order)
     encoded = grams.dictionary_encode()
     distinct, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)

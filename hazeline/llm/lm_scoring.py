@@ -101,4 +101,6 @@ def _price_grams(wanted: DataFrame, model: LanguageModel, top: Broadcast) -> Dat
 
     rows = model.grams.select("key", "n").union(wanted.selectExpr("key", "0L").distinct())
     subtrees = rows.withColumn("subtree", F.expr("shiftright(key, 8) & 65535"))
-    return map_partitions(subtrees.repartition("subtree").sortWithinPartitions("subtree"), price, "key long, weight double")
+    return map_partitions(
+        subtrees.repartition("subtree").sortWithinPartitions("subtree"), price, "key long, weight double"
+    )

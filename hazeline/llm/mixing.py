@@ -78,7 +78,9 @@ def mix_sources(
     spark = docs.sparkSession
     texts = docs.select("doc_id", "source", "text").where("doc_id IS NOT NULL")
     counted = map_texts(texts, lambda batch: {"size": count_words(batch)}, "size long")
-    sized = checkpoint(counted.groupBy("doc_id").agg(F.max(F.struct("size", "source")).alias("row")).select("doc_id", "row.*"))
+    sized = checkpoint(
+        counted.groupBy("doc_id").agg(F.max(F.struct("size", "source")).alias("row")).select("doc_id", "row.*")
+    )
 
     totals = dict(sized.groupBy("source").sum("size").take(MAX_SOURCES + 1))
     if len(totals) > MAX_SOURCES:
@@ -86,15 +88,21 @@ def mix_sources(
     names = sorted(totals, key=lambda name: (name is None, name))
     sizes = [totals[name] for name in names]
     weight_of = weights(names) if callable(weights) else weights
-    targets = capped_targets(sizes, [weight_of.get(name, 0) for name in names], Fraction(share) * sum(sizes), max_passes)
+    targets = capped_targets(
+        sizes, [weight_of.get(name, 0) for name in names], Fraction(share) * sum(sizes), max_passes
+    )
     sources = spark.createDataFrame(
         list(zip(range(len(names)), names, sizes, map(float, targets))),
         "source_no int, name string, source_size long, target double",
     )
     documents = sized.join(F.broadcast(sources), F.equal_null("source", "name"))
 
-    placed = with_start(documents.where("size > 0").select("source_no", "doc_id", "size"), "source_no", ["doc_id"], F.col("size"), seed)
-    blocks = placed.selectExpr("*", f"explode(sequence(start div {block_words}, (start + size - 1) div {block_words})) AS block")
+    placed = with_start(
+        documents.where("size > 0").select("source_no", "doc_id", "size"), "source_no", ["doc_id"], F.col("size"), seed
+    )
+    blocks = placed.selectExpr(
+        "*", f"explode(sequence(start div {block_words}, (start + size - 1) div {block_words})) AS block"
+    )
     slots = _slots(spark, sizes, [round(target) for target in targets], block_words, shard_blocks, seed)
     block_start = F.col("block") * block_words
     first, end = F.greatest("start", block_start), F.least(F.expr("start + size"), block_start + F.col("length"))
@@ -174,7 +182,9 @@ def _slots(
         for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
             before, counts = shard_counts(quotas, shard, shard_blocks, seed)
             source = np.repeat(np.arange(len(counts)), counts)
-            pass_no, index = np.divmod(before[source] + np.arange(len(source)) - offsets_of(counts)[source], n_blocks[source])
+            pass_no, index = np.divmod(
+                before[source] + np.arange(len(source)) - offsets_of(counts)[source], n_blocks[source]
+            )
             # A source's short last block ends each pass, so the words before a slot follow from its index.
             words_left = np.minimum(size[source], target[source] - pass_no * size[source]) - index * block_words
             keys = scramble(scramble((source + (seed << 32)).astype(np.uint64)) + pass_no.astype(np.uint64))

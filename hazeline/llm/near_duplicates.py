@@ -62,7 +62,9 @@ def near_duplicates(
     representatives = signed.join(copies.selectExpr("first_id AS doc_id"), "doc_id", "left_semi")
     needed = collisions_needed(threshold, n_coordinates, miss_rate)
     prefixes = checkpoint(_prefixes(representatives, needed).join(signed.drop("signature", "fingerprint"), "doc_id"))
-    postings = prefixes.selectExpr("explode(prefix) AS group", "doc_id", "1 AS weight", "centrality", "sketch AS payload")
+    postings = prefixes.selectExpr(
+        "explode(prefix) AS group", "doc_id", "1 AS weight", "centrality", "sketch AS payload"
+    )
     clusters = connect_within_groups(postings, partial(_collision_test, needed=needed), block_size)
 
     candidates = clusters.join(prefixes, "doc_id").join(texts, "doc_id")
@@ -153,7 +155,10 @@ def _prefixes(signed: DataFrame, needed: int) -> DataFrame:
     return (
         join_summary(postings, shared, "list_id")
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("length", "list_id"))).alias("lists"), F.sum("length").alias("centrality"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("length", "list_id"))).alias("lists"),
+            F.sum("length").alias("centrality"),
+        )
         .where(F.size("lists") >= needed)
         .select("doc_id", "centrality", F.slice("lists.list_id", 1, F.size("lists") - needed + 1).alias("prefix"))
     )

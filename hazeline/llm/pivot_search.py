@@ -102,8 +102,14 @@ def search(index: PivotIndex, queries: DataFrame, k: int) -> DataFrame:
 
     plan = partial(_plan_visits, pivots=pivots, reach=reach, k=k)
     requests = map_partitions(at_home, plan, "pivot int, least double, most double, queries binary, floors binary")
-    visits = requests.join(extents, "pivot").where("outer >= least AND inner <= most").select("page_id", "queries", "floors")
-    found = map_partitions(visits.join(pages, "page_id"), partial(_visit, pivots=pivots, k=k), "query_id long, vec_id long, score long")
+    visits = (
+        requests.join(extents, "pivot")
+        .where("outer >= least AND inner <= most")
+        .select("page_id", "queries", "floors")
+    )
+    found = map_partitions(
+        visits.join(pages, "page_id"), partial(_visit, pivots=pivots, k=k), "query_id long, vec_id long, score long"
+    )
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
 
@@ -173,7 +179,9 @@ def _plan_visits(batches: Iterator[pa.RecordBatch], pivots: Broadcast, reach: np
                 }
 
 
-def _with_floors(batches: Iterator[pa.RecordBatch], pivots: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _with_floors(
+    batches: Iterator[pa.RecordBatch], pivots: np.ndarray, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Scan each block's home page, and merge small blocks so that each visit to a page serves many queries."""
     waiting = []
     for row in _records(batches):
@@ -205,7 +213,9 @@ def _in_key_order(vectors: DataFrame, pivots: Broadcast) -> DataFrame:
             yield {"pivot": nearest, "distance": distance, "vec_id": batch["vec_id"], "vector": batch["vector"]}
 
     key = ("pivot", "distance", "vec_id")
-    keyed = map_partitions(vectors.select("vec_id", "vector"), add_keys, "pivot int, distance double, vec_id long, vector array<long>")
+    keyed = map_partitions(
+        vectors.select("vec_id", "vector"), add_keys, "pivot int, distance double, vec_id long, vector array<long>"
+    )
     return keyed.repartitionByRange(*key).sortWithinPartitions(*key)
 
 

@@ -164,7 +164,9 @@ ASSIGNMENT = r"(?i:password|passwd|secret|token|api[_-]?key)[\x22\x27]? ?[=:] ?[
 KEY_PREFIX = r"(?:AKIA|ASIA|gh[pousr]_|[sr]k_live_)"
 
 FORMATS = (
-    _characters("email", r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[A-Za-z\d-]{1,63}\.){1,8}[A-Za-z]{2,24}", tail=r"\.[A-Za-z]+"),
+    _characters(
+        "email", r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[A-Za-z\d-]{1,63}\.){1,8}[A-Za-z]{2,24}", tail=r"\.[A-Za-z]+"
+    ),
     _characters("secret", ASSIGNMENT + r"(?=[A-Za-z_+/-]{0,255}\d)[\w+/-]{8,4096}+", head=ASSIGNMENT),
     _characters("secret", KEY_PREFIX + r"[A-Za-z\d]{16,255}+", head=KEY_PREFIX),
     _iban(),
@@ -197,7 +199,9 @@ def pseudonymize(docs: DataFrame, key: str, kinds: Sequence[str] = KINDS, invers
     """
     if not key or not kinds or set(kinds) - set(KINDS):
         raise ValueError(f"a key and some of the kinds {KINDS} are needed")
-    result = _rewritten([form for form in FORMATS if form.kind in kinds], hashlib.sha256(key.encode()).hexdigest(), inverse)
+    result = _rewritten(
+        [form for form in FORMATS if form.kind in kinds], hashlib.sha256(key.encode()).hexdigest(), inverse
+    )
     # A generator computes the struct once, however many of its fields are read.
     rows = docs.select(F.struct("*").alias("document"), F.inline(F.array(result)))
     updated = F.col("document").withField("text", F.col("new_text")).withField("n_pseudonyms", F.col("n_pseudonyms"))

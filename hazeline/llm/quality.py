@@ -64,7 +64,9 @@ def fit_references(docs: DataFrame, n_common_words: int = 20, max_languages: int
     counts = entries.groupBy("lang", "word").agg(F.expr("sum(if(word = '', n_words, 1)) AS n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     # Naming `n` keeps the pattern above the aggregate, where each word is tested once.
-    ranked = counts.where(F.when(F.col("n") > 0, F.col("word").rlike(rf"\A[{PLAIN_LETTERS}]*\z"))).withColumn("place", place)
+    ranked = counts.where(
+        F.when(F.col("n") > 0, F.col("word").rlike(rf"\A[{PLAIN_LETTERS}]*\z"))
+    ).withColumn("place", place)
     commonest = sorted(ranked.where(F.col("place") <= n_common_words + 1).collect(), key=lambda row: row.place)
 
     references = {}
@@ -90,7 +92,9 @@ def judge_quality(docs: DataFrame, references: Mapping[str, Reference], limits:
     vocabulary = sorted({word for reference in references.values() for word in reference.words})
     as_json = json.dumps([{"lang": lang, **asdict(reference)} for lang, reference in references.items()])
     known = F.from_json(F.lit(as_json), f"array<{REFERENCE_TYPE}>")
-    candidates = F.when(F.array_contains(known["lang"], F.col("lang")), F.filter(known, lambda one: one.lang == F.col("lang")))
+    candidates = F.when(
+        F.array_contains(known["lang"], F.col("lang")), F.filter(known, lambda one: one.lang == F.col("lang"))
+    )
 
     rows = _with_class_counts(_with_words(docs.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text"))))
     rows = _computed(
@@ -108,7 +112,9 @@ def judge_quality(docs: DataFrame, references: Mapping[str, Reference], limits:
         noise = F.try_divide(n_bins - 1, 8 * math.log(2) * n_items)
         return (n_items >= min_items) & (divergence > max_distance**2 + limits.noise_factor * noise)
 
-    odd_classes = is_far(nearest.classes, F.size("class_counts"), F.col("n_chars"), limits.min_chars_to_judge, limits.max_class_distance)
+    odd_classes = is_far(
+        nearest.classes, F.size("class_counts"), F.col("n_chars"), limits.min_chars_to_judge, limits.max_class_distance
+    )
     odd_words = is_far(nearest.words, nearest.n_word_bins, n_words, limits.min_words_to_judge, limits.max_word_distance)
     return rows.select(
         "doc_id",
@@ -155,7 +161,9 @@ def _with_class_counts(rows: DataFrame) -> DataFrame:
     stripped = _computed(rows, rest=F.regexp_replace("text", f"[{WHITE_SPACE}{PLAIN_LETTERS}]+", ""))
     counted = _computed(stripped, rarer=F.array(*map(_count_of, RARER_CLASSES.values())))
     large = F.array(F.col("word_chars") - F.length("rest"), F.col("n_chars") - F.col("word_chars"))
-    return _computed(counted, class_counts=F.concat(large, "rarer", F.array(F.length("rest") - _sum(F.col("rarer"), F.lit(0)))))
+    return _computed(
+        counted, class_counts=F.concat(large, "rarer", F.array(F.length("rest") - _sum(F.col("rarer"), F.lit(0))))
+    )
 
 
 def _count_of(characters: str) -> Column:
@@ -184,11 +192,15 @@ def _repeated_words(words: Column) -> Column:
         return F.struct(F.concat_ws(" ", F.slice(words, start, WINDOW_WORDS)).alias("text"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
-        twins = F.filter(ordered, lambda one, i: (one.text == F.get(ordered, i - 1).text) | (one.text == F.get(ordered, i + 1).text))
+        twins = F.filter(
+            ordered, lambda one, i: (one.text == F.get(ordered, i - 1).text) | (one.text == F.get(ordered, i + 1).text)
+        )
         return F.sort_array(twins["start"])
 
     def covered(found: Column) -> Column:
-        return _sum(F.transform(found, lambda start, i: F.least(F.get(found, i + 1) - start, F.lit(WINDOW_WORDS))), F.lit(0))
+        return _sum(
+            F.transform(found, lambda start, i: F.least(F.get(found, i + 1) - start, F.lit(WINDOW_WORDS))), F.lit(0)
+        )
 
     exact = _let(_let(F.sort_array(F.transform(starts, window)), repeated_starts), covered)
     return F.when(n_windows < 2, 0).when(F.size(F.array_distinct(hashes)) == n_windows, 0).otherwise(exact).cast("long")

@@ -87,7 +87,9 @@ class Encoder:
         return lists_of(ids, np.searchsorted(offsets_of(self.token_bytes[ids]), offsets))
 
     def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+        ids = [
+            encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        ]
         return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of([len(row) for row in ids])
 
 
@@ -107,7 +109,9 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(definition["model"].get(key) for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and not any(
+            definition["model"].get(key) for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+        )
         and all(
             token["content"].isascii() and " " not in token["content"] and not (token["lstrip"] or token["rstrip"])
             for token in definition.get("added_tokens", [])

@@ -12,7 +12,11 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 ODD_TEXTS = [None, "", " ", "\t\n\x0b\x0c\r ", "one", "ÀB\u00a0Cd\u2003e \x00 😀", "a\n\nb \r\n", "\x1c\x85"]
 
 # The syllables of three made-up languages.
-SYLLABLES = {"aa": ["ka", "lo", "mi", "tu", "ren"], "bb": ["sch", "ü", "berg", "ei", "tz"], "cc": ["да", "не", "ско", "ви"]}
+SYLLABLES = {
+    "aa": ["ka", "lo", "mi", "tu", "ren"],
+    "bb": ["sch", "ü", "berg", "ei", "tz"],
+    "cc": ["да", "не", "ско", "ви"],
+}
 
 
 def prose(seed: int, n_words: int, lang: str = "aa") -> str:
@@ -22,7 +26,9 @@ def prose(seed: int, n_words: int, lang: str = "aa") -> str:
 
 def documents(spark: SparkSession, texts: list[str | None], lang: str | None = "aa", source: str = "web") -> DataFrame:
     """The texts as documents whose ids are their places."""
-    return spark.createDataFrame([(i, text, lang, source, text and len(text) or 0) for i, text in enumerate(texts)], DOCUMENTS)
+    return spark.createDataFrame(
+        [(i, text, lang, source, text and len(text) or 0) for i, text in enumerate(texts)], DOCUMENTS
+    )
 
 
 def with_clashing_columns(frame: DataFrame, *names: str) -> DataFrame:

@@ -19,7 +19,10 @@ DIGESTS = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256")
 def forgeries(n_texts):
     rng = random.Random(1)
     pieces = [*MARKERS, *(marker[1:] for marker in MARKERS), "[", "<", "\\", "\\\\", "$1", "\n", "😀"]
-    return ["".join(rng.choices(pieces, weights=[1] * (len(pieces) - 7) + [5] * 7, k=rng.randrange(9))) for _ in range(n_texts)]
+    return [
+        "".join(rng.choices(pieces, weights=[1] * (len(pieces) - 7) + [5] * 7, k=rng.randrange(9)))
+        for _ in range(n_texts)
+    ]
 
 
 def expected_digests(turns):
@@ -28,7 +31,9 @@ def expected_digests(turns):
         said = [(role or "", text or "") for _, _, role, text in own]
         everything = "".join(f"{role}\n{text}\n" for role, text in said)
         loss = "".join(text for role, text in said if role == "assistant")
-        yield conv_id, len(said), hashlib.sha256(everything.encode()).hexdigest(), len(loss), hashlib.sha256(loss.encode()).hexdigest()
+        yield conv_id, len(said), hashlib.sha256(
+            everything.encode()
+        ).hexdigest(), len(loss), hashlib.sha256(loss.encode()).hexdigest()
 
 
 def test_escaping_hides_every_marker_and_is_undone(spark):
@@ -41,7 +46,9 @@ def test_escaping_hides_every_marker_and_is_undone(spark):
 
 def test_the_sample_reads_back(spark, sample_dir):
     turns = read_corpus_table(spark, sample_dir, "conversations")
-    assert rows(chat_round_trip(turns), *DIGESTS) == list(expected_digests(rows(turns, "conv_id", "turn", "role", "text")))
+    assert rows(chat_round_trip(turns), *DIGESTS) == list(
+        expected_digests(rows(turns, "conv_id", "turn", "role", "text"))
+    )
 
 
 def test_odd_conversations_read_back(spark):
@@ -57,13 +64,18 @@ def test_odd_conversations_read_back(spark):
         (2, None, "user", "last"),
     ]
     shuffled = spark.createDataFrame(random.Random(2).sample(turns, len(turns)), SCHEMA)
-    windows = format_chats(with_clashing_columns(shuffled, "segment", "is_context", "n_tokens"), Budget(60, 2, 20), segment_turns=16)
+    windows = format_chats(
+        with_clashing_columns(shuffled, "segment", "is_context", "n_tokens"), Budget(60, 2, 20), segment_turns=16
+    )
     assert rows(digest_chats(windows), *DIGESTS) == list(expected_digests(turns))
 
 
 @pytest.mark.parametrize("segment_turns", [20, 4096])
 def test_windows_fit_keep_the_system_turn_and_mask_history(spark, segment_turns):
-    turns = [(7, 0, "system", "Be brief."), *((7, i, "user" if i % 2 else "assistant", f"turn {i} " + prose(i, i % 5)) for i in range(1, 61))]
+    turns = [
+        (7, 0, "system", "Be brief."),
+        *((7, i, "user" if i % 2 else "assistant", f"turn {i} " + prose(i, i % 5)) for i in range(1, 61)),
+    ]
     windows = format_chats(spark.createDataFrame(turns, SCHEMA), Budget(120, 2, 60), segment_turns)
     windows = windows.orderBy("segment", "window_no").collect()
     assert all(row.text.startswith("<s>[SYS]Be brief.[/SYS]") and row.text.count("[SYS]") == 1 for row in windows)

@@ -70,7 +70,9 @@ def test_the_sample_meets_its_targets(spark, sample_dir):
 
 
 def test_slots_are_gapless_and_no_word_exceeds_the_passes(spark, docs):
-    mix = mix_sources(with_clashing_columns(docs, "size", "start", "block", "name"), weigh_sources, block_words=16, shard_blocks=10)
+    mix = mix_sources(
+        with_clashing_columns(docs, "size", "start", "block", "name"), weigh_sources, block_words=16, shard_blocks=10
+    )
     about = {row.doc_id: row for row in mix.documents.collect()}
     assert len(about) == docs.count() - 2 and about[60].target == 3 * about[60].source_size
 
@@ -88,7 +90,9 @@ def test_slots_are_gapless_and_no_word_exceeds_the_passes(spark, docs):
 
 def test_only_the_seed_changes_the_mix(docs):
     def taken(frame, seed):
-        return rows(mix_sources(frame, {"big": 1, None: 1}, share=0.5, block_words=16, seed=seed).usage(), "doc_id", "taken")
+        return rows(
+            mix_sources(frame, {"big": 1, None: 1}, share=0.5, block_words=16, seed=seed).usage(), "doc_id", "taken"
+        )
 
     assert taken(docs.repartition(1), 0) == taken(docs.repartition(5), 0) != taken(docs, 1)
 

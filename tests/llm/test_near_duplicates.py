@@ -28,7 +28,11 @@ def smallest_reachable(nodes, links):
 
 def brute_force(texts, threshold):
     sets = {doc_id: shingles(text) for doc_id, text in texts}
-    links = [(a, b) for a, b in combinations(sets, 2) if sets[a] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])]
+    links = [
+        (a, b)
+        for a, b in combinations(sets, 2)
+        if sets[a] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])
+    ]
     return sorted((i, len(sets[i]), label, i == label) for i, label in smallest_reachable(sets, links).items())
 
 
@@ -48,7 +52,16 @@ def test_odd_texts_ties_and_long_texts(spark):
     numbered = [f"w{i}" for i in range(24)]
     at_threshold = [" ".join(numbered), " ".join(numbered[:20]), " ".join(numbered[5:])]
     long = prose(1, 60_000)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE\n", "àb\u00a0cd\u2003e \x00 😀", *at_threshold, long, edited(long, 1, 50), long[:150_000]]
+    texts = [
+        *ODD_TEXTS,
+        *ODD_TEXTS,
+        "ONE\n",
+        "àb\u00a0cd\u2003e \x00 😀",
+        *at_threshold,
+        long,
+        edited(long, 1, 50),
+        long[:150_000],
+    ]
     docs = with_clashing_columns(documents(spark, texts), "group", "component_id", "signature", "kept", "payload")
     assert rows(near_duplicates(docs)) == brute_force(enumerate(texts), Fraction(4, 5))
 
@@ -107,7 +120,9 @@ def test_a_crowd_of_copies_takes_linear_work(spark):
 
         return test
 
-    members = spark.range(3000).selectExpr("0L AS group", "id AS doc_id", "1 AS weight", "0 AS centrality", "id AS payload")
+    members = spark.range(3000).selectExpr(
+        "0L AS group", "id AS doc_id", "1 AS weight", "0 AS centrality", "id AS payload"
+    )
     components = tiles.connect_within_groups(members, everything_matches, block_weight=50)
     assert rows(components.groupBy("component_id").count()) == [(0, 3000)]
     assert n_tests.value < 3 * 3000

@@ -18,7 +18,27 @@ from hazeline.llm.tokens import DEFAULT_TOKENIZER, Encoder
 from tests.comparing import rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "a", "the", "'s", "'", "é", "ß", "да", "字", "12", ".", "\u00a0", "\u2003", "\x85", "😀", "<|endoftext|>"]
+FRAGMENTS = [
+    " ",
+    "  ",
+    "\n",
+    "\t",
+    "a",
+    "the",
+    "'s",
+    "'",
+    "é",
+    "ß",
+    "да",
+    "字",
+    "12",
+    ".",
+    "\u00a0",
+    "\u2003",
+    "\x85",
+    "😀",
+    "<|endoftext|>",
+]
 
 
 def definition(name=DEFAULT_TOKENIZER):
@@ -81,20 +101,30 @@ def test_the_plan_for_billions_of_pieces_is_small_and_tight():
     histogram = {length: rng.randrange(10**10 // (200 + length)) + 1 for length in range(1, 2049)}
     layouts = plan_layouts(histogram, 2048)
     assert len(layouts) <= 2 * 2048
-    assert sum(layout.n_sequences for layout in layouts) * 2048 < 1.001 * sum(length * n for length, n in histogram.items())
+    assert sum(layout.n_sequences for layout in layouts) * 2048 < 1.001 * sum(
+        length * n for length, n in histogram.items()
+    )
 
 
 def test_the_sample(spark, sample_dir):
     packed = packed_pieces(spark, sample_dir)
     pieces = expected_pieces(rows(read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text"), 2048)
-    assert rows(packed, "doc_id", "piece", "start", "length", "ids_crc32") == [(*row[:4], zlib.crc32(row[4])) for row in pieces]
+    assert rows(packed, "doc_id", "piece", "start", "length", "ids_crc32") == [
+        (*row[:4], zlib.crc32(row[4])) for row in pieces
+    ]
     assert_packed(packed, 2048)
 
 
 def test_odd_long_and_repeated_rows(spark):
-    texts = [(None, "no id"), *enumerate([*ODD_TEXTS, prose(1, 3000), " a" * 15, " a" * 16, " a" * 31]), *[(99, "again")] * 9]
+    texts = [
+        (None, "no id"),
+        *enumerate([*ODD_TEXTS, prose(1, 3000), " a" * 15, " a" * 16, " a" * 31]),
+        *[(99, "again")] * 9,
+    ]
     docs = with_clashing_columns(spark.createDataFrame(texts, "doc_id long, text string"), "piece", "length", "ids")
-    packed = pack_pieces(with_clashing_columns(cut_pieces(docs, capacity=16), "row_id", "offset", "slice", "row"), capacity=16)
+    packed = pack_pieces(
+        with_clashing_columns(cut_pieces(docs, capacity=16), "row_id", "offset", "slice", "row"), capacity=16
+    )
     assert rows(packed, "doc_id", "piece", "start", "length", "ids") == list(expected_pieces(texts, 16))
     assert_packed(packed, 16)
 

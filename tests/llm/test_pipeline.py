@@ -20,16 +20,23 @@ def secret_key(spark):
 
 
 def test_every_stage_takes_effect(spark, tmp_path, out_dir):
-    given = [(i, prose(i, 300, "aa" if i % 2 else "bb"), "aa" if i % 2 else "bb", "rare" if i < 3 else "web") for i in range(40)]
+    given = [
+        (i, prose(i, 300, "aa" if i % 2 else "bb"), "aa" if i % 2 else "bb", "rare" if i < 3 else "web")
+        for i in range(40)
+    ]
     given[1] = (1, f"{given[1][1]} {ADDRESS}", None, "rare")
     given += [(50, given[0][1] + " tz", "bb", "web"), (51, "12 34", "aa", "web"), (52, None, None, None)]
     spark.createDataFrame([(*row, None) for row in given], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
 
     packed = corpus_pipeline.run(spark, str(tmp_path), out_dir)
-    identified, distinct, private, mixed = (spark.read.parquet(f"{out_dir}/{name}.parquet") for name, _ in corpus_pipeline.STAGES[:-1])
+    identified, distinct, private, mixed = (
+        spark.read.parquet(f"{out_dir}/{name}.parquet") for name, _ in corpus_pipeline.STAGES[:-1]
+    )
     assert rows(identified, "doc_id", "lang") == [(i, "aa" if i % 2 else "bb") for i in [*range(40), 50]]
     assert rows(distinct, "doc_id") == rows(private, "doc_id") == [(i,) for i in range(40)]
-    assert [(doc_id, ADDRESS in text) for doc_id, text in rows(private.exceptAll(distinct), "doc_id", "text")] == [(1, False)]
+    assert [
+        (doc_id, ADDRESS in text) for doc_id, text in rows(private.exceptAll(distinct), "doc_id", "text")
+    ] == [(1, False)]
     copies = Counter(doc_id for (doc_id,) in rows(mixed, "doc_id"))
     assert [copies[i] for i in range(3)] == [3, 3, 3] and len(copies) < 40
     assert mixed.subtract(private).isEmpty()

@@ -15,7 +15,9 @@ def brute_force(embeddings, every, k):
     vectors = {vec_id: [math.floor(256 * x) for x in embedding] for vec_id, embedding in embeddings}
     expected = []
     for query_id in sorted(vec_id for vec_id in vectors if vec_id % every == 0):
-        scores = [(-sum(map(math.prod, zip(vectors[query_id], vector))), i) for i, vector in vectors.items() if i != query_id]
+        scores = [
+            (-sum(map(math.prod, zip(vectors[query_id], vector))), i) for i, vector in vectors.items() if i != query_id
+        ]
         expected += [(query_id, rank, i, -score) for rank, (score, i) in enumerate(sorted(scores)[:k], 1)]
     return expected
 
@@ -33,7 +35,9 @@ def test_the_sample_matches_brute_force(spark, sample_dir):
 @pytest.mark.parametrize("page_vectors", [7, 4096])
 def test_clusters_lengths_and_a_crowd_of_ties(spark, page_vectors):
     rng = np.random.default_rng(1)
-    points = rng.normal(size=(6, 4))[rng.integers(6, size=900)] * rng.uniform(0.2, 2, (900, 1)) + rng.normal(0, 0.05, (900, 4))
+    points = rng.normal(size=(6, 4))[rng.integers(6, size=900)] * rng.uniform(0.2, 2, (900, 1)) + rng.normal(
+        0, 0.05, (900, 4)
+    )
     points[::3] = 3 * points[0]
     points[10] = 0
     embeddings = list(enumerate(points.tolist(), -100))

@@ -102,7 +102,9 @@ def labelled():
 @pytest.fixture(scope="module")
 def languages(spark, labelled):
     useless = [(100, None, "dd", None, None), (101, "", "ee", None, None), (None, "text", None, None, None)]
-    return fit_languages(with_clashing_columns(spark.createDataFrame(labelled + useless, DOCUMENTS), "label", "stratum"))
+    return fit_languages(
+        with_clashing_columns(spark.createDataFrame(labelled + useless, DOCUMENTS), "label", "stratum")
+    )
 
 
 def test_held_out_languages_are_recognised(spark, sample_dir):
@@ -112,7 +114,13 @@ def test_held_out_languages_are_recognised(spark, sample_dir):
 
 
 def test_the_shortest_code_wins(spark, labelled, languages):
-    texts = [*ODD_TEXTS, "12 + 3", "r", *(prose(50, 3, lang) for lang in SYLLABLES), prose(51, 20, "bb") + prose(52, 9000)]
+    texts = [
+        *ODD_TEXTS,
+        "12 + 3",
+        "r",
+        *(prose(50, 3, lang) for lang in SYLLABLES),
+        prose(51, 20, "bb") + prose(52, 9000),
+    ]
     models = {lang: TextbookPpm([row[1] for row in labelled if row[2] == lang], 3) for lang in SYLLABLES}
     result = identify_languages(with_clashing_columns(documents(spark, texts), "score", "lang_pred"), languages)
     for doc_id, predicted, score in rows(result, "doc_id", "lang_pred", "score"):
@@ -132,7 +140,9 @@ def test_unknown_and_letterless_texts_are_rejected(spark, languages):
 def test_ties_and_empty_tables(spark, languages):
     twins = spark.createDataFrame([(1, "same", "zz", None, None), (2, "same", "yy", None, None)], DOCUMENTS)
     assert rows(identify_languages(twins, fit_languages(twins)), "lang_pred", "score") == [("yy", 0.5)] * 2
-    assert rows(identify_languages(twins, fit_languages(documents(spark, []))), "lang_pred", "score") == [("und", 0)] * 2
+    assert rows(
+        identify_languages(twins, fit_languages(documents(spark, []))), "lang_pred", "score"
+    ) == [("und", 0)] * 2
     assert rows(identify_languages(documents(spark, []), languages)) == []
     with pytest.raises(DataError):
         fit_languages(twins, max_languages=1)

@@ -29,7 +29,9 @@ def distance(counts, shares):
         return -sum(p * math.log2(p) for p in distribution if p)
 
     own = [count / sum(counts) for count in counts]
-    return math.sqrt(entropy((p + q) / 2 for p, q in zip(own, shares, strict=True)) - (entropy(own) + entropy(shares)) / 2)
+    return math.sqrt(
+        entropy((p + q) / 2 for p, q in zip(own, shares, strict=True)) - (entropy(own) + entropy(shares)) / 2
+    )
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +42,9 @@ def corpus():
 @pytest.fixture(scope="module")
 def references(spark, corpus):
     useless = [(None, "no label", None, None, None), (90, None, "cc", None, None), (91, " ", "dd", None, None)]
-    return fit_references(with_clashing_columns(spark.createDataFrame(corpus + useless, DOCUMENTS), "word", "n", "rest"))
+    return fit_references(
+        with_clashing_columns(spark.createDataFrame(corpus + useless, DOCUMENTS), "word", "n", "rest")
+    )
 
 
 def test_base_measures_of_odd_texts(spark, references):
@@ -48,7 +52,14 @@ def test_base_measures_of_odd_texts(spark, references):
     loops = ["".join(rng.choices(["a ", "A\n", "a\t"], weights=[9, 1, 1], k=n)) for n in (7, 8, 9, 30, 200)]
     passage = prose(2, 15)
     at_limit = [f"{passage} {prose(3, n)} {passage}" for n in (69, 70)]
-    texts = [*ODD_TEXTS, *loops, *at_limit, "x\nx\n x\n\n \n \nx\r\nx", "<a> #1 $% & * |", f"{passage} {prose(4, 60_000)} {passage}"]
+    texts = [
+        *ODD_TEXTS,
+        *loops,
+        *at_limit,
+        "x\nx\n x\n\n \n \nx\r\nx",
+        "<a> #1 $% & * |",
+        f"{passage} {prose(4, 60_000)} {passage}",
+    ]
     docs = with_clashing_columns(documents(spark, texts), "words", "n_words", "kept", "lines", "common")
     expected = [base_measures(*row) for row in enumerate(texts)]
     assert rows(judge_quality(docs.union(docs), references), *BASE) == sorted(expected * 2)
@@ -97,5 +108,9 @@ def test_the_sample_agrees_with_its_labels_in_the_jvm_alone(spark, sample_dir):
     assert not re.search("Python|Arrow|Exchange", result._jdf.queryExecution().executedPlan().toString())
     texts = rows(read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text")
     assert rows(result, *BASE) == [base_measures(*row) for row in texts]
-    judged = rows(result.where("NOT base_failed").join(read_corpus_table(spark, sample_dir, "labels"), "doc_id"), "kept", "quality")
+    judged = rows(
+        result.where("NOT base_failed").join(read_corpus_table(spark, sample_dir, "labels"), "doc_id"),
+        "kept",
+        "quality",
+    )
     assert sum(kept == quality for kept, quality in judged) >= 0.9 * len(judged)

@@ -48,12 +48,16 @@ def by_definition(url):
 
 @settings(deadline=None, max_examples=200, database=None)
 @given(
-    st.lists(st.lists(st.sampled_from(["a", "b", "é", "/", "*", "**", "?", r"\*"]), max_size=6).map("".join), max_size=60),
+    st.lists(
+        st.lists(st.sampled_from(["a", "b", "é", "/", "*", "**", "?", r"\*"]), max_size=6).map("".join), max_size=60
+    ),
     st.lists(st.text("abé/*", max_size=7), min_size=1, max_size=20),
 )
 def test_the_automaton_agrees_with_regular_expressions(globs, urls):
     patterns = ["".join(AS_PATTERN.get(token, token) for token in re.findall(r"\\.|\*\*|.", glob)) for glob in globs]
-    expected = [next((glob for glob, pattern in zip(globs, patterns) if re.fullmatch(pattern, url)), None) for url in urls]
+    expected = [
+        next((glob for glob, pattern in zip(globs, patterns) if re.fullmatch(pattern, url)), None) for url in urls
+    ]
     rules = [Rule("filler", ALLOW, ("z" * 59,)), *(Rule(glob, BLOCK, (glob,)) for glob in globs)]
     assert Automaton(rules).judge(pa.array(urls))["rule"].to_pylist() == expected
 
@@ -61,17 +65,23 @@ def test_the_automaton_agrees_with_regular_expressions(globs, urls):
 def test_thousands_of_rules_span_many_words():
     automaton = Automaton([site_rule(BLOCK, f"site{i}.org") for i in range(2000)])
     urls = [f"www.site{i}.org/page" for i in range(1900, 2100)]
-    assert automaton.judge(pa.array(urls))["rule"].to_pylist() == [f"site{i}.org/" for i in range(1900, 2000)] + [None] * 100
+    assert automaton.judge(pa.array(urls))["rule"].to_pylist() == [
+        f"site{i}.org/" for i in range(1900, 2000)
+    ] + [None] * 100
 
 
 def test_host_words_match_whole_words_of_the_host():
     urls = ["ads.x.org/", "a.ads-x.org", "my-ads.org/p", "roads.org/", "x.org/ads.html", "x.org/a.ads.b"]
-    assert Automaton([host_word_rule(BLOCK, "ads")]).judge(pa.array(urls))["verdict"].to_pylist() == [BLOCK] * 3 + [None] * 3
+    assert Automaton(
+        [host_word_rule(BLOCK, "ads")]
+    ).judge(pa.array(urls))["verdict"].to_pylist() == [BLOCK] * 3 + [None] * 3
 
 
 def test_odd_and_repeated_rows(spark):
     pages = [(None, URLS[4]), *enumerate(URLS), (len(URLS) - 1, URLS[-1])]
-    result = judge_urls(with_clashing_columns(spark.createDataFrame(pages, SCHEMA), "host", "rule", "text"), SITE_RULES, default=BLOCK)
+    result = judge_urls(
+        with_clashing_columns(spark.createDataFrame(pages, SCHEMA), "host", "rule", "text"), SITE_RULES, default=BLOCK
+    )
     judged = [(page_id, *by_definition(url)) for page_id, url in pages]
     assert rows(result) == [(*row, rule and rule.name, rule.verdict if rule else BLOCK) for *row, rule in judged]
 
