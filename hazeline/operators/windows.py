@@ -32,10 +32,8 @@ def on_window_days(rows: DataFrame, events: DataFrame, half_width: int) -> DataF
     gaps = [(before, after) for before, after in pairwise(days) if after - before > 2 * half_width + 1]
     widest = sorted(nlargest(MAX_DATE_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
     edges = [*days[:1], *chain.from_iterable(widest), *days[-1:]]
-    ranges = (
-        f"(obs_date >= date_from_unix_date({first - half_width}) AND obs_date <= date_from_unix_date({last + half_width}))"
-        for first, last in zip(edges[::2], edges[1::2])
-    )
+    within = "(obs_date >= date_from_unix_date({}) AND obs_date <= date_from_unix_date({}))"
+    ranges = (within.format(first - half_width, last + half_width) for first, last in zip(edges[::2], edges[1::2]))
     return rows.where(" OR ".join(ranges) or "false")
 
 
