@@ -4,9 +4,12 @@ Each stage takes what the one before it kept. Its result is written as Parquet t
 read again, so a lost executor never costs more than part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline import build_session
 from hazeline.llm.language_id import fit_languages, keep_identified
 from hazeline.llm.mixing import mix_sources
 from hazeline.llm.near_duplicates import drop_near_duplicates
@@ -67,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, stage in STAGES:
         docs = out.write_table(name, stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--out", required=True, help="folder for the table of each stage")
+    options = parser.parse_args()
+    packed = run(build_session(), options.data, options.out)
+    packed.selectExpr("max(sequence_id) + 1 AS n_sequences", "sum(length) AS n_tokens").show()
+
+
+if __name__ == "__main__":
+    main()
