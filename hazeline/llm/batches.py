@@ -81,6 +81,13 @@ def run_offsets(*keys: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(changes) + 1, [len(keys[0])]])
 
 
+def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of each run of `values` between `offsets`; 0 for an empty one."""
+    sums, filled = np.zeros(len(offsets) - 1), np.flatnonzero(np.diff(offsets))
+    sums[filled] = np.add.reduceat(values, offsets[filled])
+    return sums
+
+
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the texts' offsets in them."""
     wide = texts.cast(pa.large_binary())

@@ -4,7 +4,7 @@ Both work for vocabularies of any size. Nothing is pruned: a bounded number of f
 broadcast, and the occurrences of all others are joined to the table.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from hazeline.execution import checkpoint
 from hazeline.functions.columns import or_zero
-from hazeline.llm.batches import Columns, lists_of, map_partitions, map_texts, text_slices
+from hazeline.llm.batches import Columns, lists_of, map_partitions, map_texts, run_sums, text_slices
 
-# Gives the keys of some texts in a row, and the texts' offsets among them.
-Splitter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
+# The keys of some texts in a row, in one or more portions, each with all texts' offsets in it.
+Portions = Iterable[tuple[pa.Array, np.ndarray]]
+Splitter = Callable[[pa.Array], Portions]
 
 BROADCAST_KEY_BYTES = 32
 
@@ -43,8 +44,9 @@ def count_keys(docs: DataFrame, split: Splitter, key_type: str) -> DataFrame:
         for batch in text_slices(batches):
             labels, texts = batch["label"].to_numpy(), batch["text"].fill_null("")
             for label in np.unique(labels):
-                keys, counts = pc.value_counts(split(texts.filter(labels == label))[0]).flatten()
-                yield {"label": np.full(len(keys), label), "key": keys, "n": counts}
+                for portion, _ in split(texts.filter(labels == label)):
+                    keys, counts = pc.value_counts(portion).flatten()
+                    yield {"label": np.full(len(keys), label), "key": keys, "n": counts}
 
     partial_counts = map_partitions(docs.select("label", "text"), count, f"label int, key {key_type}, n long")
     return partial_counts.groupBy("label", "key").agg(F.sum("n").alias("n"))
@@ -75,12 +77,13 @@ def sum_weights(docs: DataFrame, weights: Mapping[str, Weights]) -> DataFrame:
         return {
             f"{name}_{column}": values
             for name, (split, table) in tables.items()
-            for column, values in _sum_frequent(*split(texts), table.value).items()
+            for column, values in _sum_frequent(split(texts), table.value).items()
         }
 
+    key_types = {name: dict(kind.frequent.dtypes)["key"] for name, kind in weights.items()}
     schema = ", ".join(
-        f"{name}_keys long, {name}_found long, {name}_sum double, {name}_rare array<{dict(kind.frequent.dtypes)['key']}>"
-        for name, kind in weights.items()
+        f"{name}_keys long, {name}_found long, {name}_sum double, {name}_rare array<{key_type}>"
+        for name, key_type in key_types.items()
     )
     stored = checkpoint(map_texts(docs, sum_frequent, schema).withColumn("row_id", F.monotonically_increasing_id()))
     sums = stored.drop(*(f"{name}_rare" for name in weights))
@@ -93,20 +96,29 @@ def sum_weights(docs: DataFrame, weights: Mapping[str, Weights]) -> DataFrame:
     return sums.drop("row_id")
 
 
-def _sum_frequent(keys: pa.Array, offsets: np.ndarray, table: pa.Table) -> Columns:
-    encoded = keys.dictionary_encode()
-    # The batch has fewer keys than the table, so it is the side to hash. Misses go to a spare last place.
-    places = pc.index_in(table["key"], encoded.dictionary).fill_null(-1).to_numpy()
-    by_key = np.full(len(encoded.dictionary) + 1, np.nan)
-    by_key[places] = table["weight"].to_numpy()
-
-    values = np.append(by_key.take(encoded.indices.to_numpy()), 0)
-    rare = np.flatnonzero(np.isnan(values))
-    values[rare] = 0
-    n_keys, rare_offsets = np.diff(offsets), np.searchsorted(rare, offsets)
+def _sum_frequent(portions: Portions, table: pa.Table) -> Columns:
+    n_keys, sums, rare_offsets, rare_keys = 0, 0, 0, []
+    for keys, offsets in portions:
+        values = _weigh(keys, table)
+        rare = np.flatnonzero(np.isnan(values))
+        values[rare] = 0
+        n_keys += np.diff(offsets)
+        sums += run_sums(values, offsets)
+        rare_offsets += np.searchsorted(rare, offsets)
+        rare_keys.append(keys.take(rare))
     return {
         "keys": n_keys,
         "found": n_keys - np.diff(rare_offsets),
-        "sum": np.where(n_keys > 0, np.add.reduceat(values, offsets[:-1]), 0.0),
-        "rare": lists_of(keys.take(rare), rare_offsets),
+        "sum": sums,
+        "rare": lists_of(pa.concat_arrays(rare_keys), rare_offsets),
     }
+
+
+def _weigh(keys: pa.Array, table: pa.Table) -> np.ndarray:
+    """The weight of each key, or NaN if the table lacks it."""
+    encoded = keys.dictionary_encode()
+    # A batch has fewer distinct keys than the table, so it is the side to hash. Misses go to a spare last place.
+    places = pc.index_in(table["key"], encoded.dictionary).fill_null(-1).to_numpy()
+    by_key = np.full(len(encoded.dictionary) + 1, np.nan)
+    by_key[places] = table["weight"].to_numpy()
+    return by_key.take(encoded.indices.to_numpy())

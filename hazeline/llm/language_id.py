@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hazeline.errors import DataError
 from hazeline.llm import ppm
-from hazeline.llm.batches import Columns, map_texts
+from hazeline.llm.batches import Columns, map_texts, run_sums
 from hazeline.llm.corpus_counts import count_keys
 
 UNDETERMINED = "und"
@@ -104,16 +104,15 @@ def _predict(texts: pa.Array, models: LanguageModels) -> Columns:
             "score": [0.0] * len(texts),
             "bits_per_byte": [None] * len(texts),
         }
-    grams, offsets = ppm.split_grams(texts, models.order)
-    encoded = grams.dictionary_encode()
-    distinct, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-    bits = np.array(
-        [np.add.reduceat(ppm.code_lengths(trie, distinct).take(places), offsets[:-1]) for trie in models.tries.values()]
-    )
+    bits = np.zeros((len(models.tries), len(texts)))
+    for grams, offsets in ppm.split_grams(texts, models.order):
+        encoded = grams.dictionary_encode()
+        distinct, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+        bits += [run_sums(ppm.code_lengths(trie, distinct).take(places), offsets) for trie in models.tries.values()]
     fewest = bits.min(axis=0)
     has_letter = pc.match_substring_regex(texts, r"\p{L}")
     return {
         "lang_pred": pc.if_else(has_letter, pa.array(list(models.tries)).take(bits.argmin(axis=0)), UNDETERMINED),
         "score": pc.if_else(has_letter, 1 / np.exp2(fewest - bits).sum(axis=0), 0.0),
-        "bits_per_byte": pc.if_else(has_letter, fewest / np.diff(offsets), None),
+        "bits_per_byte": pc.if_else(has_letter, fewest / (pc.binary_length(texts).to_numpy() + 1), None),
     }

@@ -6,6 +6,7 @@ at most 65,536 counts, are broadcast. A subtree has at most 256 ** (order - 1) g
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 from hazeline.execution import checkpoint
 from hazeline.functions.columns import or_zero
 from hazeline.llm import ppm
-from hazeline.llm.batches import map_partitions, whole_groups
-from hazeline.llm.corpus_counts import Weights, count_keys, most_frequent, sum_weights
+from hazeline.llm.batches import Columns, map_partitions, whole_groups
+from hazeline.llm.corpus_counts import Portions, Weights, count_keys, most_frequent, sum_weights
 from hazeline.llm.words import split_words
 
 ORDERS = range(1, 5)
@@ -40,7 +41,7 @@ def fit_language_model(docs: DataFrame, order: int = 4) -> LanguageModel:
         raise ValueError(f"order must be from {ORDERS[0]} to {ORDERS[-1]}, so that a subtree fits in one task")
     texts = docs.select(F.lit(0).alias("label"), "text")
     grams = count_keys(texts, partial(ppm.split_grams, order=order), "long")
-    words = count_keys(texts, split_words, "string")
+    words = count_keys(texts, _all_words, "string")
     return LanguageModel(order, checkpoint(grams.drop("label")), checkpoint(words.drop("label")))
 
 
@@ -69,7 +70,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, broadcast_keys: int =
     frequent_words = most_frequent(model.words, broadcast_keys).selectExpr(*log_count)
     weights = {
         "gram": Weights(partial(ppm.split_grams, order=model.order), frequent_grams, price),
-        "word": Weights(split_words, frequent_words, lambda _: model.words.selectExpr(*log_count)),
+        "word": Weights(_all_words, frequent_words, lambda _: model.words.selectExpr(*log_count)),
     }
     n_tokens = F.col("word_keys") + 1
     return sum_weights(docs.select("doc_id", "text"), weights).select(
@@ -83,6 +84,10 @@ def score_documents(docs: DataFrame, model: LanguageModel, broadcast_keys: int =
     )
 
 
+def _all_words(texts: pa.Array) -> Portions:
+    return [split_words(texts)]
+
+
 def _top_levels(model: LanguageModel) -> tuple[ppm.Level, ...]:
     pairs = model.grams.groupBy(F.expr("key & 65535").alias("key")).agg(F.sum("n").alias("n")).toArrow()
     return ppm.build_trie(pairs["key"].to_numpy(), pairs["n"].to_numpy(), order=1)
@@ -92,7 +97,7 @@ def _price_grams(wanted: DataFrame, model: LanguageModel, top: Broadcast) -> Dat
     """The code length of each distinct wanted gram, computed where its subtree lies."""
     order = model.order
 
-    def price(batches):
+    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows, _ in whole_groups(batches, ["subtree"]):
             grams, counts = rows["key"].to_numpy(), rows["n"].to_numpy()
             trie = ppm.build_trie(grams[counts > 0], counts[counts > 0], order, top.value)
@@ -100,7 +105,5 @@ def _price_grams(wanted: DataFrame, model: LanguageModel, top: Broadcast) -> Dat
             yield {"key": asked, "weight": ppm.code_lengths(trie, asked)}
 
     rows = model.grams.select("key", "n").union(wanted.selectExpr("key", "0L").distinct())
-    subtrees = rows.withColumn("subtree", F.expr("shiftright(key, 8) & 65535"))
-    return map_partitions(
-        subtrees.repartition("subtree").sortWithinPartitions("subtree"), price, "key long, weight double"
-    )
+    subtrees = rows.withColumn("subtree", F.expr("shiftright(key, 8) & 65535")).repartition("subtree")
+    return map_partitions(subtrees.sortWithinPartitions("subtree"), price, "key long, weight double")

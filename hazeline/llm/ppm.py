@@ -6,6 +6,7 @@ by its number of distinct bytes (method C), and its bytes are excluded from the
 Under frozen counts the cost of a position depends only on its gram, so each gram is priced once.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,7 @@ ALPHABET = 256
 # No UTF-8 text holds this byte. It fills the context of a text's first bytes, and is coded as its end.
 BOUNDARY = 0xFF
 MAX_ORDER = 6
+GRAMS_AT_ONCE = 4 << 20
 
 
 class Level(NamedTuple):
@@ -31,8 +33,8 @@ class Level(NamedTuple):
     excluded: np.ndarray
 
 
-def split_grams(texts: pa.Array, order: int) -> tuple[pa.Array, np.ndarray]:
-    """The gram of every byte and every end of text in a row, and the texts' offsets among them."""
+def split_grams(texts: pa.Array, order: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The gram of every byte and every end of text, in portions, each with all texts' offsets in it."""
     data, offsets = bytes_of(texts)
     gap = order + 1
     padded = np.concatenate([np.insert(data, np.repeat(offsets, gap), BOUNDARY), np.zeros(8, np.uint8)])
@@ -40,8 +42,12 @@ def split_grams(texts: pa.Array, order: int) -> tuple[pa.Array, np.ndarray]:
     is_coded = np.ones(len(windows), bool)
     ends = offsets[1:] + gap * np.arange(len(texts))
     is_coded[ends[:, None] + np.arange(1, gap)] = False
-    grams = (windows >> np.uint64(64 - 8 * gap))[is_coded]
-    return pa.array(grams.view(np.int64)), offsets + np.arange(len(offsets))
+    starts = offsets + np.arange(len(offsets))
+    for first in range(0, len(windows), GRAMS_AT_ONCE):
+        portion = slice(first, first + GRAMS_AT_ONCE)
+        grams = (windows[portion] >> np.uint64(64 - 8 * gap))[is_coded[portion]]
+        yield pa.array(grams.view(np.int64)), starts.clip(0, len(grams))
+        starts = starts - len(grams)
 
 
 def build_trie(grams: np.ndarray, counts: np.ndarray, order: int, top: tuple[Level, ...] = ()) -> tuple[Level, ...]:

@@ -44,18 +44,21 @@ def _decimal_digits(numerals: str) -> str:
 
 def _in_layout(characters: str, slots: str = "[0-9]", text: str = "value") -> str:
     """`text` with its characters of the class `slots` replaced, in order, by those of the string `characters`."""
-    return f"array_join(zip_with(split({text}, '{slots}'), split({characters}, ''), (gap, new) -> concat_ws('', gap, new)), '')"
+    pieces = f"zip_with(split({text}, '{slots}'), split({characters}, ''), (gap, new) -> concat_ws('', gap, new))"
+    return f"array_join({pieces}, '')"
 
 
 def _luhn_remainder(numerals: str) -> str:
-    weighted = f"transform({_decimal_digits(f'reverse({numerals})')}, (d, i) -> if(i % 2 = 0, d, 2 * d - if(d > 4, 9, 0)))"
+    from_the_right = _decimal_digits(f"reverse({numerals})")
+    weighted = f"transform({from_the_right}, (d, i) -> if(i % 2 = 0, d, 2 * d - if(d > 4, 9, 0)))"
     return f"aggregate({weighted}, 0, (total, d) -> total + d) % 10"
 
 
 def _card() -> Format:
     """The first digit, which names the network, stays. The check digit is computed anew."""
     number = _numerals("value")
-    check_digit = f"string(pmod(-({_luhn_remainder('''body || '0' ''')}), 10))"
+    remainder = _luhn_remainder("body || '0'")
+    check_digit = f"string(pmod(-({remainder}), 10))"
     return Format(
         "card",
         r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
@@ -199,9 +202,8 @@ def pseudonymize(docs: DataFrame, key: str, kinds: Sequence[str] = KINDS, invers
     """
     if not key or not kinds or set(kinds) - set(KINDS):
         raise ValueError(f"a key and some of the kinds {KINDS} are needed")
-    result = _rewritten(
-        [form for form in FORMATS if form.kind in kinds], hashlib.sha256(key.encode()).hexdigest(), inverse
-    )
+    formats = [form for form in FORMATS if form.kind in kinds]
+    result = _rewritten(formats, hashlib.sha256(key.encode()).hexdigest(), inverse)
     # A generator computes the struct once, however many of its fields are read.
     rows = docs.select(F.struct("*").alias("document"), F.inline(F.array(result)))
     updated = F.col("document").withField("text", F.col("new_text")).withField("n_pseudonyms", F.col("n_pseudonyms"))

@@ -61,14 +61,24 @@ def scores(frame):
 @pytest.mark.parametrize("order", [0, 1, 3, ppm.MAX_ORDER])
 def test_code_lengths_are_those_of_the_textbook_and_sum_to_one(order):
     training, texts = ["abracadabra", "", prose(1, 200)], ["abrakadabra", "", "é😀", prose(2, 30)]
-    trie = ppm.build_trie(*np.unique(ppm.split_grams(pa.array(training), order)[0], return_counts=True), order)
-    grams, offsets = ppm.split_grams(pa.array(texts), order)
+    trie = ppm.build_trie(*np.unique(next(ppm.split_grams(pa.array(training), order))[0], return_counts=True), order)
+    ((grams, offsets),) = ppm.split_grams(pa.array(texts), order)
     bits = np.add.reduceat(ppm.code_lengths(trie, grams.to_numpy()), offsets[:-1])
     assert list(bits) == pytest.approx([TextbookPpm(training, order).bits(text) for text in texts])
     for gram in grams.to_numpy()[:30]:
         assert np.exp2(-ppm.code_lengths(trie, (gram >> 8 << 8) + np.arange(256))).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("portion", [1, 2, 7])
+def test_a_text_longer_than_a_portion_keeps_every_gram(monkeypatch, portion):
+    monkeypatch.setattr(ppm, "GRAMS_AT_ONCE", portion)
+    texts = ["", "abracadabra", "é", "", prose(1, 9)]
+    portions = list(ppm.split_grams(pa.array(texts), 3))
+    for i, text in enumerate(texts):
+        own = [gram for grams, offsets in portions for gram in grams[offsets[i] : offsets[i + 1]].to_pylist()]
+        assert own == [int.from_bytes(context) << 8 | byte for context, byte in TextbookPpm([], 3).positions(text)]
+
+
 def test_the_sample_is_scored_like_the_textbook(spark, sample_dir):
     docs = rows(read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text")
     held_out = [zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id, _ in docs]
