@@ -6,7 +6,8 @@
 3. A pair with `t` collisions out of `k` shares one of the `k - t + 1` shortest lists of each side.
    Only these prefixes are merged. The long lists, which boilerplate fills, are skipped: collisions
    in them are counted by probing the partner's signature (Li, Lu and Lu, 2008).
-4. Pairs with at least `t` collisions form clusters, in which links are confirmed on the full sets.
+4. Pairs with at least `t` collisions form clusters. So do the members of a list that is too crowded
+   for one task and still in their prefixes. Within a cluster, links are confirmed on the full sets.
 """
 
 import math
@@ -23,8 +24,9 @@ from pyspark.sql import functions as F
 
 from hazeline.execution import checkpoint
 from hazeline.llm.batches import Columns, bytes_of, cut_bytes, lists_of, map_texts, offsets_of, run_offsets, scramble
+from hazeline.llm.components import connected_components
 from hazeline.llm.frames import join_summary, repeat_documents
-from hazeline.llm.tiles import PairTest, connect_within_groups
+from hazeline.llm.tiles import PairTest, connect_within_groups, link_tiles
 from hazeline.llm.words import split_words
 
 # A block of `block_size` documents holds about this many shingles for each of them at most.
@@ -56,26 +58,17 @@ def near_duplicates(
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     sign = partial(_sign, shingle_words=shingle_words, n_coordinates=n_coordinates)
     schema = "n_shingles long, fingerprint binary, signature array<long>, sketch binary"
-    signed = checkpoint(map_texts(texts, sign, schema, SIGNING_BYTES))
+    signed = map_texts(texts, sign, schema, SIGNING_BYTES)
+    signed = checkpoint(signed.withColumn("row_id", F.monotonically_increasing_id()))
 
-    copies = checkpoint(signed.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    representatives = signed.join(copies.selectExpr("first_id AS doc_id"), "doc_id", "left_semi")
+    first = (F.min("doc_id").alias("first_id"), F.min_by("row_id", "doc_id").alias("row_id"))
+    copies = checkpoint(signed.where("n_shingles > 0").groupBy("fingerprint").agg(*first))
     needed = collisions_needed(threshold, n_coordinates, miss_rate)
-    prefixes = checkpoint(_prefixes(representatives, needed).join(signed.drop("signature", "fingerprint"), "doc_id"))
-    postings = prefixes.selectExpr(
-        "explode(prefix) AS group", "doc_id", "1 AS weight", "centrality", "sketch AS payload"
-    )
-    clusters = connect_within_groups(postings, partial(_collision_test, needed=needed), block_size)
+    lists = _shared_lists(signed.join(copies, "row_id", "left_semi"), most_members=2 * block_size)
+    prefixes = checkpoint(_prefixes(lists.join(signed, "row_id"), needed, block_size))
 
-    candidates = clusters.join(prefixes, "doc_id").join(texts, "doc_id")
-    weight = f"greatest(n_shingles, {SHINGLES_PER_MEMBER}) AS weight"
-    sets = map_texts(
-        candidates.selectExpr("component_id AS group", "doc_id", weight, "centrality", "text"),
-        lambda batch: {"payload": cut_bytes(*shingle_sets(batch, shingle_words))},
-        "payload binary",
-    )
-    confirm = partial(_jaccard_test, threshold=Fraction(threshold).limit_denominator(10**6))
-    components = connect_within_groups(checkpoint(sets), confirm, block_size * SHINGLES_PER_MEMBER)
+    candidates = _clusters(prefixes, needed).join(prefixes, "doc_id").join(texts, "doc_id")
+    components = _confirmed(candidates, Fraction(threshold).limit_denominator(10**6), shingle_words, block_size)
 
     classes = copies.join(components.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
     component_id = F.coalesce("component_id", "first_id", "doc_id")
@@ -138,30 +131,68 @@ def _sign(texts: pa.Array, shingle_words: int, n_coordinates: int) -> Columns:
     return {
         "n_shingles": np.diff(offsets),
         "fingerprint": [xxhash.xxh3_128_digest(shingles[start:end]) for start, end in pairwise(offsets.tolist())],
-        "signature": lists_of(signatures.view(np.int64).ravel(), rows),
+        "signature": _as_lists(signatures, rows),
         "sketch": cut_bytes((signatures >> 24).astype(np.uint8).ravel(), rows),
     }
 
 
-def _prefixes(signed: DataFrame, needed: int) -> DataFrame:
-    """The shortest shared lists of each document that is in enough shared lists to have a partner.
+def _shared_lists(signed: DataFrame, most_members: int) -> DataFrame:
+    """The `lists` that each row shares with others, shortest first. A crowded list names one member as its `hub`."""
+    coordinates = signed.select("row_id", "doc_id", F.posexplode("signature").alias("coordinate", "value"))
+    postings = coordinates.withColumn("list_id", F.xxhash64("coordinate", "value"))
+    hub = F.when(F.count("*") > most_members, F.min("doc_id"))
+    shared = postings.groupBy("list_id").agg(F.count("*").alias("length"), hub.alias("hub")).where("length > 1")
+    lists = F.sort_array(F.collect_list(F.struct("length", "list_id", "hub")))
+    per_row = join_summary(postings, shared, "list_id").groupBy("row_id")
+    return per_row.agg(lists.alias("lists"), F.sum("length").alias("centrality"))
+
 
-    Lists of one document would head its prefix. They can pair it with nothing and are left out.
+def _prefixes(rows: DataFrame, needed: int, block_size: int) -> DataFrame:
+    """The prefix of each row that is in enough shared lists to have a partner.
+
+    Lists of one document would head a prefix. They can pair it with nothing and are left out. The `affinity`
+    is the longest list that fits in a block, which a small family of copies most likely has in common.
     """
-    postings = signed.select("doc_id", F.posexplode("signature").alias("coordinate", "value")).select(
-        "doc_id", F.xxhash64("coordinate", "value").alias("list_id")
+    fits = f"one -> one.length * greatest(n_shingles, {SHINGLES_PER_MEMBER}) <= {block_size * SHINGLES_PER_MEMBER}"
+    return rows.where(F.size("lists") >= needed).selectExpr(
+        "doc_id",
+        "sketch",
+        "centrality",
+        f"slice(lists, 1, size(lists) - {needed} + 1) AS prefix",
+        f"coalesce(try_element_at(filter(lists, {fits}), -1).list_id, doc_id) AS affinity",
     )
-    shared = postings.groupBy("list_id").agg(F.count("*").alias("length")).where("length > 1")
-    return (
-        join_summary(postings, shared, "list_id")
-        .groupBy("doc_id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("length", "list_id"))).alias("lists"),
-            F.sum("length").alias("centrality"),
-        )
-        .where(F.size("lists") >= needed)
-        .select("doc_id", "centrality", F.slice("lists.list_id", 1, F.size("lists") - needed + 1).alias("prefix"))
+
+
+def _clusters(prefixes: DataFrame, needed: int) -> DataFrame:
+    postings = prefixes.selectExpr("*", "inline(prefix)").where("hub IS NULL")
+    lists = postings.selectExpr("list_id AS group", "0 AS tile", "doc_id AS label", "centrality", "sketch AS payload")
+    crowds = prefixes.select("doc_id", F.explode(F.array_distinct(F.array_compact("prefix.hub"))))
+    return connected_components(link_tiles(lists, partial(_collision_test, needed=needed)).union(crowds))
+
+
+def _confirmed(candidates: DataFrame, threshold: Fraction, shingle_words: int, block_size: int) -> DataFrame:
+    sets = map_texts(
+        candidates.selectExpr("component_id AS group", "doc_id", "centrality", "affinity", "text").distinct(),
+        lambda texts: {"payload": _as_lists(*shingle_sets(texts, shingle_words))},
+        "payload array<long>",
     )
+    members = sets.selectExpr("*", "size(payload) AS size", f"greatest(size(payload), {SHINGLES_PER_MEMBER}) AS weight")
+    test, bound = partial(_jaccard_test, threshold=threshold), partial(_jaccard_reach, threshold=threshold)
+    return connect_within_groups(checkpoint(members), test, bound, block_size * SHINGLES_PER_MEMBER)
+
+
+def _jaccard_reach(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Only shingles that occur under several labels can be common to a new match, which limits its size."""
+    shingles = members.select("member_id", "size", "label", F.explode("payload").alias("shingle"))
+    labels = shingles.groupBy("shingle").agg(F.expr("min(label) != max(label) AS is_shared"))
+    shared = join_summary(shingles, labels.where("is_shared"), "shingle")
+    # From shared / (size + other size - shared) >= threshold.
+    reach = f"count(*) * {threshold.numerator + threshold.denominator} div {threshold.numerator} - max(size)"
+    return shared.groupBy("member_id").agg(F.expr(reach).alias("reach"))
+
+
+def _as_lists(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return lists_of(hashes.view(np.int64).ravel(), offsets)
 
 
 def _collision_test(sketches: pa.Array, needed: int) -> PairTest:
@@ -171,10 +202,8 @@ def _collision_test(sketches: pa.Array, needed: int) -> PairTest:
 
 
 def _jaccard_test(sets: pa.Array, threshold: Fraction) -> PairTest:
-    data, offsets = bytes_of(sets)
-    encoded = pa.array(data.view(np.uint64)).dictionary_encode()
-    sizes = np.diff(offsets) // 8
-    members = np.split(encoded.indices.to_numpy(), offsets[1:-1] // 8)
+    encoded, sizes = sets.flatten().dictionary_encode(), sets.value_lengths().to_numpy().astype(np.int64)
+    members = np.split(encoded.indices.to_numpy(), np.cumsum(sizes)[:-1])
     marked = np.zeros(len(encoded.dictionary), bool)
 
     def are_similar(left: np.ndarray, right: np.ndarray) -> np.ndarray:

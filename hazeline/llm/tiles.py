@@ -1,11 +1,13 @@
 """Components of the documents that match within groups, without listing a group's pairs.
 
 A task works on a *tile*: a small group, or two blocks of a large one. It skips pairs that are
-connected already and reports only a spanning forest. A large group takes two sweeps:
+connected already and reports only a spanning forest. A large group takes up to three steps:
 
 1. Each block meets the next one and the group's most central member. That is linear work, and it
-   joins a group of near copies of any size.
-2. Members left outside the group's largest component meet every block, so that no match is lost.
+   joins a crowd of near copies of any size.
+2. An exact bound sets aside the members that can match nothing outside their own component, such as
+   pages that have only a template in common. That is linear too.
+3. Whatever pairs of blocks the bound leaves open all meet, so that no match is lost.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,34 +21,44 @@ from pyspark.sql import functions as F
 from hazeline.execution import checkpoint
 from hazeline.llm.batches import Columns, map_partitions, whole_groups
 from hazeline.llm.components import connected_components
-from hazeline.operators.joins import broadcast_if_few
+from hazeline.llm.frames import join_summary
+from hazeline.operators.joins import broadcast_if_few, union_all
 
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Matcher = Callable[[pa.Array], PairTest]
+Bound = Callable[[DataFrame], DataFrame]
 
+_MEMBER = ("group", "member_id", "label", "weight", "centrality", "payload")
 
-def connect_within_groups(members: DataFrame, matcher: Matcher, block_weight: int) -> DataFrame:
-    """`doc_id` and `component_id` of every document that matches another in one of its groups.
 
-    `members` is read several times. It has `group`, `doc_id`, `payload`, the payload's `weight`, and
-    a `centrality` that is high for a likely original. `matcher` takes an array of payloads and
-    returns a test for pairs of positions in it. Blocks weigh about `block_weight` at most.
+def connect_within_groups(members: DataFrame, matcher: Matcher, bound: Bound, block_weight: int) -> DataFrame:
+    """`doc_id` and `component_id` of every document that matches another of its group.
+
+    `members` is read several times. It has `group`, `doc_id`, a `payload` with its `size` and its `weight` in
+    memory, a `centrality` that is high for a likely original, and an `affinity` that likely matches share.
+    `matcher` takes an array of payloads and returns a test for pairs of positions in it. `bound` takes
+    members with a `label`, and returns for each `member_id` its `reach`: the largest size that a match among
+    those with another label can have. Blocks weigh about `block_weight` at most.
     """
     hub = F.max_by("doc_id", F.struct("centrality", "doc_id"))
     sizes = members.groupBy("group").agg(F.ceil(F.sum("weight") / block_weight).alias("n_blocks"), hub.alias("hub"))
     large = broadcast_if_few(sizes.where("n_blocks > 2"))
-
-    links = _links(_neighbouring_tiles(members.join(large, "group", "left")), matcher)
-    components = connected_components(links)
-    if large.isEmpty():
+    components = connected_components(link_tiles(_neighbouring_tiles(members.join(large, "group", "left")), matcher))
+    if not large.count():
         return components
 
     known = members.join(large, "group", "left_semi").join(components, "doc_id", "left")
-    labelled = checkpoint(known.withColumn("label", F.coalesce("component_id", "doc_id")))
-    divided = broadcast_if_few(_divided_groups(labelled, block_weight))
-    if divided.isEmpty():
+    identities = {"label": F.coalesce("component_id", "doc_id"), "member_id": F.monotonically_increasing_id()}
+    sides = checkpoint(_open_meetings(checkpoint(known.withColumns(identities)), bound))
+    if not sides.count():
         return components
-    return connected_components(components.union(_links(_remaining_tiles(labelled.join(divided, "group")), matcher)))
+    return connected_components(components.union(link_tiles(_meeting_tiles(sides, block_weight), matcher)))
+
+
+def link_tiles(tiles: DataFrame, matcher: Matcher) -> DataFrame:
+    """Links that span the matches within each `group` and `tile`, between the `label`s of their members."""
+    in_order = tiles.repartition("group", "tile").sortWithinPartitions("group", "tile", F.desc("centrality"), "label")
+    return map_partitions(in_order, partial(_link_tiles, matcher=matcher), "label long, root long")
 
 
 def _neighbouring_tiles(members: DataFrame) -> DataFrame:
@@ -54,36 +66,47 @@ def _neighbouring_tiles(members: DataFrame) -> DataFrame:
     tiles = """CASE WHEN n_blocks IS NULL THEN array(0L)
                     WHEN doc_id = hub THEN sequence(0L, n_blocks - 2)
                     ELSE sequence(greatest(block - 1, 0), least(block, n_blocks - 2)) END"""
-    blocks = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
+    blocks = members.withColumn("block", F.pmod(F.xxhash64("affinity"), "n_blocks"))
     return blocks.selectExpr("group", f"explode({tiles}) AS tile", "doc_id AS label", "centrality", "payload")
 
 
-def _divided_groups(labelled: DataFrame, block_weight: int) -> DataFrame:
-    """The groups with several components: the largest, and the blocks needed for it and for the rest."""
-    parts = labelled.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
-    groups = parts.groupBy("group").agg(
-        F.max_by("label", F.struct("weight", "label")).alias("main_label"),
-        F.ceil(F.max("weight") / block_weight).alias("n_main"),
-        F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("n_rest"),
-    )
-    return groups.where("n_rest > 0")
-
-
-def _remaining_tiles(members: DataFrame) -> DataFrame:
-    """One tile for every two blocks that are not both of the largest component, which come last."""
-    block = "if(label = main_label, n_rest + pmod(xxhash64(doc_id), n_main), pmod(xxhash64(doc_id), n_rest))"
-    partners = "sequence(0L, if(label = main_label, n_rest, n_rest + n_main) - 1)"
-    tile = "greatest(block, partner) * n_rest + least(block, partner)"
-    return (
-        members.selectExpr("*", f"{block} AS block", f"explode({partners}) AS partner")
-        .where("block != partner")
-        .selectExpr("group", f"{tile} AS tile", "label", "centrality", "payload")
+def _open_meetings(labelled: DataFrame, bound: Bound) -> DataFrame:
+    """The members that must still be compared: in each `meeting` of a group, its hosts with its guests.
+
+    A member is *tight* if its reach is below its own size. Two tight members can't match, since each would
+    have to be the smaller, so they meet only the others that are small enough. Without the tight members
+    the bound is sharper, and it is applied once more. Of those left then, the largest component needn't
+    meet itself.
+    """
+    meetings, left = [], labelled
+    for _ in range(2):
+        bounded = checkpoint(left.join(bound(left), "member_id"))
+        left = bounded.where("reach >= size").drop("reach")
+        meetings.append(bounded.selectExpr(*_MEMBER, "reach < size AS is_host", "least(reach, size) AS extent"))
+
+    parts = left.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
+    largest = parts.groupBy("group").agg(F.max_by("label", F.struct("weight", "label")).alias("largest"))
+    roles = "explode(if(label = largest, array(false), array(false, true))) AS is_host"
+    meetings.append(join_summary(left, largest, "group").selectExpr(*_MEMBER, roles, "0L AS extent"))
+
+    sides = union_all(rows.withColumn("meeting", F.lit(number)) for number, rows in enumerate(meetings))
+    limits = sides.groupBy("group", "meeting").agg(
+        F.expr("max(if(is_host, extent, NULL)) AS widest"), F.expr("min(if(is_host, NULL, extent)) AS smallest")
     )
+    return sides.join(broadcast_if_few(limits), ["group", "meeting"]).where("extent BETWEEN smallest AND widest")
 
 
-def _links(tiles: DataFrame, matcher: Matcher) -> DataFrame:
-    in_order = tiles.repartition("group", "tile").sortWithinPartitions("group", "tile", F.desc("centrality"), "label")
-    return map_partitions(in_order, partial(_link_tiles, matcher=matcher), "label long, root long")
+def _meeting_tiles(sides: DataFrame, block_weight: int) -> DataFrame:
+    """One tile for each block of hosts with each block of guests."""
+    sizes = sides.groupBy("group", "meeting").agg(
+        F.expr(f"ceil(sum(if(is_host, weight, 0)) / {block_weight}) AS n_hosts"),
+        F.expr(f"ceil(sum(if(is_host, 0, weight)) / {block_weight}) AS n_guests"),
+    )
+    block = "pmod(xxhash64(member_id), if(is_host, n_hosts, n_guests)) AS block"
+    partner = "explode(sequence(0L, if(is_host, n_guests, n_hosts) - 1)) AS partner"
+    tile = "if(is_host, xxhash64(meeting, block, partner), xxhash64(meeting, partner, block)) AS tile"
+    blocks = sides.join(broadcast_if_few(sizes), ["group", "meeting"]).selectExpr("*", block, partner)
+    return blocks.selectExpr("group", tile, "label", "centrality", "payload")
 
 
 def _link_tiles(batches: Iterator[pa.RecordBatch], matcher: Matcher) -> Iterator[Columns]:

@@ -110,19 +110,19 @@ def test_components_of_a_path_a_star_and_random_links(spark):
     assert rows(connected_components(spark.createDataFrame(links, "a long, b long"))) == sorted(expected.items())
 
 
-def test_a_crowd_of_copies_takes_linear_work(spark):
-    n_tests = spark.sparkContext.accumulator(0)
-
-    def everything_matches(_):
-        def test(left, right):
-            n_tests.add(len(left))
-            return right >= 0
-
-        return test
-
-    members = spark.range(3000).selectExpr(
-        "0L AS group", "id AS doc_id", "1 AS weight", "0 AS centrality", "id AS payload"
-    )
-    components = tiles.connect_within_groups(members, everything_matches, block_weight=50)
-    assert rows(components.groupBy("component_id").count()) == [(0, 3000)]
-    assert n_tests.value < 3 * 3000
+def test_a_crowd_of_copies_and_pages_on_one_template_take_linear_work(spark, monkeypatch):
+    original, template = (" ".join(f"{name}{i}" for i in range(170)) for name in "ot")
+    crowd = [original, *(edited(original, seed, 1 if seed % 3 else 4) for seed in range(1500))]
+    pages = [f"{template} " + " ".join(f"page{seed}x{i}" for i in range(25)) for seed in range(1500)]
+    texts = [*crowd, *pages, *(page + " revised" for page in pages[:300])]
+    rows_in_tiles, link_tiles = [], tiles.link_tiles
+
+    def counted(members, matcher):
+        rows_in_tiles.append(members.count())
+        return link_tiles(members, matcher)
+
+    monkeypatch.setattr(tiles, "link_tiles", counted)
+    labels = dict(rows(near_duplicates(documents(spark, texts), 0.85, block_size=20), "doc_id", "component_id"))
+    assert all(labels[1 + seed] == 0 for seed in range(1500) if seed % 3)
+    assert [labels[i] for i in range(1501, len(texts))] == [*range(1501, 3001), *range(1501, 1801)]
+    assert sum(rows_in_tiles) < 3 * len(texts)
