@@ -54,12 +54,12 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
 
     With a longer one, the join falls to adaptive execution's skew handling.
     """
-    return _checked(keys)[0]
+    return counted_keys(keys)[0]
 
 
 def set_apart(rows: DataFrame, keys: DataFrame, on: list[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows that don't match `keys`, and those that do, or None if there are no keys."""
-    listed, n_keys = _checked(keys)
+    listed, n_keys = counted_keys(keys)
     if n_keys == 0:
         return rows, None
     return rows.join(listed, on, "left_anti"), rows.join(listed, on, "left_semi")
@@ -69,7 +69,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _checked(keys: DataFrame) -> tuple[DataFrame, int]:
+def counted_keys(keys: DataFrame) -> tuple[DataFrame, int]:
+    """The result of `broadcast_if_few`, and its number of rows."""
     stored = checkpoint(keys)
     n_keys = stored.count()
     return F.broadcast(stored) if n_keys <= BROADCAST_ROWS else stored, n_keys
