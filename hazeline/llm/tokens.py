@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -87,33 +88,40 @@ class Encoder:
         return lists_of(ids, np.searchsorted(offsets_of(self.token_bytes[ids]), offsets))
 
     def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [
-            encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        ]
+        encodings = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        ids = [encoding.ids for encoding in encodings]
         return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of([len(row) for row in ids])
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """For each offset up to the end: is it a space after a visible ASCII character or one of U+00C0 to U+07FF?"""
+    """For each offset up to the end, whether byte-level BPE is sure to start a token there.
+
+    That is so at ASCII white space after a visible character, and at a comma or full stop after an ASCII
+    letter. A longer character counts as visible if no white space starts with the same byte.
+    """
     ends_visible = (data > 0x20) & (data < 0x7F)
     ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    ends_visible[2:] |= (data[:-2] == 0xE0) | ((data[:-2] >= 0xE4) & (data[:-2] <= 0xEF))
+    lowered, after = data[:-1] | 0x20, data[1:]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ends_visible[:-1] & (data[1:] == 0x20)
+    is_cut[1:-1] = ends_visible[:-1] & ((after == 0x20) | ((after >= 0x09) & (after <= 0x0D)))
+    is_cut[1:-1] |= (lowered >= ord("a")) & (lowered <= ord("z")) & ((after == ord(",")) | (after == ord(".")))
     return is_cut
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         not definition.get("normalizer")
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(
-            definition["model"].get(key) for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
-        )
-        and all(
-            token["content"].isascii() and " " not in token["content"] and not (token["lstrip"] or token["rstrip"])
-            for token in definition.get("added_tokens", [])
-        )
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(map(_stays_in_one_chunk, definition.get("added_tokens", [])))
+    )
+
+
+def _stays_in_one_chunk(token: dict) -> bool:
+    return not (
+        token["lstrip"] or token["rstrip"] or token["single_word"] or re.search("[^!-~]|[,.]", token["content"])
     )

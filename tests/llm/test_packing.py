@@ -18,27 +18,7 @@ from hazeline.llm.tokens import DEFAULT_TOKENIZER, Encoder
 from tests.comparing import rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
-FRAGMENTS = [
-    " ",
-    "  ",
-    "\n",
-    "\t",
-    "a",
-    "the",
-    "'s",
-    "'",
-    "é",
-    "ß",
-    "да",
-    "字",
-    "12",
-    ".",
-    "\u00a0",
-    "\u2003",
-    "\x85",
-    "😀",
-    "<|endoftext|>",
-]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\u00a0\u1680\u2003\u3000aZ'éß字한ก。.,😀", "  ", "the", "'s", "да", "12", "<|endoftext|>"]
 
 
 def definition(name=DEFAULT_TOKENIZER):
