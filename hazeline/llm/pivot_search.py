@@ -1,16 +1,17 @@
 """Exact top-k search by inner product over a pivot-distance index (after Jagadish et al., 2005).
 
-Each vector is keyed by its nearest pivot and its distance from it. Runs of that order form *pages*, and
-shorter runs within a page form *annuli*. The triangle inequality bounds what any vector of an annulus can
-score. A search first reads a page near each query, which gives a floor for its k-th score. Blocks of
-queries then visit only the pages that can reach their floors, expand the annuli there from the most
-promising on, and stop for each query once the bounds fall below its floor.
+Each vector is keyed by its nearest pivot and its distance from it. Runs of that order form *pages*, each one
+task's work, and shorter runs within a page form *annuli*. The triangle inequality bounds what any vector of
+an annulus can score. A search first reads the vectors around each query's own key, which gives a floor for
+its k-th score. Blocks of queries then travel only to the pages that can reach their floors, expand the annuli
+there from the nearest outwards, and pass over every annulus whose bound is below a query's floor.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,26 +21,27 @@ from pyspark.sql import functions as F
 
 from hazeline.execution import checkpoint
 from hazeline.llm.batches import Columns, map_partitions, run_offsets
+from hazeline.operators.joins import broadcast_if_few
 
 NO_FLOOR = np.iinfo(np.int64).min
 # Below these squared lengths, inner products fit a long, and are exact even in doubles.
 MAX_SQUARED_NORM, EXACT_IN_DOUBLES = 2.0**62, 2.0**52
 # Bounds are widened by this share of their largest term, which is far more than rounding takes away.
 SLACK = 1e-6
-BLOCK_QUERIES, ANNULUS_VECTORS = 1024, 256
+BLOCK_QUERIES, ANNULUS_VECTORS, RUN_VECTORS = 1024, 256, 4096
 SAMPLE_PER_PIVOT, REFINEMENTS = 32, 5
 EXTENT = ("inner", "outer", "max_norm")
 
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The pivots, and the stored pages: `page_id`, `pivot`, their `EXTENT`, and `vectors`.
+    """The pivots, and the stored `runs` of keys: `run_id`, `pivot`, `page`, their `EXTENT`, and `vectors`.
 
     `vectors` holds 64-bit integers: for each vector, by rising distance, its id and then its components.
     """
 
     pivots: np.ndarray
-    pages: DataFrame
+    runs: DataFrame
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -54,7 +56,7 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
 
 
-def build_index(vectors: DataFrame, n_pivots: int = 64, page_vectors: int = 4096) -> PivotIndex:
+def build_index(vectors: DataFrame, n_pivots: int = 64, page_bytes: int = 32 << 20) -> PivotIndex:
     """Index every row that `quantize` gives. Shorter vectors are filled up with zeros.
 
     The pivots are k-means centres of `SAMPLE_PER_PIVOT` vectors each. They decide the speed of a search,
@@ -66,14 +68,18 @@ def build_index(vectors: DataFrame, n_pivots: int = 64, page_vectors: int = 4096
     pivots = _choose_pivots(_matrix(sample["vector"].combine_chunks(), width), n_pivots)
     shared = vectors.sparkSession.sparkContext.broadcast(pivots)
 
-    def paginate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for pivot, distances, rows in _runs(batches, width, page_vectors):
+    page_vectors = max(page_bytes // (8 * (width + 1)), 1)
+    run_vectors = min(page_vectors, RUN_VECTORS)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for pivot, distances, rows in _runs(batches, width, run_vectors):
             extent = ([distances[0]], [distances[-1]], [_norms(rows[:, 1:]).max()])
             yield {"pivot": [pivot], **dict(zip(EXTENT, extent)), "vectors": [rows.tobytes()]}
 
     schema = "pivot int, inner double, outer double, max_norm double, vectors binary"
-    pages = map_partitions(_in_key_order(stored, shared), paginate, schema)
-    return PivotIndex(pivots, checkpoint(pages.withColumn("page_id", F.monotonically_increasing_id())))
+    runs = map_partitions(_in_key_order(stored, shared), pack, schema)
+    numbered = checkpoint(runs.withColumn("run_id", F.monotonically_increasing_id()))
+    return PivotIndex(pivots, numbered.selectExpr("*", f"run_id div {page_vectors // run_vectors} AS page"))
 
 
 def search(index: PivotIndex, queries: DataFrame, k: int) -> DataFrame:
@@ -84,32 +90,23 @@ def search(index: PivotIndex, queries: DataFrame, k: int) -> DataFrame:
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    context, width = queries.sparkSession.sparkContext, index.pivots.shape[1]
-    pivots = context.broadcast(index.pivots)
-    extents = checkpoint(index.pages.drop("vectors"))
-    pages = index.pages.select("page_id", "pivot", "vectors")
-    reach = np.array(extents.groupBy("pivot").agg(F.min("inner"), F.max("outer"), F.max("max_norm")).collect())
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for pivot, distances, rows in _runs(batches, width, BLOCK_QUERIES):
-            yield {"pivot": [pivot], "distance": [np.median(distances)], "queries": [rows.tobytes()]}
-
-    blocks = map_partitions(_in_key_order(queries, pivots), gather, "pivot int, distance double, queries binary")
-    blocks = checkpoint(blocks.withColumn("block_id", F.monotonically_increasing_id()))
-    nearest_page = F.expr("min_by(page_id, abs(distance - (inner + outer) / 2)) AS page_id")
-    homes = blocks.drop("queries").join(extents, "pivot").groupBy("block_id").agg(nearest_page)
-    at_home = blocks.select("block_id", "queries").join(homes, "block_id", "left").join(pages, "page_id", "left")
-
-    plan = partial(_plan_visits, pivots=pivots, reach=reach, k=k)
-    requests = map_partitions(at_home, plan, "pivot int, least double, most double, queries binary, floors binary")
-    visits = (
-        requests.join(extents, "pivot")
-        .where("outer >= least AND inner <= most")
-        .select("page_id", "queries", "floors")
-    )
-    found = map_partitions(
-        visits.join(pages, "page_id"), partial(_visit, pivots=pivots, k=k), "query_id long, vec_id long, score long"
+    pivots = queries.sparkSession.sparkContext.broadcast(index.pivots)
+    extent = (F.min("inner").alias("inner"), F.max("outer").alias("outer"), F.max("max_norm").alias("max_norm"))
+    extents = checkpoint(index.runs.drop("vectors"))
+    plan = partial(_plan_visits, pivots=pivots, reach=np.array(extents.groupBy("pivot").agg(*extent).collect()), k=k)
+    schema = "pivot int, least double, most double, queries binary, floors binary"
+    requests = map_partitions(_with_nearest_run(queries, pivots, index.runs, extents), plan, schema)
+
+    pages = broadcast_if_few(extents.groupBy("pivot", "page").agg(*extent))
+    visits = requests.join(pages, "pivot").where("outer >= least AND inner <= most")
+    # A page's runs sort before its visitors, so it is loaded once and they stream past it.
+    meetings = (
+        index.runs.select("pivot", "page", "run_id", "vectors")
+        .unionByName(visits.select("pivot", "page", "queries", "floors"), allowMissingColumns=True)
+        .repartition("pivot", "page")
+        .sortWithinPartitions("pivot", "page", F.asc_nulls_last("run_id"))
     )
+    found = map_partitions(meetings, partial(_visit, pivots=pivots, k=k), "query_id long, vec_id long, score long")
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
 
@@ -163,6 +160,21 @@ def scan_page(
     return hits, floors, n_products
 
 
+def _with_nearest_run(queries: DataFrame, pivots: Broadcast, runs: DataFrame, extents: DataFrame) -> DataFrame:
+    """Blocks of queries with neighbouring keys, each with the run of the index that is nearest to them, if any."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for pivot, distances, rows in _runs(batches, pivots.value.shape[1], BLOCK_QUERIES):
+            yield {"pivot": [pivot], "distance": [np.median(distances)], "queries": [rows.tobytes()]}
+
+    blocks = map_partitions(_in_key_order(queries, pivots), gather, "pivot int, distance double, queries binary")
+    blocks = checkpoint(blocks.withColumn("block_id", F.monotonically_increasing_id()))
+    nearest = F.expr("min_by(run_id, abs(distance - (inner + outer) / 2)) AS run_id")
+    homes = blocks.drop("queries").join(extents, "pivot").groupBy("block_id").agg(nearest)
+    homed = blocks.select("block_id", "queries").join(homes, "block_id", "left")
+    return homed.join(runs.select("run_id", "pivot", "vectors"), "run_id", "left")
+
+
 def _plan_visits(batches: Iterator[pa.RecordBatch], pivots: Broadcast, reach: np.ndarray, k: int) -> Iterator[Columns]:
     """Ask each pivot for the span of distances in which some query of a block may still find something."""
     for queries, floors in _with_floors(batches, pivots.value, k):
@@ -182,7 +194,7 @@ def _plan_visits(batches: Iterator[pa.RecordBatch], pivots: Broadcast, reach: np
 def _with_floors(
     batches: Iterator[pa.RecordBatch], pivots: np.ndarray, k: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Scan each block's home page, and merge small blocks so that each visit to a page serves many queries."""
+    """Scan each block's nearest run, and merge small blocks so that each visit to a page serves many queries."""
     waiting = []
     for row in _records(batches):
         queries = _unpacked(row["queries"], pivots)
@@ -198,10 +210,15 @@ def _with_floors(
 
 
 def _visit(batches: Iterator[pa.RecordBatch], pivots: Broadcast, k: int) -> Iterator[Columns]:
-    for row in _records(batches):
-        page, queries = _unpacked(row["vectors"], pivots.value), _unpacked(row["queries"], pivots.value)
-        hits, _, _ = scan_page(page, pivots.value[row["pivot"]], queries, np.frombuffer(row["floors"], np.int64), k)
-        yield {"query_id": queries[hits[:, 0], 0], "vec_id": hits[:, 1], "score": hits[:, 2]}
+    for (pivot, _), rows in groupby(_records(batches), key=itemgetter("pivot", "page")):
+        page = b""
+        for row in rows:
+            if row["vectors"]:
+                page += row["vectors"]
+                continue
+            queries, floors = _unpacked(row["queries"], pivots.value), np.frombuffer(row["floors"], np.int64)
+            hits, _, _ = scan_page(_unpacked(page, pivots.value), pivots.value[pivot], queries, floors, k)
+            yield {"query_id": queries[hits[:, 0], 0], "vec_id": hits[:, 1], "score": hits[:, 2]}
 
 
 def _in_key_order(vectors: DataFrame, pivots: Broadcast) -> DataFrame:

@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from hazeline.llm import pivot_search
 from hazeline.llm.pivot_search import NO_FLOOR, build_index, promising_radii, quantize, scan_page, search
 from hazeline.llm.queries import nearest_vectors, read_corpus_table
 from tests.comparing import rows
@@ -32,8 +33,9 @@ def test_the_sample_matches_brute_force(spark, sample_dir):
     assert rows(nearest_vectors(spark, sample_dir)) == brute_force(embeddings, 50, 5)
 
 
-@pytest.mark.parametrize("page_vectors", [7, 4096])
-def test_clusters_lengths_and_a_crowd_of_ties(spark, page_vectors):
+@pytest.mark.parametrize("page_bytes", [300, 4000, 1 << 20])
+def test_clusters_lengths_and_a_crowd_of_ties(spark, monkeypatch, page_bytes):
+    monkeypatch.setattr(pivot_search, "RUN_VECTORS", 30)
     rng = np.random.default_rng(1)
     points = rng.normal(size=(6, 4))[rng.integers(6, size=900)] * rng.uniform(0.2, 2, (900, 1)) + rng.normal(
         0, 0.05, (900, 4)
@@ -41,7 +43,7 @@ def test_clusters_lengths_and_a_crowd_of_ties(spark, page_vectors):
     points[::3] = 3 * points[0]
     points[10] = 0
     embeddings = list(enumerate(points.tolist(), -100))
-    assert searched(spark, embeddings, 10, 5, n_pivots=8, page_vectors=page_vectors) == brute_force(embeddings, 10, 5)
+    assert searched(spark, embeddings, 10, 5, n_pivots=8, page_bytes=page_bytes) == brute_force(embeddings, 10, 5)
 
 
 def test_odd_vectors_and_fewer_candidates_than_asked_for(spark):
