@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from hazeline.llm.batches import Columns, map_partitions, text_slices
 from hazeline.llm.chat_template import ASSISTANT, BRACKETS, SYSTEM, WINDOW_START, parse_turns, render_turn, unescape
 from hazeline.llm.tokens import encoder_for, share_tokenizer
+from hazeline.operators.joins import set_apart
 
+SEGMENT_TURNS = 4096
 LAST_TURN = 2**63 - 1
 ROWS_PER_BATCH = 256
 WINDOW = """conv_id long, segment long, window_no long, text string, n_tokens long, over_budget boolean,
@@ -51,7 +53,7 @@ class Turn(NamedTuple):
 
 
 def format_chats(
-    turns: DataFrame, budget: Budget = Budget(), segment_turns: int = 4096, tokenizer_path: str | None = None
+    turns: DataFrame, budget: Budget = Budget(), segment_turns: int = SEGMENT_TURNS, tokenizer_path: str | None = None
 ) -> DataFrame:
     """Turn rows (`conv_id`, `turn`, `role`, `text`) into windows, in order of `segment` and `window_no`.
 
@@ -63,40 +65,45 @@ def format_chats(
     A null role or text is empty, a null turn number comes last, and null ids form one conversation. Rows
     with equal turn numbers all count, in order of role and text. Other columns are ignored.
     """
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(LAST_TURN))
-    rows = turns.select(F.col("conv_id").cast("long"), number.alias("turn"), "role", "text").selectExpr(
-        "*", f"greatest(turn div {segment_turns}, 0) AS segment", "false AS is_context"
-    )
+    rows = _in_segments(turns, segment_turns)
+    if (later := _later_segments(rows)).count():
+        rows = rows.unionByName(_system_turns_for(later, rows))
     in_order = (
-        rows.unionByName(_system_turns_for_later_segments(rows))
-        .repartition("conv_id", "segment")
+        rows.repartition("conv_id", "segment")
         .sortWithinPartitions("conv_id", "segment", "turn", "role", "text")
         .select("conv_id", "segment", "is_context", "role", render_turn(F.col("role"), F.col("text")).alias("text"))
     )
     tokenizer = share_tokenizer(turns.sparkSession, tokenizer_path)
-    return map_partitions(
-        in_order, partial(_format, tokenizer=tokenizer, budget=budget, most_turns=segment_turns), WINDOW
-    )
+    format_segments = partial(_format, tokenizer=tokenizer, budget=budget, most_turns=segment_turns)
+    return map_partitions(in_order, format_segments, WINDOW)
 
 
-def digest_chats(windows: DataFrame) -> DataFrame:
+def round_trip(turns: DataFrame, budget: Budget = Budget(), segment_turns: int = SEGMENT_TURNS) -> DataFrame:
+    """Format the conversations and digest their windows. Only those of several segments are shuffled again."""
+    # As a struct, a null id matches itself.
+    key = F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("key")
+    long_ones = _later_segments(_in_segments(turns, segment_turns)).select(key)
+    short, long = set_apart(turns.select("conv_id", "turn", "role", "text", key), long_ones, ["key"])
+    digests = digest_chats(format_chats(short, budget, segment_turns), in_order=True)
+    return digests if long is None else digests.union(digest_chats(format_chats(long, budget, segment_turns)))
+
+
+def digest_chats(windows: DataFrame, in_order: bool = False) -> DataFrame:
     """Read each conversation back from its windows' texts and masks, to prove that nothing was lost or doubled.
 
     Returns `n_turns` and `turns_sha256` (over role, newline, text, newline of each turn), `loss_chars` and
     `loss_sha256` (over the unescaped text under the mask), `formatted_chars` and `n_windows`. A hash can't be
-    split between tasks, so a conversation's windows stream through one, a batch at a time.
+    split between tasks, so a conversation's windows stream through one, a batch at a time. `in_order` says that
+    they lie together and in order already, as `format_chats` leaves those of one segment.
     """
     text = F.col("text")
     new_turns = F.filter(parse_turns(text), lambda _, place: place >= F.col("n_context_turns"))
     lines = F.transform(new_turns, lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
     targets = F.transform("loss_spans", lambda span: unescape(F.substring(text, span.start + 1, span.length)))
-    parsed = (
-        windows.repartition("conv_id")
-        .sortWithinPartitions("conv_id", "segment", "window_no")
-        .select(
-            "conv_id", lines.alias("lines"), F.array_join(targets, "").alias("loss"), F.length(text).alias("n_chars")
-        )
-    )
+    if not in_order:
+        windows = windows.repartition("conv_id").sortWithinPartitions("conv_id", "segment", "window_no")
+    loss = F.array_join(targets, "")
+    parsed = windows.select("conv_id", lines.alias("lines"), loss.alias("loss"), F.length(text).alias("n_chars"))
     return map_partitions(parsed, lambda batches: _in_batches(_digests(batches)), DIGEST)
 
 
@@ -116,16 +123,22 @@ def choose_span(
     return first, end
 
 
-def _system_turns_for_later_segments(rows: DataFrame) -> DataFrame:
+def _in_segments(turns: DataFrame, segment_turns: int) -> DataFrame:
+    number = F.coalesce(F.col("turn").cast("long"), F.lit(LAST_TURN))
+    rows = turns.select(F.col("conv_id").cast("long"), number.alias("turn"), "role", "text")
+    return rows.selectExpr("*", f"greatest(turn div {segment_turns}, 0) AS segment", "false AS is_context")
+
+
+def _later_segments(rows: DataFrame) -> DataFrame:
+    return rows.where("segment > 0").select("conv_id", "segment").distinct()
+
+
+def _system_turns_for(segments: DataFrame, rows: DataFrame) -> DataFrame:
     """A copy of each conversation's first system turn for every segment after its own."""
-    later = rows.where("segment > 0").selectExpr("conv_id AS later_id", "segment AS later_segment").distinct()
-    firsts = (
-        rows.where(F.col("role") == SYSTEM)
-        .groupBy("conv_id")
-        .agg(F.expr("min(struct(segment, turn, role, text)) AS row"))
-    )
-    return later.join(firsts, F.expr("later_id <=> conv_id AND later_segment > row.segment")).selectExpr(
-        "conv_id", "row.turn", "row.role", "row.text", "later_segment AS segment", "true AS is_context"
+    first = F.min(F.struct("segment", "turn", "role", "text")).alias("row")
+    firsts = rows.where(F.col("role") == SYSTEM).groupBy(F.col("conv_id").alias("own_id")).agg(first)
+    return segments.join(firsts, F.expr("conv_id <=> own_id AND segment > row.segment")).selectExpr(
+        "conv_id", "row.turn", "row.role", "row.text", "segment", "true AS is_context"
     )
 
 

@@ -6,7 +6,6 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.llm.chat import digest_chats, format_chats
 from hazeline.llm.language_id import fit_languages, identify_languages
 from hazeline.llm.lm_scoring import fit_language_model, score_documents
 from hazeline.llm.mixing import Source, mix_sources
@@ -93,11 +92,6 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("doc_id", held_out.alias("held_out"), *predictions.columns[1:])
 
 
-def chat_round_trip(turns: DataFrame) -> DataFrame:
-    """Each conversation's digests, as read back from its formatted windows."""
-    return digest_chats(format_chats(turns))
-
-
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """The packed pieces with a checksum in place of their ids, which keeps the tokens out of the shuffle."""
     return pack_pieces(cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

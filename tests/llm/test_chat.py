@@ -5,9 +5,9 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from hazeline.llm.chat import Budget, choose_span, digest_chats, format_chats
+from hazeline.llm.chat import Budget, choose_span, digest_chats, format_chats, round_trip
 from hazeline.llm.chat_template import MARKERS, escape, unescape
-from hazeline.llm.queries import chat_round_trip, read_corpus_table
+from hazeline.llm.queries import read_corpus_table
 from tests.comparing import rows
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
 
@@ -46,7 +46,7 @@ def test_escaping_hides_every_marker_and_is_undone(spark):
 
 def test_the_sample_reads_back(spark, sample_dir):
     turns = read_corpus_table(spark, sample_dir, "conversations")
-    assert rows(chat_round_trip(turns), *DIGESTS) == list(
+    assert rows(round_trip(turns), *DIGESTS) == list(
         expected_digests(rows(turns, "conv_id", "turn", "role", "text"))
     )
 
@@ -68,6 +68,8 @@ def test_odd_conversations_read_back(spark):
         with_clashing_columns(shuffled, "segment", "is_context", "n_tokens"), Budget(60, 2, 20), segment_turns=16
     )
     assert rows(digest_chats(windows), *DIGESTS) == list(expected_digests(turns))
+    assert rows(round_trip(shuffled, segment_turns=256), *DIGESTS) == list(expected_digests(turns))
+    assert rows(round_trip(shuffled, segment_turns=16), *DIGESTS) == list(expected_digests(turns))
 
 
 @pytest.mark.parametrize("segment_turns", [20, 4096])
@@ -101,4 +103,4 @@ def test_an_overlong_turn_is_flagged_and_not_cut(spark):
 
 
 def test_an_empty_table(spark):
-    assert rows(chat_round_trip(spark.createDataFrame([], SCHEMA))) == []
+    assert rows(round_trip(spark.createDataFrame([], SCHEMA))) == []
