@@ -31,13 +31,13 @@ def publish_warehouse(
     newest = checkpoint(log_loading.newest_logs(saved_logs(tables, log_dir)))
     errors = checkpoint(log_loading.refusals(newest, log_rules.all_findings(newest, tables.study)))
     accepted = log_loading.accepted_logs(newest, errors)
-    survey = checkpoint(warehouse.surveyed_readings(accepted, tables.readings, tables.registry))
-    contents = warehouse.warehouse_tables(accepted, survey, tables.readings, tables.registry)
-    if breach := warehouse.breaches(contents, survey).orderBy("table", "description").first():
+    census = checkpoint(warehouse.reading_census(accepted, tables.readings, tables.registry))
+    contents = warehouse.warehouse_tables(accepted, census, tables.readings, tables.registry)
+    if breach := warehouse.breaches(contents, census).orderBy("table", "description").first():
         raise DataError(f"{breach.table} breaks its constraints, first at {breach.description}")
 
     out = OutputFolder(spark, out_dir, apart_from=data_dir)
-    strays = warehouse.unknown_stations(survey)
+    strays = warehouse.unknown_stations(census)
     stored, _ = concurrently(
         spark,
         lambda: out.write_tables(contents, partition_by={"station_days": ["file_year"]}),

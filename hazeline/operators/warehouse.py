@@ -24,7 +24,7 @@ CONSTRAINTS = {
 }
 
 
-def surveyed_readings(logs: DataFrame, readings: DataFrame, registry: DataFrame) -> DataFrame:
+def reading_census(logs: DataFrame, readings: DataFrame, registry: DataFrame) -> DataFrame:
     """All that admitting and checking the readings needs, from one scan: the `day_blocks` of the logs' cities.
 
     `registered` is true or null, and `incomplete` marks rows that lack a required value.
@@ -34,17 +34,17 @@ def surveyed_readings(logs: DataFrame, readings: DataFrame, registry: DataFrame)
     return with_match(join_on_city(blocks, logs.select("city")), registry, ["station_id"], "registered")
 
 
-def unknown_stations(survey: DataFrame) -> DataFrame:
+def unknown_stations(census: DataFrame) -> DataFrame:
     """The stations whose readings are left out."""
-    return survey.where("registered IS NULL").groupBy("station_id", "city").agg(F.sum("n_rows").alias("n_rows"))
+    return census.where("registered IS NULL").groupBy("station_id", "city").agg(F.sum("n_rows").alias("n_rows"))
 
 
 def warehouse_tables(
-    logs: DataFrame, survey: DataFrame, readings: DataFrame, registry: DataFrame
+    logs: DataFrame, census: DataFrame, readings: DataFrame, registry: DataFrame
 ) -> dict[str, DataFrame]:
     """The typed stations, readings and events of the cities whose accepted `logs` are given."""
     # Readings are admitted station by station; a join on the city alone would be badly skewed.
-    admitted = broadcast_if_few(roster(survey.where("registered")))
+    admitted = broadcast_if_few(roster(census.where("registered")))
     tables = {
         "station_dimension": station_dimension(for_each_station(logs.select("city"), registry)),
         "station_days": readings.join(admitted, ["station_id", "city"], "left_semi"),
@@ -53,12 +53,12 @@ def warehouse_tables(
     return {name: _blanks_as_null(name, table) for name, table in tables.items()}
 
 
-def breaches(tables: Mapping[str, DataFrame], survey: DataFrame) -> DataFrame:
+def breaches(tables: Mapping[str, DataFrame], census: DataFrame) -> DataFrame:
     """Every key value, or station of the readings, that breaks `CONSTRAINTS`, as `table` and a description."""
     found = {
         name: constraint_breaches(tables[name], *CONSTRAINTS[name]) for name in ("station_dimension", "stage_events")
     }
-    admitted = survey.where("registered")
+    admitted = census.where("registered")
     found["station_days"] = blocks_with_repeats(admitted).selectExpr("station_id", "'repeated' AS fault").union(
         admitted.where("incomplete").selectExpr("station_id", "'incomplete'")
     )
