@@ -3,24 +3,25 @@
 One histogram is over classes of characters. The other is over the language's commonest words, with one
 more bin for all others. Each is held against the language's reference by Jensen-Shannon distance. A short
 text is far from any reference by chance, so the limit widens by the expected sampling noise, and a
-histogram of too few items is not judged at all. Judging is a single projection, with no shuffle.
+histogram of too few items is not judged at all. No text is shuffled.
 """
 
 import json
 import math
-from collections.abc import Callable, Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, replace
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.errors import DataError
+from hazeline.execution import checkpoint
+from hazeline.functions.columns import or_zero
+from hazeline.llm.text_measures import COUNTS, N_CLASSES, PLAIN_LETTERS, array_sum, let, measure_texts, step, with_words
 
-WINDOW_WORDS = 8
-SYMBOLS = "#*$%&|<>"
-# Beside these two come the classes below, and last everything else.
-PLAIN_LETTERS, WHITE_SPACE = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}", r"\x20\x09-\x0D"
-RARER_CLASSES = {"capitals": r"\p{Lu}\p{Lt}", "digits": r"\p{N}", "punctuation": r""".,;:'"()\p{Pd}\p{Pi}\p{Pf}、。，"""}
+COMMON_WORDS = 20
+MAX_LANGUAGES = 1000
 REFERENCE_TYPE = "struct<lang: string, class_shares: array<double>, words: array<string>, word_shares: array<double>>"
 
 
@@ -46,85 +47,48 @@ class Limits:
     noise_factor: float = 1.5
 
 
-def fit_references(docs: DataFrame, n_common_words: int = 20, max_languages: int = 1000) -> dict[str, Reference]:
-    """Learn each `lang`'s reference from all its texts. Rows with a null language or no text teach nothing.
+def fit_references(docs: DataFrame) -> dict[str, Reference]:
+    """Learn each `lang`'s reference from all its texts. Rows with a null language or no words teach nothing.
 
     Class shares are medians over documents, which junk doesn't shift. Common words consist of lower-case
-    letters; ties go to the first by code point. More than `max_languages` languages are an error.
+    letters; ties go to the first by code point. More than `MAX_LANGUAGES` languages are an error.
     """
-    labelled = docs.select("lang", "text").where("lang IS NOT NULL AND text != ''")
-    counted = _with_class_counts(_with_words(labelled))
-    per_mille = (F.round(1000 * F.col("class_counts")[i] / F.col("n_chars")) for i in range(len(RARER_CLASSES) + 3))
-    medians = counted.groupBy("lang").agg(F.array(*map(F.median, per_mille))).take(max_languages + 1)
-    if len(medians) > max_languages:
-        raise DataError(f"lang has more than {max_languages} distinct values")
+    references = _word_references(docs)
+    return _with_class_shares(references, _measure(docs, references))
 
-    # The empty word, which no text has, carries the language's total through the same aggregate.
-    entries = _with_words(labelled).select("lang", "n_words", F.explode(F.array_append("words", "")).alias("word"))
-    counts = entries.groupBy("lang", "word").agg(F.expr("sum(if(word = '', n_words, 1)) AS n"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    # Naming `n` keeps the pattern above the aggregate, where each word is tested once.
-    ranked = counts.where(
-        F.when(F.col("n") > 0, F.col("word").rlike(rf"\A[{PLAIN_LETTERS}]*\z"))
-    ).withColumn("place", place)
-    commonest = sorted(ranked.where(F.col("place") <= n_common_words + 1).collect(), key=lambda row: row.place)
-
-    references = {}
-    for lang, shares in sorted(medians):
-        if own := [row for row in commonest if row.lang == lang]:
-            total, *common = own
-            word_counts = [*(row.n for row in common), total.n - sum(row.n for row in common)]
-            references[lang] = Reference(_normalised(shares), [row.word for row in common], _normalised(word_counts))
-    return references
 
+def judge_quality(
+    docs: DataFrame, references: Mapping[str, Reference] | None = None, limits: Limits = Limits()
+) -> DataFrame:
+    """Judge each row (`doc_id`, `lang`, `text`) on its whole text, by default against references from `docs` itself.
 
-def judge_quality(docs: DataFrame, references: Mapping[str, Reference], limits: Limits = Limits()) -> DataFrame:
-    """Measure and judge each row (`doc_id`, `lang`, `text`) on its whole text.
-
-    Returns `doc_id`, `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` (lines with a word that equal an
-    earlier line), `n_repeat_words` (words in eight-word windows that occur more than once), `base_failed`
-    (too short or too repetitive), `kept`, and the two distances, from 0 to 1.
+    Returns `doc_id`, the counts of `measure_texts`, `base_failed` (too short or too repetitive), `kept`, and
+    the two distances, from 0 to 1.
 
     A row whose language is null or has no reference is held against the nearest one. Without any
     reference the distances are null and only the base rules apply. A null text has no words and fails.
     Ids may repeat or be null, and other columns are ignored.
     """
-    vocabulary = sorted({word for reference in references.values() for word in reference.words})
-    as_json = json.dumps([{"lang": lang, **asdict(reference)} for lang, reference in references.items()])
-    known = F.from_json(F.lit(as_json), f"array<{REFERENCE_TYPE}>")
-    candidates = F.when(
-        F.array_contains(known["lang"], F.col("lang")), F.filter(known, lambda one: one.lang == F.col("lang"))
-    )
-
-    rows = _with_class_counts(_with_words(docs.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text"))))
-    rows = _computed(
-        rows,
-        common=F.filter("words", lambda word: word.isin(vocabulary)),
-        lines=F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\v\f\r")) != ""),
-        n_repeat_words=_repeated_words(F.col("words")),
-    )
-    rows = _computed(rows, nearest=F.array_min(F.transform(candidates.otherwise(known), _divergences)))
-
-    n_words, nearest = F.col("n_words"), F.col("nearest")
-    base_failed = (n_words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words)
+    if references is None:
+        references = _word_references(docs)
+        measured = checkpoint(_measure(docs, references))
+        references = _with_class_shares(references, measured)
+    else:
+        measured = _measure(docs, references)
 
     def is_far(divergence: Column, n_bins: Column, n_items: Column, min_items: int, max_distance: float) -> Column:
         noise = F.try_divide(n_bins - 1, 8 * math.log(2) * n_items)
         return (n_items >= min_items) & (divergence > max_distance**2 + limits.noise_factor * noise)
 
-    odd_classes = is_far(
-        nearest.classes, F.size("class_counts"), F.col("n_chars"), limits.min_chars_to_judge, limits.max_class_distance
-    )
+    n_words, n_chars, nearest = F.col("n_words"), array_sum(F.col("class_counts")), F.col("nearest")
+    base_failed = (n_words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words)
+    odd_chars = is_far(nearest.classes, F.lit(N_CLASSES), n_chars, limits.min_chars_to_judge, limits.max_class_distance)
     odd_words = is_far(nearest.words, nearest.n_word_bins, n_words, limits.min_words_to_judge, limits.max_word_distance)
-    return rows.select(
+    return step(measured, nearest=F.array_min(F.transform(_candidates(references), _divergences))).select(
         "doc_id",
-        "n_words",
-        "word_chars",
-        _count_of(SYMBOLS).cast("long").alias("n_symbols"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        "n_repeat_words",
+        *COUNTS,
         base_failed.alias("base_failed"),
-        (~base_failed & ~F.coalesce(odd_classes | odd_words, F.lit(False))).alias("kept"),
+        (~base_failed & ~F.coalesce(odd_chars | odd_words, F.lit(False))).alias("kept"),
         F.sqrt(nearest.classes).alias("class_distance"),
         F.sqrt(nearest.words).alias("word_distance"),
     )
@@ -137,83 +101,63 @@ def jensen_shannon_divergence(counts: Column, total: Column, shares: Column) ->
         return F.when(own > 0, own * F.log2(2 * own / (own + other)) / 2).otherwise(0.0)
 
     terms = F.zip_with(F.transform(counts, lambda count: count / total), shares, lambda p, q: half(p, q) + half(q, p))
-    return F.when(total > 0, F.greatest(_sum(terms, F.lit(0.0)), F.lit(0.0)))
+    return F.when(total > 0, F.greatest(array_sum(terms, 0.0), F.lit(0.0)))
 
 
-def _computed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns through a generator, so that each is computed once and never inlined into a lambda."""
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+def _word_references(docs: DataFrame) -> dict[str, Reference]:
+    """References that still lack their class shares."""
+    # The empty word, which no text has, carries the language's total through the same aggregate.
+    split = with_words(docs.select("lang", "text").dropna())
+    entries = split.select("lang", "n_words", F.explode(F.array_append("words", "")).alias("word"))
+    counts = entries.groupBy("lang", "word").agg(F.expr("sum(if(word = '', n_words, 1)) AS n"))
+    # Naming `n` keeps the pattern above the aggregate, where each word is tested once.
+    plain = counts.where(F.when(F.col("n") > 0, F.col("word").rlike(rf"\A[{PLAIN_LETTERS}]*\z")))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    ranked = plain.select("lang", place.alias("place"), "word", "n").where(F.col("place") <= COMMON_WORDS + 1)
+
+    references, rows = {}, sorted(ranked.limit(MAX_LANGUAGES * (COMMON_WORDS + 1) + 1).collect())
+    for lang, (total, *common) in groupby(rows, key=lambda row: row.lang):
+        word_counts = [*(row.n for row in common), total.n - sum(row.n for row in common)]
+        references[lang] = Reference([], [row.word for row in common], _normalised(word_counts))
+    if len(references) > MAX_LANGUAGES:
+        raise DataError(f"lang has more than {MAX_LANGUAGES} distinct values")
+    return references
 
 
-def _with_words(rows: DataFrame) -> DataFrame:
-    """Splitting at one plain character spares the text a regular expression."""
-    spaced = F.col("text")
-    for character in "\t\n\v\f\r":
-        spaced = F.replace(spaced, F.lit(character), F.lit(" "))
-    split = _computed(rows, parts=F.split(spaced, " "), n_chars=F.length("text").cast("long"))
-    return _computed(split, words=F.array_remove("parts", "")).withColumns(
-        {"n_words": F.size("words").cast("long"), "word_chars": F.col("n_chars") - F.size("parts") + 1}
-    )
+def _with_class_shares(references: Mapping[str, Reference], measured: DataFrame) -> dict[str, Reference]:
+    """Shares are rounded to a thousandth, so a median works from a thousand counts at most."""
+    counts = F.col("class_counts")
+    per_mille = (F.round(1000.0 * counts[place] / array_sum(counts)) for place in range(N_CLASSES))
+    worded = measured.where("lang IS NOT NULL AND n_words > 0")
+    medians = dict(worded.groupBy("lang").agg(F.array(*map(F.median, per_mille))).collect())
+    return {lang: replace(reference, class_shares=_normalised(medians[lang])) for lang, reference in references.items()}
 
 
-def _with_class_counts(rows: DataFrame) -> DataFrame:
-    """One pass strips the two large classes, and the others are counted in the little that is left."""
-    stripped = _computed(rows, rest=F.regexp_replace("text", f"[{WHITE_SPACE}{PLAIN_LETTERS}]+", ""))
-    counted = _computed(stripped, rarer=F.array(*map(_count_of, RARER_CLASSES.values())))
-    large = F.array(F.col("word_chars") - F.length("rest"), F.col("n_chars") - F.col("word_chars"))
-    return _computed(
-        counted, class_counts=F.concat(large, "rarer", F.array(F.length("rest") - _sum(F.col("rarer"), F.lit(0))))
-    )
+def _measure(docs: DataFrame, references: Mapping[str, Reference]) -> DataFrame:
+    vocabulary = sorted({word for reference in references.values() for word in reference.words})
+    return measure_texts(docs.select("doc_id", "lang", "text"), vocabulary)
 
 
-def _count_of(characters: str) -> Column:
-    return F.length(F.regexp_replace("rest", f"[^{characters}]+", ""))
+def _candidates(references: Mapping[str, Reference]) -> Column:
+    """The reference of the row's language, or else all of them."""
+    as_json = json.dumps([{"lang": lang, **asdict(reference)} for lang, reference in references.items()])
+    known = F.from_json(F.lit(as_json), f"array<{REFERENCE_TYPE}>")
+    own = F.filter(known, lambda reference: reference.lang == F.col("lang"))
+    return F.when(F.array_contains(known["lang"], F.col("lang")), own).otherwise(known)
 
 
 def _divergences(reference: Column) -> Column:
     """A struct that sorts the nearer reference first."""
-    common, n_words = F.col("common"), F.col("n_words")
-    counts = F.transform(reference.words, lambda word: F.size(common) - F.size(F.array_remove(common, word)))
-    with_others = _let(counts, lambda bins: F.concat(bins, F.array(n_words - _sum(bins, F.lit(0)))))
+    n_words, classes = F.col("n_words"), F.col("class_counts")
+    common = F.transform(reference.words, lambda word: or_zero(F.try_element_at("word_counts", word)))
+    with_others = let(common, lambda counts: F.concat(counts, F.array(n_words - array_sum(counts))))
     return F.struct(
         jensen_shannon_divergence(with_others, n_words, reference.word_shares).alias("words"),
-        jensen_shannon_divergence(F.col("class_counts"), F.col("n_chars"), reference.class_shares).alias("classes"),
+        jensen_shannon_divergence(classes, array_sum(classes), reference.class_shares).alias("classes"),
         F.size(reference.word_shares).alias("n_word_bins"),
     )
 
 
-def _repeated_words(words: Column) -> Column:
-    """The words under windows that occur twice or more. Windows are compared in full only if two hashes agree."""
-    n_windows = F.size(words) - WINDOW_WORDS + 1
-    starts = F.sequence(F.lit(1), n_windows)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, WINDOW_WORDS)))
-
-    def window(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", F.slice(words, start, WINDOW_WORDS)).alias("text"), start.alias("start"))
-
-    def repeated_starts(ordered: Column) -> Column:
-        twins = F.filter(
-            ordered, lambda one, i: (one.text == F.get(ordered, i - 1).text) | (one.text == F.get(ordered, i + 1).text)
-        )
-        return F.sort_array(twins["start"])
-
-    def covered(found: Column) -> Column:
-        return _sum(
-            F.transform(found, lambda start, i: F.least(F.get(found, i + 1) - start, F.lit(WINDOW_WORDS))), F.lit(0)
-        )
-
-    exact = _let(_let(F.sort_array(F.transform(starts, window)), repeated_starts), covered)
-    return F.when(n_windows < 2, 0).when(F.size(F.array_distinct(hashes)) == n_windows, 0).otherwise(exact).cast("long")
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    return F.transform(F.array(value), body)[0]
-
-
-def _sum(values: Column, zero: Column) -> Column:
-    return F.aggregate(values, zero, lambda total, value: total + value)
-
-
 def _normalised(amounts: list[float]) -> list[float]:
     total = sum(amounts)
     return [amount / total if total else 1 / len(amounts) for amount in amounts]

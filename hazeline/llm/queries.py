@@ -13,7 +13,7 @@ from hazeline.llm.near_duplicates import near_duplicates
 from hazeline.llm.packing import cut_pieces, pack_pieces
 from hazeline.llm.pivot_search import build_index, quantize, search
 from hazeline.llm.pseudonyms import pseudonymize
-from hazeline.llm.quality import fit_references, judge_quality
+from hazeline.llm.quality import judge_quality
 from hazeline.llm.url_filter import ALLOW, BLOCK, host_word_rule, judge_urls, site_rule
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -69,8 +69,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures and verdict, against references learnt from the whole corpus."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    return judge_quality(docs, fit_references(docs))
+    return judge_quality(read_corpus_table(spark, data_dir, "documents"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,9 +104,11 @@ def test_empty_tables(spark, references):
 
 
 def test_the_sample_agrees_with_its_labels_in_the_jvm_alone(spark, sample_dir):
-    result = quality_verdicts(spark, sample_dir)
-    assert not re.search("Python|Arrow|Exchange", result._jdf.queryExecution().executedPlan().toString())
-    texts = rows(read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text")
+    result, docs = quality_verdicts(spark, sample_dir), read_corpus_table(spark, sample_dir, "documents")
+    against_stored = judge_quality(docs, fit_references(docs))
+    assert not re.search("Python|Arrow|Exchange", against_stored._jdf.queryExecution().executedPlan().toString())
+    assert rows(against_stored) == rows(result)
+    texts = rows(docs, "doc_id", "text")
     assert rows(result, *BASE) == [base_measures(*row) for row in texts]
     judged = rows(
         result.where("NOT base_failed").join(read_corpus_table(spark, sample_dir, "labels"), "doc_id"),
