@@ -16,18 +16,28 @@ Columns = Mapping[str, pa.Array | np.ndarray | Sequence]
 
 TEXT_BYTES = 3 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def map_partitions(
     frame: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
-    """`mapInArrow` for a function that yields plain columns by name."""
-    share_import_path(frame.sparkSession)
+    """`mapInArrow` for a function that yields plain columns by name.
+
+    Spark's own batches of 64 MB are copied several times outside the heap, so unless the session has chosen
+    a size, it is given `TEXT_BYTES`.
+    """
+    spark = frame.sparkSession
+    share_import_path(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, TEXT_BYTES)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batch for batch in batches if len(batch)):
             yield pa.record_batch([_as_array(columns[field.name], field.type) for field in fields], schema=fields)
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, struct)
 

@@ -1,13 +1,14 @@
 """Language identification: a text is in the language whose PPM model codes it in the fewest bits."""
 
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.errors import DataError
@@ -62,7 +63,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     The language is `und`, with score 0, if the text is null or has no letter, or if nothing was learnt.
     Ids may repeat or be null, and other columns are ignored.
     """
-    return _with_prediction(docs.select("doc_id", "text"), models)
+    return map_texts(docs.select("doc_id", "text"), _predictor(docs.sparkSession, models), PREDICTION)
 
 
 def keep_identified(
@@ -72,10 +73,14 @@ def keep_identified(
 
     Texts without letters go, as do those between two languages and those that no model compresses.
     """
-    judged = _with_prediction(docs.select(F.struct("*").alias("document"), "text"), models)
+    rest = F.struct("*").withField("text", F.lit("")).alias("document")
+    predict = _predictor(docs.sparkSession, models)
+    judged = map_texts(
+        docs.select(rest, "text"), lambda texts: {"text": texts, **predict(texts)}, f"text string, {PREDICTION}"
+    )
     is_clear = (F.col("score") >= min_score) & (F.col("bits_per_byte") <= max_bits_per_byte)
-    relabelled = F.col("document").withField("lang", F.col("lang_pred"))
-    return judged.where(is_clear).select(relabelled.alias("document")).select("document.*")
+    restored = F.col("document").withField("text", F.col("text")).withField("lang", F.col("lang_pred"))
+    return judged.where(is_clear).select(restored.alias("document")).select("document.*")
 
 
 def _last_strata(labelled: DataFrame, sample_bytes: int, max_languages: int) -> dict[str, int]:
@@ -92,9 +97,9 @@ def _last_strata(labelled: DataFrame, sample_bytes: int, max_languages: int) ->
     return last_strata
 
 
-def _with_prediction(rows: DataFrame, models: LanguageModels) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(models)
-    return map_texts(rows, lambda texts: _predict(texts, shared.value), PREDICTION, text_bytes=1 << 20)
+def _predictor(spark: SparkSession, models: LanguageModels) -> Callable[[pa.Array], Columns]:
+    shared = spark.sparkContext.broadcast(models)
+    return lambda texts: _predict(texts, shared.value)
 
 
 def _predict(texts: pa.Array, models: LanguageModels) -> Columns:
