@@ -67,7 +67,7 @@ def near_duplicates(
     lists = _shared_lists(signed.join(copies, "row_id", "left_semi"), most_members=2 * block_size)
     prefixes = checkpoint(_prefixes(lists.join(signed, "row_id"), needed, block_size))
 
-    candidates = _clusters(prefixes, needed).join(prefixes, "doc_id").join(texts, "doc_id")
+    candidates = _clusters(prefixes, needed).join(prefixes, "row_id").join(texts, "doc_id")
     components = _confirmed(candidates, Fraction(threshold).limit_denominator(10**6), shingle_words, block_size)
 
     classes = copies.join(components.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
@@ -138,9 +138,9 @@ def _sign(texts: pa.Array, shingle_words: int, n_coordinates: int) -> Columns:
 
 def _shared_lists(signed: DataFrame, most_members: int) -> DataFrame:
     """The `lists` that each row shares with others, shortest first. A crowded list names one member as its `hub`."""
-    coordinates = signed.select("row_id", "doc_id", F.posexplode("signature").alias("coordinate", "value"))
+    coordinates = signed.select("row_id", F.posexplode("signature").alias("coordinate", "value"))
     postings = coordinates.withColumn("list_id", F.xxhash64("coordinate", "value"))
-    hub = F.when(F.count("*") > most_members, F.min("doc_id"))
+    hub = F.when(F.count("*") > most_members, F.min("row_id"))
     shared = postings.groupBy("list_id").agg(F.count("*").alias("length"), hub.alias("hub")).where("length > 1")
     lists = F.sort_array(F.collect_list(F.struct("length", "list_id", "hub")))
     per_row = join_summary(postings, shared, "list_id").groupBy("row_id")
@@ -155,6 +155,7 @@ def _prefixes(rows: DataFrame, needed: int, block_size: int) -> DataFrame:
     """
     fits = f"one -> one.length * greatest(n_shingles, {SHINGLES_PER_MEMBER}) <= {block_size * SHINGLES_PER_MEMBER}"
     return rows.where(F.size("lists") >= needed).selectExpr(
+        "row_id",
         "doc_id",
         "sketch",
         "centrality",
@@ -164,15 +165,17 @@ def _prefixes(rows: DataFrame, needed: int, block_size: int) -> DataFrame:
 
 
 def _clusters(prefixes: DataFrame, needed: int) -> DataFrame:
+    """The `group` of each `row_id` that has a candidate partner."""
     postings = prefixes.selectExpr("*", "inline(prefix)").where("hub IS NULL")
-    lists = postings.selectExpr("list_id AS group", "0 AS tile", "doc_id AS label", "centrality", "sketch AS payload")
-    crowds = prefixes.select("doc_id", F.explode(F.array_distinct(F.array_compact("prefix.hub"))))
-    return connected_components(link_tiles(lists, partial(_collision_test, needed=needed)).union(crowds))
+    lists = postings.selectExpr("list_id AS group", "0 AS tile", "row_id AS label", "centrality", "sketch AS payload")
+    crowds = prefixes.select("row_id", F.explode(F.array_distinct(F.array_compact("prefix.hub"))))
+    links = link_tiles(lists, partial(_collision_test, needed=needed)).union(crowds)
+    return connected_components(links).toDF("row_id", "group")
 
 
 def _confirmed(candidates: DataFrame, threshold: Fraction, shingle_words: int, block_size: int) -> DataFrame:
     sets = map_texts(
-        candidates.selectExpr("component_id AS group", "doc_id", "centrality", "affinity", "text").distinct(),
+        candidates.select("group", "doc_id", "centrality", "affinity", "text").distinct(),
         lambda texts: {"payload": _as_lists(*shingle_sets(texts, shingle_words))},
         "payload array<long>",
     )

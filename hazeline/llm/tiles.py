@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from hazeline.execution import checkpoint
 from hazeline.llm.batches import Columns, map_partitions, whole_groups
 from hazeline.llm.components import connected_components
-from hazeline.llm.frames import join_summary
-from hazeline.operators.joins import broadcast_if_few, union_all
+from hazeline.operators.joins import broadcast_if_few, counted_keys, union_all
 
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Matcher = Callable[[pa.Array], PairTest]
@@ -42,17 +41,15 @@ def connect_within_groups(members: DataFrame, matcher: Matcher, bound: Bound, bl
     """
     hub = F.max_by("doc_id", F.struct("centrality", "doc_id"))
     sizes = members.groupBy("group").agg(F.ceil(F.sum("weight") / block_weight).alias("n_blocks"), hub.alias("hub"))
-    large = broadcast_if_few(sizes.where("n_blocks > 2"))
+    large, n_large = counted_keys(sizes.where("n_blocks > 2"))
     components = connected_components(link_tiles(_neighbouring_tiles(members.join(large, "group", "left")), matcher))
-    if not large.count():
+    if not n_large:
         return components
 
     known = members.join(large, "group", "left_semi").join(components, "doc_id", "left")
     identities = {"label": F.coalesce("component_id", "doc_id"), "member_id": F.monotonically_increasing_id()}
-    sides = checkpoint(_open_meetings(checkpoint(known.withColumns(identities)), bound))
-    if not sides.count():
-        return components
-    return connected_components(components.union(link_tiles(_meeting_tiles(sides, block_weight), matcher)))
+    tiles = _meeting_tiles(_open_meetings(checkpoint(known.withColumns(identities)), bound), block_weight)
+    return components if tiles is None else connected_components(components.union(link_tiles(tiles, matcher)))
 
 
 def link_tiles(tiles: DataFrame, matcher: Matcher) -> DataFrame:
@@ -87,7 +84,7 @@ def _open_meetings(labelled: DataFrame, bound: Bound) -> DataFrame:
     parts = left.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
     largest = parts.groupBy("group").agg(F.max_by("label", F.struct("weight", "label")).alias("largest"))
     roles = "explode(if(label = largest, array(false), array(false, true))) AS is_host"
-    meetings.append(join_summary(left, largest, "group").selectExpr(*_MEMBER, roles, "0L AS extent"))
+    meetings.append(left.join(broadcast_if_few(largest), "group").selectExpr(*_MEMBER, roles, "0L AS extent"))
 
     sides = union_all(rows.withColumn("meeting", F.lit(number)) for number, rows in enumerate(meetings))
     limits = sides.groupBy("group", "meeting").agg(
@@ -96,16 +93,19 @@ def _open_meetings(labelled: DataFrame, bound: Bound) -> DataFrame:
     return sides.join(broadcast_if_few(limits), ["group", "meeting"]).where("extent BETWEEN smallest AND widest")
 
 
-def _meeting_tiles(sides: DataFrame, block_weight: int) -> DataFrame:
-    """One tile for each block of hosts with each block of guests."""
+def _meeting_tiles(sides: DataFrame, block_weight: int) -> DataFrame | None:
+    """One tile for each block of hosts with each block of guests; None if nobody has to meet."""
     sizes = sides.groupBy("group", "meeting").agg(
         F.expr(f"ceil(sum(if(is_host, weight, 0)) / {block_weight}) AS n_hosts"),
         F.expr(f"ceil(sum(if(is_host, 0, weight)) / {block_weight}) AS n_guests"),
     )
+    sizes, n_meetings = counted_keys(sizes)
+    if not n_meetings:
+        return None
     block = "pmod(xxhash64(member_id), if(is_host, n_hosts, n_guests)) AS block"
     partner = "explode(sequence(0L, if(is_host, n_guests, n_hosts) - 1)) AS partner"
     tile = "if(is_host, xxhash64(meeting, block, partner), xxhash64(meeting, partner, block)) AS tile"
-    blocks = sides.join(broadcast_if_few(sizes), ["group", "meeting"]).selectExpr("*", block, partner)
+    blocks = sides.join(sizes, ["group", "meeting"]).selectExpr("*", block, partner)
     return blocks.selectExpr("group", tile, "label", "centrality", "payload")
 
 
