@@ -73,4 +73,7 @@ def counted_keys(keys: DataFrame) -> tuple[DataFrame, int]:
     """The result of `broadcast_if_few`, and its number of rows."""
     stored = checkpoint(keys)
     n_keys = stored.count()
+    if n_keys == 0:
+        # The optimiser can see that this is empty, and drops the joins with it.
+        return stored.limit(0), 0
     return F.broadcast(stored) if n_keys <= BROADCAST_ROWS else stored, n_keys

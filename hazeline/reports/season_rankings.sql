@@ -1,10 +1,10 @@
 -- A city's stations from dirtiest to cleanest in each season. Ranks are worked out on the
 -- distinct rounded means, so that no task has to sort all the stations of a large city.
--- Both uses of `means` need the same sum and count, in the same order, so they share one scan.
+-- Both uses of `means` need the same count and sum, in the same order, so they share one scan.
 WITH means AS (
     SELECT city, season, station_id,
-           rounded(try_divide(sum(pm25_ugm3), count(pm25_ugm3)), 1) AS pm25_mean,
-           count(pm25_ugm3) AS n_obs
+           count(pm25_ugm3) AS n_obs,
+           rounded(if(count(pm25_ugm3) > 0, sum(pm25_ugm3) / count(pm25_ugm3), NULL), 1) AS pm25_mean
     FROM season_readings
     GROUP BY city, season, station_id
 ),
@@ -15,6 +15,6 @@ ranks AS (
     FROM means
     GROUP BY city, season, pm25_mean
 )
-SELECT means.city, means.season, station_id, n_obs, means.pm25_mean, int(rank) AS rank_dirtiest
+SELECT means.*, int(rank) AS rank_dirtiest
 FROM means
 JOIN ranks ON means.city = ranks.city AND means.season = ranks.season AND means.pm25_mean <=> ranks.pm25_mean
