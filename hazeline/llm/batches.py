@@ -14,7 +14,7 @@ from hazeline.execution import share_import_path
 
 Columns = Mapping[str, pa.Array | np.ndarray | Sequence]
 
-TEXT_BYTES = 3 << 20
+TEXT_BYTES = 1536 << 10
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 

@@ -18,6 +18,7 @@ from hazeline.llm.batches import bytes_of, cut_bytes, lists_of, offsets_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 CACHE_BYTES = 48 << 20
+MAX_CACHE_ARRAYS = 1000
 CHUNKS_PER_CALL = 64
 
 
@@ -50,8 +51,9 @@ class Encoder:
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self.cached_chunks = pa.array([], pa.large_binary())
-        self.cached_ids = pa.array([], pa.list_(pa.uint32()))
+        self.cached_chunks = pa.chunked_array([], pa.large_binary())
+        self.cached_ids = pa.chunked_array([], pa.list_(pa.uint32()))
+        self.cache_room = CACHE_BYTES
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the texts' offsets among them."""
@@ -71,11 +73,12 @@ class Encoder:
         missing = np.delete(np.arange(len(chunks)), known)
         new_chunks = chunks.take(missing)
         new_ids = self._tokenize_chunks(new_chunks)
-        ids = pa.concat_arrays([self.cached_ids.filter(places.is_valid()), new_ids])
-        if sum(array.nbytes for array in (self.cached_chunks, self.cached_ids, new_chunks, new_ids)) <= CACHE_BYTES:
-            self.cached_chunks, self.cached_ids = (
-                pa.concat_arrays([self.cached_chunks, new_chunks]),
-                pa.concat_arrays([self.cached_ids, new_ids]),
+        ids = pa.concat_arrays([*self.cached_ids.filter(places.is_valid()).chunks, new_ids])
+        if len(missing) and (size := new_chunks.nbytes + new_ids.nbytes) <= self.cache_room:
+            self.cached_chunks, self.cached_ids, self.cache_room = (
+                pa.chunked_array([*self.cached_chunks.chunks, new_chunks]),
+                pa.chunked_array([*self.cached_ids.chunks, new_ids]),
+                self.cache_room - max(size, CACHE_BYTES // MAX_CACHE_ARRAYS),
             )
         return ids.take(np.argsort(np.concatenate([known, missing])))
 
