@@ -33,9 +33,9 @@ def merge_daily_state(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def store_merged(out: OutputFolder, readings: DataFrame, events: DataFrame, study: Study) -> DataFrame:
-    """Write `merged_panel`, with a folder for each `month`."""
+    """Write `merged_panel`, with a folder of well-sized files for each `month`."""
     merged = merge_state(readings, events, study).withColumn("month", month_start("obs_date"))
-    return out.write_table("merged_panel", merged, partition_by=["month"]).drop("month")
+    return out.write_table("merged_panel", merged.hint("rebalance", "month"), partition_by=["month"]).drop("month")
 
 
 def validate_merged_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

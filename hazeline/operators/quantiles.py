@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.execution import checkpoint
 from hazeline.functions.columns import computed_once, labelled_rows
 from hazeline.functions.numbers import TOLERANCE, quantile
 from hazeline.operators.joins import set_apart
@@ -104,11 +105,12 @@ def pool_by(
     """Split the readings by whether their value of the non-null `keys` has over `IN_MEMORY_ROWS`.
 
     `prepare` then joins on the `detail` columns to group by later, and a row counts `weight` times.
-    If either multiplies rows, `sizes` must give an upper bound for each pool as `n_rows`.
+    If either multiplies rows, `sizes` must give an upper bound for each pool as `n_rows`, from stored rows.
     """
     if sizes is None:
-        sizes = readings.groupBy(*keys).agg(F.count("*").alias("n_rows"))
-    small, large = set_apart(readings, sizes.where(f"n_rows > {IN_MEMORY_ROWS}"), list(keys))
+        sizes = checkpoint(readings.groupBy(*keys).agg(F.count("*").alias("n_rows")))
+    oversized = sizes.where(f"n_rows > {IN_MEMORY_ROWS}")
+    small, large = (readings, None) if oversized.isEmpty() else set_apart(readings, oversized, list(keys))
 
     def prepared(rows: DataFrame) -> DataFrame:
         return prepare(rows).selectExpr(*keys, *detail, *measures, f"{weight} AS weight")
