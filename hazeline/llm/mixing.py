@@ -78,9 +78,8 @@ def mix_sources(
     spark = docs.sparkSession
     texts = docs.select("doc_id", "source", "text").where("doc_id IS NOT NULL")
     counted = map_texts(texts, lambda batch: {"size": count_words(batch)}, "size long")
-    sized = checkpoint(
-        counted.groupBy("doc_id").agg(F.max(F.struct("size", "source")).alias("row")).select("doc_id", "row.*")
-    )
+    longest = counted.groupBy("doc_id").agg(F.max(F.struct("size", "source")).alias("row"))
+    sized = checkpoint(longest.select("doc_id", "row.*"))
 
     totals = dict(sized.groupBy("source").sum("size").take(MAX_SOURCES + 1))
     if len(totals) > MAX_SOURCES:
@@ -88,32 +87,18 @@ def mix_sources(
     names = sorted(totals, key=lambda name: (name is None, name))
     sizes = [totals[name] for name in names]
     weight_of = weights(names) if callable(weights) else weights
-    targets = capped_targets(
-        sizes, [weight_of.get(name, 0) for name in names], Fraction(share) * sum(sizes), max_passes
-    )
+    total = Fraction(share) * sum(sizes)
+    targets = capped_targets(sizes, [weight_of.get(name, 0) for name in names], total, max_passes)
     sources = spark.createDataFrame(
         list(zip(range(len(names)), names, sizes, map(float, targets))),
         "source_no int, name string, source_size long, target double",
     )
     documents = sized.join(F.broadcast(sources), F.equal_null("source", "name"))
 
-    placed = with_start(
-        documents.where("size > 0").select("source_no", "doc_id", "size"), "source_no", ["doc_id"], F.col("size"), seed
-    )
-    blocks = placed.selectExpr(
-        "*", f"explode(sequence(start div {block_words}, (start + size - 1) div {block_words})) AS block"
-    )
+    worded = documents.where("size > 0").select("source_no", "doc_id", "size")
+    placed = with_start(worded, "source_no", ["doc_id"], F.col("size"), seed)
     slots = _slots(spark, sizes, [round(target) for target in targets], block_words, shard_blocks, seed)
-    block_start = F.col("block") * block_words
-    first, end = F.greatest("start", block_start), F.least(F.expr("start + size"), block_start + F.col("length"))
-    spans = slots.join(blocks, ["source_no", "block"]).where(end > first).select(
-        "shard",
-        "slot",
-        (first - block_start).alias("offset"),
-        "doc_id",
-        (first - F.col("start")).alias("first_word"),
-        (end - first).alias("n_words"),
-    )
+    spans = _spans(slots, placed, block_words)
     return Mix(documents.select("doc_id", "source", "size", "source_size", "target"), spans)
 
 
@@ -200,3 +185,19 @@ def _slots(
 
     shards = spark.range(-(-int(quotas.sum()) // shard_blocks))
     return map_partitions(shards, fill, "shard long, slot int, source_no int, block long, length long").hint("merge")
+
+
+def _spans(slots: DataFrame, placed: DataFrame, block_words: int) -> DataFrame:
+    """Join each slot, by block index, to the parts of documents that lie in the `length` taken of its block."""
+    touched = f"sequence(start div {block_words}, (start + size - 1) div {block_words})"
+    parts = slots.join(placed.selectExpr("*", f"explode({touched}) AS block"), ["source_no", "block"])
+    block_start = F.col("block") * block_words
+    first, end = F.greatest("start", block_start), F.least(F.expr("start + size"), block_start + F.col("length"))
+    return parts.where(end > first).select(
+        "shard",
+        "slot",
+        (first - block_start).alias("offset"),
+        "doc_id",
+        (first - F.col("start")).alias("first_word"),
+        (end - first).alias("n_words"),
+    )

@@ -50,8 +50,8 @@ def near_duplicates(
     at the threshold is overlooked with probability `miss_rate` at most, a closer one far less often.
 
     A text shorter than a shingle is one shingle. A null or wordless text has none and stays alone.
-    Texts are used whole, however long. Rows that share an id are one document, linked through any of
-    their texts. Rows with a null id are left out, and other columns are ignored.
+    Texts are used whole, however long. A repeated row gets the same result again. Links run between ids, so
+    different texts under one id can join their groups. Rows with a null id go, and other columns are ignored.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
