@@ -20,16 +20,19 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inne
     return rows.join(renamed, F.bitwise_not(key) == F.bitwise_not("summary_key"), how).drop("summary_key")
 
 
-def with_start(rows: DataFrame, key: str, identity: Sequence[str], amount: Column, seed: int = 0) -> DataFrame:
+def with_start(
+    rows: DataFrame, key: str, identity: Sequence[str], amount: Column, seed: int = 0, tie_break: Sequence[str] = ()
+) -> DataFrame:
     """Lay each key's rows end to end in a repeatable random order, and add the `start` of each.
 
     A hash of `identity` deals the rows into slices. Sums run within a slice, and over one row per
-    slice, so no task sees a whole key. `rows` is read twice and should be stored.
+    slice, so no task sees a whole key. `rows` is read twice and should be stored. Rows of equal
+    identity must differ in `tie_break`, or a task that is run again could hand out a start twice.
     """
     sliced = rows.withColumn("slice", F.pmod(F.xxhash64(F.lit(seed), *identity), SLICES))
     earlier = (Window.unboundedPreceding, -1)
     earlier_slices = Window.partitionBy(key).orderBy("slice").rowsBetween(*earlier)
-    earlier_rows = Window.partitionBy(key, "slice").orderBy(*identity).rowsBetween(*earlier)
+    earlier_rows = Window.partitionBy(key, "slice").orderBy(*identity, *tie_break).rowsBetween(*earlier)
     slice_starts = (
         sliced.groupBy(key, "slice")
         .agg(F.sum(amount).alias("slice_total"))

@@ -69,7 +69,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     seats in an order fixed by a hash of their ids, so reruns agree. Repeated pieces each get a seat.
     """
     stored = checkpoint(pieces.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row")))
-    sizes = stored.select("row_id", "row.doc_id", "row.piece", F.col("row.length").cast("long").alias("length"))
+    # Pieces without an id would otherwise all be ranked in one slice.
+    owner = F.coalesce("row.doc_id", "row_id").alias("owner")
+    sizes = stored.select("row_id", owner, "row.piece", F.col("row.length").cast("long").alias("length"))
     usable = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(sizes.groupBy(usable).count().collect())
     if None in histogram:
@@ -90,8 +92,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
                 "offset": first_offset[run] + place * lengths,
             }
 
-    ranked = with_start(sizes, "length", ["doc_id", "piece"], F.lit(1)).select("row_id", "length", "start")
-    seats = map_partitions(ranked, seat, "row_id long, sequence_id long, offset long")
+    ranked = with_start(sizes, "length", ["owner", "piece"], F.lit(1), tie_break=["row_id"])
+    seats = map_partitions(ranked.drop("owner", "piece"), seat, "row_id long, sequence_id long, offset long")
     seated = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
     return stored.join(seats, "row_id").select(seated.alias("row")).select("row.*")
 

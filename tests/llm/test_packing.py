@@ -12,6 +12,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from hazeline.execution import checkpoint
+from hazeline.llm import packing
+from hazeline.llm.frames import with_start
 from hazeline.llm.packing import assemble_sequences, cut_pieces, pack_pieces, plan_layouts
 from hazeline.llm.queries import packed_pieces, read_corpus_table
 from hazeline.llm.tokens import DEFAULT_TOKENIZER, Encoder
@@ -120,5 +123,16 @@ def test_seats_do_not_depend_on_partitioning(spark):
         pack_pieces(pieces, 5)
 
 
+def test_repeated_pieces_keep_their_seats_when_a_task_is_run_again(spark, monkeypatch):
+    pieces = spark.range(60).selectExpr("id AS copy", "id % 20 AS doc_id", "0 AS piece", "7 AS length")
+    first_attempt = rows(pack_pieces(pieces, 20))
+
+    def fetched_in_reverse(sizes, *arguments, **options):
+        return with_start(checkpoint(sizes.orderBy("row_id", ascending=False)), *arguments, **options)
+
+    monkeypatch.setattr(packing, "with_start", fetched_in_reverse)
+    assert rows(pack_pieces(pieces, 20)) == first_attempt
+
+
 def test_an_empty_table(spark):
     assert rows(assemble_sequences(pack_pieces(cut_pieces(documents(spark, []))))) == []
