@@ -42,16 +42,25 @@ def with_start(
     return within.join(slice_starts, [key, "slice"]).selectExpr(*rows.columns, "slice_start + start_within AS start")
 
 
-def repeat_documents(docs: DataFrame, copies: DataFrame) -> DataFrame:
+def precedence(*tie_break: str) -> Column:
+    """Highest for the row that stands for all with its id: by the bytes of its `text`, and then by a hash."""
+    return F.struct(F.octet_length("text").alias("n_bytes"), F.xxhash64("text", *tie_break).alias("digest"))
+
+
+def fetch_documents(docs: DataFrame, orders: DataFrame, *tie_break: str) -> DataFrame:
+    """One row of `orders` for each `doc_id`, with that id's row of highest `precedence` as the struct `document`.
+
+    The choice follows the join's own order, so the texts are shuffled and sorted once.
+    """
+    wrapped = docs.select("doc_id", F.struct("*").alias("document"), precedence(*tie_break).alias("precedence"))
+    chosen = F.max_by(F.struct(*orders.columns, "document"), "precedence")
+    return wrapped.join(orders, "doc_id").groupBy("doc_id").agg(chosen.alias("chosen")).select("chosen.*")
+
+
+def repeat_documents(docs: DataFrame, copies: DataFrame, *tie_break: str) -> DataFrame:
     """Each document with all its columns, as often as `copies` (`doc_id`, `n_copies` > 0) says.
 
-    Unlisted documents go. Of the rows that share an id, the one whose text sorts last stands for all.
+    Unlisted documents go. Of the rows that share an id, the one of highest `precedence` stands for all.
     """
-    wrapped = docs.select("doc_id", F.struct("*").alias("document")).join(copies, "doc_id")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("document.text")))
-    return (
-        wrapped.withColumn("place", place)
-        .where("place = 1")
-        .select("document", F.explode(F.sequence(F.lit(1), "n_copies")))
-        .select("document.*")
-    )
+    fetched = fetch_documents(docs, copies, *tie_break)
+    return fetched.select("document", F.explode(F.sequence(F.lit(1), "n_copies"))).select("document.*")

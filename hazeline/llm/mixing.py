@@ -15,14 +15,15 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.errors import DataError
 from hazeline.execution import checkpoint
 from hazeline.functions.columns import or_zero
 from hazeline.llm.batches import Columns, map_partitions, map_texts, offsets_of, scramble
-from hazeline.llm.frames import repeat_documents, with_start
+from hazeline.llm.frames import fetch_documents, precedence, repeat_documents, with_start
+from hazeline.llm.text_measures import let
 from hazeline.llm.words import count_words
 
 Source = str | None
@@ -53,7 +54,26 @@ class Mix:
     def whole_documents(self, docs: DataFrame) -> DataFrame:
         """The mix without cut texts: each row of `docs` once for every slot that holds its first word."""
         starts = self.spans.where("first_word = 0")
-        return repeat_documents(docs, starts.groupBy("doc_id").agg(F.count("*").alias("n_copies")))
+        return repeat_documents(docs, starts.groupBy("doc_id").agg(F.count("*").alias("n_copies")), "source")
+
+    def blocks(self, docs: DataFrame) -> DataFrame:
+        """The mix as text, which meets the targets to the word: the `doc_ids` and `texts` in each `shard` and `slot`.
+
+        A word keeps the white space after it. A document is split once, however many slots draw on it.
+        """
+
+        def cut(words: Column) -> Column:
+            def with_text(span: Column) -> Column:
+                return span.withField("text", F.array_join(F.slice(words, span.first_word + 1, span.n_words), ""))
+
+            return F.transform("spans", with_text)
+
+        orders = self.spans.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("spans"))
+        words = F.regexp_extract_all("document.text", F.lit(r"\S+\s*"), 0)
+        fetched = fetch_documents(docs.select("doc_id", "source", "text"), orders, "source")
+        in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "text"))).alias("parts")
+        slots = fetched.select(F.inline(let(words, cut))).groupBy("shard", "slot").agg(in_order)
+        return slots.selectExpr("shard", "slot", "parts.doc_id AS doc_ids", "parts.text AS texts")
 
 
 def mix_sources(
@@ -72,13 +92,13 @@ def mix_sources(
     ends a pass or a source's target can be short. More than `MAX_SOURCES` sources are an error.
 
     Null is a source of its own. A null or wordless text has size 0 and is never taken; a long one spans
-    many blocks. Rows that share an id count once, as the longest of them. Rows with a null id are left
-    out, and other columns are ignored.
+    many blocks. Rows that share an id count once, as the one with the most bytes of text. Rows with a null
+    id are left out, and other columns are ignored.
     """
     spark = docs.sparkSession
-    texts = docs.select("doc_id", "source", "text").where("doc_id IS NOT NULL")
+    texts = docs.where("doc_id IS NOT NULL").select("doc_id", "source", "text", precedence("source").alias("rank"))
     counted = map_texts(texts, lambda batch: {"size": count_words(batch)}, "size long")
-    longest = counted.groupBy("doc_id").agg(F.max(F.struct("size", "source")).alias("row"))
+    longest = counted.groupBy("doc_id").agg(F.max_by(F.struct("size", "source"), "rank").alias("row"))
     sized = checkpoint(longest.select("doc_id", "row.*"))
 
     totals = dict(sized.groupBy("source").sum("size").take(MAX_SOURCES + 1))

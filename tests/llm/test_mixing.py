@@ -103,6 +103,32 @@ def test_whole_documents_are_repeated_uncut(docs):
     assert max(mixed.values()) == 3 and [n for row, n in mixed.items() if row[1] == "Tiny"] == [3, 3]
 
 
+def test_of_rows_that_share_an_id_the_one_measured_is_the_one_taken(spark):
+    given = [(1, "web", "a b c d"), (1, "wiki", "z"), (1, "wiki", None), (2, "web", "same"), (2, "wiki", "same")]
+    docs = spark.createDataFrame(given, SCHEMA)
+    mix = mix_sources(docs, {"web": 1, "wiki": 1}, share=3)
+    taken = rows(mix.whole_documents(docs).distinct())
+    assert taken[0] == given[0]
+    measured = rows(mix.documents, "doc_id", "source", "size")
+    assert [(doc_id, source, len(words(text))) for doc_id, source, text in taken] == measured
+
+
+def test_blocks_hold_the_words_of_their_spans(docs):
+    clashing = with_clashing_columns(docs, "spans", "document", "precedence", "rank", "shard", "parts")
+    mix, text_of = mix_sources(clashing, weigh_sources, share=3, block_words=16), dict(rows(docs, "doc_id", "text"))
+    parts = [
+        (shard, slot, doc_id, text)
+        for shard, slot, doc_ids, texts in rows(mix.blocks(clashing))
+        for doc_id, text in zip(doc_ids, texts)
+    ]
+    assert all(text in text_of[doc_id] for *_, doc_id, text in parts)
+    assert [(*place, words(text)) for *place, text in parts] == [
+        (shard, slot, doc_id, words(text_of[doc_id])[first : first + n_words])
+        for shard, slot, _, doc_id, first, n_words in rows(mix.spans)
+    ]
+
+
 def test_empty_and_wordless_tables(spark):
-    assert rows(mix_sources(documents(spark, []), weigh_sources).usage()) == []
+    nothing = mix_sources(documents(spark, []), weigh_sources)
+    assert rows(nothing.usage()) == rows(nothing.blocks(documents(spark, []))) == []
     assert rows(mix_sources(documents(spark, [None]), weigh_sources).usage()) == [(0, "web", 0, 0, 0.0, 0)]
