@@ -67,17 +67,22 @@ def text_slices(batches: Iterable[pa.RecordBatch], text_bytes: int = TEXT_BYTES)
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Recut batches sorted by integer `keys` so that no group is split, and give the groups' offsets.
 
-    The caller must know that a group fits in memory.
+    The caller must know that a group fits in memory. A row is copied once, however many batches its group spans.
     """
-    unfinished = None
+
+    def offsets_in(rows: pa.RecordBatch) -> np.ndarray:
+        return run_offsets(*(rows[key].to_numpy() for key in keys))
+
+    unfinished: list[pa.RecordBatch] = []
     for batch in batches:
-        rows = batch if unfinished is None else pa.concat_batches([unfinished, batch])
-        offsets = run_offsets(*(rows[key].to_numpy() for key in keys))[:-1]
-        unfinished = rows.slice(offsets[-1])
-        if offsets[-1]:
-            yield rows.slice(0, offsets[-1]), offsets
-    if unfinished is not None:
-        yield unfinished, np.array([0, len(unfinished)])
+        last_start = offsets_in(batch)[-2]
+        if last_start or (unfinished and any(unfinished[0][key][0] != batch[key][0] for key in keys)):
+            rows, unfinished = pa.concat_batches([*unfinished, batch.slice(0, last_start)]), []
+            yield rows, offsets_in(rows)
+        unfinished.append(batch.slice(last_start))
+    if unfinished:
+        rows, unfinished = pa.concat_batches(unfinished), []
+        yield rows, offsets_in(rows)
 
 
 def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:
