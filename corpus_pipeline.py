@@ -13,6 +13,7 @@ from hazeline import build_session
 from hazeline.llm.language_id import fit_languages, keep_identified
 from hazeline.llm.mixing import mix_sources
 from hazeline.llm.near_duplicates import drop_near_duplicates
+from hazeline.llm.packing import assemble_sequences, cut_pieces
 from hazeline.llm.pseudonyms import pseudonymize
 from hazeline.llm.queries import packing_manifest, pseudonym_key, read_corpus_table, weigh_sources
 from hazeline.sources.outputs import OutputFolder
@@ -72,12 +73,24 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     return docs
 
 
+def write_sequences(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Fill the seats of a finished run with their token ids, and store the result as the table `sequences`.
+
+    The texts are taken from before the mix, so a repeated document is tokenized once.
+    """
+    pieces = cut_pieces(read_corpus_table(spark, out_dir, "pii")).select("doc_id", "piece", "ids")
+    seated = read_corpus_table(spark, out_dir, "packing").join(pieces, ["doc_id", "piece"])
+    return OutputFolder(spark, out_dir).write_table("sequences", assemble_sequences(seated))
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
-    parser.add_argument("--out", required=True, help="folder for the table of each stage")
+    parser.add_argument("--out", required=True, help="folder for the table of each stage, and the sequences")
     options = parser.parse_args()
-    packed = run(build_session(), options.data, options.out)
+    spark = build_session()
+    packed = run(spark, options.data, options.out)
+    write_sequences(spark, options.out)
     packed.selectExpr("max(sequence_id) + 1 AS n_sequences", "sum(length) AS n_tokens").show()
 
 

@@ -1,3 +1,4 @@
+import zlib
 from collections import Counter
 
 import pytest
@@ -42,6 +43,12 @@ def test_every_stage_takes_effect(spark, tmp_path, out_dir):
     assert mixed.subtract(private).isEmpty()
     assert rows(packed.where("piece = 0"), "doc_id") == rows(mixed, "doc_id")
 
+    ids = dict(rows(corpus_pipeline.write_sequences(spark, out_dir), "sequence_id", "ids"))
+    seats = rows(packed, "sequence_id", "offset", "length", "ids_crc32")
+    assert sum(map(len, ids.values())) == 4 * sum(length for _, _, length, _ in seats)
+    for sequence, offset, length, checksum in seats:
+        assert zlib.crc32(ids[sequence][4 * offset : 4 * (offset + length)]) == checksum
+
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_empty_tables(spark, name, stage):
