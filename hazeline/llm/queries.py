@@ -1,6 +1,7 @@
 """Each operator applied, with its production settings, to a whole table of a data folder."""
 
 import warnings
+from importlib import resources
 from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +37,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{table}.parquet")
 
 
+def plain_sql(name: str) -> str:
+    """A DuckDB statement from the `sql` folder, which gives a query's exact columns with no thought for scale."""
+    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, at a similarity of 0.85 on five-word shingles."""
     return near_duplicates(read_corpus_table(spark, data_dir, "documents"), threshold=0.85)
