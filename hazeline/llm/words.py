@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from hazeline.llm.batches import bytes_of, offsets_of
 
@@ -21,3 +22,10 @@ def count_words(texts: pa.Array) -> np.ndarray:
     follows_gap = np.concatenate([[True], is_space])
     follows_gap[offsets] = True
     return np.diff(np.searchsorted(np.flatnonzero(follows_gap[:-1] & ~is_space), offsets))
+
+
+def hash_words(words: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each word."""
+    encoded = words.cast(pa.large_binary()).dictionary_encode()
+    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64).take(encoded.indices.to_numpy())
