@@ -1,7 +1,7 @@
 """Running NumPy and Arrow code over a DataFrame in batches of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ from hazeline.execution import share_import_path
 Columns = Mapping[str, pa.Array | np.ndarray | Sequence]
 
 TEXT_BYTES = 1536 << 10
+RECORDS_PER_BATCH = 256
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -64,6 +65,18 @@ def text_slices(batches: Iterable[pa.RecordBatch], text_bytes: int = TEXT_BYTES)
             yield batch.slice(first, end - first)
 
 
+def records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of all batches as plain tuples."""
+    return (row for batch in batches for row in zip(*batch.to_pydict().values()))
+
+
+def in_batches(rows: Iterable[dict]) -> Iterator[Columns]:
+    """Rows that are made one by one, as columns."""
+    rows = iter(rows)
+    while some := list(islice(rows, RECORDS_PER_BATCH)):
+        yield {name: [row[name] for row in some] for name in some[0]}
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Recut batches sorted by integer `keys` so that no group is split, and give the groups' offsets.
 

@@ -20,6 +20,24 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inne
     return rows.join(renamed, F.bitwise_not(key) == F.bitwise_not("summary_key"), how).drop("summary_key")
 
 
+def join_salted(rows: DataFrame, summary: DataFrame, key: str, size: str, spread: Column) -> DataFrame:
+    """Left-join rows to a stored `summary` that has one row for each `key`, with about its number of rows as `size`.
+
+    A key gets one salt for each `SLICES`th of all rows that it has, so fewer than `SLICES` keys get several. Only
+    those are broadcast. The integer `spread` should differ between the rows of a key.
+    """
+    rows_per_salt = (summary.agg(F.sum(size)).first()[0] or 0) // SLICES + 1
+    n_salts, digest = F.ceil(F.col(size) / rows_per_salt), F.xxhash64(key).alias("key_digest")
+    crowded = summary.where(n_salts > 1).groupBy(digest).agg(F.max(n_salts).alias("n_salts"))
+
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
+        counted = frame.select("*", digest).join(F.broadcast(crowded), "key_digest", "left").fillna({"n_salts": 1})
+        return counted.select(*frame.columns, salt.alias("salt"))
+
+    copies = salted(summary, F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)))
+    return salted(rows, F.pmod(spread, "n_salts")).join(copies, [key, "salt"], "left").drop("salt")
+
+
 def with_start(
     rows: DataFrame, key: str, identity: Sequence[str], amount: Column, seed: int = 0, tie_break: Sequence[str] = ()
 ) -> DataFrame:
