@@ -1,282 +1,167 @@
-"""Exact top-k search by inner product over a pivot-distance index (after Jagadish et al., 2005).
+"""Exact top-k search by inner product over a pivot-distance index.
 
-Each vector is keyed by its nearest pivot and its distance from it. Runs of that order form *pages*, each one
-task's work, and shorter runs within a page form *annuli*. The triangle inequality bounds what any vector of
-an annulus can score. A search first reads the vectors around each query's own key, which gives a floor for
-its k-th score. Blocks of queries then travel only to the pages that can reach their floors, expand the annuli
-there from the nearest outwards, and pass over every annulus whose bound is below a query's floor.
+A query first visits the page of its own key, which gives a floor for its k-th score. The triangle inequality then
+bounds what the vectors of a ring can score, from several pivots: their region's centre, their own pivot, and at each
+level the one nearest to the query. The query travels only to the pages with a ring that can reach its floor. In a
+page, a ring's vectors are sorted by distance and cut into *annuli*. These are expanded from the nearest outwards,
+and each is passed over by the queries whose floor it can't reach.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, pairwise
-from operator import itemgetter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark import Accumulator, Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.execution import checkpoint
-from hazeline.llm.batches import Columns, map_partitions, run_offsets
-from hazeline.operators.joins import broadcast_if_few
+from hazeline.llm.batches import Columns, lists_of, map_partitions, run_offsets
+from hazeline.llm.paging import Scanner
+from hazeline.llm.pivot_index import PivotIndex, Pivots, Rings, cell_of, with_keys
+from hazeline.llm.vectors import NO_FLOOR, SLACK, BestHits, as_matrix, lengths_of, top_hits, verify
 
-NO_FLOOR = np.iinfo(np.int64).min
-# Below these squared lengths, inner products fit a long, and are exact even in doubles.
-MAX_SQUARED_NORM, EXACT_IN_DOUBLES = 2.0**62, 2.0**52
-# Bounds are widened by this share of their largest term, which is far more than rounding takes away.
-SLACK = 1e-6
-BLOCK_QUERIES, ANNULUS_VECTORS, RUN_VECTORS = 1024, 256, 4096
-SAMPLE_PER_PIVOT, REFINEMENTS = 32, 5
-EXTENT = ("inner", "outer", "max_norm")
+ANNULUS_VECTORS = 128
+_ORDER = ("key", "distance", "vec_id")
+_QUERY = "vec_id long, vector array<double>, key long, page int, floor long"
+_HITS = "ids array<long>, scores array<long>"
 
 
-@dataclass(frozen=True)
-class PivotIndex:
-    """The pivots, and the stored `runs` of keys: `run_id`, `pivot`, `page`, their `EXTENT`, and `vectors`.
+def search(index: PivotIndex, queries: DataFrame, k: int, products: Accumulator | None = None) -> DataFrame:
+    """The `k` highest inner products of each query from `quantize`: `query_id`, `rank`, `vec_id` and `score`.
 
-    `vectors` holds 64-bit integers: for each vector, by rising distance, its id and then its components.
-    """
-
-    pivots: np.ndarray
-    runs: DataFrame
-
-
-def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
-    """`vec_id` and an integer `vector` for each row, with each component x of `embedding` as floor(scale * x).
-
-    A row takes no part if its id or embedding is null, if a component is null or not finite, or if it is
-    so long that inner products could overflow. Other columns are ignored.
-    """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_norm < MAX_SQUARED_NORM))
-    return usable.select(F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
-
-
-def build_index(vectors: DataFrame, n_pivots: int = 64, page_bytes: int = 32 << 20) -> PivotIndex:
-    """Index every row that `quantize` gives. Shorter vectors are filled up with zeros.
-
-    The pivots are k-means centres of `SAMPLE_PER_PIVOT` vectors each. They decide the speed of a search,
-    never its result. A crowded pivot, even one vector repeated, is spread over many pages and tasks.
-    """
-    stored = checkpoint(vectors.select("vec_id", "vector"))
-    width = stored.agg(F.max(F.size("vector"))).first()[0] or 1
-    sample = stored.orderBy(F.xxhash64("vec_id")).limit(n_pivots * SAMPLE_PER_PIVOT).toArrow()
-    pivots = _choose_pivots(_matrix(sample["vector"].combine_chunks(), width), n_pivots)
-    shared = vectors.sparkSession.sparkContext.broadcast(pivots)
-
-    page_vectors = max(page_bytes // (8 * (width + 1)), 1)
-    run_vectors = min(page_vectors, RUN_VECTORS)
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for pivot, distances, rows in _runs(batches, width, run_vectors):
-            extent = ([distances[0]], [distances[-1]], [_norms(rows[:, 1:]).max()])
-            yield {"pivot": [pivot], **dict(zip(EXTENT, extent)), "vectors": [rows.tobytes()]}
-
-    schema = "pivot int, inner double, outer double, max_norm double, vectors binary"
-    runs = map_partitions(_in_key_order(stored, shared), pack, schema)
-    numbered = checkpoint(runs.withColumn("run_id", F.monotonically_increasing_id()))
-    return PivotIndex(pivots, numbered.selectExpr("*", f"run_id div {page_vectors // run_vectors} AS page"))
-
-
-def search(index: PivotIndex, queries: DataFrame, k: int) -> DataFrame:
-    """The `k` highest inner products of each query (`vec_id`, `vector`): `query_id`, `rank`, `vec_id`, `score`.
-
-    A query never finds its own id, and gets all other vectors if there are fewer than `k`. Ties go to the
-    smaller id. Repeated rows count once, as queries and as candidates.
+    A query never finds its own id, and gets all other vectors if there are fewer than `k`. Ties go to the smaller
+    id. Vectors of any length take part; a returned score that doesn't fit in 64 bits is an error. Other columns are
+    ignored, and without queries or vectors there are no rows. `products` counts the inner products computed.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    pivots = queries.sparkSession.sparkContext.broadcast(index.pivots)
-    extent = (F.min("inner").alias("inner"), F.max("outer").alias("outer"), F.max("max_norm").alias("max_norm"))
-    extents = checkpoint(index.runs.drop("vectors"))
-    plan = partial(_plan_visits, pivots=pivots, reach=np.array(extents.groupBy("pivot").agg(*extent).collect()), k=k)
-    schema = "pivot int, least double, most double, queries binary, floors binary"
-    requests = map_partitions(_with_nearest_run(queries, pivots, index.runs, extents), plan, schema)
+    spark, paging = queries.sparkSession, index.paging
+    if not paging.n_pages:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    directory = spark.sparkContext.broadcast((index.pivots, index.rings, paging))
+    open_page = partial(_open_page, directory=directory, k=k, products=products)
 
-    pages = broadcast_if_few(extents.groupBy("pivot", "page").agg(*extent))
-    visits = requests.join(pages, "pivot").where("outer >= least AND inner <= most")
-    # A page's runs sort before its visitors, so it is loaded once and they stream past it.
-    meetings = (
-        index.runs.select("pivot", "page", "run_id", "vectors")
-        .unionByName(visits.select("pivot", "page", "queries", "floors"), allowMissingColumns=True)
-        .repartition("pivot", "page")
-        .sortWithinPartitions("pivot", "page", F.asc_nulls_last("run_id"))
-    )
-    found = map_partitions(meetings, partial(_visit, pivots=pivots, k=k), "query_id long, vec_id long, score long")
-    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
+    keyed = with_keys(queries, index.pivots, among=paging.keys).select("vec_id", "vector", "key", "distance")
+    at_home = paging.deal(keyed).withColumn("floor", F.lit(NO_FLOOR))
+    near = checkpoint(paging.visit(index.entries, at_home, _ORDER, open_page, f"{_QUERY}, {_HITS}"))
 
+    plan = partial(_plan_visits, directory=directory)
+    planned = map_partitions(near.drop("ids", "scores"), plan, f"{_QUERY}, pages array<int>")
+    abroad = planned.withColumn("page", F.explode(F.array_remove("pages", F.col("page")))).drop("pages")
+    far = paging.visit(index.entries, abroad, _ORDER, open_page, f"vec_id long, {_HITS}")
 
-def promising_radii(
-    queries: np.ndarray, floors: np.ndarray, pivot: np.ndarray, max_norm: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each query, the least and the most distance from `pivot` at which a vector can score its floor.
-
-    To do so a vector x must have |q - x|² <= |q|² + max_norm² - 2 floor, and by the triangle inequality
-    its distance from the pivot p differs from the query's by |q - x| at most. Also q·x <= q·p + |q| |x - p|.
-    """
-    norms, distances = _norms(queries), _norms(queries - pivot)
-    lowered = floors - SLACK * (1 + (norms + max_norm + _norms(pivot[None])) ** 2)
-    radius = np.sqrt(np.maximum(norms**2 + max_norm**2 - 2 * lowered, 0))
-    least = np.maximum(distances - radius, (lowered - queries @ pivot) / np.maximum(norms, 1))
-    return np.where(norms * max_norm < lowered, np.inf, least), distances + radius
+    lists = far.union(near.select(*far.columns))
+    hits = lists.selectExpr("vec_id AS query_id", "inline(arrays_zip(ids, scores)) AS (vec_id, score)")
+    return top_hits(hits, k, "query_id").select("query_id", "rank", "vec_id", "score")
 
 
-def scan_page(
-    page: np.ndarray, pivot: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, int]:
-    """Search one page for a block of queries; the rows of both are an id and a vector.
+def promising_radii(
+    queries: np.ndarray, floors: np.ndarray, pivots: np.ndarray, longest: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Queries by pivots: the least and the most distance from a pivot at which one of its vectors can score the floor.
 
-    Returns the best hits as rows of (query's row, id, score), the raised floors, and the number of inner
-    products computed.
+    Such a vector x lies within r of the query q, where r² = |q|² + longest² - 2 floor. So it is at least |q - p| - r
+    from its pivot p. It is no nearer to any other of the pivots, so it is at most r further from p than the query
+    is from its own nearest. Also q·x <= q·p + |q| |x - p|.
     """
-    distances, norms = _norms(page[:, 1:] - pivot), _norms(page[:, 1:])
-    number = np.float64 if norms.max() * _norms(queries[:, 1:]).max() < EXACT_IN_DOUBLES else np.int64
-    vectors, probes = page[:, 1:].astype(number), queries[:, 1:].astype(number)
-    hits, floors, n_products = np.empty((0, 3), np.int64), floors.copy(), 0
-
-    centre = np.median(_norms(probes - pivot))
-    annuli = [slice(start, start + ANNULUS_VECTORS) for start in range(0, len(page), ANNULUS_VECTORS)]
-    for annulus in sorted(annuli, key=lambda annulus: abs(distances[annulus].mean() - centre)):
-        least, most = promising_radii(probes, floors, pivot, norms[annulus].max())
-        active = np.flatnonzero((least <= distances[annulus].max()) & (most >= distances[annulus].min()))
-        if not len(active):
-            continue
-        ids, scores = page[annulus, 0], (probes[active] @ vectors[annulus].T).astype(np.int64)
-        n_products += scores.size
-        scores[queries[active, :1] == ids] = NO_FLOOR
-        kth = np.partition(scores, -k, axis=1)[:, -k] if len(ids) >= k else NO_FLOOR
-        row, column = np.nonzero(scores >= np.maximum(np.maximum(floors[active], kth), NO_FLOOR + 1)[:, None])
-
-        hits = np.concatenate([hits, np.column_stack([active[row], ids[column], scores[row, column]])])
-        hits = hits[np.lexsort((hits[:, 1], -hits[:, 2], hits[:, 0]))]
-        place = np.arange(len(hits)) - np.searchsorted(hits[:, 0], hits[:, 0])
-        floors[hits[place == k - 1, 0]] = hits[place == k - 1, 2]
-        hits = hits[place < k]
-    return hits, floors, n_products
-
-
-def _with_nearest_run(queries: DataFrame, pivots: Broadcast, runs: DataFrame, extents: DataFrame) -> DataFrame:
-    """Blocks of queries with neighbouring keys, each with the run of the index that is nearest to them, if any."""
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for pivot, distances, rows in _runs(batches, pivots.value.shape[1], BLOCK_QUERIES):
-            yield {"pivot": [pivot], "distance": [np.median(distances)], "queries": [rows.tobytes()]}
-
-    blocks = map_partitions(_in_key_order(queries, pivots), gather, "pivot int, distance double, queries binary")
-    blocks = checkpoint(blocks.withColumn("block_id", F.monotonically_increasing_id()))
-    nearest = F.expr("min_by(run_id, abs(distance - (inner + outer) / 2)) AS run_id")
-    homes = blocks.drop("queries").join(extents, "pivot").groupBy("block_id").agg(nearest)
-    homed = blocks.select("block_id", "queries").join(homes, "block_id", "left")
-    return homed.join(runs.select("run_id", "pivot", "vectors"), "run_id", "left")
-
-
-def _plan_visits(batches: Iterator[pa.RecordBatch], pivots: Broadcast, reach: np.ndarray, k: int) -> Iterator[Columns]:
-    """Ask each pivot for the span of distances in which some query of a block may still find something."""
-    for queries, floors in _with_floors(batches, pivots.value, k):
-        for pivot, inner, outer, max_norm in reach:
-            least, most = promising_radii(queries[:, 1:], floors, pivots.value[int(pivot)], max_norm)
-            asking = (least <= outer) & (most >= inner)
-            if asking.any():
-                yield {
-                    "pivot": [int(pivot)],
-                    "least": [least[asking].min()],
-                    "most": [most[asking].max()],
-                    "queries": [queries[asking].tobytes()],
-                    "floors": [floors[asking].tobytes()],
-                }
-
-
-def _with_floors(
-    batches: Iterator[pa.RecordBatch], pivots: np.ndarray, k: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Scan each block's nearest run, and merge small blocks so that each visit to a page serves many queries."""
-    waiting = []
-    for row in _records(batches):
-        queries = _unpacked(row["queries"], pivots)
-        floors = np.full(len(queries), NO_FLOOR)
-        if row["vectors"]:
-            _, floors, _ = scan_page(_unpacked(row["vectors"], pivots), pivots[row["pivot"]], queries, floors, k)
-        waiting.append((queries, floors))
-        if sum(len(floors) for _, floors in waiting) >= BLOCK_QUERIES:
-            yield tuple(map(np.concatenate, zip(*waiting)))
-            waiting = []
-    if waiting:
-        yield tuple(map(np.concatenate, zip(*waiting)))
-
-
-def _visit(batches: Iterator[pa.RecordBatch], pivots: Broadcast, k: int) -> Iterator[Columns]:
-    for (pivot, _), rows in groupby(_records(batches), key=itemgetter("pivot", "page")):
-        page = b""
-        for row in rows:
-            if row["vectors"]:
-                page += row["vectors"]
-                continue
-            queries, floors = _unpacked(row["queries"], pivots.value), np.frombuffer(row["floors"], np.int64)
-            hits, _, _ = scan_page(_unpacked(page, pivots.value), pivots.value[pivot], queries, floors, k)
-            yield {"query_id": queries[hits[:, 0], 0], "vec_id": hits[:, 1], "score": hits[:, 2]}
-
-
-def _in_key_order(vectors: DataFrame, pivots: Broadcast) -> DataFrame:
-    def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            matrix = _matrix(batch["vector"], pivots.value.shape[1])
-            nearest = _nearest(matrix, pivots.value)
-            distance = _norms(matrix - pivots.value[nearest])
-            yield {"pivot": nearest, "distance": distance, "vec_id": batch["vec_id"], "vector": batch["vector"]}
-
-    key = ("pivot", "distance", "vec_id")
-    keyed = map_partitions(
-        vectors.select("vec_id", "vector"), add_keys, "pivot int, distance double, vec_id long, vector array<long>"
-    )
-    return keyed.repartitionByRange(*key).sortWithinPartitions(*key)
-
-
-def _runs(batches: Iterator[pa.RecordBatch], width: int, most: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Up to `most` consecutive, distinct rows of one pivot: the pivot, their distances, and each id with its vector."""
-    for batch in batches:
-        rows = np.column_stack([batch["vec_id"].to_numpy(), _matrix(batch["vector"], width)])
-        is_new = np.concatenate([[True], (rows[1:] != rows[:-1]).any(axis=1)])
-        rows, pivots, distances = rows[is_new], batch["pivot"].to_numpy()[is_new], batch["distance"].to_numpy()[is_new]
-        for first, end in pairwise(run_offsets(pivots)):
-            for start in range(first, end, most):
-                run = slice(start, min(start + most, end))
-                yield pivots[first], distances[run], rows[run]
-
-
-def _choose_pivots(sample: np.ndarray, n_pivots: int) -> np.ndarray:
-    if not len(sample):
-        return np.zeros((1, sample.shape[1]))
-    pivots = sample[:n_pivots].astype(float)
-    for _ in range(REFINEMENTS):
-        nearest = _nearest(sample, pivots)
-        pivots = np.array([sample[nearest == pivot].mean(axis=0) for pivot in np.unique(nearest)])
-    return pivots
-
-
-def _nearest(matrix: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    return (_norms(pivots) ** 2 - 2 * matrix.astype(float) @ pivots.T).argmin(axis=1)
-
-
-def _norms(matrix: np.ndarray) -> np.ndarray:
-    return np.linalg.norm(matrix, axis=1)
-
-
-def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """Lists as rows of `width` numbers. Components past it would only ever meet zeros."""
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max(initial=width)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix[:, :width]
-
-
-def _unpacked(rows: bytes, pivots: np.ndarray) -> np.ndarray:
-    return np.frombuffer(rows, np.int64).reshape(-1, pivots.shape[1] + 1)
-
-
-def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+    lengths, pivot_lengths, along = lengths_of(queries)[:, None], lengths_of(pivots), queries @ pivots.T
+    distances = np.sqrt(np.maximum(lengths**2 - 2 * along + pivot_lengths**2, 0))
+    floors = np.where(floors == NO_FLOOR, -np.inf, floors)[:, None]
+    lowered = floors - SLACK * (1 + (lengths + longest + pivot_lengths) ** 2)
+    radii = np.sqrt(np.maximum(lengths**2 + longest**2 - 2 * lowered, 0))
+    least = np.maximum(distances - radii, (lowered - along) / np.maximum(lengths, 1))
+    return np.where(lengths * longest < lowered, np.inf, least), distances.min(axis=1, keepdims=True) + radii
+
+
+class Page:
+    """Vectors in order of their `keys` and their `distances` from the pivots that these name."""
+
+    def __init__(
+        self, ids: np.ndarray, vectors: np.ndarray, keys: np.ndarray, distances: np.ndarray, pivots: np.ndarray
+    ):
+        self.ids, self.vectors, self.keys, self.distances, self.pivots = ids, vectors, keys, distances, pivots
+        self.lengths = lengths_of(vectors)
+        self.rings = [slice(*ends) for ends in pairwise(run_offsets(keys).tolist())] if len(keys) else []
+
+    def scan(self, ids: np.ndarray, queries: np.ndarray, keys: np.ndarray, best: BestHits) -> int:
+        """Search for a block of queries, each in its own ring first. Returns the number of inner products computed."""
+        n_products = 0
+        for is_home in (True, False):
+            for ring in self.rings:
+                asking = np.flatnonzero((keys == self.keys[ring.start]) == is_home)
+                for annulus, active in self._annuli(ring, queries, asking, best):
+                    is_other = ids[active, None] != self.ids[annulus]
+                    row, column, scores = verify(queries[active], self.vectors[annulus], is_other, best.floors[active])
+                    best.offer(active[row], self.ids[annulus][column], scores)
+                    n_products += is_other.size
+        return n_products
+
+    def _annuli(
+        self, ring: slice, queries: np.ndarray, asking: np.ndarray, best: BestHits
+    ) -> Iterator[tuple[slice, np.ndarray]]:
+        """The ring's annuli from the nearest outwards, each with the queries whose rising floors it can still reach."""
+        pivot = self.pivots[[cell_of(self.keys[ring.start])]]
+
+        def hopeful(span: slice, rows: np.ndarray) -> np.ndarray:
+            least, most = promising_radii(queries[rows], best.floors[rows], pivot, self.lengths[span].max())
+            return rows[(least[:, 0] <= self.distances[span.stop - 1]) & (most[:, 0] >= self.distances[span.start])]
+
+        if len(asking) and len(asking := hopeful(ring, asking)):
+            middle = np.median(lengths_of(queries[asking] - pivot))
+            annuli = [slice(*ends) for ends in pairwise([*range(ring.start, ring.stop, ANNULUS_VECTORS), ring.stop])]
+            for annulus in sorted(annuli, key=lambda annulus: abs(self.distances[annulus].mean() - middle)):
+                if len(active := hopeful(annulus, asking)):
+                    yield annulus, active
+
+
+def _open_page(entries: pa.RecordBatch, directory: Broadcast, k: int, products: Accumulator | None) -> Scanner:
+    pivots = directory.value[0].of_cells
+
+    def unpack(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return rows["vec_id"].to_numpy(), as_matrix(rows["vector"], pivots.shape[1]), rows["key"].to_numpy()
+
+    page = Page(*unpack(entries), entries["distance"].to_numpy(), pivots)
+
+    def scan(block: pa.RecordBatch) -> Columns:
+        best = BestHits(block["floor"].to_numpy(), k)
+        n_products = page.scan(*unpack(block), best)
+        if products is not None:
+            products.add(n_products)
+        rows, ids, scores = best.found()
+        offsets = np.searchsorted(rows, np.arange(len(block) + 1))
+        hits = {"floor": best.floors, "ids": lists_of(ids, offsets), "scores": lists_of(scores, offsets)}
+        return {**dict(zip(block.column_names, block.columns)), **hits}
+
+    return scan
+
+
+def _plan_visits(batches: Iterator[pa.RecordBatch], directory: Broadcast) -> Iterator[Columns]:
+    pivots, rings, paging = directory.value
+    members = {region: np.flatnonzero(rings.region == region) for region in np.unique(rings.region)}
+    for block in paging.planning_blocks(batches):
+        queries, floors = as_matrix(block["vector"], pivots.centres.shape[1]), block["floor"].to_numpy()
+        is_wanted = _rings_in_reach(queries, floors, pivots, rings, cell_of(paging.keys), members)
+        yield {**dict(zip(block.column_names, block.columns)), "pages": paging.pages_holding(is_wanted)}
+
+
+def _rings_in_reach(
+    queries: np.ndarray,
+    floors: np.ndarray,
+    pivots: Pivots,
+    rings: Rings,
+    cells: np.ndarray,
+    members: dict[int, np.ndarray],
+) -> np.ndarray:
+    """Queries by rings: whether the ring can reach the floor. Only the `members` of promising regions are tested."""
+    longest, reach = np.array([(rings.longest[own].max(), rings.reach[own].max()) for own in members.values()]).T
+    in_region = promising_radii(queries, floors, pivots.centres[list(members)], longest)[0] <= reach
+    is_wanted = np.zeros((len(queries), len(cells)), bool)
+    for own, asking in zip(members.values(), in_region.T):
+        if asking.any():
+            own_pivots = pivots.of_cells[cells[own]]
+            least, most = promising_radii(queries[asking], floors[asking], own_pivots, rings.longest[own])
+            is_wanted[np.ix_(asking, own)] = (least <= rings.outer[own]) & (most >= rings.inner[own])
+    return is_wanted

@@ -7,15 +7,20 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.llm.collocations import rank_collocations
+from hazeline.llm.frequent_phrases import frequent_phrases
 from hazeline.llm.language_id import fit_languages, identify_languages
 from hazeline.llm.lm_scoring import fit_language_model, score_documents
+from hazeline.llm.main_text import extract_main_text, infer_wrappers
 from hazeline.llm.mixing import Source, mix_sources
 from hazeline.llm.near_duplicates import near_duplicates
 from hazeline.llm.packing import cut_pieces, pack_pieces
-from hazeline.llm.pivot_search import build_index, quantize, search
+from hazeline.llm.pivot_index import build_index
+from hazeline.llm.pivot_search import search
 from hazeline.llm.pseudonyms import pseudonymize
 from hazeline.llm.quality import judge_quality
 from hazeline.llm.url_filter import ALLOW, BLOCK, host_word_rule, judge_urls, site_rule
+from hazeline.llm.vectors import quantize
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -97,6 +102,17 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("doc_id", held_out.alias("held_out"), *predictions.columns[1:])
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article, found with a wrapper that all pages of its host have shaped."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return extract_main_text(pages, infer_wrappers(pages))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations among the phrases of two to five words that occur 100 times."""
+    return rank_collocations(frequent_phrases(read_corpus_table(spark, data_dir, "documents")))
+
+
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """The packed pieces with a checksum in place of their ids, which keeps the tokens out of the shuffle."""
     return pack_pieces(cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

@@ -21,6 +21,7 @@ STATED = {
     "unigram_scores": queries.language_model_scores,
     "quality_counts": queries.quality_verdicts,
     "source_targets": queries.source_mix,
+    "phrase_collocations": queries.phrase_collocations,
 }
 
 # These hosts and paths are made up for the tests.
@@ -40,6 +41,7 @@ def run_corpus_sql(name: str, data_dir: str) -> pa.Table:
 def odd_corpus_dir(tmp_path_factory) -> str:
     rng, text = random.Random(1), prose(1, 120)
     texts = [*ODD_TEXTS, *ODD_TEXTS, text, text.upper(), f"{text} #1", f"{text}\n{text}\n{text}\r", "<a> " * 30]
+    texts.append("New York\tTimes, new york; the É of it all. " * 120 + "la " * 110)
     urls = [None, "", "example.com/en/", *(f"https://{host}{path}" for host in HOSTS for path in PATHS)]
     vectors = [[rng.randint(-2, 2) / 3 for _ in range(3)] for _ in range(200)]
     vectors[48:54] = [[], [1.0], None, [1.0, None, 1.0], [math.nan] * 3, [math.inf, 0.0, 0.0]]

@@ -1,11 +1,15 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from hazeline.llm import pivot_search
-from hazeline.llm.pivot_search import NO_FLOOR, build_index, promising_radii, quantize, scan_page, search
+from hazeline.llm.paging import Paging
+from hazeline.llm.pivot_index import build_index
+from hazeline.llm.pivot_search import Page, promising_radii, search
 from hazeline.llm.queries import nearest_vectors, read_corpus_table
+from hazeline.llm.vectors import NO_FLOOR, BestHits, lengths_of, quantize
 from tests.comparing import rows
 from tests.llm.corpus import with_clashing_columns
 
@@ -34,8 +38,7 @@ def test_the_sample_matches_brute_force(spark, sample_dir):
 
 
 @pytest.mark.parametrize("page_bytes", [300, 4000, 1 << 20])
-def test_clusters_lengths_and_a_crowd_of_ties(spark, monkeypatch, page_bytes):
-    monkeypatch.setattr(pivot_search, "RUN_VECTORS", 30)
+def test_clusters_lengths_and_a_crowd_of_ties(spark, page_bytes):
     rng = np.random.default_rng(1)
     points = rng.normal(size=(6, 4))[rng.integers(6, size=900)] * rng.uniform(0.2, 2, (900, 1)) + rng.normal(
         0, 0.05, (900, 4)
@@ -48,8 +51,15 @@ def test_clusters_lengths_and_a_crowd_of_ties(spark, monkeypatch, page_bytes):
 
 def test_odd_vectors_and_fewer_candidates_than_asked_for(spark):
     usable = [(0, [1.0, -2.0]), (1, []), (2, [-0.001]), (3, [0.5, 0.5, 9.0]), (4, [4e6, 1.0]), (5, [4e6, 1.004])]
-    unusable = [(6, None), (7, [1.0, None]), (8, [math.nan]), (9, [-math.inf]), (10, [1e30]), (None, [1.0])]
-    assert searched(spark, usable * 2 + unusable, 1, 8) == brute_force(usable, 1, 8)
+    unusable = [(6, None), (7, [1.0, None]), (8, [math.nan]), (9, [-math.inf]), (None, [1.0])]
+    assert searched(spark, usable * 2 + unusable + [(3, [0.25])], 1, 8) == brute_force(usable, 1, 8)
+
+
+def test_very_long_vectors_take_part_and_only_a_returned_overflow_is_an_error(spark):
+    embeddings = [(0, [1.0, 0.0, 1.0]), (1, [1e7, 0.0]), (2, [1e30, 5.0, -1e30]), (3, [1e14, 1e30, 0.01]), (4, [-1e30])]
+    assert searched(spark, embeddings, 10, 3) == brute_force(embeddings, 10, 3)
+    with pytest.raises(SparkRuntimeException, match="does not fit"):
+        searched(spark, embeddings, 10, 4)
 
 
 def test_empty_tables(spark):
@@ -58,16 +68,39 @@ def test_empty_tables(spark):
 
 def test_the_bounds_never_rule_out_a_vector_that_reaches_the_floor():
     rng = np.random.default_rng(2)
-    queries, pivot = rng.integers(-9, 10, (5000, 2)), rng.normal(size=2)
+    queries, pivots = rng.integers(-9, 10, (5000, 2)), rng.normal(0, 5, (4, 2))
     for vector in rng.integers(-9, 10, (50, 2)):
-        least, most = promising_radii(queries, queries @ vector, pivot, np.linalg.norm(vector))
-        assert ((least <= np.linalg.norm(vector - pivot)) & (np.linalg.norm(vector - pivot) <= most)).all()
+        distances = lengths_of(pivots - vector)
+        least, most = promising_radii(queries, queries @ vector, pivots, np.linalg.norm(vector))
+        assert ((least <= distances) & (distances <= most))[:, distances.argmin()].all()
 
 
 def test_distant_annuli_are_not_expanded():
-    angles = np.linspace(0, np.pi, 4096)
-    page = np.column_stack([np.arange(4096), 10_000 * np.cos(angles), 10_000 * np.sin(angles)]).astype(np.int64)
-    hits, _, n_products = scan_page(page, np.array([10_000.0, 0]), page[1100:1101], np.array([NO_FLOOR]), 3)
-    scores = np.delete(page[:, 1:] @ page[1100, 1:], 1100)
-    assert list(hits[:, 2]) == sorted(scores, reverse=True)[:3]
+    angles, ids, keys = np.linspace(0, np.pi, 4096), np.arange(4096), np.zeros(4096, np.int64)
+    vectors = np.floor(10_000 * np.column_stack([np.cos(angles), np.sin(angles)]))
+    page, best = Page(ids, vectors, keys, lengths_of(vectors - vectors[0]), vectors[:1]), BestHits(np.array([NO_FLOOR]), 3)
+    n_products = page.scan(ids[[1100]], vectors[[1100]], keys[[1100]], best)
+    assert list(best.scores[0]) == sorted(np.delete(vectors @ vectors[1100], 1100), reverse=True)[:3]
     assert n_products <= 4096 // 8
+
+
+def test_on_clustered_vectors_a_query_visits_few_pages_and_computes_few_products(spark, monkeypatch):
+    rng, n_vectors = np.random.default_rng(3), 20_000
+    points = rng.normal(size=(40, 16))[rng.integers(40, size=n_vectors)] + rng.normal(0, 0.1, (n_vectors, 16))
+    points /= lengths_of(points)[:, None]
+    vectors = quantize(spark.createDataFrame(pa.table({"vec_id": range(n_vectors), "embedding": list(points)})))
+    index, products = build_index(vectors, page_bytes=1 << 16), spark.sparkContext.accumulator(0)
+    n_visits, visit = [], Paging.visit
+
+    def counted(paging, residents, visitors, *rest):
+        n_visits.append(visitors.count())
+        return visit(paging, residents, visitors, *rest)
+
+    monkeypatch.setattr(Paging, "visit", counted)
+    found = rows(search(index, vectors.where("vec_id < 200"), 5, products), "query_id", "rank", "vec_id")
+    scores = np.floor(256 * points[:200]) @ np.floor(256 * points).T
+    np.fill_diagonal(scores, -np.inf)
+    assert [vec_id for *_, vec_id in found] == list(np.argsort(-scores, kind="stable")[:, :5].ravel())
+    assert len(index.pivots.of_cells) == pytest.approx(math.sqrt(n_vectors), rel=0.2)
+    assert index.paging.n_pages > 40 and sum(n_visits) < 200 * 6
+    assert products.value < 0.05 * 200 * n_vectors
