@@ -13,8 +13,12 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark's own batches of 64 MB are copied several times outside the heap on their way to Python.
+ARROW_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "1536k"}
+
 # Used unless the cluster or the caller says otherwise.
 SQL_DEFAULTS = {
+    **ARROW_DEFAULTS,
     "spark.sql.session.timeZone": "UTC",
     # One city can hold a third of the rows: split its join partitions even at the cost of a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -31,7 +35,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or fetch the session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("hazeline").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in SQL_DEFAULTS.items():
+    apply_defaults(spark, SQL_DEFAULTS)
+    return spark
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Give the session those of the settings that nobody has chosen. Operators never call this."""
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    return spark
