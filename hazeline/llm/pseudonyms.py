@@ -4,221 +4,128 @@ A value that passes its format's validation is read as a mixed-radix number, per
 key and written back in its own layout. A card number stays one that passes the Luhn check, and a date
 stays a real day. Equal values get equal pseudonyms in every document, whatever separators they were
 written with, and different values never do. There is no lookup table and no shuffle.
+
+Candidates are found by looking ahead from every place, so they may overlap, and a look-alike hides nothing.
+Only after validation are overlaps settled: of the valid readings, those are taken that cover the most text.
 """
 
 import hashlib
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.llm.feistel import let, permuted
+from hazeline.llm.personal_formats import Format, all_formats
 
+KINDS = ("email", "secret", "iban", "card", "ssn", "ipv4", "phone", "date")
 
-@dataclass(frozen=True)
-class Format:
-    """One way of writing a kind of value.
-
-    `pattern` is a Java regular expression. The other fields are SQL over the matched `value`: whether
-    it is valid, its digits, their radices, and how it is written with the array `image` as digits.
-    Formats of the same `kind` share a permutation.
-    """
-
-    kind: str
-    pattern: str
-    is_valid: str
-    digits: str
-    radices: str
-    written: str
-
-
-def _numerals(text: str) -> str:
-    return f"regexp_replace({text}, '[^0-9]', '')"
-
-
-def _decimal_digits(numerals: str) -> str:
-    return f"CAST(split({numerals}, '') AS array<int>)"
-
-
-def _in_layout(characters: str, slots: str = "[0-9]", text: str = "value") -> str:
-    """`text` with its characters of the class `slots` replaced, in order, by those of the string `characters`."""
-    pieces = f"zip_with(split({text}, '{slots}'), split({characters}, ''), (gap, new) -> concat_ws('', gap, new))"
-    return f"array_join({pieces}, '')"
-
-
-def _luhn_remainder(numerals: str) -> str:
-    from_the_right = _decimal_digits(f"reverse({numerals})")
-    weighted = f"transform({from_the_right}, (d, i) -> if(i % 2 = 0, d, 2 * d - if(d > 4, 9, 0)))"
-    return f"aggregate({weighted}, 0, (total, d) -> total + d) % 10"
-
-
-def _card() -> Format:
-    """The first digit, which names the network, stays. The check digit is computed anew."""
-    number = _numerals("value")
-    remainder = _luhn_remainder("body || '0'")
-    check_digit = f"string(pmod(-({remainder}), 10))"
-    return Format(
-        "card",
-        r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
-        f"{_luhn_remainder(number)} = 0",
-        _decimal_digits(f"substr({number}, 2, length({number}) - 2)"),
-        f"array_repeat(10, length({number}) - 2)",
-        let("body", "left(value, 1) || array_join(image, '')", _in_layout(f"body || {check_digit}")),
-    )
+# A value is no part of a longer word or number, but a date may be followed by its time of day.
+STARTS, ENDS = r"(?<![A-Za-z\d])", r"(?=T\d\d:|[^A-Za-z\d]|\z)"
+# Every value holds one of these. Looking for them is far cheaper than looking for the values.
+TELLTALE = "[0-9@_]|A[KS]IA"
+# The readings at one place differ in length by less than this.
+MARGIN = 64
 
 
-def _iban() -> Format:
-    """The country and any bank letters stay. The two check digits are computed anew."""
+def pseudonymize(
+    docs: DataFrame, key: str, kinds: Sequence[str] = KINDS, inverse: bool = False, day_first: bool = False
+) -> DataFrame:
+    """Rewrite the valid values of the given `kinds` in each row's whole `text`, and count them in `n_pseudonyms`.
 
-    def remainder(iban: str) -> str:
-        rotated = f"split(replace(substr({iban}, 5) || left({iban}, 4), ' ', ''), '')"
-        return f"aggregate({rotated}, 0, (rest, c) -> (rest * if(c > '9', 100, 10) + int(conv(c, 36, 10))) % 97)"
+    Values of any length are replaced. Look-alikes that fail validation stay as they are, as does everything between
+    the values. Of two valid readings that overlap and are equally long, the earlier is taken. `day_first` says
+    that 3/7/1985 is in July; it only decides which other spellings the date is linked with.
 
-    account = f"substr({_numerals('value')}, 3)"
-    checked = f"overlay(draft PLACING lpad(string(98 - {remainder('draft')}), 2, '0') FROM 3)"
-    return Format(
-        "iban",
-        r"[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2}(?: (?=[A-Z]{0,3}\d)[A-Z\d]{4}){1,5}(?: \d{1,3})?)",
-        f"{remainder('value')} = 1 AND substr(value, 3, 2) BETWEEN '02' AND '98' AND length({account}) >= 6",
-        _decimal_digits(account),
-        f"array_repeat(10, length({account}))",
-        let("draft", _in_layout("'00' || array_join(image, '')"), checked),
-    )
+    With `inverse`, the same key restores the originals, unless a pseudonym happens to form another valid value
+    with its neighbour. A shortened month that became May comes back spelled out.
 
+    A null text stays null and an empty one empty, with a count of 0. Rows are treated one by one, so repeated rows
+    stay and an empty table stays empty. All other columns are kept; one named `n_pseudonyms` is replaced.
+    A digest of the key is part of the query plan, so plans and event logs are as secret as the key.
+    """
+    if not key or not kinds or set(kinds) - set(KINDS):
+        raise ValueError(f"a key and some of the kinds {KINDS} are needed")
+    formats = [form for form in all_formats(day_first) if form.kind in kinds]
+    anything = "|".join(pattern for form in formats for pattern in form.patterns)
+    # The space keeps a candidate from starting the text, where `split` would not cut.
+    search = f"' ' || text, r'{STARTS}(?=((?:{anything}){ENDS}(?s:.{{0,{MARGIN}}})))'"
+    steps = {
+        "candidates": f"if(text RLIKE '{TELLTALE}', regexp_extract_all({search}, 1), array())",
+        "parts": f"if(size(candidates) > 0, split({search}), array())",
+        "readings": _readings(formats, hashlib.sha256(key.encode()).hexdigest(), inverse),
+        "openings": _openings(),
+        "chosen": _chosen(),
+    }
+    rows = docs.select(F.struct("*").withField("text", F.lit("")).alias("document"), "text")
+    # Spark computes each step once, as the next one uses it twice. The generator keeps filters from inlining them.
+    for name, step in steps.items():
+        rows = rows.withColumn(name, F.expr(step))
+    updated = F.col("document").withField("text", F.expr(_rewritten())).withField("n_pseudonyms", F.size("chosen"))
+    return rows.select(F.inline(F.array(updated)))
+
+
+def _readings(formats: Sequence[Format], digest: str, inverse: bool) -> str:
+    """For each candidate, its valid readings: the parts from `start` to before `stop`, `size` and `pseudonym`.
+
+    The text is cut into `parts` where candidates begin, so the candidate at `origin` begins the part after that.
+    """
+    valid = ", ".join(_valid_readings(form, digest, inverse) for form in formats)
+    reached = "(so_far, part) -> if(so_far[1] < one.size, array(part + 1, so_far[1] + length(parts[part])), so_far)"
+    stop = f"aggregate(sequence(origin + 1, least(origin + one.size, size(parts) - 1)), array(0, 0), {reached})[0]"
+    placed = f"one -> named_struct('start', origin + 1, 'stop', {stop}, 'size', one.size, 'pseudonym', one.pseudonym)"
+    return f"transform(candidates, (ahead, origin) -> transform(array_compact(concat({valid})), {placed}))"
 
-def _phone() -> Format:
-    """The last ten digits change, or all but the first three of a shorter number. What precedes them stays."""
-    number = _numerals("value")
-    n_changed = f"if(length({number}) >= 10, 10, length({number}) - 3)"
-    return Format(
-        "phone",
-        r"(?:\+?1[ .-]?)?\(\d{3}\) ?\d{3}[ .-]\d{4}|(?:\+?1[ .-])?\d{3}[.-]\d{3}[.-]\d{4}|\+1 \d{3} \d{3} \d{4}"
-        r"|\+\d(?:[ -]?\d){7,14}",
-        "true",
-        _decimal_digits(f"right({number}, {n_changed})"),
-        f"array_repeat(10, {n_changed})",
-        _in_layout(f"left({number}, length({number}) - {n_changed}) || array_join(image, '')"),
-    )
 
+def _valid_readings(form: Format, digest: str, inverse: bool) -> str:
+    """The `size` and `pseudonym` of each value of one format at the start of `ahead`, and null for a look-alike."""
+    known = {"secret": f"'{digest}|{form.kind}'", "direction": "-1" if inverse else "1", "digits": form.digits}
+    pseudonym = _with_terms(known | {"image": permuted("digits", form.radices, "secret", inverse)}, form.written)
+    judged = f"if({form.is_valid}, named_struct('size', length(value), 'pseudonym', {pseudonym}), NULL)"
+    values = ", ".join(f"regexp_extract(ahead, r'^(?:{pattern}){ENDS}', 0)" for pattern in form.patterns)
+    return f"transform(array_remove(array({values}), ''), value -> {_with_terms(form.terms, judged)})"
 
-def _social_security_number() -> Format:
-    """Areas run from 001 to 899 without 666, groups from 01 and serials from 0001."""
-    area = "int(left(value, 3))"
-    return Format(
-        "ssn",
-        r"\d{3}-\d{2}-\d{4}",
-        "value NOT RLIKE '^(000|666|9)|-00-|0000$'",
-        f"array({area} - if({area} > 666, 2, 1), int(substr(value, 5, 2)) - 1, int(right(value, 4)) - 1)",
-        "array(898, 99, 9999)",
-        "format_string('%03d-%02d-%04d', image[0] + if(image[0] >= 665, 2, 1), image[1] + 1, image[2] + 1)",
-    )
 
+def _with_terms(terms: dict[str, str], body: str) -> str:
+    for name, value in reversed(terms.items()):
+        body = let(name, value, body)
+    return body
 
-def _ipv4_address() -> Format:
-    """Each part keeps its number of digits."""
-    parts, lowest = "split(value, '[.]')", "array(0, 10, 100)[length(part) - 1]"
-    return Format(
-        "ipv4",
-        r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)",
-        f"forall({parts}, part -> int(part) >= {lowest} AND int(part) <= 255)",
-        f"transform({parts}, part -> int(part) - {lowest})",
-        f"transform({parts}, part -> array(10, 90, 156)[length(part) - 1])",
-        f"array_join(zip_with({parts}, image, (part, new) -> new + {lowest}), '.')",
-    )
 
+def _openings() -> str:
+    """The candidates that no earlier reading reaches into. The choices from one to the next affect no others."""
+    inner = "transform(filter(flatten(readings), r -> r.stop > r.start + 1), r -> sequence(r.start, r.stop - 2))"
+    return f"array_except(transform(readings, (own, origin) -> origin), flatten({inner}))"
 
-# The 73,049 days of 1900 to 2099 are the numbers of two digits with these radices.
-FIRST_DAY, LAST_DAY, DAY_RADICES = date(1900, 1, 1), date(2099, 12, 31), (17, 4297)
-MONTHS = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 
+def _chosen() -> str:
+    """The readings that don't overlap and cover the most characters: weighted interval scheduling.
 
-def _date(pattern: str, layout: str) -> Format:
-    day = f"try_to_date(value, '{layout}')"
-    index, (high, low) = f"datediff({day}, DATE '{FIRST_DAY}')", DAY_RADICES
-    return Format(
-        "date",
-        pattern,
-        f"{day} >= DATE '{FIRST_DAY}' AND {day} <= DATE '{LAST_DAY}'",
-        f"array({index} div {low}, {index} % {low})",
-        f"array({high}, {low})",
-        f"date_format(date_add(DATE '{FIRST_DAY}', int(image[0] * {low} + image[1])), '{layout}')",
+    Each option is a choice among the rivals so far. Their places are negated, so that of equal weights the
+    greatest option has the earliest.
+    """
+    nothing = "array(named_struct('weight', 0, 'picks', CAST(array() AS array<int>), 'stop', 0))"
+    longer = """named_struct('weight', base.weight + rivals[pick].size, 'picks', base.picks || array(-pick),
+                             'stop', rivals[pick].stop)"""
+    grown = let(
+        "base",
+        "array_max(filter(options, option -> option.stop <= rivals[pick].start))",
+        f"filter(options, option -> option.stop > rivals[pick].start) || array(base, {longer})",
     )
-
-
-def _characters(kind: str, pattern: str, head: str = "", tail: str = "") -> Format:
-    """ASCII digits and letters change within their class, except in the parts that match `head` and `tail`."""
-    before, body, after = (f"regexp_extract(value, r'^({head})(.*?)({tail})$', {part})" for part in (1, 2, 3))
-    characters = f"regexp_extract_all({body}, '[0-9A-Za-z]', 0)"
-    first_of_class = "ascii(CASE WHEN c <= '9' THEN '0' WHEN c <= 'Z' THEN 'A' ELSE 'a' END)"
-    changed = f"array_join(zip_with({characters}, image, (c, digit) -> char({first_of_class} + digit)), '')"
-    return Format(
-        kind,
-        pattern,
-        f"{body} RLIKE '[0-9A-Za-z]'",
-        f"transform({characters}, c -> ascii(c) - {first_of_class})",
-        f"transform({characters}, c -> if(c <= '9', 10, 26))",
-        f"{before} || {_in_layout(changed, '[0-9A-Za-z]', body)} || {after}",
+    best = f"array_max(aggregate(sequence(0, size(rivals) - 1), {nothing}, (options, pick) -> {grown}))"
+    origins = "sequence(opening, coalesce(get(openings, number + 1), size(readings)) - 1)"
+    settled = let(
+        "rivals",
+        f"flatten(transform({origins}, origin -> readings[origin]))",
+        f"if(size(rivals) < 2, rivals, transform({best}.picks, pick -> rivals[-pick]))",
     )
+    return f"flatten(transform(openings, (opening, number) -> {settled}))"
 
 
-ASSIGNMENT = r"(?i:password|passwd|secret|token|api[_-]?key)[\x22\x27]? ?[=:] ?[\x22\x27]?"
-KEY_PREFIX = r"(?:AKIA|ASIA|gh[pousr]_|[sr]k_live_)"
-
-FORMATS = (
-    _characters(
-        "email", r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[A-Za-z\d-]{1,63}\.){1,8}[A-Za-z]{2,24}", tail=r"\.[A-Za-z]+"
-    ),
-    _characters("secret", ASSIGNMENT + r"(?=[A-Za-z_+/-]{0,255}\d)[\w+/-]{8,4096}+", head=ASSIGNMENT),
-    _characters("secret", KEY_PREFIX + r"[A-Za-z\d]{16,255}+", head=KEY_PREFIX),
-    _iban(),
-    _card(),
-    _social_security_number(),
-    _ipv4_address(),
-    _phone(),
-    _date(r"\d{4}-\d{2}-\d{2}", "yyyy-MM-dd"),
-    _date(r"\d{2}\.\d{2}\.\d{4}", "dd.MM.yyyy"),
-    _date(r"\d{2}/\d{2}/\d{4}", "MM/dd/yyyy"),
-    _date(MONTHS + r" [1-9]\d?, \d{4}", "MMMM d, yyyy"),
-    _date(r"[1-9]\d? " + MONTHS + r" \d{4}", "d MMMM yyyy"),
-)
-KINDS = tuple(dict.fromkeys(form.kind for form in FORMATS))
-
-# A value is no part of a longer word or number, but a date may be followed by its time of day.
-STARTS, ENDS = r"(?<![A-Za-z\d])", r"(?=T\d\d:|[^A-Za-z\d]|\z)"
-# Every value holds one of these. Looking for them is far cheaper than looking for the values.
-TELLTALE = "[0-9@_]|A[KS]IA"
-
-
-def pseudonymize(docs: DataFrame, key: str, kinds: Sequence[str] = KINDS, inverse: bool = False) -> DataFrame:
-    """Rewrite the valid values of the given `kinds` in each row's whole `text`, and count them in `n_pseudonyms`.
-
-    Look-alikes that fail validation stay as they are, as does everything between the values. With
-    `inverse`, the same key restores the originals. A null text stays null, with a count of 0. Rows are
-    treated one by one, and all other columns are kept; one named `n_pseudonyms` is replaced.
-
-    A digest of the key is part of the query plan, so plans and event logs are as secret as the key.
-    """
-    if not key or not kinds or set(kinds) - set(KINDS):
-        raise ValueError(f"a key and some of the kinds {KINDS} are needed")
-    formats = [form for form in FORMATS if form.kind in kinds]
-    result = _rewritten(formats, hashlib.sha256(key.encode()).hexdigest(), inverse)
-    # A generator computes the struct once, however many of its fields are read.
-    rows = docs.select(F.struct("*").alias("document"), F.inline(F.array(result)))
-    updated = F.col("document").withField("text", F.col("new_text")).withField("n_pseudonyms", F.col("n_pseudonyms"))
-    return rows.select(updated.alias("document")).select("document.*")
-
-
-def _rewritten(formats: Sequence[Format], digest: str, inverse: bool) -> Column:
-    candidate = STARTS + "(?:" + "|".join(form.pattern for form in formats) + ")" + ENDS
-    cases = " ".join(
-        f"WHEN if(value RLIKE r'^(?:{form.pattern})$', {form.is_valid}, false) THEN "
-        + let("image", permuted(form.digits, form.radices, f"'{digest}|{form.kind}'", inverse), form.written)
-        for form in formats
-    )
-    pieces = f"transform(split(text, r'{candidate}'), (gap, i) -> gap || coalesce(get(images, i), get(found, i), ''))"
-    result = f"named_struct('new_text', array_join({pieces}, ''), 'n_pseudonyms', size(array_compact(images)))"
-    replaced = let("images", f"transform(found, value -> CASE {cases} END)", result)
-    searched = let("found", f"regexp_extract_all(text, r'{candidate}', 0)", replaced)
-    return F.expr(f"if(text RLIKE '{TELLTALE}', {searched}, named_struct('new_text', text, 'n_pseudonyms', 0))")
+def _rewritten() -> str:
+    """Each pseudonym, followed by the text between its value and the next. The added space is replaced by nothing."""
+    space = "named_struct('start', 0, 'stop', 1, 'size', 1, 'pseudonym', '')"
+    own_parts = "sequence(value.start, coalesce(get(chosen, number).start, size(parts)) - 1)"
+    after = f"substr(array_join(transform({own_parts}, part -> parts[part]), ''), value.size + 1)"
+    pieces = f"transform(array({space}) || chosen, (value, number) -> value.pseudonym || {after})"
+    return f"if(size(chosen) = 0, text, array_join({pieces}, ''))"
