@@ -3,89 +3,65 @@
 Prefix sums of the turns' tokens choose spans of whole turns. A window after the first starts with the
 conversation's system turn and a little history. Those turns are context only: each assistant text is
 under the loss mask in exactly one window.
+
+Where a window begins depends on all before it. Still, many tasks can share one long conversation and get the very
+windows of a single loop. Its prefix sums are computed in ranges and cut it into *segments*. Each segment reports,
+for every turn at which its first window might begin, where the next segment's would. Following these reports, one
+row per segment, tells each segment its true entry.
 """
 
 import hashlib
-from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import accumulate, groupby, islice
+from itertools import accumulate, groupby
 from operator import itemgetter
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.llm.batches import Columns, map_partitions, text_slices
-from hazeline.llm.chat_template import ASSISTANT, BRACKETS, SYSTEM, WINDOW_START, parse_turns, render_turn, unescape
+from hazeline.execution import checkpoint
+from hazeline.llm.batches import Columns, in_batches, map_partitions, map_texts, records, text_slices
+from hazeline.llm.chat_template import SYSTEM, WINDOW_START, parse_turns, render_turn, unescape
+from hazeline.llm.chat_windows import Budget, Stretch, Turn
 from hazeline.llm.tokens import encoder_for, share_tokenizer
 from hazeline.operators.joins import set_apart
+from hazeline.operators.ordering import stored_slices, with_running_total
 
-SEGMENT_TURNS = 4096
-LAST_TURN = 2**63 - 1
-ROWS_PER_BATCH = 256
-WINDOW = """conv_id long, segment long, window_no long, text string, n_tokens long, over_budget boolean,
+SEGMENT_TOKENS = 1 << 20
+# Before it is tokenized, a conversation's tokens are estimated from its bytes and from this many for each turn.
+BYTES_PER_TOKEN, MARKER_TOKENS = 4, 8
+WINDOW = """conv_id long, window_no long, text string, n_tokens long, over_budget boolean,
             n_context_turns int, loss_spans array<struct<start: int, length: int>>"""
 DIGEST = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
             formatted_chars long, n_windows long"""
 
 
-@dataclass(frozen=True)
-class Budget:
-    """The tokens of a window, and the most turns and tokens of history that it repeats."""
-
-    tokens: int = 2048
-    history_turns: int = 2
-    history_tokens: int = 512
-
-
-class Turn(NamedTuple):
-    conv_id: int | None
-    segment: int
-    is_context: bool
-    role: str | None
-    text: str
-    n_tokens: int
-
-
 def format_chats(
-    turns: DataFrame, budget: Budget = Budget(), segment_turns: int = SEGMENT_TURNS, tokenizer_path: str | None = None
+    turns: DataFrame, budget: Budget = Budget(), segment_tokens: int = SEGMENT_TOKENS, tokenizer_path: str | None = None
 ) -> DataFrame:
-    """Turn rows (`conv_id`, `turn`, `role`, `text`) into windows, in order of `segment` and `window_no`.
+    """Turn rows (`conv_id`, `turn`, `role`, `text`) into windows, numbered from 0 as `window_no`.
 
     A window has its `text`, its `n_tokens` (counted turn by turn), the `n_context_turns` at its start that
     an earlier window held, and `loss_spans` in code points from 0. No turn is cut: one that can't fit
-    beside the system turn gets a window that is `over_budget`. History starts afresh at every
-    `segment_turns` turn numbers, which lets many tasks share an endless conversation.
+    beside the system turn gets a window that is `over_budget`. Only the order of the turn numbers matters,
+    and `segment_tokens` decides how the work is shared out, never the result.
 
     A null role or text is empty, a null turn number comes last, and null ids form one conversation. Rows
-    with equal turn numbers all count, in order of role and text. Other columns are ignored.
+    with equal turn numbers all count, in order of role and text. Other columns are ignored, and an empty
+    table gives no windows.
     """
-    rows = _in_segments(turns, segment_turns)
-    if (later := _later_segments(rows)).count():
-        rows = rows.unionByName(_system_turns_for(later, rows))
-    in_order = (
-        rows.repartition("conv_id", "segment")
-        .sortWithinPartitions("conv_id", "segment", "turn", "role", "text")
-        .select("conv_id", "segment", "is_context", "role", render_turn(F.col("role"), F.col("text")).alias("text"))
-    )
-    tokenizer = share_tokenizer(turns.sparkSession, tokenizer_path)
-    format_segments = partial(_format, tokenizer=tokenizer, budget=budget, most_turns=segment_turns)
-    return map_partitions(in_order, format_segments, WINDOW)
-
-
-def round_trip(turns: DataFrame, budget: Budget = Budget(), segment_turns: int = SEGMENT_TURNS) -> DataFrame:
+    short, long = _format(turns, budget, segment_tokens, tokenizer_path)
+    return short if long is None else short.union(long)
+
+
+def round_trip(turns: DataFrame, budget: Budget = Budget(), segment_tokens: int = SEGMENT_TOKENS) -> DataFrame:
     """Format the conversations and digest their windows. Only those of several segments are shuffled again."""
-    # As a struct, a null id matches itself.
-    key = F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("key")
-    long_ones = _later_segments(_in_segments(turns, segment_turns)).select(key)
-    short, long = set_apart(turns.select("conv_id", "turn", "role", "text", key), long_ones, ["key"])
-    digests = digest_chats(format_chats(short, budget, segment_turns), in_order=True)
-    return digests if long is None else digests.union(digest_chats(format_chats(long, budget, segment_turns)))
+    short, long = _format(turns, budget, segment_tokens, None)
+    digests = digest_chats(short, in_order=True)
+    return digests if long is None else digests.union(digest_chats(long))
 
 
 def digest_chats(windows: DataFrame, in_order: bool = False) -> DataFrame:
@@ -94,111 +70,135 @@ def digest_chats(windows: DataFrame, in_order: bool = False) -> DataFrame:
     Returns `n_turns` and `turns_sha256` (over role, newline, text, newline of each turn), `loss_chars` and
     `loss_sha256` (over the unescaped text under the mask), `formatted_chars` and `n_windows`. A hash can't be
     split between tasks, so a conversation's windows stream through one, a batch at a time. `in_order` says that
-    they lie together and in order already, as `format_chats` leaves those of one segment.
+    they lie together and in order already.
     """
     text = F.col("text")
     new_turns = F.filter(parse_turns(text), lambda _, place: place >= F.col("n_context_turns"))
     lines = F.transform(new_turns, lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
     targets = F.transform("loss_spans", lambda span: unescape(F.substring(text, span.start + 1, span.length)))
     if not in_order:
-        windows = windows.repartition("conv_id").sortWithinPartitions("conv_id", "segment", "window_no")
+        windows = _together(windows, ["conv_id"], "window_no")
     loss = F.array_join(targets, "")
     parsed = windows.select("conv_id", lines.alias("lines"), loss.alias("loss"), F.length(text).alias("n_chars"))
-    return map_partitions(parsed, lambda batches: _in_batches(_digests(batches)), DIGEST)
-
+    return map_partitions(parsed, lambda batches: in_batches(_digests(batches)), DIGEST)
 
-def choose_span(
-    sums: Sequence[int], is_target: Sequence[bool], start: int, room: int, budget: Budget
-) -> tuple[int, int]:
-    """The first turn of history and the end of the new turns, for a window whose new turns begin at `start`.
 
-    `sums[i]` counts the tokens before turn `i`. History gives way to the first new turn. Unless the rest
-    fits, the span ends with its last reply, so that a question stays with its answer.
-    """
-    spare = min(budget.history_tokens, room - (sums[start + 1] - sums[start]))
-    first = min(start, max(start - budget.history_turns, bisect_left(sums, sums[start] - spare)))
-    end = max(start + 1, bisect_right(sums, sums[first] + room) - 1)
-    if end < len(is_target):
-        end = next((after for after in range(end, start, -1) if is_target[after - 1]), end)
-    return first, end
-
-
-def _in_segments(turns: DataFrame, segment_turns: int) -> DataFrame:
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(LAST_TURN))
-    rows = turns.select(F.col("conv_id").cast("long"), number.alias("turn"), "role", "text")
-    return rows.selectExpr("*", f"greatest(turn div {segment_turns}, 0) AS segment", "false AS is_context")
-
-
-def _later_segments(rows: DataFrame) -> DataFrame:
-    return rows.where("segment > 0").select("conv_id", "segment").distinct()
-
-
-def _system_turns_for(segments: DataFrame, rows: DataFrame) -> DataFrame:
-    """A copy of each conversation's first system turn for every segment after its own."""
-    first = F.min(F.struct("segment", "turn", "role", "text")).alias("row")
-    firsts = rows.where(F.col("role") == SYSTEM).groupBy(F.col("conv_id").alias("own_id")).agg(first)
-    return segments.join(firsts, F.expr("conv_id <=> own_id AND segment > row.segment")).selectExpr(
-        "conv_id", "row.turn", "row.role", "row.text", "segment", "true AS is_context"
-    )
+@dataclass(frozen=True)
+class _Formatter:
+    """The steps that run in tasks."""
+
+    tokenizer: Broadcast
+    budget: Budget
+    segment_tokens: int
+
+    def count_tokens(self, texts: pa.Array) -> Columns:
+        return {"n_tokens": np.diff(encoder_for(self.tokenizer.value).encode(texts)[1])}
+
+    def whole_conversations(self, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        overhead = self._overhead()
+        counted = (
+            batch.append_column("n_tokens", pa.array(self.count_tokens(batch["text"])["n_tokens"]))
+            for batch in text_slices(batches)
+        )
+        for conv_id, rows in groupby(records(counted), key=itemgetter(0)):
+            _, roles, texts, sizes = zip(*rows)
+            turns = list(map(Turn, accumulate(sizes, initial=0), sizes, roles, texts))
+            system = next((turn for turn in turns if turn.role == SYSTEM), None)
+            for number, window in enumerate(Stretch(turns, system, self.budget, overhead).windows(0, sum(sizes))):
+                yield {"conv_id": conv_id, "window_no": number, **window}
+
+    def passages(self, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for conv_id, segment, _, stretch in self._stretches(batches):
+            borders = segment * self.segment_tokens, (segment + 1) * self.segment_tokens
+            yield {"conv_id": conv_id, "segment": segment, "passages": stretch.passages(*borders)}
+
+    def segment_windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for conv_id, segment, (entry, first_number), stretch in self._stretches(batches):
+            for number, window in enumerate(stretch.windows(entry, (segment + 1) * self.segment_tokens), first_number):
+                yield {"conv_id": conv_id, "window_no": number, **window}
+
+    def _stretches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, int, list[int], Stretch]]:
+        overhead = self._overhead()
+        for (conv_id, segment), rows in groupby(records(batches), key=itemgetter(0, 1)):
+            _, _, opening, *system = next(rows)
+            if opening is not None:
+                turns, system = [Turn(*row[3:]) for row in rows], None if system[0] is None else Turn(*system)
+                yield conv_id, segment, opening, Stretch(turns, system, self.budget, overhead)
+
+    def _overhead(self) -> int:
+        return int(self.count_tokens(pa.array([WINDOW_START]))["n_tokens"][0])
 
 
 def _format(
-    batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, budget: Budget, most_turns: int
-) -> Iterator[Columns]:
-    def count_tokens(texts: pa.Array) -> list[int]:
-        return np.diff(encoder_for(tokenizer.value).encode(texts)[1]).tolist()
-
-    turns = (
-        Turn(*row)
-        for batch in text_slices(batches)
-        for row in zip(*batch.to_pydict().values(), count_tokens(batch["text"]))
-    )
-    (overhead,) = count_tokens(pa.array([WINDOW_START]))
-    return _in_batches(
-        {"conv_id": conv_id, "segment": segment, "window_no": window_no, **window}
-        for (conv_id, segment), own in groupby(turns, key=itemgetter(0, 1))
-        for window_no, window in enumerate(_windows(own, budget, overhead, most_turns))
-    )
-
-
-def _windows(segment: Iterator[Turn], budget: Budget, overhead: int, most_turns: int) -> Iterator[dict]:
-    """Repeated turn numbers can make a segment any size, so only `most_turns` are held at once."""
-    system: list[Turn] = []
-    while turns := list(islice(segment, most_turns + 1)):
-        sums = [0, *accumulate(turn.n_tokens for turn in turns)]
-        is_target = [turn.role == ASSISTANT for turn in turns]
-        start = int(turns[0].is_context)
-        system = system or turns[:start]
-        while start < len(turns):
-            room = budget.tokens - overhead - sum(turn.n_tokens for turn in system)
-            first, end = choose_span(sums, is_target, start, room, budget)
-            context = system + [turn for turn in turns[first:start] if turn not in system]
-            yield _window(context, turns[start:end], overhead, budget)
-            system = system or [turn for turn in turns[start:end] if turn.role == SYSTEM][:1]
-            start = end
-
-
-def _window(context: list[Turn], new: list[Turn], overhead: int, budget: Budget) -> dict:
-    opener, closer = BRACKETS[ASSISTANT]
-    lead = WINDOW_START + "".join(turn.text for turn in context)
-    starts = accumulate((len(turn.text) for turn in new), initial=len(lead))
-    n_tokens = overhead + sum(turn.n_tokens for turn in context + new)
-    return {
-        "text": lead + "".join(turn.text for turn in new),
-        "n_tokens": n_tokens,
-        "over_budget": n_tokens > budget.tokens,
-        "n_context_turns": len(context),
-        "loss_spans": [
-            (start + len(opener), len(turn.text) - len(opener + closer))
-            for start, turn in zip(starts, new)
-            if turn.role == ASSISTANT
-        ],
-    }
+    turns: DataFrame, budget: Budget, segment_tokens: int, tokenizer_path: str | None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The windows of the conversations that one task can hold, in order, and those of the others if there are any."""
+    formatter = _Formatter(share_tokenizer(turns.sparkSession, tokenizer_path), budget, segment_tokens)
+    rows = turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "text")
+    # As a struct, a null id matches itself.
+    keyed = rows.withColumn("key", F.struct("conv_id"))
+    estimate = F.sum(F.octet_length(F.concat_ws("", "role", "text")) / BYTES_PER_TOKEN + MARKER_TOKENS)
+    long_ones = keyed.groupBy("key").agg(estimate.alias("estimate")).where(F.col("estimate") > segment_tokens)
+    short, long = set_apart(keyed, long_ones.select("key"), ["key"])
+
+    in_order = _together(short.drop("key"), ["conv_id"], F.asc_nulls_last("turn"), "role", "text")
+    rendered = in_order.select("conv_id", "role", render_turn(F.col("role"), F.col("text")).alias("text"))
+    windows = map_partitions(rendered, lambda batches: in_batches(formatter.whole_conversations(batches)), WINDOW)
+    return windows, None if long is None else _format_in_segments(_with_prefix_sums(long, formatter), formatter)
+
+
+def _with_prefix_sums(rows: DataFrame, formatter: _Formatter) -> DataFrame:
+    """Store each row as its `conv_id` and the fields of a `Turn`. Even rows that are all alike spread over ranges."""
+    place = F.struct(F.isnull("turn").alias("is_last"), "turn", "role", "text").alias("place")
+    rendered = render_turn(F.col("place.role"), F.col("place.text")).alias("text")
+    counted = map_texts(rows.select("conv_id", place).select("*", rendered), formatter.count_tokens, "n_tokens long")
+    unique = F.col("place").withField("row_id", F.monotonically_increasing_id())
+    ranges = stored_slices(checkpoint(counted.withColumn("place", unique)), ["conv_id", "place"])
+    summed = with_running_total(ranges, ["conv_id"], "place", "n_tokens")
+    start = F.expr("running_total - n_tokens AS start")
+    return checkpoint(summed.select("conv_id", start, "n_tokens", "place.role", rendered))
+
+
+def _format_in_segments(turns: DataFrame, formatter: _Formatter) -> DataFrame:
+    segments = turns.selectExpr("conv_id", f"start div {formatter.segment_tokens} AS segment").distinct()
+    unopened = segments.withColumn("opening", F.array().cast("array<long>"))
+    sizes = _with_margins(turns.withColumn("text", F.lit(None).cast("string")), unopened, formatter)
+    schema = "conv_id long, segment long, passages array<array<long>>"
+    reports = map_partitions(sizes, lambda batches: in_batches(formatter.passages(batches)), schema)
+
+    schema = "conv_id long, segment long, opening array<long>"
+    opened = map_partitions(_together(reports, ["conv_id"], "segment"), lambda rows: in_batches(_follow(rows)), schema)
+    texts = _with_margins(turns, opened, formatter)
+    return map_partitions(texts, lambda batches: in_batches(formatter.segment_windows(batches)), WINDOW)
+
+
+def _with_margins(turns: DataFrame, segments: DataFrame, formatter: _Formatter) -> DataFrame:
+    """For each segment: a row with its `opening` and the system turn, and then all turns that its windows may use."""
+    budget, size = formatter.budget, formatter.segment_tokens
+    users = f"sequence(greatest(start - {budget.tokens}, 0) div {size}, (start + {budget.history_tokens}) div {size})"
+    first = F.min(F.struct(*Turn._fields)).alias("turn")
+    systems = turns.where(F.col("role") == SYSTEM).groupBy(F.col("conv_id").alias("own_id")).agg(first)
+    leads = segments.join(systems, F.equal_null("conv_id", "own_id"), "left").select(*segments.columns, "turn.*")
+    rows = leads.unionByName(turns.selectExpr("*", f"explode({users}) AS segment"), allowMissingColumns=True)
+    return _together(rows, ["conv_id", "segment"], F.isnull("opening"), "start")
+
+
+def _follow(reports: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The place and number of the first window of each segment that has one."""
+    for conv_id, own in groupby(records(reports), key=itemgetter(0)):
+        place = number = 0
+        for _, segment, passages in own:
+            if passage := next((passage for passage in passages if passage[0] == place), None):
+                yield {"conv_id": conv_id, "segment": segment, "opening": [place, number]}
+                place, number = passage[1], number + passage[2]
+
+
+def _together(rows: DataFrame, keys: list[str], *order: Column | str) -> DataFrame:
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order)
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    windows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for conv_id, own in groupby(windows, key=itemgetter(0)):
+    for conv_id, own in groupby(records(batches), key=itemgetter(0)):
         turns_hash, loss_hash, totals = hashlib.sha256(), hashlib.sha256(), np.zeros(4, np.int64)
         for _, lines, loss, n_chars in own:
             turns_hash.update("".join(lines).encode())
@@ -211,9 +211,3 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             "loss_sha256": loss_hash.hexdigest(),
             **counts,
         }
-
-
-def _in_batches(records: Iterable[dict]) -> Iterator[Columns]:
-    records = iter(records)
-    while rows := list(islice(records, ROWS_PER_BATCH)):
-        yield {name: [row[name] for row in rows] for name in rows[0]}

@@ -1,13 +1,17 @@
 import hashlib
+import os
 import random
 from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from hazeline.llm.chat import Budget, choose_span, digest_chats, format_chats, round_trip
-from hazeline.llm.chat_template import MARKERS, escape, unescape
+from hazeline.llm.chat import digest_chats, format_chats, round_trip
+from hazeline.llm.chat_template import BRACKETS, MARKERS, escape, unescape
+from hazeline.llm.chat_windows import Budget, choose_span
 from hazeline.llm.queries import read_corpus_table
+from hazeline.llm.tokens import DEFAULT_TOKENIZER
 from tests.comparing import rows
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
 
@@ -36,6 +40,58 @@ def expected_digests(turns):
         ).hexdigest(), len(loss), hashlib.sha256(loss.encode()).hexdigest()
 
 
+def plain_windows(said, budget):
+    """The text, tokens, context turns and targets of each window, by one loop over a whole conversation."""
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_TOKENIZER}")
+    texts = [text.join(BRACKETS[role]) for role, text in said]
+    *sizes, overhead = (len(tokenizer.encode(text, add_special_tokens=False)) for text in [*texts, "<s>"])
+
+    def tokens(*turns):
+        return sum(sizes[turn] for turn in turns)
+
+    start = 0
+    while start < len(said):
+        system = [turn for turn in range(start) if said[turn][0] == "system"][:1]
+        room, history, new = budget.tokens - overhead - tokens(*system), [], [start]
+        for turn in reversed(range(max(start - budget.history_turns, 0), start)):
+            if tokens(turn, *history) > min(budget.history_tokens, room - sizes[start]):
+                break
+            history.insert(0, turn)
+        while new[-1] + 1 < len(said) and tokens(*history, *new, new[-1] + 1) <= room:
+            new.append(new[-1] + 1)
+        if new[-1] + 1 < len(said) and (replies := [turn for turn in new if said[turn][0] == "assistant"]):
+            new = list(range(start, replies[-1] + 1))
+        shown = list(dict.fromkeys(system + history + new))
+        targets = [said[turn][1] for turn in new if said[turn][0] == "assistant"]
+        yield "<s>" + "".join(texts[turn] for turn in shown), overhead + tokens(*shown), len(shown) - len(new), targets
+        start = new[-1] + 1
+
+
+@pytest.mark.parametrize("segment_tokens", [37, 900, 1 << 20])
+def test_windows_are_those_of_one_loop_however_the_turns_are_numbered(spark, segment_tokens):
+    rng, budget = random.Random(3), Budget(150, 3, 70)
+    roles = rng.choices(["user", "assistant", "system"], weights=[10, 10, 1], k=300)
+    said = [(role, prose(rng.random(), rng.choice([0, 1, 2, 3, 5, 8, 20, 90]))) for role in roles]
+    conversations = {
+        None: (said, range(300)),
+        1: (said, range(-7, 1_500_000, 5000)),
+        2: (said, range(4094, 5000)),
+        3: (sorted(said), [5] * 300),
+        4: (sorted(said), [None] * 300),
+        5: ([("assistant", "again")] * 300, [2**63 - 1] * 150 + [None] * 150),
+    }
+    turns = [(i, number, *turn) for i, (own, numbers) in conversations.items() for turn, number in zip(own, numbers)]
+    windows = format_chats(spark.createDataFrame(rng.sample(turns, len(turns)), SCHEMA), budget, segment_tokens)
+    assert [
+        (conv_id, number, text, n_tokens, n_context, [text[start : start + length] for start, length in spans])
+        for conv_id, number, text, n_tokens, _, n_context, spans in rows(windows)
+    ] == [
+        (conv_id, number, *window)
+        for conv_id, (own, _) in conversations.items()
+        for number, window in enumerate(plain_windows(own, budget))
+    ]
+
+
 def test_escaping_hides_every_marker_and_is_undone(spark):
     texts = spark.createDataFrame([(text,) for text in [*forgeries(2000), "if a[0] < b: <b>\\n"]], "text string")
     result = rows(texts.withColumn("escaped", escape(F.col("text"))).withColumn("restored", unescape(F.col("escaped"))))
@@ -65,21 +121,21 @@ def test_odd_conversations_read_back(spark):
     ]
     shuffled = spark.createDataFrame(random.Random(2).sample(turns, len(turns)), SCHEMA)
     windows = format_chats(
-        with_clashing_columns(shuffled, "segment", "is_context", "n_tokens"), Budget(60, 2, 20), segment_turns=16
+        with_clashing_columns(shuffled, "segment", "key", "place", "n_tokens"), Budget(60, 2, 20), segment_tokens=16
     )
     assert rows(digest_chats(windows), *DIGESTS) == list(expected_digests(turns))
-    assert rows(round_trip(shuffled, segment_turns=256), *DIGESTS) == list(expected_digests(turns))
-    assert rows(round_trip(shuffled, segment_turns=16), *DIGESTS) == list(expected_digests(turns))
+    assert rows(round_trip(shuffled, segment_tokens=1 << 20), *DIGESTS) == list(expected_digests(turns))
+    assert rows(round_trip(shuffled, segment_tokens=1000), *DIGESTS) == list(expected_digests(turns))
 
 
-@pytest.mark.parametrize("segment_turns", [20, 4096])
-def test_windows_fit_keep_the_system_turn_and_mask_history(spark, segment_turns):
+@pytest.mark.parametrize("segment_tokens", [200, 4096])
+def test_windows_fit_keep_the_system_turn_and_mask_history(spark, segment_tokens):
     turns = [
         (7, 0, "system", "Be brief."),
         *((7, i, "user" if i % 2 else "assistant", f"turn {i} " + prose(i, i % 5)) for i in range(1, 61)),
     ]
-    windows = format_chats(spark.createDataFrame(turns, SCHEMA), Budget(120, 2, 60), segment_turns)
-    windows = windows.orderBy("segment", "window_no").collect()
+    windows = format_chats(spark.createDataFrame(turns, SCHEMA), Budget(120, 2, 60), segment_tokens)
+    windows = windows.orderBy("window_no").collect()
     assert all(row.text.startswith("<s>[SYS]Be brief.[/SYS]") and row.text.count("[SYS]") == 1 for row in windows)
     assert all(row.n_tokens <= 120 and not row.over_budget for row in windows)
     assert max(row.n_context_turns for row in windows) == 3
