@@ -23,6 +23,7 @@ from hazeline.execution import checkpoint
 from hazeline.functions.columns import or_zero
 from hazeline.llm.batches import Columns, map_partitions, map_texts, offsets_of, scramble
 from hazeline.llm.frames import fetch_documents, precedence, repeat_documents, with_start
+from hazeline.llm.permutations import permute
 from hazeline.llm.text_measures import let
 from hazeline.llm.words import count_words
 
@@ -30,9 +31,7 @@ Source = str | None
 SourceWeights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, float]]
 
 MAX_SOURCES = 100_000
-PERMUTATION_STEPS = 6
-# NumPy draws without replacement only from fewer items than this.
-LARGEST_URN = 10**9
+MAX_PASSES = 3
 
 
 @dataclass(frozen=True)
@@ -80,7 +79,7 @@ def mix_sources(
     docs: DataFrame,
     weights: SourceWeights,
     share: float = 1.0,
-    max_passes: int = 3,
+    max_passes: int = MAX_PASSES,
     block_words: int = 1024,
     shard_blocks: int = 1024,
     seed: int = 0,
@@ -93,7 +92,7 @@ def mix_sources(
 
     Null is a source of its own. A null or wordless text has size 0 and is never taken; a long one spans
     many blocks. Rows that share an id count once, as the one with the most bytes of text. Rows with a null
-    id are left out, and other columns are ignored.
+    id are left out, and other columns are ignored. An empty table gives an empty mix.
     """
     spark = docs.sparkSession
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", "source", "text", precedence("source").alias("rank"))
@@ -140,8 +139,8 @@ def shard_counts(quotas: np.ndarray, shard: int, shard_blocks: int, seed: int) -
     low, high = 0, -(-int(quotas.sum()) // shard_blocks)
     before, counts = np.zeros_like(quotas), quotas
     while high - low > 1:
-        middle = (low + high) // 2
-        first_half = _draw(counts, (middle - low) * shard_blocks, np.random.default_rng([seed, low, high]))
+        middle, random = (low + high) // 2, np.random.default_rng([seed, low, high])
+        first_half = draw_without_replacement(counts, (middle - low) * shard_blocks, random)
         if shard < middle:
             high, counts = middle, first_half
         else:
@@ -149,30 +148,18 @@ def shard_counts(quotas: np.ndarray, shard: int, shard_blocks: int, seed: int) -
     return before, counts
 
 
-def permute(indices: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Map each index through the permutation of `range(size)` that its key selects.
+def draw_without_replacement(counts: np.ndarray, n_drawn: int, random: np.random.Generator) -> np.ndarray:
+    """How many items of each kind are among `n_drawn`: an exact multivariate hypergeometric draw, of any size.
 
-    This is a Feistel network on the next even number of bits, repeated until the result is in range.
+    Each item is taken on its own with the chance that would fill the draw. A surplus is put back, or a shortfall
+    made up, in the same way, and the miss shrinks to about its root each time. No step tells items apart, so the
+    final set is as likely as any other of its size.
     """
-    half_bits = ((np.frexp(sizes)[1] + 1) // 2).astype(np.uint64)
-    values, pending = indices.astype(np.uint64), np.arange(len(indices))
-    while len(pending):
-        bits = half_bits[pending]
-        mask = (np.uint64(1) << bits) - 1
-        left, right = values[pending] >> bits, values[pending] & mask
-        for step in range(PERMUTATION_STEPS):
-            left, right = right, left ^ (scramble(scramble(keys[pending] + step) + right) & mask)
-        values[pending] = (left << bits) | right
-        pending = pending[values[pending] >= sizes[pending]]
-    return values.astype(np.int64)
-
-
-def _draw(counts: np.ndarray, n_drawn: int, random: np.random.Generator) -> np.ndarray:
-    """Draw without replacement. From a huge urn, where chance is negligible, draw in proportion."""
-    total = int(counts.sum())
-    if total < LARGEST_URN:
-        return random.multivariate_hypergeometric(counts, n_drawn)
-    return np.diff([int(edge) * n_drawn // total for edge in offsets_of(counts)])
+    drawn = np.zeros_like(counts)
+    while missing := n_drawn - int(drawn.sum()):
+        pool = counts - drawn if missing > 0 else drawn
+        drawn = drawn + np.sign(missing) * random.binomial(pool, abs(missing) / int(pool.sum()))
+    return drawn
 
 
 def _slots(

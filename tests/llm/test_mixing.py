@@ -1,11 +1,17 @@
+import math
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import count, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
-from hazeline.llm.mixing import capped_targets, mix_sources, permute, shard_counts
+from hazeline.llm.batches import scramble
+from hazeline.llm.frames import SLICES
+from hazeline.llm.mixing import capped_targets, draw_without_replacement, mix_sources, shard_counts
+from hazeline.llm.permutations import permute
 from hazeline.llm.queries import read_corpus_table, source_mix, weigh_sources
 from hazeline.llm.words import count_words
 from tests.comparing import rows
@@ -52,6 +58,62 @@ def test_a_shard_of_a_huge_mix_is_drawn_on_its_own():
     assert (before.sum(), counts.sum()) == (12_345_678 * 1024, 1024)
 
 
+def test_draws_follow_the_hypergeometric_law():
+    counts, random = np.array([5, 0, 3, 2]), np.random.default_rng(1)
+    seen = Counter(tuple(draw_without_replacement(counts, 4, random).tolist()) for _ in range(10_000))
+    for drawn in (drawn for drawn in product(range(5), repeat=4) if sum(drawn) == 4):
+        expected = 10_000 * math.prod(map(math.comb, counts, drawn)) / math.comb(10, 4)
+        assert abs(seen[drawn] - expected) <= 4 * math.sqrt(expected)
+
+
+def test_the_first_split_of_a_hundred_billion_blocks_varies_with_the_seed_as_it_should():
+    quotas = np.array([6, 3, 1]) * 10**10
+    halves = np.array([shard_counts(quotas, 10**8 // 2, 1000, seed)[0] for seed in range(400)])
+    variances = 10**11 / 4 * np.array([0.6 * 0.4, 0.3 * 0.7, 0.1 * 0.9])
+    assert (halves.sum(axis=1) == 10**11 // 2).all() and len(np.unique(halves, axis=0)) == 400
+    assert halves.var(axis=0) == pytest.approx(variances, rel=0.25)
+    assert (abs(halves.mean(axis=0) - quotas / 2) < 4 * np.sqrt(variances / 400)).all()
+
+
+def plain_blocks(owners, source_no, target, block_words):
+    """The blocks that a source gives in turn, from the list of the document of each of its words."""
+    blocks = [owners[start : start + block_words] for start in range(0, len(owners), block_words)]
+    n_full = len(owners) // block_words
+    for pass_no in count():
+        key = scramble(scramble(np.full(n_full, source_no, np.uint64)) + np.uint64(pass_no))
+        for index in [*permute(np.arange(n_full), np.full(n_full, n_full), key), *range(n_full, len(blocks))]:
+            yield blocks[index][:target]
+            if (target := target - len(blocks[index])) <= 0:
+                return
+
+
+def test_a_plain_list_of_blocks_gives_the_same_shards_and_the_same_words_taken(docs):
+    def place(doc_id):
+        seed = xxhash.xxh64_intdigest(bytes(4), 42)
+        return xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little"), seed) % SLICES, doc_id
+
+    given = sorted(set(rows(docs.where("doc_id IS NOT NULL"))), key=lambda row: place(row[0]))
+    names = [*sorted({source for _, source, _ in given} - {None}), None]
+    owners = [[i for i, source, text in given if source == name for _ in words(text)] for name in names]
+    sizes = list(map(len, owners))
+    targets = map(round, capped_targets(sizes, list(weigh_sources(names).values()), Fraction(sum(sizes)), 3))
+    blocks = [list(plain_blocks(owners[no], no, target, 16)) if target else [] for no, target in enumerate(targets)]
+    quotas = np.array(list(map(len, blocks)))
+    expected = sorted(
+        (shard, block)
+        for shard in range(math.ceil(quotas.sum() / 10))
+        for own, before, n_slots in zip(blocks, *shard_counts(quotas, shard, 10, seed=0))
+        for block in own[before : before + n_slots]
+    )
+
+    mix, slots = mix_sources(docs, weigh_sources, block_words=16, shard_blocks=10), defaultdict(list)
+    for shard, slot, _, doc_id, _, n_words in rows(mix.spans):
+        slots[shard, slot] += [doc_id] * n_words
+    assert sorted((shard, block) for (shard, _), block in slots.items()) == expected
+    taken = Counter(doc_id for _, block in expected for doc_id in block)
+    assert rows(mix.usage(), "doc_id", "taken") == sorted((doc_id, taken[doc_id]) for doc_id, _, _ in given)
+
+
 def test_the_sample_meets_its_targets(spark, sample_dir):
     given = rows(read_corpus_table(spark, sample_dir, "documents"), "doc_id", "source", "text")
     usage, sizes, taken = source_mix(spark, sample_dir).collect(), Counter(), Counter()
