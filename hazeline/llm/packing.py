@@ -7,20 +7,26 @@ is that of packing the whole corpus in one place. Spark ranks the pieces and loo
 """
 
 from bisect import bisect_left, insort
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.execution import checkpoint
-from hazeline.llm.batches import Columns, cut_bytes, map_partitions, offsets_of, text_slices
+from hazeline.llm.batches import Columns, cut_bytes, map_partitions, offsets_of, scramble, text_slices
 from hazeline.llm.frames import with_start
+from hazeline.llm.permutations import permute
 from hazeline.llm.tokens import encoder_for, share_tokenizer
 
 CAPACITY = 2048
+LONG_RUN = 10_000
 
 
 class Layout(NamedTuple):
@@ -31,20 +37,45 @@ class Layout(NamedTuple):
     n_sequences: int
 
 
+def pack_documents(
+    docs: DataFrame,
+    capacity: int = CAPACITY,
+    id_bytes: int = 4,
+    rounds: int = 1,
+    seed: int = 0,
+    tokenizer_path: str | None = None,
+) -> DataFrame:
+    """The sequences that a trainer reads, from rows (`doc_id`, `text`): the three steps below in turn.
+
+    Copies that lie next to each other, as a mix leaves them, are tokenized and stored once, and multiply only
+    when they take their seats. An empty table gives no sequences.
+    """
+    pieces = cut_pieces(docs, capacity, tokenizer_path=tokenizer_path, id_bytes=id_bytes, merge_copies=True)
+    return assemble_sequences(pack_pieces(pieces, capacity, "n_copies", rounds, seed))
+
+
 def cut_pieces(
-    docs: DataFrame, capacity: int = CAPACITY, end_id: int = 0, tokenizer_path: str | None = None
+    docs: DataFrame,
+    capacity: int = CAPACITY,
+    end_id: int = 0,
+    tokenizer_path: str | None = None,
+    id_bytes: int = 4,
+    merge_copies: bool = False,
 ) -> DataFrame:
     """Tokenize each row's whole `text`, append `end_id`, and cut only what is longer than `capacity`.
 
-    Returns `doc_id`, `piece`, `start` (the document's ids before it), `length` and `ids` (little-endian
-    32-bit integers). All pieces but a document's first are full. A null or empty text is the end id
-    alone. A repeated row gives its pieces again, ids may be null, and other columns are ignored.
+    Returns `doc_id`, `piece`, `start` (the document's ids before it), `length` and `ids`: little-endian unsigned
+    integers of `id_bytes`, in which every id must fit. All pieces but a document's first are full. A null or empty
+    text is the end id alone. A repeated row gives its pieces again; with `merge_copies`, a run of equal rows gives
+    them once, with its `n_copies`. Ids may be null, other columns are ignored, and an empty table gives no pieces.
     """
-    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
+    tokenizer, id_type = share_tokenizer(docs.sparkSession, tokenizer_path), np.dtype(f"<u{id_bytes}")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in text_slices(batches):
+        for batch in text_slices(_merged_copies(batches) if merge_copies else batches):
             ids, offsets = encoder_for(tokenizer.value).encode(batch["text"].fill_null(""))
+            if ids.max(initial=end_id) > np.iinfo(id_type).max:
+                raise ValueError(f"this tokenizer's ids don't fit in {id_bytes} bytes")
             n_full, first_length = np.divmod(np.diff(offsets), capacity)
             row = np.repeat(np.arange(len(batch)), n_full + 1)
             piece = np.arange(len(row)) - offsets_of(n_full + 1)[row]
@@ -55,61 +86,62 @@ def cut_pieces(
                 "piece": piece,
                 "start": end - length,
                 "length": length,
-                "ids": cut_bytes(np.insert(ids, offsets[1:], end_id).astype("<u4"), offsets_of(length)),
+                "ids": cut_bytes(np.insert(ids, offsets[1:], end_id).astype(id_type), offsets_of(length)),
+                "n_copies": batch["n_copies"].take(row),
             }
 
-    schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_partitions(docs.select("doc_id", "text"), cut, schema)
+    schema = "doc_id long, piece int, start long, length long, ids binary" + (", n_copies long" if merge_copies else "")
+    return map_partitions(docs.selectExpr("doc_id", "text", "1L AS n_copies"), cut, schema)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int = CAPACITY, copies: str | None = None, rounds: int = 1, seed: int = 0
+) -> DataFrame:
     """Give each piece (`doc_id`, `piece`, `length`) a `sequence_id` and a gapless `offset` in it.
 
-    Other columns are kept, unless they have one of these two names. Pieces of equal length take their
-    seats in an order fixed by a hash of their ids, so reruns agree. Repeated pieces each get a seat.
+    Sequences are numbered from 0 through a permutation that `seed` selects, so their order says nothing of what
+    they hold. Pieces of equal length take their seats in the order of a hash of their id and their copy's number,
+    so reruns agree. A repeated piece gets a seat each time, as does each of those that the column `copies` counts.
+    Copies are dealt out in turn to `rounds` that are packed apart, so that many never share a sequence.
+
+    Other columns are kept, unless they have one of the two new names. An empty table stays empty.
     """
     stored = checkpoint(pieces.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row")))
-    # Pieces without an id would otherwise all be ranked in one slice.
-    owner = F.coalesce("row.doc_id", "row_id").alias("owner")
-    sizes = stored.select("row_id", owner, "row.piece", F.col("row.length").cast("long").alias("length"))
     usable = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(sizes.groupBy(usable).count().collect())
+    kind = F.col("copy") % rounds * (capacity + 1) + usable
+    claims = checkpoint(_numbered_copies(stored, copies).withColumn("kind", kind))
+    histogram = dict(claims.groupBy("kind").count().collect())
     if None in histogram:
         raise ValueError(f"every length must be from 1 to {capacity}")
-    plan = pieces.sparkSession.sparkContext.broadcast(_seating(plan_layouts(histogram, capacity)))
-
-    def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        run_lengths, per_sequence, n_sequences, first_sequence, first_offset = plan.value.T
-        first_seat = offsets_of(per_sequence * n_sequences)
-        for batch in batches:
-            lengths = batch["length"].to_numpy()
-            seats = first_seat[np.searchsorted(run_lengths, lengths)] + batch["start"].to_numpy()
-            run = np.searchsorted(first_seat, seats, side="right") - 1
-            sequence, place = np.divmod(seats - first_seat[run], per_sequence[run])
-            yield {
-                "row_id": batch["row_id"],
-                "sequence_id": first_sequence[run] + sequence,
-                "offset": first_offset[run] + place * lengths,
-            }
+    plan = pieces.sparkSession.sparkContext.broadcast(_seating(histogram, capacity))
 
-    ranked = with_start(sizes, "length", ["owner", "piece"], F.lit(1), tie_break=["row_id"])
-    seats = map_partitions(ranked.drop("owner", "piece"), seat, "row_id long, sequence_id long, offset long")
+    ranked = with_start(claims, "kind", ["owner", "piece", "copy"], F.lit(1), seed)
+    seat, schema = partial(_take_seats, plan=plan, seed=seed), "row_id long, sequence_id long, offset long"
+    seats = map_partitions(ranked.select("row_id", "kind", "length", "start"), seat, schema)
     seated = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
     return stored.join(seats, "row_id").select(seated.alias("row")).select("row.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its `ids` end to end, and the `doc_ids` and `offsets` for the attention mask."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    """One row per sequence: its `ids` end to end, their number, and its pieces' `doc_ids`, `pieces` and `offsets`.
+
+    Each partition is in the shuffled order of `sequence_id`.
+    """
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "ids")))
+    # A sequence's pieces come from all over, so there is nothing to combine before the shuffle.
+    grouped = packed.select("sequence_id", "offset", "doc_id", "piece", "length", "ids").repartition("sequence_id")
     return (
-        packed.groupBy("sequence_id")
-        .agg(parts.alias("parts"))
+        grouped.groupBy("sequence_id")
+        .agg(parts.alias("parts"), F.sum("length").alias("n_tokens"))
         .select(
             "sequence_id",
             F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            "n_tokens",
             F.col("parts.doc_id").alias("doc_ids"),
+            F.col("parts.piece").alias("pieces"),
             F.col("parts.offset").alias("offsets"),
         )
+        .sortWithinPartitions("sequence_id")
     )
 
 
@@ -156,13 +188,60 @@ def _best_fit(layouts: list[Layout], length: int, count: int, capacity: int) ->
         count -= each * filled
 
 
-def _seating(layouts: list[Layout]) -> np.ndarray:
-    """One row per run, by length: length, pieces per sequence, sequences, first sequence and offset."""
+def _merged_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each run of equal rows, with the sum of their `n_copies`. Runs go on across batches."""
+    held = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        same_id, same_text = (pc.equal(rows[name][1:], rows[name][:-1]) for name in ("doc_id", "text"))
+        firsts = np.flatnonzero([True, *pc.invert(pc.and_(same_id, same_text)).fill_null(True).to_pylist()])
+        n_copies = pa.array(np.add.reduceat(rows["n_copies"].to_numpy(), firsts))
+        merged = rows.drop_columns("n_copies").take(firsts).append_column(rows.field("n_copies"), n_copies)
+        # A very long run is handed on in parts, so that no one task has to multiply it.
+        n_done = len(merged) - (n_copies[-1].as_py() < LONG_RUN)
+        held = [merged.slice(n_done)]
+        if n_done:
+            yield merged.slice(0, n_done)
+    yield from filter(len, held)
+
+
+def _numbered_copies(stored: DataFrame, copies: str | None) -> DataFrame:
+    """A narrow row for each seat that is needed. Those of one `owner` and `piece` are numbered from 0 as `copy`."""
+    n_copies = F.col("row")[copies] if copies else F.lit(1)
+    # Pieces without an id are not known to be copies of anything.
+    owner = F.coalesce("row.doc_id", F.xxhash64("row_id")).alias("owner")
+    sizes = stored.select("row_id", owner, "row.piece", "row.length", n_copies.alias("n_copies"))
+    counted = with_start(sizes.withColumn("name", F.xxhash64("owner", "piece")), "name", ["row_id"], F.col("n_copies"))
+    copy = "explode(sequence(start, start + n_copies - 1)) AS copy"
+    return counted.where("n_copies > 0").selectExpr("row_id", "owner", "piece", "length", copy)
+
+
+def _seating(histogram: Mapping[int, int], capacity: int) -> np.ndarray:
+    """One row per run, by its kind of round and length: kind, pieces per sequence, sequences, first sequence, offset."""
+    by_round = defaultdict(dict)
+    for kind, count in sorted(histogram.items()):
+        by_round[kind - kind % (capacity + 1)][kind % (capacity + 1)] = count
     rows, first_sequence = [], 0
-    for layout in layouts:
-        offset = 0
-        for length, each in layout.runs:
-            rows.append((length, each, layout.n_sequences, first_sequence, offset))
-            offset += each * length
-        first_sequence += layout.n_sequences
+    for base, lengths in by_round.items():
+        for layout in plan_layouts(lengths, capacity):
+            offset = 0
+            for length, each in layout.runs:
+                rows.append((base + length, each, layout.n_sequences, first_sequence, offset))
+                offset += each * length
+            first_sequence += layout.n_sequences
     return np.array(sorted(rows), np.int64).reshape(-1, 5)
+
+
+def _take_seats(batches: Iterator[pa.RecordBatch], plan: Broadcast, seed: int) -> Iterator[Columns]:
+    kinds, per_sequence, n_sequences, first_sequence, first_offset = plan.value.T
+    first_seat, n_all = offsets_of(per_sequence * n_sequences), (first_sequence + n_sequences).max(initial=0)
+    for batch in batches:
+        seats = first_seat[np.searchsorted(kinds, batch["kind"].to_numpy())] + batch["start"].to_numpy()
+        run = np.searchsorted(first_seat, seats, side="right") - 1
+        sequence, place = np.divmod(seats - first_seat[run], per_sequence[run])
+        keys = scramble(np.full(len(batch), seed + 1, np.uint64))
+        yield {
+            "row_id": batch["row_id"],
+            "sequence_id": permute(first_sequence[run] + sequence, np.full(len(batch), n_all), keys),
+            "offset": first_offset[run] + place * batch["length"].to_numpy(),
+        }

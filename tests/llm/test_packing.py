@@ -10,12 +10,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from hazeline.execution import checkpoint
 from hazeline.llm import packing
 from hazeline.llm.frames import with_start
-from hazeline.llm.packing import assemble_sequences, cut_pieces, pack_pieces, plan_layouts
+from hazeline.llm.packing import assemble_sequences, cut_pieces, pack_documents, pack_pieces, plan_layouts
 from hazeline.llm.queries import packed_pieces, read_corpus_table
 from hazeline.llm.tokens import DEFAULT_TOKENIZER, Encoder
 from tests.comparing import rows
@@ -134,5 +135,34 @@ def test_repeated_pieces_keep_their_seats_when_a_task_is_run_again(spark, monkey
     assert rows(pack_pieces(pieces, 20)) == first_attempt
 
 
+def test_copies_are_tokenized_once_and_never_share_a_sequence(spark):
+    texts = [(i, prose(i, 3 + i % 30)) for i in range(200) for _ in range(1 + i % 3)] + [(0, prose(0, 3)), (None, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    try:
+        stored = rows(cut_pieces(docs, 128, merge_copies=True).where("piece = 0"), "doc_id", "n_copies")
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert stored == [(None, 1), (0, 1), *((i, 1 + i % 3) for i in range(200))]
+
+    seated = []
+    for _, ids, n_tokens, doc_ids, pieces, offsets in rows(pack_documents(docs, 128, id_bytes=2, rounds=3)):
+        assert len(set(zip(doc_ids, pieces))) == len(pieces) and len(ids) == 2 * n_tokens <= 2 * 128
+        parts = np.split(np.frombuffer(ids, "<u2").astype("<u4"), offsets[1:])
+        seated += zip(doc_ids, pieces, (part.tobytes() for part in parts))
+    assert Counter(seated) == Counter((doc_id, piece, ids) for doc_id, piece, _, _, ids in expected_pieces(texts, 128))
+    with pytest.raises(PythonException, match="don't fit in 1 bytes"):
+        cut_pieces(docs, id_bytes=1).collect()
+
+
+def test_in_one_round_copies_meet_only_by_chance_and_the_seed_shuffles_the_sequences(spark):
+    pieces = spark.range(3000).selectExpr("id div 3 AS doc_id", "0 AS piece", "if(id < 1500, 10, 20) AS length")
+    first, second = (rows(pack_pieces(pieces, 20, seed=seed), "sequence_id", "doc_id", "length") for seed in (0, 1))
+    assert len(first) - len(set(first)) < 8 and len(set(first) & set(second)) < 30
+    lengths = {sequence: length for sequence, _, length in first}
+    assert list(lengths) == list(range(2250))
+    assert sum(a != b for a, b in pairwise(lengths.values())) == pytest.approx(2250 * 2 * (1 / 3) * (2 / 3), rel=0.1)
+
+
 def test_an_empty_table(spark):
     assert rows(assemble_sequences(pack_pieces(cut_pieces(documents(spark, []))))) == []
