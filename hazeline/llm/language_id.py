@@ -61,7 +61,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
     Only the whole `text` decides, and nothing is shuffled. A tie goes to the first language by name.
     The language is `und`, with score 0, if the text is null or has no letter, or if nothing was learnt.
-    Ids may repeat or be null, and other columns are ignored.
+    Ids may repeat or be null, other columns are ignored, and an empty table gives no rows.
     """
     return map_texts(docs.select("doc_id", "text"), _predictor(docs.sparkSession, models), PREDICTION)
 
@@ -72,6 +72,7 @@ def keep_identified(
     """The rows that are clearly in a learnt language, with all their columns and with it as `lang`.
 
     Texts without letters go, as do those between two languages and those that no model compresses.
+    Rows are judged one by one, so repeated rows stay and an empty table stays empty.
     """
     rest = F.struct("*").withField("text", F.lit("")).alias("document")
     predict = _predictor(docs.sparkSession, models)

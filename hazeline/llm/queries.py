@@ -19,8 +19,10 @@ from hazeline.llm.pivot_index import build_index
 from hazeline.llm.pivot_search import search
 from hazeline.llm.pseudonyms import pseudonymize
 from hazeline.llm.quality import judge_quality
-from hazeline.llm.url_filter import ALLOW, BLOCK, host_word_rule, judge_urls, site_rule
+from hazeline.llm.url_filter import ALLOW, BLOCK, judge_urls, parse_rules, site_rule
 from hazeline.llm.vectors import quantize
+from hazeline.session import ARROW_DEFAULTS, apply_defaults
+from hazeline.sources.storage import Location
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -34,11 +36,13 @@ SITE_RULES = (
     site_rule(BLOCK, "net", "/es/"),
     site_rule(BLOCK, "net", "/fr/"),
 )
-# Words that give away advertising, gambling, adult and spam hosts. They decide where no site rule does.
-UNWANTED_HOST_WORDS = ("ads", "adserver", "adult", "bets", "casino", "pills", "porn", "spam", "tracker", "xxx")
+# Names a file of further rules to use instead of `url_rules.txt`.
+RULES_SETTING = "spark.hazeline.url.rules"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Open a table for one of these jobs, which may be given a session that `build_session` did not make."""
+    apply_defaults(spark, ARROW_DEFAULTS)
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{table}.parquet")
 
 
@@ -64,11 +68,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to keep each page: by the longest site `rule` that fits, or else by a `host_word`."""
-    rules = [*SITE_RULES, *(host_word_rule(BLOCK, word) for word in UNWANTED_HOST_WORDS)]
-    rule, by_word = F.col("rule"), F.col("rule").isin(*UNWANTED_HOST_WORDS)
-    verdicts = judge_urls(read_corpus_table(spark, data_dir, "pages"), rules)
-    return verdicts.withColumns({"rule": F.when(~by_word, rule), "host_word": F.when(by_word, rule)})
+    """Whether to keep each page: by the longest site `rule` that fits it as written, or else by its canonical URL."""
+    own_file = spark.conf.get(RULES_SETTING, None)
+    file = Location(spark, own_file) if own_file else resources.files(__package__) / "url_rules.txt"
+    rules = [*SITE_RULES, *parse_rules(file.read_bytes().decode())]
+    return judge_urls(read_corpus_table(spark, data_dir, "pages"), rules, literal_rules=SITE_RULES)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,13 @@
--- The longest site rule that fits decides. Without one, an unwanted word in the host blocks the page.
-WITH rules(verdict, site, prefix) AS (
-    VALUES ('allow', 'com', '/'), ('block', 'example.com', '/en/'), ('allow', 'www.example.com', '/en/'),
-        ('block', 'net', '/es/'), ('block', 'net', '/fr/')
+-- Each URL's host and path as written, and the longest site rule that fits them.
+WITH rules(site, prefix) AS (
+    VALUES ('com', '/'), ('example.com', '/en/'), ('www.example.com', '/en/'), ('net', '/es/'), ('net', '/fr/')
 ), parts AS (
     SELECT page_id,
         translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
             'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
         regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages
-), ruled AS (
-    SELECT page_id, host, path, site || prefix AS rule, verdict AS by_rule,
-        [word FOR word IN ['ads', 'adserver', 'adult', 'bets', 'casino', 'pills', 'porn', 'spam', 'tracker', 'xxx']
-            IF contains('.' || replace(host, '-', '.'), '.' || word || '.')][1] AS first_word
-    FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || site) AND starts_with(path, prefix)
-    QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 )
-SELECT page_id, host, path, rule, coalesce(by_rule, if(first_word IS NULL, 'allow', 'block')) AS verdict,
-    if(rule IS NULL, first_word, NULL) AS host_word
-FROM ruled
+SELECT page_id, host, path, site || prefix AS rule
+FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || site) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1

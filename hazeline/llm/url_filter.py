@@ -11,10 +11,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.errors import DataError
 from hazeline.llm.batches import Columns, bytes_of, map_texts
+from hazeline.llm.urls import canonical_url, canonical_urls, host_as_written, path_as_written
 
 ALLOW, BLOCK = "allow", "block"
 WORD_BITS = 64
@@ -56,24 +59,52 @@ def host_word_rule(verdict: str, word: str) -> Rule:
     return Rule(word, verdict, tuple(f"{before}{word}{after}**" for before in ("", "*.", "*-") for after in ".-"))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = ALLOW) -> DataFrame:
-    """`page_id`, `host`, `path`, the winning `rule` or null, and its `verdict` or `default`, for each row.
-
-    The host follows the first `://` up to `/`, `?` or `#`, with A-Z in lower case. The path runs from there
-    up to `?` or `#`. Both are empty if `url` is null or has no `://`. Of rules with equal priority the
-    earlier wins. URLs of any length are read whole. Ids may repeat or be null, other columns are ignored,
-    and nothing is shuffled.
+def parse_rules(text: str) -> list[Rule]:
+    """The rules of a file in the format that `url_rules.txt` describes. Sites are brought into canonical form."""
+    rules = []
+    for number, line in enumerate(text.splitlines(), 1):
+        match line.partition("#")[0].split():
+            case []:
+                pass
+            case ["allow" | "block" as verdict, "site", site]:
+                host, _, path = canonical_url(site).partition("/")
+                rules.append(site_rule(verdict, host, f"/{path}"))
+            case ["allow" | "block" as verdict, "word", word]:
+                rules.append(host_word_rule(verdict, word.lower()))
+            case ["allow" | "block" as verdict, "glob", glob]:
+                rules.append(Rule(glob, verdict, (glob,)))
+            case _:
+                raise DataError(f"line {number} of the URL rules is not 'allow|block site|word|glob PATTERN': {line}")
+    return rules
+
+
+def judge_urls(
+    pages: DataFrame, rules: Sequence[Rule], default: str = ALLOW, literal_rules: Sequence[Rule] = ()
+) -> DataFrame:
+    """Each row's `page_id`, its `verdict`, and the `canonical_url` with the `canonical_rule` that wins there, if any.
+
+    So a port, a user name, a final dot, percent codes or dot segments don't get a URL past a rule. `host` and `path`
+    are as written; both are empty if `url` is null or has no `://`. `literal_rules` are held against those two
+    first, and the winning `rule`, if any, decides. Where no rule fits, the verdict is `default`.
+
+    Of rules with equal priority the earlier wins. URLs of any length are read whole. Ids may repeat or be null,
+    other columns are ignored, and an empty table gives no rows. Nothing is shuffled.
     """
-    automaton = pages.sparkSession.sparkContext.broadcast(Automaton(rules))
-    url, parts = F.coalesce("url", F.lit("")), "://([^/?#]*)([^?#]*)"
-    host = F.translate(F.regexp_extract(url, parts, 1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    canonical = pages.select("page_id", host.alias("host"), F.regexp_extract(url, parts, 2).alias("path"))
-    judged = map_texts(
-        canonical.withColumn("text", F.concat("host", "path")),
-        lambda urls: automaton.value.judge(urls),
-        "rule string, verdict string",
-    )
-    return judged.fillna({"verdict": default})
+    automata = pages.sparkSession.sparkContext.broadcast((Automaton(literal_rules), Automaton(rules)))
+
+    def judge(written: pa.Array) -> Columns:
+        canonical = canonical_urls(written)
+        literally, canonically = map(Automaton.judge, automata.value, (written, canonical))
+        return {
+            "rule": literally["rule"],
+            "verdict": pc.coalesce(literally["verdict"], canonically["verdict"], default),
+            "canonical_url": canonical,
+            "canonical_rule": canonically["rule"],
+        }
+
+    parts = pages.select("page_id", host_as_written("url").alias("host"), path_as_written("url").alias("path"))
+    schema = "rule string, verdict string, canonical_url string, canonical_rule string"
+    return map_texts(parts.withColumn("text", F.concat("host", "path")), judge, schema)
 
 
 class Automaton:

@@ -1,11 +1,14 @@
 import re
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hazeline.llm.queries import SITE_RULES, read_corpus_table, url_verdicts
-from hazeline.llm.url_filter import ALLOW, BLOCK, Automaton, Rule, host_word_rule, judge_urls, site_rule
+from hazeline.errors import DataError
+from hazeline.llm.queries import RULES_SETTING, SITE_RULES, read_corpus_table, url_verdicts
+from hazeline.llm.url_filter import ALLOW, BLOCK, Automaton, Rule, host_word_rule, judge_urls, parse_rules, site_rule
+from hazeline.llm.urls import canonical_url, canonical_urls
 from tests.comparing import rows
 from tests.llm.corpus import with_clashing_columns
 
@@ -79,16 +82,59 @@ def test_host_words_match_whole_words_of_the_host():
 
 def test_odd_and_repeated_rows(spark):
     pages = [(None, URLS[4]), *enumerate(URLS), (len(URLS) - 1, URLS[-1])]
-    result = judge_urls(
-        with_clashing_columns(spark.createDataFrame(pages, SCHEMA), "host", "rule", "text"), SITE_RULES, default=BLOCK
-    )
+    given = with_clashing_columns(spark.createDataFrame(pages, SCHEMA), "host", "rule", "text", "canonical_url")
+    result = judge_urls(given, [], default=BLOCK, literal_rules=SITE_RULES).drop("canonical_url", "canonical_rule")
     judged = [(page_id, *by_definition(url)) for page_id, url in pages]
     assert rows(result) == [(*row, rule and rule.name, rule.verdict if rule else BLOCK) for *row, rule in judged]
 
 
 def test_empty_tables_and_no_rules(spark):
     assert rows(judge_urls(spark.createDataFrame([], SCHEMA), SITE_RULES)) == []
-    assert rows(judge_urls(spark.createDataFrame([(1, "a://b/c")], SCHEMA), [])) == [(1, "b", "/c", None, ALLOW)]
+    unruled = judge_urls(spark.createDataFrame([(1, "a://b/c")], SCHEMA), [])
+    assert rows(unruled) == [(1, "b", "/c", None, ALLOW, "b/c", None)]
+
+
+@pytest.mark.parametrize(
+    "written, canonical",
+    [
+        ("", ""),
+        ("a.org", "a.org/"),
+        ("me:pw@x@a.org.:8080/", "a.org/"),
+        ("%41..org。/%65n/%2f%c3%a9é 100%", "a.org/en/%2F%C3%A9%C3%A9%20100%25"),
+        ("a.org/x/./../../en//y/%2E%2e", "a.org/en/"),
+        ("a.org\\@b.org/e\tn/.well-known", "a.org/@b.org/en/.well-known"),
+        ("bÜcher.example:/", "xn--bcher-kva.example/"),
+        ("[2001:db8::1]:80/EN", "[2001:db8::1]/EN"),
+    ],
+)
+def test_canonical_forms(written, canonical):
+    assert canonical_url(written) == canonical_url(canonical) == canonical
+
+
+@settings(deadline=None, max_examples=300, database=None)
+@given(st.lists(st.text("aB1../%:@é\n", max_size=8).map("a.b/".__add__) | st.text("a./:", max_size=6), min_size=1))
+def test_only_canonical_urls_skip_the_rewriting(urls):
+    assert canonical_urls(pa.array(urls)).to_pylist() == list(map(canonical_url, urls))
+
+
+def test_other_spellings_are_blocked_and_rules_come_from_a_file(spark, tmp_path):
+    spellings = ["example.com:80/en/x", "example.com./en/x", "a.net:443/es/x", "me@A.NET/x/../%66r/", "casino.org"]
+    urls = [f"https://{url}" for url in (*spellings, "a.org/logo.png", "bücher.org/neu/1", "a.org/")]
+    spark.createDataFrame(list(enumerate(urls)), SCHEMA).write.parquet(str(tmp_path / "pages.parquet"))
+
+    def blocked():
+        return rows(url_verdicts(spark, str(tmp_path)).where("verdict = 'block'"), "page_id", "rule", "canonical_rule")
+
+    by_site = [(i, None, rule) for i, rule in enumerate(["example.com/en/", "example.com/en/", "net/es/", "net/fr/"])]
+    assert blocked() == [*by_site, (4, None, "casino"), (5, None, "*/**.png")]
+    (tmp_path / "rules.txt").write_text("# Ours\n\nblock site Bücher.org:80/neu/  # too new\n", encoding="utf-8")
+    spark.conf.set(RULES_SETTING, str(tmp_path / "rules.txt"))
+    try:
+        assert blocked() == [*by_site, (6, None, "xn--bcher-kva.org/neu/")]
+    finally:
+        spark.conf.unset(RULES_SETTING)
+    with pytest.raises(DataError, match="line 2"):
+        parse_rules("allow word good\ndeny word bad")
 
 
 def test_the_sample(spark, sample_dir):
@@ -98,4 +144,4 @@ def test_the_sample(spark, sample_dir):
     for row in result:
         host, path, rule = by_definition(urls[row.page_id])
         assert (row.host, row.path, row.rule) == (host, path, rule and rule.name)
-        assert row.verdict == (rule.verdict if rule else BLOCK if row.host_word else ALLOW)
+        assert row.verdict == (rule.verdict if rule else BLOCK if row.canonical_rule else ALLOW)
