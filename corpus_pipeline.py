@@ -1,21 +1,25 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes what the one before it kept. Its result is written as Parquet to the shared folder and
-read again, so a lost executor never costs more than part of one stage.
+read again, so a lost executor never costs more than part of one stage. Every stage drops columns other
+than those of a document, and turns an empty table into an empty one.
 """
 
 import argparse
+import sys
+import warnings
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline import build_session
 from hazeline.llm.language_id import fit_languages, keep_identified
-from hazeline.llm.mixing import mix_sources
+from hazeline.llm.mixing import MAX_PASSES, mix_sources
 from hazeline.llm.near_duplicates import drop_near_duplicates
-from hazeline.llm.packing import assemble_sequences, cut_pieces
+from hazeline.llm.packing import pack_documents
 from hazeline.llm.pseudonyms import pseudonymize
-from hazeline.llm.queries import packing_manifest, pseudonym_key, read_corpus_table, weigh_sources
+from hazeline.llm.queries import KEY_SETTING, pseudonym_key, read_corpus_table, weigh_sources
+from hazeline.session import ARROW_DEFAULTS, apply_defaults, build_session
 from hazeline.sources.outputs import OutputFolder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -24,20 +28,31 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the labelled languages, and label them with it.
 
-    Null and letterless texts go. If no document has a label, nothing can be identified and all go.
-    Here and in every stage, columns other than those of a document are dropped.
+    Null, empty and letterless texts go, and long ones are judged whole. Repeated rows and null ids stay. If no
+    document has a label there is nothing to judge by, so every text with a letter stays, with a warning.
     """
-    return keep_identified(docs.select(*DOCUMENT_COLUMNS), fit_languages(docs))
+    docs = _take_in(spark, docs)
+    models = fit_languages(docs)
+    if not models.tries:
+        warnings.warn("no document has both a text and a language, so none is rejected for its language", stacklevel=2)
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return keep_identified(docs, models)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies, once. Wordless texts stay, and rows without an id go."""
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
+    """Keep the smallest id of each group of near copies, once however often its row is repeated.
+
+    Long texts are compared whole. Null and wordless texts are nobody's copies and stay. Rows without an id go.
+    """
+    return drop_near_duplicates(_take_in(spark, docs))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in place of personal data and secrets. Every row stays, and a changed text is measured anew."""
-    replaced = pseudonymize(docs.select(*DOCUMENT_COLUMNS), pseudonym_key(spark))
+    """Put pseudonyms in place of personal data and secrets, anywhere in a text of any length.
+
+    Every row stays, repeated ones too. A null or empty text stays as it is, and a changed one is measured anew.
+    """
+    replaced = pseudonymize(_take_in(spark, docs), pseudonym_key(spark))
     n_chars = F.when(F.col("n_pseudonyms") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return replaced.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 
@@ -45,14 +60,20 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat whole documents, up to three times, so that the sources near their weights.
 
-    Wordless texts go. A null source is weighted like any other.
+    Null and wordless texts go, as do rows without an id. A long text is never cut. Rows that share an id are one
+    document. A null source is weighted like any other.
     """
-    return mix_sources(docs, weigh_sources).whole_documents(docs.select(*DOCUMENT_COLUMNS))
+    docs = _take_in(spark, docs)
+    return mix_sources(docs, weigh_sources).whole_documents(docs)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Seat the pieces of every row, repeats included, in sequences of 2,048 tokens."""
-    return packing_manifest(docs)
+    """The trainer's sequences of up to 2,048 16-bit token ids, in shuffled order.
+
+    Every row is packed, and the mix's copies of a document never share a sequence. A null or empty text is the end
+    id alone, and a long one is cut into pieces.
+    """
+    return pack_documents(_take_in(spark, docs), id_bytes=2, rounds=MAX_PASSES)
 
 
 STAGES = [
@@ -73,26 +94,33 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     return docs
 
 
-def write_sequences(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Fill the seats of a finished run with their token ids, and store the result as the table `sequences`.
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run the pipeline from the command line. The exit status is 2 if its output would be unfit for training."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--out", required=True, help="folder for the table of each stage")
+    options = parser.parse_args(argv)
+    spark = spark or build_session()
+    if objection := _objection(spark, options.data):
+        print(f"corpus_pipeline: {objection}", file=sys.stderr)
+        return 2
+    run(spark, options.data, options.out).selectExpr("count(*) AS n_sequences", "sum(n_tokens) AS n_tokens").show()
+    return 0
 
-    The texts are taken from before the mix, so a repeated document is tokenized once.
-    """
-    pieces = cut_pieces(read_corpus_table(spark, out_dir, "pii")).select("doc_id", "piece", "ids")
-    seated = read_corpus_table(spark, out_dir, "packing").join(pieces, ["doc_id", "piece"])
-    return OutputFolder(spark, out_dir).write_table("sequences", assemble_sequences(seated))
 
+def _take_in(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """A stage may be started on its own, in a session that `build_session` did not make."""
+    apply_defaults(spark, ARROW_DEFAULTS)
+    return docs.select(*DOCUMENT_COLUMNS)
 
-def main() -> None:
-    parser = argparse.ArgumentParser(description=__doc__)
-    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
-    parser.add_argument("--out", required=True, help="folder for the table of each stage, and the sequences")
-    options = parser.parse_args()
-    spark = build_session()
-    packed = run(spark, options.data, options.out)
-    write_sequences(spark, options.out)
-    packed.selectExpr("max(sequence_id) + 1 AS n_sequences", "sum(length) AS n_tokens").show()
+
+def _objection(spark: SparkSession, data_dir: str) -> str | None:
+    if not spark.conf.get(KEY_SETTING, None):
+        return f"set {KEY_SETTING}, or anyone could undo the pseudonyms"
+    if read_corpus_table(spark, data_dir, "documents").where("lang IS NOT NULL AND text != ''").isEmpty():
+        return "no document has both a text and a language, so no language can be learnt"
+    return None
 
 
 if __name__ == "__main__":
-    main()
+    sys.exit(main())
