@@ -1,25 +1,54 @@
-import zlib
+import warnings
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
-from hazeline.execution import checkpoint
 from hazeline.llm.queries import KEY_SETTING
 from tests.comparing import rows
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.corpus import DOCUMENTS, documents, prose, with_clashing_columns
+from tests.llm.plain_pseudonyms import pseudonymized
+from tests.llm.test_packing import expected_pieces
 
-# Made up for the tests.
-ADDRESS = "kalo.mi@example.com"
+# The key and the address are made up for the tests.
+KEY, ADDRESS = "test key", "kalo.mi@example.com"
+
+LONG_TEXT = f"{prose(1, 30_000)} {ADDRESS}"
+ODD_ROWS = {
+    "all null": (None, None, None, None, None),
+    "null id": (None, prose(2, 50), "aa", "web", 1),
+    "null text": (1, None, "aa", "web", 1),
+    "empty": (2, "", "aa", "web", 0),
+    "blank": (3, " \n", None, "web", 2),
+    "long": (4, LONG_TEXT, "aa", None, None),
+}
 
 
 @pytest.fixture(autouse=True)
 def secret_key(spark):
-    spark.conf.set(KEY_SETTING, "test key")
+    spark.conf.set(KEY_SETTING, KEY)
     yield
     spark.conf.unset(KEY_SETTING)
 
 
+@pytest.fixture
+def odd_docs(spark):
+    """Each odd row twice."""
+    docs = spark.createDataFrame(list(ODD_ROWS.values()) * 2, DOCUMENTS)
+    return with_clashing_columns(docs, "score", "kept", "n_pseudonyms", "size", "piece", "n_copies")
+
+
+def assert_packs(sequences, texts):
+    seated = []
+    for _, ids, _, doc_ids, pieces, offsets in rows(sequences):
+        named = [name for name in zip(doc_ids, pieces) if name[0] is not None]
+        assert len(set(named)) == len(named)
+        parts = np.split(np.frombuffer(ids, "<u2").astype("<u4"), offsets[1:])
+        seated += zip(doc_ids, pieces, (part.tobytes() for part in parts))
+    assert Counter(seated) == Counter((doc_id, piece, ids) for doc_id, piece, _, _, ids in expected_pieces(texts, 2048))
+
+
 def test_every_stage_takes_effect(spark, tmp_path, out_dir):
     given = [
         (i, prose(i, 300, "aa" if i % 2 else "bb"), "aa" if i % 2 else "bb", "rare" if i < 3 else "web")
@@ -29,9 +58,9 @@ def test_every_stage_takes_effect(spark, tmp_path, out_dir):
     given += [(50, given[0][1] + " tz", "bb", "web"), (51, "12 34", "aa", "web"), (52, None, None, None)]
     spark.createDataFrame([(*row, None) for row in given], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
 
-    packed = corpus_pipeline.run(spark, str(tmp_path), out_dir)
-    identified, distinct, private, mixed = (
-        spark.read.parquet(f"{out_dir}/{name}.parquet") for name, _ in corpus_pipeline.STAGES[:-1]
+    assert corpus_pipeline.main(["--data", str(tmp_path), "--out", out_dir], spark) == 0
+    identified, distinct, private, mixed, sequences = (
+        spark.read.parquet(f"{out_dir}/{name}.parquet") for name, _ in corpus_pipeline.STAGES
     )
     assert rows(identified, "doc_id", "lang") == [(i, "aa" if i % 2 else "bb") for i in [*range(40), 50]]
     assert rows(distinct, "doc_id") == rows(private, "doc_id") == [(i,) for i in range(40)]
@@ -41,20 +70,43 @@ def test_every_stage_takes_effect(spark, tmp_path, out_dir):
     copies = Counter(doc_id for (doc_id,) in rows(mixed, "doc_id"))
     assert [copies[i] for i in range(3)] == [3, 3, 3] and len(copies) < 40
     assert mixed.subtract(private).isEmpty()
-    assert rows(packed.where("piece = 0"), "doc_id") == rows(mixed, "doc_id")
+    assert_packs(sequences, rows(mixed, "doc_id", "text"))
+
 
-    ids = dict(rows(corpus_pipeline.write_sequences(spark, out_dir), "sequence_id", "ids"))
-    seats = rows(packed, "sequence_id", "offset", "length", "ids_crc32")
-    assert sum(map(len, ids.values())) == 4 * sum(length for _, _, length, _ in seats)
-    for sequence, offset, length, checksum in seats:
-        assert zlib.crc32(ids[sequence][4 * offset : 4 * (offset + length)]) == checksum
+@pytest.mark.parametrize(
+    "name, survivors",
+    [
+        ("language_id", {"null id": 2, "long": 2}),
+        ("near_dedup", {"null text": 1, "empty": 1, "blank": 1, "long": 1}),
+        ("pii", {"all null": 2, "null id": 2, "null text": 2, "empty": 2, "blank": 2, "private": 2}),
+        ("mixing", {"long": 1}),
+    ],
+)
+def test_the_fate_of_each_odd_row(spark, odd_docs, name, survivors):
+    known = ODD_ROWS | {"private": (4, LONG_TEXT.replace(ADDRESS, pseudonymized(ADDRESS, KEY)), "aa", None, len(LONG_TEXT))}
+    result = dict(corpus_pipeline.STAGES)[name](spark, odd_docs, "")
+    assert result.dtypes == documents(spark, []).dtypes
+    assert Counter(rows(result)) == {known[row]: count for row, count in survivors.items()}
+
+
+def test_every_odd_row_is_packed(spark, odd_docs):
+    assert_packs(corpus_pipeline.pack_into_sequences(spark, odd_docs, ""), rows(odd_docs, "doc_id", "text"))
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
-def test_a_stage_takes_odd_rows_and_empty_tables(spark, name, stage):
-    long = (20, prose(1, 30_000), "aa", None, None)
-    odd = documents(spark, ODD_TEXTS).union(spark.createDataFrame([long, long, (None,) * 5], DOCUMENTS))
-    result = checkpoint(stage(spark, with_clashing_columns(odd, "score", "kept", "n_pseudonyms", "size", "piece"), ""))
-    assert not result.where("doc_id = 20").isEmpty()
-    assert name == "packing" or result.dtypes == odd.dtypes
-    assert rows(stage(spark, documents(spark, []), "")) == []
+def test_an_empty_table_stays_empty(spark, name, stage):
+    with warnings.catch_warnings(action="ignore"):
+        assert rows(stage(spark, documents(spark, []), "")) == []
+
+
+def test_without_labels_no_text_is_rejected_and_the_command_refuses_as_it_does_without_a_secret(spark, tmp_path, capsys):
+    docs = documents(spark, [prose(1, 20), "12 34", None], lang=None)
+    with pytest.warns(UserWarning, match="none is rejected"):
+        assert rows(corpus_pipeline.keep_known_languages(spark, docs, ""), "doc_id", "lang") == [(0, None)]
+
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    command = ["--data", str(tmp_path), "--out", str(tmp_path / "out")]
+    assert corpus_pipeline.main(command, spark) == 2 and "no language can be learnt" in capsys.readouterr().err
+    spark.conf.unset(KEY_SETTING)
+    assert corpus_pipeline.main(command, spark) == 2 and KEY_SETTING in capsys.readouterr().err
+    assert not (tmp_path / "out").exists()
