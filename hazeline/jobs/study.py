@@ -12,7 +12,7 @@ from hazeline.operators.ingest import by_station
 from hazeline.operators.joins import union_all
 from hazeline.operators.keys import fingerprint
 from hazeline.sources.event_logs import read_log_folder
-from hazeline.sources.folders import list_folder
+from hazeline.sources.listing import Listing, list_files
 from hazeline.sources.outputs import OutputFolder
 from hazeline.sources.station_files import read_delivery
 from hazeline.study import DEFAULT_STUDY, Study
@@ -31,7 +31,8 @@ def run_study(
     A city whose newest log has errors gets no events. Failed audits and checks are reported but
     stop nothing. Started again after a stop, the job skips the steps that it had finished.
     """
-    inputs = (list_folder(spark, raw_dir), list_folder(spark, log_dir), registry)
+    raw, logs = concurrently(spark, lambda: list_files(spark, raw_dir), lambda: list_files(spark, log_dir))
+    inputs = (*(listing.files.select("path", "length", "modified_ns") for listing in (raw, logs)), registry)
     checksum = fingerprint(union_all(map(fingerprint, inputs))).first().checksum
     out = OutputFolder(spark, out_dir)
     out.write_study(study)
@@ -39,8 +40,8 @@ def run_study(
 
     readings, events, _ = concurrently(
         spark,
-        lambda: _take_in_files(progress, raw_dir, registry, study),
-        lambda: progress.table("stage_events", lambda: _take_in_logs(out, log_dir, study)),
+        lambda: _take_in_files(progress, raw, registry, study),
+        lambda: progress.table("stage_events", lambda: _take_in_logs(out, logs, study)),
         lambda: progress.step("stations", lambda: out.write_table("station_dimension", station_dimension(registry))),
     )
 
@@ -63,10 +64,10 @@ def run_study(
     return before_after
 
 
-def _take_in_files(progress: Progress, raw_dir: str, registry: DataFrame, study: Study) -> DataFrame:
+def _take_in_files(progress: Progress, raw: Listing, registry: DataFrame, study: Study) -> DataFrame:
     """Parse the raw files once for the inventory, the audit and the station-day table."""
     out = progress.out
-    with cached(read_delivery(out.spark, raw_dir, registry, study)) as files:
+    with cached(read_delivery(out.spark, raw, registry, study)) as files:
         inventory = file_audit.file_inventory(files, study)
         readings, *_ = concurrently(
             out.spark,
@@ -77,8 +78,8 @@ def _take_in_files(progress: Progress, raw_dir: str, registry: DataFrame, study:
     return readings
 
 
-def _take_in_logs(out: OutputFolder, log_dir: str, study: Study) -> None:
-    log_files = read_log_folder(out.spark, log_dir)
+def _take_in_logs(out: OutputFolder, logs: Listing, study: Study) -> None:
+    log_files = read_log_folder(out.spark, logs)
     findings = out.write_report("log_findings", log_rules.all_findings(log_files, study))
     newest = log_loading.newest_logs(log_files)
     events = log_loading.verified_events(log_loading.accepted_logs(newest, findings))

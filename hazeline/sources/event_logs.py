@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.execution import checkpoint
-from hazeline.sources.folders import is_archive, read_archive, read_folder
+from hazeline.sources.folders import Folder, is_archive, read_archive, read_file, read_folder
 from hazeline.sources.tables import Tables
 
 # The header that a log must have.
@@ -33,7 +33,7 @@ _CELL = r'("(?:[^"]++|"")*+"|[^,]*+),'
 _HEADER = r"\A" + ",".join(f'(?:{name}|"{name}")' for name in LOG_COLUMNS) + r"\z"
 
 
-def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_log_folder(spark: SparkSession, folder: Folder) -> DataFrame:
     """One row per saved log in a folder or archive: `log_id`, `city`, `version_no` and `csv_text`.
 
     A file with another kind of name stops the job, since it might be some city's newest log. Only hidden
@@ -43,7 +43,7 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
         return read_archive(spark, folder, "log_files")
     complaint = F.concat("file_name", F.lit(" is not named <log_id>_<city>_v<version_no>.csv"))
     name = F.coalesce(F.regexp_substr("file_name", F.lit(_FILE_NAME)), F.raise_error(complaint))
-    files = read_folder(spark, folder).where("file_name NOT RLIKE '^[_.]' OR endswith(file_name, '.csv')")
+    files = read_folder(spark, folder).where("file_name NOT RLIKE '(^|/)[_.]' OR endswith(file_name, '.csv')")
     logs = files.select(
         F.regexp_extract(name, _FILE_NAME, 1).cast("bigint").alias("log_id"),
         F.url_decode(F.regexp_extract(name, _FILE_NAME, 2)).alias("city"),
@@ -54,6 +54,13 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     return checkpoint(logs.hint("rebalance"))
 
 
+def read_log_file(spark: SparkSession, path: str, version_no: int) -> DataFrame:
+    """A single log under any name, as a version of a nameless city's log. The number is its `log_id` too."""
+    return read_file(spark, path).selectExpr(
+        f"{version_no}L AS log_id", "'' AS city", f"{version_no} AS version_no", "csv_text"
+    )
+
+
 def saved_logs(tables: Tables, log_dir: str | None) -> DataFrame:
     """The logs in `log_dir`, or without one the data folder's `log_files`."""
     return tables.read("log_files") if log_dir is None else read_log_folder(tables.spark, log_dir)

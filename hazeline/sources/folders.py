@@ -4,44 +4,32 @@ Each delivery has its own header and must be judged as a whole, which Spark's CS
 it binds columns by position and hides empty files and record order. A file holds one station-year
 or one log, so it is small, and the files are spread over the executors.
 
-Every file counts. Spark's scans pass over empty files and those with hidden names, but a failed
-download has to show up in the audits, so both are added here. A file's name is its path below the
-folder. A name that no file can have is stored as `stored_name` says, and is read back as it was.
+Every file counts, also an empty, hidden or nested one, since a failed download has to show up in the
+audits. A file's name is its path below the folder. A name that no file can have is stored as
+`stored_name` says, and is read back as it was.
 """
 
 import re
-from datetime import UTC, datetime
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from hazeline.errors import DataError
-from hazeline.sources.storage import Location, listed_files
+from hazeline.sources.listing import IS_HIDDEN, SCAN_OPTIONS, SCAN_SCHEMA, Listing, list_files, paths_below
+from hazeline.sources.storage import Location
 from hazeline.sources.tables import SCHEMAS, read_table
 
-# Spark can't be made to open hidden files, so they are read where the job is started, up to these limits.
-MAX_HIDDEN_FILES = 10_000
-MAX_HIDDEN_BYTES = 64 << 20
+# A path, or its listing if that was made already.
+Folder = str | Listing
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_HIDDEN = "{[_.]*,*._COPYING_}"
-_SUCCESS_MARK = "_SUCCESS"
 _ENCODED = "encoded-names/"
 _UNFIT_NAME = re.compile(r"\A(?:[_.]|\Z|encoded-names\Z)|[/:\\*?\[\]{}\x00-\x1f]|\._COPYING_\Z")
 _LONGEST_NAME = 200
-_OPTIONS = {
-    "recursiveFileLookup": True,
-    # Hadoop's search for a local checksum file fails on names with a colon.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": True,
-}
 
 
-def is_archive(path: str) -> bool:
+def is_archive(folder: Folder) -> bool:
     """Whether the path names files packed into a Parquet table, as millions of them should be."""
-    return str(path).rstrip("/").endswith(".parquet")
+    return _path_of(folder).endswith(".parquet")
 
 
 def stored_name(file_name: str) -> str:
@@ -55,35 +43,41 @@ def stored_name(file_name: str) -> str:
     return _ENCODED + "/".join(re.findall(f".{{1,{_LONGEST_NAME}}}", file_name.encode().hex())) + "x"
 
 
-def read_archive(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_archive(spark: SparkSession, archive: Folder, table: str) -> DataFrame:
     """The files packed in an archive. As with a folder, having none is an error."""
+    path = _path_of(archive)
     if not Location(spark, path).exists() or (files := read_table(spark, path, table)).isEmpty():
         raise FileNotFoundError(f"{path} holds no files")
     return files
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_folder(spark: SparkSession, folder: Folder) -> DataFrame:
     """Every file in the folder or archive. A folder with none, or with only hidden ones, is an error."""
     if is_archive(folder):
         return read_archive(spark, folder, "station_files")
-    return _as_text(_all_files(Location(spark, folder)))
+    listing = folder if isinstance(folder, Listing) else list_files(spark, folder)
+    if listing.n_files == listing.n_hidden:
+        raise FileNotFoundError(f"{_path_of(folder)} holds no files, or only hidden ones")
+    return _as_text(listing.contents(), folder)
 
 
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The name, time and length of the folder's files, without opening those that Spark scans."""
-    return _all_files(Location(spark, folder)).drop("content")
+def read_file(spark: SparkSession, path: str) -> DataFrame:
+    """The one file at the path, whatever its name."""
+    listing = list_files(spark, path)
+    if listing.files.where("path = ''").isEmpty():
+        raise FileNotFoundError(f"{path} is a folder, not a file")
+    return _as_text(listing.contents(), path)
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """A stream of the text files that land in the folder, each taken once, less the `unwatched_files`."""
-    arrivals = _watcher(spark, files_per_batch).load(str(folder), "binaryFile", _FILE_SCHEMA, **_OPTIONS)
-    return _as_text(_named(arrivals, Location(spark, folder)))
+    arrivals = _watcher(spark, files_per_batch).load(str(folder), "binaryFile", SCAN_SCHEMA, **SCAN_OPTIONS)
+    return _as_text(paths_below(arrivals, Location(spark, folder)), folder)
 
 
 def unwatched_files(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's empty and hidden files, which no stream is told of."""
-    location = Location(spark, folder)
-    return _as_text(_passed_over(_scan(location), location))
+    return _as_text(list_files(spark, folder).contents(f"length = 0 OR {IS_HIDDEN}"), folder)
 
 
 def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -96,54 +90,13 @@ def _watcher(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
-def _scan(folder: Location) -> DataFrame:
-    if not folder.exists():
-        raise FileNotFoundError(f"{folder.path} does not exist")
-    return folder.spark.read.load(folder.path, "binaryFile", _FILE_SCHEMA, **_OPTIONS)
-
-
-def _all_files(folder: Location) -> DataFrame:
-    scan = _scan(folder)
-    if listed_files(scan).isEmpty():
-        raise FileNotFoundError(f"{folder.path} holds no files, or only hidden ones")
-    return _named(scan, folder).unionByName(_passed_over(scan, folder), allowMissingColumns=True)
-
-
-def _passed_over(scan: DataFrame, folder: Location) -> DataFrame:
-    """The files that Spark listed but gives no row for, which are the empty ones, and the hidden ones."""
-    listed = listed_files(scan).select(_file_name(F.col("uri"), folder))
-    empty = listed.join(_named(scan, folder), "file_name", "left_anti").selectExpr(
-        "*", "0L AS length", "X'' AS content"
-    )
-    hidden = folder.files_matching(_HIDDEN, MAX_HIDDEN_FILES + 1)
-    if len(hidden) > MAX_HIDDEN_FILES or sum(file.length for file in hidden) > MAX_HIDDEN_BYTES:
-        raise DataError(f"{folder.path} holds too much in hidden files; rename them or pack the folder")
-    found = [
-        {
-            "file_name": file.name,
-            "modificationTime": datetime.fromtimestamp(file.modified_ms / 1000, UTC),
-            "length": file.length,
-            "content": (folder / file.name).read_bytes(),
-        }
-        for file in hidden
-        if (file.name, file.length) != (_SUCCESS_MARK, 0)
-    ]
-    if not found:
-        return empty
-    return folder.spark.createDataFrame(pa.Table.from_pylist(found)).unionByName(empty, allowMissingColumns=True)
-
-
-def _named(scan: DataFrame, folder: Location) -> DataFrame:
-    return scan.select(_file_name(F.col("_metadata.file_path"), folder), "modificationTime", "length", "content")
-
-
-def _file_name(uri: Column, folder: Location) -> Column:
-    """Undo the percent-encoding of a URI path, in which `+` stands for itself, and then `stored_name`."""
-    below = F.regexp_replace(uri, rf"\A[\w+.-]+:(?://[^/]*)?(?:/[^/]+){{{folder.depth}}}/", "")
-    path = F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
-    spelled = F.unhex(F.translate(F.substr(path, F.lit(len(_ENCODED) + 1)), "/x", "")).cast("string")
-    return F.coalesce(F.when(path.startswith(_ENCODED), F.try_validate_utf8(spelled)), path).alias("file_name")
+def _path_of(folder: Folder) -> str:
+    return folder.location.path if isinstance(folder, Listing) else str(folder).rstrip("/")
 
 
-def _as_text(files: DataFrame) -> DataFrame:
-    return files.select("file_name", F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"))
+def _as_text(files: DataFrame, folder: Folder) -> DataFrame:
+    """Undo `stored_name`. Where the folder is itself a file, that has its own name."""
+    path = F.coalesce(F.nullif("path", F.lit("")), F.lit(_path_of(folder).rpartition("/")[2]))
+    spelled = F.unhex(F.translate(F.substr(path, F.lit(len(_ENCODED) + 1)), "/x", "")).cast("string")
+    name = F.coalesce(F.when(path.startswith(_ENCODED), F.try_validate_utf8(spelled)), path)
+    return files.select(name.alias("file_name"), F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"))

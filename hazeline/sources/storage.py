@@ -3,24 +3,9 @@
 They go through the session's Hadoop file systems, so they work on any path that Spark can read.
 """
 
-from itertools import islice
-from typing import NamedTuple
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
-
-
-class FileInfo(NamedTuple):
-    name: str
-    length: int
-    modified_ms: int
-
-
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The `uri` of every file in the listing that Spark already holds for a scan. It never enters Python."""
-    spark = scan.sparkSession
-    uris = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
-    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
+from pyspark.sql import SparkSession
 
 
 class Location:
@@ -39,7 +24,7 @@ class Location:
     def uri(self) -> str:
         """The path with its file system spelled out."""
         uri = self._file_system.makeQualified(self._hadoop_path).toUri()
-        return f"{uri.getScheme()}://{uri.getRawAuthority() or ''}{uri.getRawPath()}"
+        return f"{uri.getScheme()}://{uri.getRawAuthority() or ''}{quote(uri.getPath())}"
 
     @property
     def depth(self) -> int:
@@ -60,12 +45,6 @@ class Location:
         entries = self._file_system.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def files_matching(self, glob: str, limit: int) -> list[FileInfo]:
-        """The files among the folder's first `limit` entries whose names match. The JVM does the matching."""
-        matches = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(glob)
-        entries = islice(self._file_system.listStatus(self._hadoop_path, matches), limit)
-        return [FileInfo(e.getPath().getName(), e.getLen(), e.getModificationTime()) for e in entries if e.isFile()]
-
     def count_files(self) -> int:
         """The number of files at or below this path."""
         return self._file_system.getContentSummary(self._hadoop_path).getFileCount()

@@ -4,7 +4,7 @@ import pytest
 
 from hazeline.errors import DataError
 from hazeline.jobs import deliveries, logs
-from hazeline.sources import folders
+from hazeline.sources import folders, listing
 from hazeline.sources.event_logs import LOG_COLUMNS
 from hazeline.streaming.runner import Pace
 from hazeline.streaming.station_files import stream_station_files
@@ -26,12 +26,19 @@ UNUSABLE = {
     "empty 1.csv": "",
     raw_name("a"): "",
     "old/z.csv": "z",
+    "old/_d.csv": "d",
+    "old/.e.csv": "e",
+    "old/_SUCCESS": "",
+    "old/older/oldest/empty.csv": "",
+    "_late/f.csv": "f",
+    ".trash/é ü/g.csv.gz": "g",
+    "_day=1/h.csv": "h",
 }
 
 
 @pytest.fixture
 def raw_dir(tmp_path) -> str:
-    folder = tmp_path / "raw files"
+    folder = tmp_path / "raw fïles 100%"
     stored = {folders.stored_name(name): text for name, text in SOUND_BUT_UNSTORABLE.items()}
     for name, text in {**SOUND, **stored, **UNUSABLE, "_SUCCESS": ""}.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
@@ -63,10 +70,20 @@ def test_a_stream_loads_or_quarantines_every_file_once(spark, raw_dir, registry,
     ]
 
 
-def test_too_many_hidden_files_stop_the_job(spark, raw_dir, monkeypatch):
-    monkeypatch.setattr(folders, "MAX_HIDDEN_FILES", 2)
+def test_a_listing_counts_what_it_holds_and_its_contents_are_never_broadcast(spark, raw_dir):
+    listed, given = listing.list_files(spark, raw_dir), {**SOUND, **SOUND_BUT_UNSTORABLE, **UNUSABLE}
+    assert (listed.n_files, listed.n_hidden) == (len(given), 8)
+    assert listed.n_bytes == sum(len(text.encode()) for text in given.values())
+    joined = listed.contents().join(spark.range(10**9).selectExpr("string(id) AS path"), "path")
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_where_only_spark_can_list_a_folder_files_that_it_misses_stop_the_job(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(listing, "ARROW_SCHEMES", {})
+    plain = write_files(tmp_path / "plain", {"a+b c.csv": "a", "_SUCCESS": ""})
+    assert rows(folders.read_folder(spark, plain)) == [("a+b c.csv", "a")]
     with pytest.raises(DataError, match="hidden"):
-        folders.read_folder(spark, raw_dir)
+        folders.read_folder(spark, write_files(tmp_path / "plain", {"_x.csv": "x"}))
 
 
 def test_any_character_survives_in_a_log_cell(spark, tmp_path, out_dir):
