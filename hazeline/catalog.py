@@ -6,7 +6,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from hazeline.jobs import deliveries, logs, models, panel, state, study, updates, warehouse
+from hazeline.jobs import admission, deliveries, findings, logs, models, panel, state, study, updates, warehouse
 from hazeline.plans import archives, baselines, dashboard, event_study, exploration, quality, stages, stations
 from hazeline.streaming import log_entries, readings, station_files
 
@@ -25,6 +25,6 @@ def _commands(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
 
 
 QUERIES = _commands(stations, stages, event_study, baselines, exploration, quality, archives, dashboard)
-JOBS = _commands(study, deliveries, logs, state, panel, warehouse, updates, models)
+JOBS = _commands(study, deliveries, admission, logs, state, panel, findings, warehouse, updates, models)
 STREAMS = _commands(station_files, readings, log_entries)
 COMMANDS = JOBS | STREAMS | QUERIES

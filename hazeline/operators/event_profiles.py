@@ -109,7 +109,7 @@ def pooled_profile(
     """Each city's typical course around an event, with a band of one standard deviation."""
     cities, cells = pool_cells(readings, events, measures, half_width)
     wanted = for_every(cities.select("city"), measure=measures, rel_day=range(-half_width, half_width + 1))
-    return _reported_statistics(wanted, cells.describe(["city", "rel_day"])).withColumns(
+    return reported_statistics(wanted, cells.describe(["city", "rel_day"])).withColumns(
         {
             "band_low": rounded(F.expr("mean - std"), 2),
             "band_high": rounded(F.expr("mean + std"), 2),
@@ -126,7 +126,7 @@ def period_stats(
     """Count, mean, median and spread before, on and after each city's events."""
     cities, cells = pool_cells(readings, events, measures, half_width)
     wanted = for_every(cities.select("city"), measure=measures, period=PERIODS)
-    return _reported_statistics(wanted, cells.describe(["city", "period"]))
+    return reported_statistics(wanted, cells.describe(["city", "period"]))
 
 
 def weather_by_period(
@@ -194,7 +194,7 @@ def periods_side_by_side(
     return table.fillna(0, [f"{period.lower()}_count" for period in periods])
 
 
-def _reported_statistics(wanted: DataFrame, described: DataFrame) -> DataFrame:
+def reported_statistics(wanted: DataFrame, described: DataFrame) -> DataFrame:
     """Rounded statistics for each `wanted` group, including groups without any cell."""
     return wanted.join(described, wanted.columns, "left").select(
         *wanted.columns,

@@ -29,13 +29,13 @@ def join_spans(
     return rows.join(by_block, holds_day, how).drop("span_city", "block")
 
 
-def join_on_city(rows: DataFrame, per_city: DataFrame) -> DataFrame:
-    """An inner join with one row per city, in a form that adaptive execution can split.
+def join_on_city(rows: DataFrame, per_city: DataFrame, how: str = "inner") -> DataFrame:
+    """A join with one row per city, in a form that adaptive execution can split.
 
     It can't where a side reuses the shuffle of its own aggregation, so the key is wrapped.
     """
     keyed = per_city.withColumn("city_key", F.struct("city")).drop("city")
-    return rows.withColumn("city_key", F.struct("city")).join(keyed, "city_key").drop("city_key")
+    return rows.withColumn("city_key", F.struct("city")).join(keyed, "city_key", how).drop("city_key")
 
 
 def for_each_station(city_rows: DataFrame, roster: DataFrame) -> DataFrame:

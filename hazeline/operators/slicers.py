@@ -25,7 +25,8 @@ class Slicers:
     """The values chosen in each slicer; one left as None keeps everything.
 
     `years` is the first and last calendar year. Season and stage are known only for the study's days in
-    registered cities, so choosing either keeps no others. `directions` and `actions` choose events only.
+    registered cities, so choosing either keeps no others. `directions`, `actions` and `event_ids` choose events,
+    and leave the cards and trends alone.
     """
 
     station_ids: Sequence[str] | None = None
@@ -36,6 +37,7 @@ class Slicers:
     stages: Sequence[int] | None = None
     directions: Sequence[str] | None = None
     actions: Sequence[str] | None = None
+    event_ids: Sequence[str] | None = None
 
 
 def sliced_visuals(
@@ -59,7 +61,9 @@ def sliced_visuals(
     card = join_on_city(days, station_counts(totals)).selectExpr("*", "'card' AS visual", "'all' AS point")
     # A station has one row a day, so a day's rows are its stations.
     trend = days.selectExpr("*", "n_rows AS n_stations", "'trend' AS visual", "string(obs_date) AS point")
-    dates = event_dates(_chosen(events, event_direction=slicers.directions, action_type=slicers.actions))
+    dates = event_dates(
+        _chosen(events, event_direction=slicers.directions, action_type=slicers.actions, event_id=slicers.event_ids)
+    )
     windows = _on_chosen_days(window_days(dates, HALF_WIDTH), registry, events, slicers, study)
     event = join_on_city(windows, station_counts(own)).join(days, by_day, "left").withColumns(
         {"n_rows": F.col("n_stations"), "visual": F.lit("event"), "point": calendar.period_label("rel_day")}

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.text import is_true
 from hazeline.operators import dashboard, dimensions
+from hazeline.operators.drillthrough import event_pages
 from hazeline.operators.slicers import Slicers, sliced_visuals
+from hazeline.operators.windows import event_panel
 from hazeline.sources.tables import Tables
 
 # The view that the dashboard opens with: escalations in the first winter, under the higher stages.
@@ -80,6 +82,21 @@ def event_window_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.event_window_measures(tables.readings, tables.events, tables.registry)
 
 
+def event_drillthrough(spark: SparkSession, data_dir: str, event_ids: Sequence[str] | None = None) -> DataFrame:
+    """The page of each chosen event, or of all: its order, and how pollution and weather moved around it.
+
+    An unknown or unverified id has no page.
+    """
+    tables = Tables(spark, data_dir)
+    return event_pages(_readings_for(tables, event_ids), _of_events(tables.events, event_ids))
+
+
+def event_drillthrough_window(spark: SparkSession, data_dir: str, event_ids: Sequence[str] | None = None) -> DataFrame:
+    """The cells behind the page of each chosen event, or of all: one row per station and relative day."""
+    tables = Tables(spark, data_dir)
+    return _of_events(event_panel(_readings_for(tables, event_ids), tables.events, tables.study), event_ids)
+
+
 def selection_captions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The small print for each station and season: dates covered, thin data, cut-off season."""
     tables = Tables(spark, data_dir)
@@ -95,3 +112,16 @@ def station_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """PM2.5 for drilling from the whole network down to a single station."""
     tables = Tables(spark, data_dir)
     return dashboard.station_rollup(tables.readings, tables.registry)
+
+
+def _of_events(rows: DataFrame, event_ids: Sequence[str] | None) -> DataFrame:
+    return rows if event_ids is None else rows.where(F.col("event_id").isin(list(event_ids)))
+
+
+def _readings_for(tables: Tables, event_ids: Sequence[str] | None) -> DataFrame:
+    """Tell the scan which few cities the chosen events are in, unless many cities use the same ids."""
+    if event_ids is not None:
+        cities = _of_events(tables.events, event_ids).select("city").distinct().take(len(event_ids) + 1)
+        if len(cities) <= len(event_ids):
+            return tables.readings.where(F.col("city").isin([row.city for row in cities]))
+    return tables.readings
