@@ -23,6 +23,8 @@ OPTIONS = {
     "data_dir": ("--data", {"help": "folder of stored tables"}),
     "raw_dir": ("--raw", {"help": "folder or .parquet archive of raw station files"}),
     "log_dir": ("--logs", {"help": "folder or .parquet archive of saved event logs"}),
+    "log_path": ("--log", {"help": "one event log, under any name"}),
+    "base_path": ("--base", {"help": "an earlier version of that log to compare it with"}),
     "feed_dir": ("--feed", {"help": "folder in which Parquet files land"}),
     "registry": ("--stations", {"help": "the station registry, as Parquet or .csv"}),
     "study": ("--study", {"help": "JSON file with the study's first and last day"}),
@@ -38,6 +40,7 @@ OPTIONS = {
     "stages": ("--stage", {"nargs": "+", "type": int, "help": "stages in the slice"}),
     "directions": ("--direction", {"nargs": "+", "help": "directions of the events in the slice"}),
     "actions": ("--action", {"nargs": "+", "help": "actions of the events in the slice"}),
+    "event_ids": ("--event", {"nargs": "+", "help": "ids of the events in the slice"}),
     "widths": ("--width", {"nargs": "+", "type": int, "help": "days on each side of an event"}),
 }
 SLICERS = tuple(inspect.signature(Slicers).parameters)
@@ -45,6 +48,8 @@ SLICERS = tuple(inspect.signature(Slicers).parameters)
 # The commands that exit with status 1 when a check fails, and the verdicts that they write.
 VALIDATIONS = {
     "validate_event_logs": "event_logs",
+    "review_log_revisions": "event_logs",
+    "check_log_file": "event_logs",
     "validate_daily_state": "daily_state",
     "validate_merged_panel": "merged_panel",
     "validate_event_panel": "event_panel",

@@ -1,10 +1,12 @@
 """Jobs on the hand-kept event logs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazeline.execution import checkpoint, concurrently
-from hazeline.operators import log_loading, log_rules
-from hazeline.sources.event_logs import log_records, read_log_folder, saved_logs, split_logs
+from hazeline.operators import log_loading, log_rules, revisions
+from hazeline.operators.joins import union_all
+from hazeline.sources.event_logs import log_records, read_log_file, read_log_folder, saved_logs, split_logs
 from hazeline.sources.outputs import OutputFolder
 from hazeline.sources.tables import Tables
 from hazeline.study import DEFAULT_STUDY, Study
@@ -28,6 +30,36 @@ def validate_event_logs(
     return out.write_verdicts("event_logs", log_rules.log_verdicts(log_files, findings))
 
 
+def review_log_revisions(
+    spark: SparkSession, log_dir: str, out_dir: str | None = None, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Check every saved version of each city's log, and show what it changes against the last valid one.
+
+    Writes the findings, the failed checks of each valid log's rebuilt state, the events that it adds, removes or
+    changes, and the days whose stage it changes. A city's first valid log is compared with an empty one.
+    """
+    return _review(OutputFolder(spark, out_dir), read_log_folder(spark, log_dir), study)
+
+
+def check_log_file(
+    spark: SparkSession,
+    log_path: str,
+    base_path: str | None = None,
+    out_dir: str | None = None,
+    study: Study = DEFAULT_STUDY,
+) -> DataFrame:
+    """Review one log file under any name, against an earlier file if one is given.
+
+    In the reports, which are those of `review_log_revisions`, the base is log 1 and the file under review log 2.
+    An error in either fails the check.
+    """
+    given = {1: base_path, 2: log_path}
+    logs = union_all(read_log_file(spark, path, number) for number, path in given.items() if path is not None)
+    reviewed = _review(OutputFolder(spark, out_dir), checkpoint(logs), study)
+    path = F.when(F.col("log_id") == 2, str(log_path)).otherwise(str(base_path))
+    return reviewed.select(path.alias("path"), "*").drop("city", "version_no")
+
+
 def load_verified_events(
     spark: SparkSession, data_dir: str | None = None, out_dir: str | None = None, log_dir: str | None = None
 ) -> DataFrame:
@@ -45,3 +77,23 @@ def load_verified_events(
         lambda: out.write_report("unreadable_events", log_loading.unreadable_events(newest)),
     )
     return events.drop("verified")
+
+
+def _review(out: OutputFolder, log_files: DataFrame, study: Study) -> DataFrame:
+    findings = out.write_report("log_findings", log_rules.all_findings(log_files, study))
+    valid = log_loading.accepted_logs(log_files, findings)
+    verdicts, bases, events = concurrently(
+        out.spark,
+        lambda: out.write_verdicts("event_logs", log_rules.log_verdicts(log_files, findings)),
+        lambda: checkpoint(revisions.with_bases(valid)),
+        lambda: out.write_table("log_events", revisions.events_by_log(valid)),
+    )
+    stages = out.write_table("log_stages", revisions.stages_by_log(bases, events, study))
+    reports = out.write_reports(
+        {
+            "failed_state_checks": revisions.failed_state_checks(stages, events, study),
+            "changed_events": revisions.changed_events(events, bases),
+            "changed_days": revisions.changed_days(stages, bases),
+        }
+    )
+    return out.write_report("log_revisions", revisions.revision_summary(verdicts, bases, events, stages, reports))
