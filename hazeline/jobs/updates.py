@@ -73,20 +73,20 @@ def refresh_before_after(spark: SparkSession, data_dir: str, out_dir: str | None
     corrections = updates.registered(applied.read(), tables.registry)
     inputs = updates.comparison_inputs(tables.readings, corrections, tables.events)
     readings, current = (on_window_days(rows, tables.events, HALF_WIDTH) for rows in (tables.readings, corrections))
-    _update_comparisons(out, inputs, readings, current, tables.events)
-    refreshed = updates.refreshed_comparisons(readings, current, tables.events)
+    stored = _update_comparisons(out, inputs, readings, current, tables.events)
+    refreshed = updates.touched_comparisons(readings, current, tables.events).join(stored, list(COMPARISON_KEY))
     return refreshed.selectExpr(*COMPARISON_KEY, "n_updated_days", "old_delta", "pm25_delta AS new_delta")
 
 
 def _update_comparisons(
     out: OutputFolder, inputs: DataFrame, readings: DataFrame, current: DataFrame, events: DataFrame
-) -> None:
-    """Each row carries the checksum of its station's inputs, so rows and checksums change in one step."""
+) -> DataFrame:
+    """Returns the table as stored. Each row carries the checksum of its station's inputs, so both change at once."""
     everything = before_after(updates.corrected_pm25(readings, current), events).join(inputs, "station_id")
     table = KeyedTable(out.root / "before_after", everything.schema, COMPARISON_KEY)
     if table.next_version() == 0:
         table.create(everything)
-        return
+        return table.read()
 
     stored = table.read()
     both = inputs.join(stored.selectExpr("station_id", "inputs AS stored_inputs").distinct(), "station_id", "full")
@@ -94,3 +94,4 @@ def _update_comparisons(
     readings, current, stored = (rows.join(stale, "station_id", "left_semi") for rows in (readings, current, stored))
     fresh = checkpoint(before_after(updates.corrected_pm25(readings, current), events).join(stale, "station_id"))
     table.upsert(fresh, table.next_version(), deleting=stored)
+    return table.read()

@@ -128,20 +128,13 @@ def comparison_inputs(readings: DataFrame, current: DataFrame, events: DataFrame
     return parts.groupBy("station_id").agg(checksum(["part", "of_events"]).alias("inputs"))
 
 
-def refreshed_comparisons(readings: DataFrame, current: DataFrame, events: DataFrame) -> DataFrame:
-    """The `before_after` rows that the `current` updates touch, recomputed.
-
-    Adds `n_updated_days` and the `old_delta` from the readings alone.
-    """
+def touched_comparisons(readings: DataFrame, current: DataFrame, events: DataFrame) -> DataFrame:
+    """The events and stations that the `current` updates touch, with `n_updated_days` and the `old_delta` before."""
     of_updated_stations = readings.join(current.select("station_id").distinct(), "station_id")
     return (
         either_side(corrected_pm25(of_updated_stations, current), events)
-        .groupBy(*EVENT_COLUMNS, "station_id")
-        .agg(
-            *pm25_comparison(F.avg(before(PM25)), F.avg(after(PM25))),
-            F.count("update_id").alias("n_updated_days"),
-            rounded(mean_change("old_value"), 1).alias("old_delta"),
-        )
+        .groupBy("city", "event_id", "station_id")
+        .agg(F.count("update_id").alias("n_updated_days"), rounded(mean_change("old_value"), 1).alias("old_delta"))
         .where("n_updated_days > 0")
     )
 
