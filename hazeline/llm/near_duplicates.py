@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from hazeline.execution import checkpoint
 from hazeline.llm.batches import Columns, bytes_of, cut_bytes, lists_of, map_texts, offsets_of, run_offsets, scramble
 from hazeline.llm.components import connected_components
-from hazeline.llm.frames import join_summary, repeat_documents
+from hazeline.llm.frames import join_salted, join_summary, repeat_documents
 from hazeline.llm.tiles import PairTest, connect_within_groups, link_tiles
-from hazeline.llm.words import split_words
+from hazeline.llm.words import hash_words, split_words
+from hazeline.operators.joins import broadcast_if_few
 
 # A block of `block_size` documents holds about this many shingles for each of them at most.
 SHINGLES_PER_MEMBER = 1024
@@ -52,6 +53,7 @@ def near_duplicates(
     A text shorter than a shingle is one shingle. A null or wordless text has none and stays alone.
     Texts are used whole, however long. A repeated row gets the same result again. Links run between ids, so
     different texts under one id can join their groups. Rows with a null id go, and other columns are ignored.
+    An empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -61,8 +63,9 @@ def near_duplicates(
     signed = map_texts(texts, sign, schema, SIGNING_BYTES)
     signed = checkpoint(signed.withColumn("row_id", F.monotonically_increasing_id()))
 
-    first = (F.min("doc_id").alias("first_id"), F.min_by("row_id", "doc_id").alias("row_id"))
-    copies = checkpoint(signed.where("n_shingles > 0").groupBy("fingerprint").agg(*first))
+    linkable_id = F.when(F.col("n_shingles") > 0, F.col("doc_id"))
+    first = (F.min(linkable_id).alias("first_id"), F.min_by("row_id", linkable_id).alias("row_id"))
+    copies = checkpoint(signed.groupBy("fingerprint").agg(*first, F.count("*").alias("n_copies")))
     needed = collisions_needed(threshold, n_coordinates, miss_rate)
     lists = _shared_lists(signed.join(copies, "row_id", "left_semi"), most_members=2 * block_size)
     prefixes = checkpoint(_prefixes(lists.join(signed, "row_id"), needed, block_size))
@@ -70,9 +73,9 @@ def near_duplicates(
     candidates = _clusters(prefixes, needed).join(prefixes, "row_id").join(texts, "doc_id")
     components = _confirmed(candidates, Fraction(threshold).limit_denominator(10**6), shingle_words, block_size)
 
-    classes = copies.join(components.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
+    classes = checkpoint(copies.drop("row_id").join(components.toDF("first_id", "component_id"), "first_id", "left"))
     component_id = F.coalesce("component_id", "first_id", "doc_id")
-    return signed.join(classes, "fingerprint", "left").select(
+    return join_salted(signed, classes, "fingerprint", "n_copies", F.col("row_id")).select(
         "doc_id", "n_shingles", component_id.alias("component_id"), (component_id == F.col("doc_id")).alias("kept")
     )
 
@@ -97,9 +100,7 @@ def collisions_needed(threshold: float, n_coordinates: int, miss_rate: float) ->
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct shingle hashes of all texts in a row, and the texts' offsets among them."""
     words, word_offsets = split_words(texts)
-    encoded = words.cast(pa.large_binary()).dictionary_encode()
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[encoded.indices.to_numpy()]
+    hashes = hash_words(words)
 
     # Zeros after each text keep shingles from reaching into the next, and fill up those of short texts.
     padded = np.insert(hashes, np.repeat(word_offsets[1:], shingle_words), 0)
@@ -180,8 +181,8 @@ def _confirmed(candidates: DataFrame, threshold: Fraction, shingle_words: int, b
         "payload array<long>",
     )
     members = sets.selectExpr("*", "size(payload) AS size", f"greatest(size(payload), {SHINGLES_PER_MEMBER}) AS weight")
-    test, bound = partial(_jaccard_test, threshold=threshold), partial(_jaccard_reach, threshold=threshold)
-    return connect_within_groups(checkpoint(members), test, bound, block_size * SHINGLES_PER_MEMBER)
+    test, bound, keys = (partial(step, threshold=threshold) for step in (_jaccard_test, _jaccard_reach, _jaccard_keys))
+    return connect_within_groups(checkpoint(members), test, bound, keys, block_size * SHINGLES_PER_MEMBER)
 
 
 def _jaccard_reach(members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -194,6 +195,19 @@ def _jaccard_reach(members: DataFrame, threshold: Fraction) -> DataFrame:
     return shared.groupBy("member_id").agg(F.expr(reach).alias("reach"))
 
 
+def _jaccard_keys(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each member's shingles, rarest first, and how many it has in common with even its group's smallest match."""
+    shingles = members.select("group", "member_id", F.explode("payload").alias("shingle"))
+    counted = join_summary(shingles, shingles.groupBy("shingle").count(), "shingle")
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("keys")
+    smallest = broadcast_if_few(members.groupBy("group").agg(F.min("size").alias("smallest")))
+    top, bottom = threshold.as_integer_ratio()
+    n_shared = f"""greatest((size(keys) * {top}L + {bottom - 1}) div {bottom},
+                            ((size(keys) + smallest) * {top}L + {top + bottom - 1}) div {top + bottom}) AS n_shared"""
+    keyed = counted.groupBy("group", "member_id").agg(rarest_first).join(smallest, "group")
+    return keyed.selectExpr("member_id", "keys", n_shared)
+
+
 def _as_lists(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return lists_of(hashes.view(np.int64).ravel(), offsets)
 

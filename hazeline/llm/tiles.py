@@ -1,13 +1,16 @@
 """Components of the documents that match within groups, without listing a group's pairs.
 
 A task works on a *tile*: a small group, or two blocks of a large one. It skips pairs that are
-connected already and reports only a spanning forest. A large group takes up to three steps:
+connected already and reports only a spanning forest. A large group takes up to four steps:
 
 1. Each block meets the next one and the group's most central member. That is linear work, and it
    joins a crowd of near copies of any size.
 2. An exact bound sets aside the members that can match nothing outside their own component, such as
    pages that have only a template in common. That is linear too.
-3. Whatever pairs of blocks the bound leaves open all meet, so that no match is lost.
+3. If many must still meet, they are listed under their rarest keys, since the first key that a match has in
+   common is among a few. A list that is still crowded is split by the second common key, and so on, as
+   long as that saves work. This takes apart forms whose fields have only a few values each.
+4. Within each list, all blocks that may hold a match meet, so that none is lost.
 """
 
 from collections.abc import Callable, Iterator
@@ -26,18 +29,27 @@ from hazeline.operators.joins import broadcast_if_few, counted_keys, union_all
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Matcher = Callable[[pa.Array], PairTest]
 Bound = Callable[[DataFrame], DataFrame]
+Keys = Callable[[DataFrame], DataFrame]
 
-_MEMBER = ("group", "member_id", "label", "weight", "centrality", "payload")
+MAX_SPLITS = 4
+# A list is crowded if its average member would go to more tiles than this.
+FEW_TILES = 8
 
+_MEMBER = ("group", "member_id", "label", "weight")
+_SEAT = ("member_id", "label", "weight", "is_host", "is_guest")
 
-def connect_within_groups(members: DataFrame, matcher: Matcher, bound: Bound, block_weight: int) -> DataFrame:
+
+def connect_within_groups(
+    members: DataFrame, matcher: Matcher, bound: Bound, keys_of: Keys, block_weight: int
+) -> DataFrame:
     """`doc_id` and `component_id` of every document that matches another of its group.
 
     `members` is read several times. It has `group`, `doc_id`, a `payload` with its `size` and its `weight` in
     memory, a `centrality` that is high for a likely original, and an `affinity` that likely matches share.
     `matcher` takes an array of payloads and returns a test for pairs of positions in it. `bound` takes
     members with a `label`, and returns for each `member_id` its `reach`: the largest size that a match among
-    those with another label can have. Blocks weigh about `block_weight` at most.
+    those with another label can have. `keys_of` returns each one's `keys`, in an order common to all, and the
+    least number `n_shared` that a match has too. Blocks weigh about `block_weight` at most.
     """
     hub = F.max_by("doc_id", F.struct("centrality", "doc_id"))
     sizes = members.groupBy("group").agg(F.ceil(F.sum("weight") / block_weight).alias("n_blocks"), hub.alias("hub"))
@@ -48,8 +60,12 @@ def connect_within_groups(members: DataFrame, matcher: Matcher, bound: Bound, bl
 
     known = members.join(large, "group", "left_semi").join(components, "doc_id", "left")
     identities = {"label": F.coalesce("component_id", "doc_id"), "member_id": F.monotonically_increasing_id()}
-    tiles = _meeting_tiles(_open_meetings(checkpoint(known.withColumns(identities)), bound), block_weight)
-    return components if tiles is None else connected_components(components.union(link_tiles(tiles, matcher)))
+    labelled = checkpoint(known.withColumns(identities))
+    places = list(_meeting_tiles(_open_meetings(labelled, bound), labelled, keys_of, block_weight))
+    if not places:
+        return components
+    tiles = union_all(places).join(labelled.select("member_id", "label", "centrality", "payload"), "member_id")
+    return connected_components(components.union(link_tiles(tiles.drop("member_id"), matcher)))
 
 
 def link_tiles(tiles: DataFrame, matcher: Matcher) -> DataFrame:
@@ -68,7 +84,7 @@ def _neighbouring_tiles(members: DataFrame) -> DataFrame:
 
 
 def _open_meetings(labelled: DataFrame, bound: Bound) -> DataFrame:
-    """The members that must still be compared: in each `meeting` of a group, its hosts with its guests.
+    """The members that must still be compared: under each `list_id`, its hosts with its guests.
 
     A member is *tight* if its reach is below its own size. Two tight members can't match, since each would
     have to be the smaller, so they meet only the others that are small enough. Without the tight members
@@ -79,34 +95,85 @@ def _open_meetings(labelled: DataFrame, bound: Bound) -> DataFrame:
     for _ in range(2):
         bounded = checkpoint(left.join(bound(left), "member_id"))
         left = bounded.where("reach >= size").drop("reach")
-        meetings.append(bounded.selectExpr(*_MEMBER, "reach < size AS is_host", "least(reach, size) AS extent"))
+        roles = ("reach < size AS is_host", "reach >= size AS is_guest", "least(reach, size) AS extent")
+        meetings.append(bounded.selectExpr(*_MEMBER, *roles))
 
     parts = left.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
     largest = parts.groupBy("group").agg(F.max_by("label", F.struct("weight", "label")).alias("largest"))
-    roles = "explode(if(label = largest, array(false), array(false, true))) AS is_host"
-    meetings.append(left.join(broadcast_if_few(largest), "group").selectExpr(*_MEMBER, roles, "0L AS extent"))
+    roles = ("label != largest AS is_host", "true AS is_guest", "0L AS extent")
+    meetings.append(left.join(broadcast_if_few(largest), "group").selectExpr(*_MEMBER, *roles))
 
     sides = union_all(rows.withColumn("meeting", F.lit(number)) for number, rows in enumerate(meetings))
     limits = sides.groupBy("group", "meeting").agg(
-        F.expr("max(if(is_host, extent, NULL)) AS widest"), F.expr("min(if(is_host, NULL, extent)) AS smallest")
+        F.expr("max(if(is_host, extent, NULL)) AS widest"), F.expr("min(if(is_guest, extent, NULL)) AS smallest")
     )
-    return sides.join(broadcast_if_few(limits), ["group", "meeting"]).where("extent BETWEEN smallest AND widest")
+    needed = sides.join(broadcast_if_few(limits), ["group", "meeting"]).where("extent BETWEEN smallest AND widest")
+    return needed.selectExpr("xxhash64(group, meeting) AS list_id", *_SEAT, "0 AS keys_used")
+
+
+def _meeting_tiles(seats: DataFrame, members: DataFrame, keys_of: Keys, block_weight: int) -> Iterator[DataFrame]:
+    """The `group` and `tile` of each `member_id`, for the lists that are left whole after each number of splits."""
+    lists, n_lists = counted_keys(_list_sizes(seats, block_weight))
+    prefixes = None
+    for n_splits in range(MAX_SPLITS):
+        crowded, n_crowded = counted_keys(lists.where(f"n_rows > {FEW_TILES} * n_members").select("list_id", "n_rows"))
+        if not n_crowded:
+            break
+        crowd = seats.join(crowded, "list_id", "left_semi")
+        if prefixes is None:
+            prefix = F.expr(f"slice(keys, 1, size(keys) - n_shared + {MAX_SPLITS}) AS prefix")
+            keys = keys_of(members.join(crowd, "member_id", "left_semi"))
+            prefixes = checkpoint(keys.select("member_id", prefix, F.expr("size(keys) - n_shared AS n_spare")))
+        finer = checkpoint(_by_next_key(crowd.join(prefixes, "member_id"), n_splits))
+        parts = checkpoint(_list_sizes(finer, block_weight, "parent_id"))
+
+        costs = parts.groupBy(F.col("parent_id").alias("list_id")).agg(F.sum("n_rows").alias("n_rows_split"))
+        cheaper = crowded.join(costs, "list_id", "left").where("coalesce(n_rows_split, 0) < n_rows")
+        exhausted = finer.where("is_exhausted").selectExpr("parent_id AS list_id").distinct()
+        split = broadcast_if_few(cheaper.join(exhausted, "list_id", "left_anti").select("list_id"))
+        yield _block_pairs(seats.join(split, "list_id", "left_anti"), lists)
+        seats, (lists, n_lists) = finer, counted_keys(parts.join(split.toDF("parent_id"), "parent_id", "left_semi"))
+    if n_lists:
+        yield _block_pairs(seats, lists)
+
+
+def _list_sizes(seats: DataFrame, block_weight: int, *carried: str) -> DataFrame:
+    """The lists that may hold a new match, with their blocks of hosts and guests and the `n_rows` of their tiles."""
+    sizes = seats.groupBy("list_id", *carried).agg(
+        F.expr(f"ceil(sum(if(is_host, weight, 0)) / {block_weight}) AS host_blocks"),
+        F.expr(f"ceil(sum(if(is_guest, weight, 0)) / {block_weight}) AS guest_blocks"),
+        F.count_if("is_host").alias("n_hosts"),
+        F.count_if("is_guest").alias("n_guests"),
+        F.count("*").alias("n_members"),
+        F.expr("min(label) != max(label) AS is_mixed"),
+    )
+    n_rows = "n_hosts * (guest_blocks - 1) + n_guests * (host_blocks - 1) + n_members AS n_rows"
+    hopeful = sizes.where("is_mixed AND n_hosts > 0 AND n_guests > 0")
+    return hopeful.selectExpr("list_id", *carried, "host_blocks", "guest_blocks", "n_members", n_rows)
+
 
+def _by_next_key(seats: DataFrame, n_splits: int) -> DataFrame:
+    """A seat under each key that can be the next one in common: no more than `n_spare` keys are ever passed over.
 
-def _meeting_tiles(sides: DataFrame, block_weight: int) -> DataFrame | None:
-    """One tile for each block of hosts with each block of guests; None if nobody has to meet."""
-    sizes = sides.groupBy("group", "meeting").agg(
-        F.expr(f"ceil(sum(if(is_host, weight, 0)) / {block_weight}) AS n_hosts"),
-        F.expr(f"ceil(sum(if(is_host, 0, weight)) / {block_weight}) AS n_guests"),
+    A member `is_exhausted` if a match need have no further key in common, and then its list can't be split.
+    """
+    choices = seats.selectExpr("*", f"explode(sequence(keys_used, int(n_spare) + {n_splits})) AS place")
+    return choices.selectExpr(
+        "list_id AS parent_id",
+        "xxhash64(list_id, get(prefix, place)) AS list_id",
+        *_SEAT,
+        "place + 1 AS keys_used",
+        "place >= size(prefix) AS is_exhausted",
     )
-    sizes, n_meetings = counted_keys(sizes)
-    if not n_meetings:
-        return None
-    block = "pmod(xxhash64(member_id), if(is_host, n_hosts, n_guests)) AS block"
-    partner = "explode(sequence(0L, if(is_host, n_guests, n_hosts) - 1)) AS partner"
-    tile = "if(is_host, xxhash64(meeting, block, partner), xxhash64(meeting, partner, block)) AS tile"
-    blocks = sides.join(sizes, ["group", "meeting"]).selectExpr("*", block, partner)
-    return blocks.selectExpr("group", tile, "label", "centrality", "payload")
+
+
+def _block_pairs(seats: DataFrame, lists: DataFrame) -> DataFrame:
+    """One tile for each block of a list's hosts with each block of its guests."""
+    host_block, guest_block = (f"pmod(xxhash64(member_id), {side}_blocks)" for side in ("host", "guest"))
+    as_host = f"transform(sequence(0L, guest_blocks - 1), other -> {host_block} * guest_blocks + other)"
+    as_guest = f"transform(sequence(0L, host_blocks - 1), other -> other * guest_blocks + {guest_block})"
+    tiles = f"explode(array_union(if(is_host, {as_host}, array()), if(is_guest, {as_guest}, array()))) AS tile"
+    return seats.join(lists, "list_id").selectExpr("list_id AS group", tiles, "member_id")
 
 
 def _link_tiles(batches: Iterator[pa.RecordBatch], matcher: Matcher) -> Iterator[Columns]:

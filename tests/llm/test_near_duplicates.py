@@ -110,18 +110,51 @@ def test_components_of_a_path_a_star_and_random_links(spark):
     assert rows(connected_components(spark.createDataFrame(links, "a long, b long"))) == sorted(expected.items())
 
 
-def test_a_crowd_of_copies_and_pages_on_one_template_take_linear_work(spark, monkeypatch):
-    original, template = (" ".join(f"{name}{i}" for i in range(170)) for name in "ot")
-    crowd = [original, *(edited(original, seed, 1 if seed % 3 else 4) for seed in range(1500))]
-    pages = [f"{template} " + " ".join(f"page{seed}x{i}" for i in range(25)) for seed in range(1500)]
-    texts = [*crowd, *pages, *(page + " revised" for page in pages[:300])]
-    rows_in_tiles, link_tiles = [], tiles.link_tiles
+@pytest.fixture
+def rows_in_tiles(monkeypatch):
+    counts, link_tiles = [], tiles.link_tiles
 
     def counted(members, matcher):
-        rows_in_tiles.append(members.count())
+        counts.append(members.count())
         return link_tiles(members, matcher)
 
     monkeypatch.setattr(tiles, "link_tiles", counted)
+    return counts
+
+
+def forms(n_pages):
+    """Pages of one template with 40 fields of two values. Every tenth is the one before with a few fields changed."""
+    rng, template, pages = random.Random(7), [f"t{i}" for i in range(100)], []
+    for page in range(n_pages):
+        changed = rng.sample(range(40), rng.randint(1, 4))
+        fields = [value ^ (i in changed) for i, value in enumerate(pages[-1])] if page % 10 == 9 else None
+        pages.append(fields or rng.choices([0, 1], k=40))
+    return [" ".join(template + [f"f{i}v{value}" for i, value in enumerate(fields)]) for fields in pages]
+
+
+def test_twice_the_forms_take_about_twice_the_work_and_lose_no_link(spark, rows_in_tiles):
+    totals = []
+    for texts in (forms(400), forms(800)):
+        found = rows(near_duplicates(documents(spark, texts), 0.85, block_size=32))
+        assert found == brute_force(enumerate(texts), Fraction(85, 100))
+        assert 0.02 < sum(not kept for *_, kept in found) / len(texts) < 0.1
+        totals.append(sum(rows_in_tiles) - sum(totals))
+    assert totals[1] < 2.3 * totals[0]
+
+
+def test_lists_that_are_split_again_lose_no_link(spark, monkeypatch):
+    depths, by_next_key = [], tiles._by_next_key
+    monkeypatch.setattr(tiles, "_by_next_key", lambda seats, depth: depths.append(depth) or by_next_key(seats, depth))
+    texts = forms(300)
+    found = rows(near_duplicates(documents(spark, texts), 0.85, block_size=1))
+    assert found == brute_force(enumerate(texts), Fraction(85, 100)) and max(depths) >= 1
+
+
+def test_a_crowd_of_copies_and_pages_on_one_template_take_linear_work(spark, rows_in_tiles):
+    original, template = (" ".join(f"{name}{i}" for i in range(170)) for name in "ot")
+    crowd = [original, *(edited(original, seed, 1 if seed % 3 else 4) for seed in range(1500))]
+    pages = [f"{template} " + " ".join(f"page{seed}x{i}" for i in range(25)) for seed in range(1500)]
+    texts = [*crowd, *pages, *(page + " revised" for page in pages[:300])]
     labels = dict(rows(near_duplicates(documents(spark, texts), 0.85, block_size=20), "doc_id", "component_id"))
     assert all(labels[1 + seed] == 0 for seed in range(1500) if seed % 3)
     assert [labels[i] for i in range(1501, len(texts))] == [*range(1501, 3001), *range(1501, 1801)]
