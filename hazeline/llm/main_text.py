@@ -1,54 +1,29 @@
 """Extracting each page's article with a wrapper that is inferred from all pages of its host.
 
 Pages are reduced to outlines, which hold no text. A host's outlines are aligned in slices, and the slices' wrappers
-with each other. Each page is then matched against its host's wrapper. The article is the container whose slots hold
-the most text that differs between pages and is not in links. What the markup declares is used as well: it is all
-there is to go by on a host with a single page.
+with each other. Each page is then matched against its host's wrapper, which tells the article from the template.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import groupby, takewhile
+from itertools import groupby
 from operator import itemgetter
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.execution import checkpoint
+from hazeline.llm.articles import main_text
 from hazeline.llm.batches import Columns, in_batches, map_partitions, map_texts, records, text_slices
 from hazeline.llm.frames import join_salted
-from hazeline.llm.html_tokens import ASIDE, HEADER, HEADINGS, HINTED_ASIDE, PROSE, TEXT, Node, parse_page
+from hazeline.llm.html_tokens import parse_page
 from hazeline.llm.urls import host_as_written
-from hazeline.llm.wrappers import Term, decode, encode, generalise, match, outline
+from hazeline.llm.wrappers import decode, encode, generalise, outline
 
-# A host's pages are aligned in this many slices, and then in ever fewer.
+# A host's pages are aligned in this many slices, and then in ever fewer, down to one.
 SLICES = (1024, 1)
 BROADCAST_BYTES = 32 << 20
-# A text within an article is the template's if it is the same on this many pages, and on half of the host's.
-MIN_SUPPORT = 3
-MENU_LINK_SHARE = 0.8
-# What a constant text weighs beside a varying one. Where all pages are copies, the longest still wins.
-CONSTANT_WEIGHT = 0.01
-
-
-class Block(NamedTuple):
-    """A text of a page, its `slot`, the elements around it, and the term of the last of them that is a container."""
-
-    text: str
-    slot: Term
-    path: tuple[Node, ...]
-    container: Term
-
-    @property
-    def place(self) -> list[str]:
-        return [node.label for node in self.path if node.tag not in PROSE]
-
-    @property
-    def novelty(self) -> float:
-        return (self.slot.n_distinct - 1 + CONSTANT_WEIGHT) / (self.slot.n - 1 + CONSTANT_WEIGHT)
 
 
 def infer_wrappers(pages: DataFrame, slices: Sequence[int] = SLICES) -> DataFrame:
@@ -57,6 +32,8 @@ def infer_wrappers(pages: DataFrame, slices: Sequence[int] = SLICES) -> DataFram
     Slices and the order of alignment follow from the pages' contents, so reruns agree and no task sees a whole
     large host. Rows without a host or without html teach nothing.
     """
+    if not slices or slices[-1] != 1:
+        raise ValueError("the last number of slices must be 1")
     hosted = pages.select(host_as_written("url").alias("host"), F.col("html").alias("text"))
     outlines = map_texts(hosted.where("host != '' AND text != ''"), _outlines, "wrapper string")
     wrappers = outlines.distinct().withColumn("slice", F.xxhash64("wrapper"))
@@ -95,22 +72,6 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def main_text(page: Node, wrapper: Term | None) -> str:
-    wrapper = wrapper or outline(page)
-    blocks = list(_blocks((page,), wrapper, wrapper))
-    if not blocks:
-        return ""
-
-    def is_template(block: Block) -> bool:
-        return block.slot.n_distinct == 1 and block.slot.n >= max(MIN_SUPPORT, wrapper.n / 2)
-
-    article = [block for block in _article(blocks) if not _is_menu(block)]
-    # Where most of an article is the same on all pages they are copies, and their agreement proves nothing.
-    if 2 * sum(len(block.text) for block in article if is_template(block)) < sum(len(block.text) for block in article):
-        article = [block for block in article if not is_template(block) or block.path[-1].tag == "h1"]
-    return "\n".join(block.text for block in article)
-
-
 def _outlines(pages: pa.Array) -> Columns:
     return {"wrapper": [encode(outline(parse_page(page))) for page in pages.to_pylist()]}
 
@@ -122,69 +83,3 @@ def _align_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             yield {"host": host, "slice": number, "wrapper": encode(wrapper), "n_pages": wrapper.n}
 
     return in_batches(aligned())
-
-
-def _blocks(path: tuple[Node, ...], term: Term, container: Term) -> Iterator[Block]:
-    """The texts below the last element of `path`, except those that the markup sets aside."""
-    children, in_header = path[-1].children, any(node.role == HEADER for node in path)
-    for node, own in zip(children, match(term, children)):
-        if node.tag == TEXT:
-            if not in_header or path[-1].tag in HEADINGS:
-                yield Block(node.text, own, path, container)
-        elif not _is_aside(node, path):
-            yield from _blocks((*path, node), own, container if node.tag in PROSE else own)
-
-
-def _is_aside(node: Node, path: tuple[Node, ...]) -> bool:
-    """An article within an article is a comment. A mere hint gives way where the element holds the headline."""
-    is_comment = node.tag == "article" and any(outer.tag == "article" for outer in path)
-    return node.role == ASIDE or ((node.role == HINTED_ASIDE or is_comment) and not node.has_headline)
-
-
-def _is_menu(block: Block) -> bool:
-    is_running_text = block.path[-1].tag == "p" or block.path[-1].tag in HEADINGS
-    return not is_running_text and block.slot.link_chars > MENU_LINK_SHARE * block.slot.chars
-
-
-def _article(blocks: list[Block]) -> list[Block]:
-    """The blocks of the heaviest container and of those in the same place, from the headline on."""
-    articles = {node for block in blocks for node in block.path if node.tag == "article"}
-    declared = {node for node in articles if node.has_headline or len(articles) == 1}
-    declared = declared or {node for block in blocks for node in block.path if node.tag == "main"}
-    candidates = [block for block in blocks if not declared.isdisjoint(block.path)]
-    candidates = candidates or [block for block in blocks if all(node.role != HEADER for node in block.path)]
-    if not candidates:
-        return []
-
-    best = _heaviest(candidates)
-    region = next((node for node in best.path if node in articles), None)
-    if region:
-        return [block for block in blocks if region in block.path]
-    body = [block for block in candidates if block.novelty > 10 * CONSTANT_WEIGHT and block.place == best.place]
-    first, last = (body or [best])[0], (body or [best])[-1]
-    shared = [node for node in takewhile(last.path.__contains__, first.path) if node.tag not in PROSE]
-    inside = [place for place, block in enumerate(blocks) if shared[-1] in block.path]
-    headlines = [
-        place
-        for place, block in enumerate(blocks[: inside[0]])
-        if block.path[-1].tag == "h1" and block.novelty > 10 * CONSTANT_WEIGHT and _is_near(block, shared)
-    ]
-    start = headlines[-1] if headlines and not shared[-1].has_headline else inside[0]
-    return blocks[start : inside[-1] + 1]
-
-
-def _is_near(headline: Block, region_path: list[Node]) -> bool:
-    """Whether a headline is the article's, not the site's: it lies beside the region, and in no header of the page."""
-    if len(region_path) > 2:
-        return region_path[-2] in headline.path
-    return len(headline.path) == 2
-
-
-def _heaviest(blocks: list[Block]) -> Block:
-    """A block of the container whose slots hold the most novel, unlinked text, on average over the host's pages."""
-    weights = defaultdict(dict)
-    for block in blocks:
-        slot = block.slot
-        weights[id(block.container)][id(slot)] = block.novelty * (slot.chars - slot.link_chars) / block.container.n
-    totals = {container: sum(slots.values()) for container, slots in weights.items()}
-    return max(blocks, key=lambda block: totals[id(block.container)])

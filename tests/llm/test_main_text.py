@@ -7,8 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hazeline.llm import main_text as extraction
+from hazeline.llm.articles import main_text
 from hazeline.llm.html_tokens import TEXT, Node, parse_page
-from hazeline.llm.main_text import extract_main_text, infer_wrappers, main_text
+from hazeline.llm.main_text import extract_main_text, infer_wrappers
 from hazeline.llm.queries import main_texts, read_corpus_table
 from hazeline.llm.wrappers import GROUP, MAX_TERMS, decode, encode, expression, generalise, outline
 from tests.comparing import rows
@@ -30,6 +31,10 @@ SITES = {
     "table": """<form><table><tr><td>{menu}<td><h1>{title}</h1>{body}<tr><td>{fixed}</table></form>""",
     "sections": """<body class="has-sidebar"><div id="page">{menu}<div class="content-sidebar-wrap"><div class="story">
         <h1>{title}</h1>{sections}</div><div class="sidebar">{other}</div></div></div>""",
+    "flat": """{menu}<div>{fixed}</div><h1>{title}</h1>{body}<div class="w">{records}</div>""",
+    "far": """<div class=t><h1>The Daily Kalo</h1>{menu}</div><div class=w><div class=u><h1>{title}</h1></div></div>
+        <div class=m><div class=b>{body}</div><div class=s><p>{other}</p></div></div><div class=f>{fixed}</div>""",
+    "commented": """{menu}<article><h1>{title}</h1>{body}<div class=x>{records}</div></article>""",
 }
 
 
@@ -76,7 +81,7 @@ def ends_of_matches(term, nodes, starts):
 
 NODES = st.recursive(
     st.builds(lambda text: Node(TEXT, TEXT, text=text), st.sampled_from("xy")),
-    lambda inner: st.builds(lambda tag, children: Node(tag, tag, None, children), st.sampled_from("abc"), st.lists(inner)),
+    lambda inner: st.builds(lambda tag, own: Node(tag, tag, None, own), st.sampled_from("abc"), st.lists(inner)),
     max_leaves=12,
 )
 
@@ -90,9 +95,9 @@ def test_a_wrapper_matches_every_page_that_it_was_inferred_from(bodies):
 
 
 def test_so_does_one_of_flat_pages_full_of_repeats():
-    rng = random.Random(1)
+    rng, fragments = random.Random(1), ["a", "b", "c", "d", "ab", "abab", "abc"]
     for _ in range(3000):
-        streams = ["".join(rng.choices(["a", "b", "c", "d", "ab", "abab", "abc"], k=rng.randrange(5))) for _ in range(6)]
+        streams = ["".join(rng.choices(fragments, k=rng.randrange(5))) for _ in range(6)]
         pages = [Node("page", "page", None, [Node(tag, tag) for tag in stream]) for stream in streams]
         wrapper = generalise(generalise(map(outline, half)) for half in (pages[:3], pages[3:]))
         assert all(ends_of_matches(wrapper, [page], {0}) == {1} for page in pages), streams
@@ -117,16 +122,24 @@ def test_mismatches_become_slots_optional_parts_and_repeated_groups():
         ("<p>a <span class=ad>no<span>no</span>no</span><button>no</button>b<svg/> c<i hidden>no</p><p>d", "a b c\nd"),
         ("<article><p>a</p></div></span><ul><li>b<li>c</ul><table><tr><td>d<td>e</table>f<p", "a\nb\nc\nd\ne\nf"),
         ("<article><p><a href=x>only a link</a></p><p>same</p><p>same</p>", "only a link\nsame\nsame"),
+        ("<article><h1>a</h1><p>lead</p>" + "<div class=part><h2>b</h2><p>c</p></div>" * 2, "a\nlead\nb\nc\nb\nc"),
         ("<article>" + "<div>" * 5000 + "deep" + "</div>" * 5000 + "<p>after", "deep\nafter"),
         ("<p>a&#" + "9" * 5000 + ";" + "<a " * 50_000, "a�"),
         ("<article>" + "<p>word<h2>head</h2>" * 20_000, "\n".join(["word", "head"] * 20_000)),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_single_odd_pages(page, text):
     assert main_text(parse_page(page), None) == main_text(parse_page(page), wrapper_of(page, page, page)) == text
 
 
+@pytest.mark.parametrize("site", SITES)
+def test_a_wrapper_from_three_pages_serves_unseen_ones(site):
+    wrapper = wrapper_of(*(made_up_page(site, seed)[0] for seed in (1, 2, 3)))
+    unseen = [made_up_page(site, seed) for seed in range(100, 140)]
+    assert [main_text(parse_page(page), wrapper) for page, _ in unseen] == [text for _, text in unseen]
+
+
 def test_a_wrapper_stays_small_and_what_it_forgot_is_still_extracted():
     names = [prose(seed, 4).replace(" ", "") for seed in range(2 * MAX_TERMS)]
     pages = [f"<article><h1>{name}</h1><div class={name}>own text</div></article>" for name in names]
