@@ -56,7 +56,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, broadcast_keys: int =
       training, and all training tokens.
 
     A null text is scored as the empty one. Rows are scored one by one, so ids may repeat or be null,
-    and other columns are ignored. A model trained on nothing gives every byte 8 bits.
+    other columns are ignored, and an empty table gives no rows. A model trained on nothing gives every byte 8 bits.
     """
     top = _top_levels(model)
     n_texts = int(top[0].counts[top[0].grams == ppm.BOUNDARY].sum())

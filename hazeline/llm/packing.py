@@ -217,7 +217,7 @@ def _numbered_copies(stored: DataFrame, copies: str | None) -> DataFrame:
 
 
 def _seating(histogram: Mapping[int, int], capacity: int) -> np.ndarray:
-    """One row per run, by its kind of round and length: kind, pieces per sequence, sequences, first sequence, offset."""
+    """One row per run, by kind (round and length): kind, pieces per sequence, sequences, first sequence, offset."""
     by_round = defaultdict(dict)
     for kind, count in sorted(histogram.items()):
         by_round[kind - kind % (capacity + 1)][kind % (capacity + 1)] = count

@@ -97,7 +97,8 @@ def ip_address(value, key):
         ranges = [[range(10), range(10, 100), range(100, 256)][len(part) - 1] for part in value.split(".")]
         with suppress(ValueError):
             places = [own.index(int(part)) for own, part in zip(ranges, value.split("."))]
-            return ".".join(str(own[new]) for own, new in zip(ranges, feistel(f"{key}|ipv4", places, [*map(len, ranges)])))
+            image = feistel(f"{key}|ipv4", places, list(map(len, ranges)))
+            return ".".join(str(own[new]) for own, new in zip(ranges, image))
 
 
 def day(value, key):

@@ -39,9 +39,10 @@ def ranked(counts, limit, cover_percent):
     scored = []
     for (lang, phrase), a in counts.items():
         words, n = phrase.split(" "), counts[lang, ""]
-        longer = (f for (own, other), f in counts.items() if own == lang and f" {phrase} " in f" {other} " != f" {phrase} ")
+        others = ((other, f) for (own, other), f in counts.items() if own == lang and other != phrase)
+        longer = (f for other, f in others if f" {phrase} " in f" {other} ")
         if len(words) > 1 and 100 * max(longer, default=0) < cover_percent * a:
-            cuts = [(counts[lang, " ".join(words[:k])], counts[lang, " ".join(words[k:])]) for k in range(1, len(words))]
+            cuts = [[counts[lang, " ".join(part)] for part in (words[:k], words[k:])] for k in range(1, len(words))]
             left, right = min(cuts, key=lambda cut: 1000 * a * n // (cut[0] * cut[1]))
             scored.append((lang, phrase, a, left, right, n, 1000 * a * n // (left * right)))
     places = Counter()

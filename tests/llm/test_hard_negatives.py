@@ -44,7 +44,7 @@ def test_the_sample_matches_brute_force(spark, sample_dir):
 def test_clusters_lengths_and_a_crowd_of_ties(spark, monkeypatch, n_labels, page_bytes, seed_bytes):
     monkeypatch.setattr(hard_negatives, "SEED_BYTES", seed_bytes)
     rng = np.random.default_rng(1)
-    points = (rng.normal(size=(6, 5))[rng.integers(6, size=1500)] + rng.normal(0, 0.3, (1500, 5)))
+    points = rng.normal(size=(6, 5))[rng.integers(6, size=1500)] + rng.normal(0, 0.3, (1500, 5))
     points *= rng.lognormal(0, 1, (1500, 1))
     points[::3], points[[10, 20, 31]] = 2 * points[0], 0
     embeddings = list(zip(range(-100, 1400), (rng.integers(n_labels, size=1500) - 1).tolist(), points.tolist()))
@@ -63,8 +63,8 @@ def test_odd_rows_the_ends_of_the_band_and_very_long_vectors(spark):
 
 def test_other_counts_and_bands(spark):
     rng, options = np.random.default_rng(2), {"n_positives": 2, "n_negatives": 3, "band_percent": (0, 100)}
-    embeddings = list(zip(range(300), rng.integers(4, size=300).tolist(), rng.integers(-2, 3, (300, 3)) / 1.0))
-    embeddings = [(vec_id, label, vector.tolist()) for vec_id, label, vector in embeddings]
+    points = rng.integers(-2, 3, (300, 3)).astype(float)
+    embeddings = list(zip(range(300), rng.integers(4, size=300).tolist(), points.tolist()))
     assert mined(spark, embeddings, 7, **options) == brute_force(embeddings, 7, **options)
 
 

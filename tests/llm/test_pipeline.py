@@ -83,7 +83,8 @@ def test_every_stage_takes_effect(spark, tmp_path, out_dir):
     ],
 )
 def test_the_fate_of_each_odd_row(spark, odd_docs, name, survivors):
-    known = ODD_ROWS | {"private": (4, LONG_TEXT.replace(ADDRESS, pseudonymized(ADDRESS, KEY)), "aa", None, len(LONG_TEXT))}
+    private = LONG_TEXT.replace(ADDRESS, pseudonymized(ADDRESS, KEY))
+    known = ODD_ROWS | {"private": (4, private, "aa", None, len(private))}
     result = dict(corpus_pipeline.STAGES)[name](spark, odd_docs, "")
     assert result.dtypes == documents(spark, []).dtypes
     assert Counter(rows(result)) == {known[row]: count for row, count in survivors.items()}
@@ -99,7 +100,7 @@ def test_an_empty_table_stays_empty(spark, name, stage):
         assert rows(stage(spark, documents(spark, []), "")) == []
 
 
-def test_without_labels_no_text_is_rejected_and_the_command_refuses_as_it_does_without_a_secret(spark, tmp_path, capsys):
+def test_the_command_refuses_to_run_without_labels_or_a_secret(spark, tmp_path, capsys):
     docs = documents(spark, [prose(1, 20), "12 34", None], lang=None)
     with pytest.warns(UserWarning, match="none is rejected"):
         assert rows(corpus_pipeline.keep_known_languages(spark, docs, ""), "doc_id", "lang") == [(0, None)]

@@ -78,7 +78,8 @@ def test_the_bounds_never_rule_out_a_vector_that_reaches_the_floor():
 def test_distant_annuli_are_not_expanded():
     angles, ids, keys = np.linspace(0, np.pi, 4096), np.arange(4096), np.zeros(4096, np.int64)
     vectors = np.floor(10_000 * np.column_stack([np.cos(angles), np.sin(angles)]))
-    page, best = Page(ids, vectors, keys, lengths_of(vectors - vectors[0]), vectors[:1]), BestHits(np.array([NO_FLOOR]), 3)
+    page = Page(ids, vectors, keys, lengths_of(vectors - vectors[0]), vectors[:1])
+    best = BestHits(np.array([NO_FLOOR]), 3)
     n_products = page.scan(ids[[1100]], vectors[[1100]], keys[[1100]], best)
     assert list(best.scores[0]) == sorted(np.delete(vectors @ vectors[1100], 1100), reverse=True)[:3]
     assert n_products <= 4096 // 8
