@@ -12,14 +12,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.columns import labelled_rows
 from hazeline.functions.numbers import rounded
 from hazeline.measures import MEASURES, PLAUSIBLE, PM25
-from hazeline.operators.before_after import (
-    EVENT_COLUMNS,
-    after,
-    before,
-    either_side,
-    mean_change,
-    pm25_comparison,
-)
+from hazeline.operators.before_after import EVENT_COLUMNS, either_side, mean_change
 from hazeline.operators.joins import broadcast_if_few
 from hazeline.operators.keys import checksum
 from hazeline.sources.tables import READING_KEY

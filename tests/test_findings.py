@@ -52,8 +52,9 @@ def test_choosing_an_event_narrows_its_page_and_windows_but_no_readings(spark, t
     assert rows(event_drillthrough(spark, data_dir, ["town-3", "unknown"])) == []
     window = rows(event_drillthrough_window(spark, data_dir, ["town-2"]), "event_id", "station_id", "rel_day", "stage")
     stages = {("a", -3): 1, ("a", 1): 0}
-    assert window == [("town-2", name, rel_day, stages.get((name, rel_day))) for name in "ab" for rel_day in range(-7, 8)]
+    assert window == [("town-2", name, day, stages.get((name, day))) for name in "ab" for day in range(-7, 8)]
 
     everything, chosen = (sliced_dashboard(spark, data_dir, Slicers(event_ids=ids)) for ids in (None, ["town-2"]))
     assert rows(chosen.where("visual != 'event'")) == rows(everything.where("visual != 'event'"))
-    assert rows(chosen.where("visual = 'event'"), "point", "pm25_mean") == [("Event", None), ("Post", 5.0), ("Pre", None)]
+    periods = rows(chosen.where("visual = 'event'"), "point", "pm25_mean")
+    assert periods == [("Event", None), ("Post", 5.0), ("Pre", None)]

@@ -53,7 +53,8 @@ def test_one_file_is_checked_under_any_name(spark, tmp_path, out_dir):
         return main(["check_log_file", "--log", f"{folder}/{log}", "--out", out_dir, "--show", "0", *more], spark)
 
     assert status("_my orders [2].txt", "--base", f"{folder}/old.parquet") == 0
-    assert {row["log_id"]: row["days_changed"] for row in read_report(out_dir, "log_revisions")} == {"1": "28", "2": "5"}
+    reviewed = read_report(out_dir, "log_revisions")
+    assert {row["log_id"]: row["days_changed"] for row in reviewed} == {"1": "28", "2": "5"}
     assert status("bad.csv") == 1
     assert [row["code"] for row in read_report(out_dir, "log_findings")] == ["bad_stage_to"]
     assert status("absent.csv") == status("bad.csv", "--base", f"{folder}/absent.csv") == status("") == 2
