@@ -94,8 +94,11 @@ def test_a_report_scans_its_dates_once(large, sample_dir, name):
 @pytest.mark.parametrize(
     "name", [name for name, job in JOBS.items() if "data_dir" in inspect.signature(job).parameters]
 )
-def test_no_step_of_a_job_pairs_all_rows_or_calls_python(large, sample_dir, stored_plans, name):
-    plans = [plan_of(JOBS[name](large, sample_dir)), *stored_plans]
+def test_no_step_of_a_job_pairs_all_rows_or_calls_python(large, sample_dir, tmp_path, stored_plans, name):
+    folders = {"data_dir": sample_dir}
+    if "raw_dir" in inspect.signature(JOBS[name]).parameters:
+        folders["raw_dir"] = write_files(tmp_path / "raw", {raw_name("a"): raw_text(["2023-01-01,5"])})
+    plans = [plan_of(JOBS[name](large, **folders)), *stored_plans]
     assert len(plans) > 1 and not any(re.search(UNSCALABLE, plan) for plan in plans)
 
 
