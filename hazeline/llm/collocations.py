@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazeline.llm.frames import join_salted
 from hazeline.operators.joins import broadcast_if_few
 
 # A language is ranked in this many slices first, so one task sorts only that many times `limit` rows.
@@ -40,11 +41,12 @@ def _uncovered(candidates: DataFrame, cover_percent: int) -> DataFrame:
 
 
 def _weakest_cuts(candidates: DataFrame, counts: DataFrame) -> DataFrame:
-    cuts = candidates.selectExpr("*", "explode(sequence(1, n_words - 1)) AS cut").selectExpr(
-        "*", "substring_index(phrase, ' ', cut) AS head", "substring_index(phrase, ' ', cut - n_words) AS tail"
-    )
-    for part, frequency in (("head", "l"), ("tail", "r")):
-        cuts = cuts.join(counts.toDF("lang", part, frequency), ["lang", part])
+    """The more frequent a part is, the more phrases it can begin or end, so its frequency decides its salts."""
+    cuts = candidates.selectExpr("*", "explode(sequence(1, n_words - 1)) AS cut")
+    parts = counts.where("phrase != ''").select(F.array("lang", "phrase"), "frequency")
+    for frequency, n_words in (("l", "cut"), ("r", "cut - n_words")):
+        cuts = cuts.withColumn("part", F.expr(f"array(lang, substring_index(phrase, ' ', {n_words}))"))
+        cuts = join_salted(cuts, parts.toDF("part", frequency), "part", frequency, F.xxhash64("phrase"))
     score = "(CAST(a AS decimal(19, 0)) * 1000 * n) div (CAST(l AS decimal(19, 0)) * r)"
     weakest = F.expr(f"min(struct({score} AS score, cut, l, r)) AS weakest")
     return cuts.groupBy("lang", "phrase", "a", "n").agg(weakest).select("lang", "phrase", "a", "n", "weakest.*")

@@ -1,7 +1,8 @@
 """Counting the words or grams of a corpus, and summing their weights over each text.
 
 Both work for vocabularies of any size. Nothing is pruned: a bounded number of frequent keys is
-broadcast, and the occurrences of all others are joined to the table.
+broadcast, and the occurrences of all others are joined to the table. That join is salted, since a key
+can be common and yet too long to broadcast, or unknown to the table.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from hazeline.execution import checkpoint
 from hazeline.functions.columns import or_zero
 from hazeline.llm.batches import Columns, lists_of, map_partitions, map_texts, run_sums, text_slices
+from hazeline.llm.frames import look_up
 
 # The keys of some texts in a row, in one or more portions, each with all texts' offsets in it.
 Portions = Iterable[tuple[pa.Array, np.ndarray]]
@@ -89,8 +91,8 @@ def sum_weights(docs: DataFrame, weights: Mapping[str, Weights]) -> DataFrame:
     sums = stored.drop(*(f"{name}_rare" for name in weights))
     for name, kind in weights.items():
         rare = stored.select("row_id", F.explode(f"{name}_rare").alias("key"))
-        weighed = rare.join(kind.for_rare(rare.select("key")), "key")
-        rest = weighed.groupBy("row_id").agg(F.count("*").alias("found"), F.sum("weight").alias("sum"))
+        weighed = look_up(rare, kind.for_rare(rare.select("key")), "key", F.xxhash64("row_id"))
+        rest = weighed.groupBy("row_id").agg(F.count("weight").alias("found"), F.sum("weight").alias("sum"))
         totals = {f"{name}_{column}": F.col(f"{name}_{column}") + or_zero(column) for column in ("found", "sum")}
         sums = sums.join(rest, "row_id", "left").withColumns(totals).drop("found", "sum")
     return sums.drop("row_id")

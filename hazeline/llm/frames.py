@@ -1,13 +1,19 @@
 """Joins and prefix sums that stay balanced when one key holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazeline.execution import checkpoint
 from hazeline.functions.columns import or_zero
+from hazeline.operators.joins import set_apart
 
 SLICES = 4096
+# The share of rows from which the sizes of keys are estimated, where nothing else tells them.
+SIZING_SHARE = 0.02
+# An id with more rows than this is reduced where its rows lie, before any join.
+MOST_REPEATS = 256
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -26,15 +32,28 @@ def join_salted(rows: DataFrame, summary: DataFrame, key: str, size: str, spread
     A key gets one salt for each `SLICES`th of all rows that it has, so fewer than `SLICES` keys get several. Only
     those are broadcast. The integer `spread` should differ between the rows of a key.
     """
-    rows_per_salt = (summary.agg(F.sum(size)).first()[0] or 0) // SLICES + 1
-    n_salts, digest = F.ceil(F.col(size) / rows_per_salt), F.xxhash64(key).alias("key_digest")
-    crowded = summary.where(n_salts > 1).groupBy(digest).agg(F.max(n_salts).alias("n_salts"))
+    return _join_by_sizes(rows, summary, key, summary.select(key, F.col(size).alias("count")), spread)
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, spread: Column) -> DataFrame:
+    """`join_salted` for a `table` that doesn't say how many rows have each key.
+
+    A sample decides which keys get salts, and then every row is joined. `rows` is read twice and should be stored.
+    """
+    sizes = checkpoint(rows.sample(SIZING_SHARE, seed=0).groupBy(key).count())
+    return _join_by_sizes(rows, table, key, sizes, spread)
+
+
+def _join_by_sizes(rows: DataFrame, table: DataFrame, key: str, sizes: DataFrame, spread: Column) -> DataFrame:
+    rows_per_salt = (sizes.agg(F.sum("count")).first()[0] or 0) // SLICES + 1
+    n_salts, digest = F.ceil(F.col("count") / rows_per_salt), F.xxhash64(key).alias("key_digest")
+    crowded = sizes.where(n_salts > 1).groupBy(digest).agg(F.max(n_salts).alias("n_salts"))
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
         counted = frame.select("*", digest).join(F.broadcast(crowded), "key_digest", "left").fillna({"n_salts": 1})
         return counted.select(*frame.columns, salt.alias("salt"))
 
-    copies = salted(summary, F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)))
+    copies = salted(table, F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)))
     return salted(rows, F.pmod(spread, "n_salts")).join(copies, [key, "salt"], "left").drop("salt")
 
 
@@ -65,14 +84,26 @@ def precedence(*tie_break: str) -> Column:
     return F.struct(F.octet_length("text").alias("n_bytes"), F.xxhash64("text", *tie_break).alias("digest"))
 
 
+def thin_repeats(rows: DataFrame, thin: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply the aggregation `thin` to the rows of each `doc_id` that has over `MOST_REPEATS`, and to no others.
+
+    Only ids are read to find them, so the other rows' texts are neither sorted nor shuffled for it.
+    """
+    repeated = rows.groupBy("doc_id").count().where(f"doc_id IS NOT NULL AND count > {MOST_REPEATS}")
+    others, crowds = set_apart(rows, repeated.select("doc_id"), ["doc_id"])
+    return others if crowds is None else others.unionByName(thin(crowds))
+
+
 def fetch_documents(docs: DataFrame, orders: DataFrame, *tie_break: str) -> DataFrame:
     """One row of `orders` for each `doc_id`, with that id's row of highest `precedence` as the struct `document`.
 
     The choice follows the join's own order, so the texts are shuffled and sorted once.
     """
     wrapped = docs.select("doc_id", F.struct("*").alias("document"), precedence(*tie_break).alias("precedence"))
+    highest = (F.max_by("document", "precedence").alias("document"), F.max("precedence").alias("precedence"))
+    thinned = thin_repeats(wrapped, lambda crowds: crowds.groupBy("doc_id").agg(*highest))
     chosen = F.max_by(F.struct(*orders.columns, "document"), "precedence")
-    return wrapped.join(orders, "doc_id").groupBy("doc_id").agg(chosen.alias("chosen")).select("chosen.*")
+    return thinned.join(orders, "doc_id").groupBy("doc_id").agg(chosen.alias("chosen")).select("chosen.*")
 
 
 def repeat_documents(docs: DataFrame, copies: DataFrame, *tie_break: str) -> DataFrame:

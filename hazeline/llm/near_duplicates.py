@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from hazeline.execution import checkpoint
 from hazeline.llm.batches import Columns, bytes_of, cut_bytes, lists_of, map_texts, offsets_of, run_offsets, scramble
 from hazeline.llm.components import connected_components
-from hazeline.llm.frames import join_salted, join_summary, repeat_documents
+from hazeline.llm.frames import join_salted, join_summary, repeat_documents, thin_repeats
 from hazeline.llm.tiles import PairTest, connect_within_groups, link_tiles
 from hazeline.llm.words import hash_words, split_words
 from hazeline.operators.joins import broadcast_if_few
@@ -58,6 +58,7 @@ def near_duplicates(
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
+    texts = texts.withColumn("digest", F.xxhash64("doc_id", "text"))
     sign = partial(_sign, shingle_words=shingle_words, n_coordinates=n_coordinates)
     schema = "n_shingles long, fingerprint binary, signature array<long>, sketch binary"
     signed = map_texts(texts, sign, schema, SIGNING_BYTES)
@@ -70,7 +71,8 @@ def near_duplicates(
     lists = _shared_lists(signed.join(copies, "row_id", "left_semi"), most_members=2 * block_size)
     prefixes = checkpoint(_prefixes(lists.join(signed, "row_id"), needed, block_size))
 
-    candidates = _clusters(prefixes, needed).join(prefixes, "row_id").join(texts, "doc_id")
+    wanted = thin_repeats(texts, lambda crowds: crowds.distinct())
+    candidates = _clusters(prefixes, needed).join(prefixes, "row_id").join(wanted, ["doc_id", "digest"])
     components = _confirmed(candidates, Fraction(threshold).limit_denominator(10**6), shingle_words, block_size)
 
     classes = checkpoint(copies.drop("row_id").join(components.toDF("first_id", "component_id"), "first_id", "left"))
@@ -158,6 +160,7 @@ def _prefixes(rows: DataFrame, needed: int, block_size: int) -> DataFrame:
     return rows.where(F.size("lists") >= needed).selectExpr(
         "row_id",
         "doc_id",
+        "digest",
         "sketch",
         "centrality",
         f"slice(lists, 1, size(lists) - {needed} + 1) AS prefix",
@@ -176,7 +179,7 @@ def _clusters(prefixes: DataFrame, needed: int) -> DataFrame:
 
 def _confirmed(candidates: DataFrame, threshold: Fraction, shingle_words: int, block_size: int) -> DataFrame:
     sets = map_texts(
-        candidates.select("group", "doc_id", "centrality", "affinity", "text").distinct(),
+        candidates.select("group", "doc_id", "digest", "centrality", "affinity", "text").distinct().drop("digest"),
         lambda texts: {"payload": _as_lists(*shingle_sets(texts, shingle_words))},
         "payload array<long>",
     )

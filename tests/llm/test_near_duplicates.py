@@ -122,6 +122,14 @@ def rows_in_tiles(monkeypatch):
     return counts
 
 
+def test_an_id_on_many_rows_and_texts_takes_linear_work(spark, rows_in_tiles):
+    originals = [prose(seed, 100) for seed in range(40)]
+    given = [(0, text) for text in originals * 10] + [(i, f"{text} more") for i, text in enumerate(originals, 1)]
+    found = near_duplicates(spark.createDataFrame([*given, (41, prose(41, 100))], "doc_id long, text string"))
+    assert rows(found, "doc_id", "component_id") == [*((i, 0) for i, _ in given), (41, 41)]
+    assert sum(rows_in_tiles) <= 4 * len(originals)
+
+
 def forms(n_pages):
     """Pages of one template with 40 fields of two values. Every tenth is the one before with a few fields changed."""
     rng, template, pages = random.Random(7), [f"t{i}" for i in range(100)], []

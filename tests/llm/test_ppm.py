@@ -97,6 +97,14 @@ def test_scores_do_not_depend_on_what_is_broadcast(spark, broadcast_keys):
     assert scores(score_documents(docs, model, broadcast_keys)) == list(expected_scores(training, texts))
 
 
+def test_common_words_that_are_too_long_to_broadcast_or_unknown(spark):
+    known, unknown = "k" * 40, "u" * 40
+    training = [f"{known} {prose(seed, 2)}" for seed in range(100)]
+    texts = [f"{known} {unknown} {prose(seed, 1)}" for seed in range(400)]
+    scored = score_documents(documents(spark, texts), fit_language_model(documents(spark, training)))
+    assert scores(scored) == list(expected_scores(training, texts))
+
+
 def test_scoring_with_empty_tables_and_repeated_or_null_ids(spark):
     model = fit_language_model(documents(spark, []))
     docs = spark.createDataFrame([(None, "a b"), (1, "c"), (1, "c")], "doc_id long, text string")
