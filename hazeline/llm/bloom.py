@@ -1,12 +1,16 @@
-"""A Bloom filter of 64-bit hashes that Spark builds and NumPy probes."""
+"""A Bloom filter of 64-bit hashes that Spark builds, and that NumPy or a join probes."""
 
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEYS_PER_WORD = 4
+# The words of a sieve travel as a hash table, which takes about six times as much.
+SIEVE_BYTES = 16 << 20
+
+_OWN_BITS = "(shiftleft(1L, int(digest & 63)) | shiftleft(1L, int(digest >> 6 & 63)))"
 
 
 @dataclass(frozen=True)
@@ -20,13 +24,11 @@ class BloomFilter:
 
     @classmethod
     def sized_for(cls, n_keys: int, max_bytes: int) -> "BloomFilter":
-        return cls(np.zeros(max(min(n_keys // KEYS_PER_WORD + 64, max_bytes // 8), 1), np.uint64))
+        return cls(np.zeros(_n_words(n_keys, max_bytes), np.uint64))
 
     def adding(self, keys: DataFrame) -> "BloomFilter":
         """A copy that also holds each `digest`. Executors merge the bits, and return one row per word at most."""
-        place = F.expr(f"int(shiftrightunsigned(shiftrightunsigned(digest, 32) * {len(self.words)}, 32)) AS place")
-        bits = F.expr("bit_or(shiftleft(1L, int(digest & 63)) | shiftleft(1L, int(digest >> 6 & 63))) AS bits")
-        added = keys.groupBy(place).agg(bits).toArrow()
+        added = _filled_words(keys, len(self.words)).toArrow()
         words = self.words.copy()
         words[added["place"].to_numpy()] |= added["bits"].to_numpy().view(np.uint64)
         return BloomFilter(words)
@@ -34,3 +36,27 @@ class BloomFilter:
     def holds(self, digests: np.ndarray) -> np.ndarray:
         words = self.words.take(((digests >> 32) * len(self.words) >> 32).view(np.int64))
         return (words >> (digests & 63) & words >> (digests >> 6 & 63) & 1).astype(bool)
+
+
+def sieve(rows: DataFrame, keys: DataFrame, max_bytes: int = SIEVE_BYTES) -> DataFrame:
+    """All `rows` whose `digest` is among those of the stored `keys`, and a few others, without shuffling them.
+
+    This goes before an exact join of wide rows. The default size lets a tenth of the others through at 25 million
+    keys, and nearly all at a billion.
+    """
+    n_words = _n_words(keys.count(), max_bytes)
+    words = _filled_words(keys, n_words).toDF("sieve_place", "sieve_bits")
+    is_held = (_place(n_words) == F.col("sieve_place")) & F.expr(f"{_OWN_BITS} & ~sieve_bits = 0")
+    return rows.join(F.broadcast(words), is_held, "left_semi")
+
+
+def _n_words(n_keys: int, max_bytes: int) -> int:
+    return max(min(n_keys // KEYS_PER_WORD + 64, max_bytes // 8), 1)
+
+
+def _place(n_words: int) -> Column:
+    return F.expr(f"int(shiftrightunsigned(shiftrightunsigned(digest, 32) * {n_words}, 32))")
+
+
+def _filled_words(keys: DataFrame, n_words: int) -> DataFrame:
+    return keys.groupBy(_place(n_words).alias("place")).agg(F.expr(f"bit_or({_OWN_BITS}) AS bits"))

@@ -8,6 +8,7 @@
    in them are counted by probing the partner's signature (Li, Lu and Lu, 2008).
 4. Pairs with at least `t` collisions form clusters. So do the members of a list that is too crowded
    for one task and still in their prefixes. Within a cluster, links are confirmed on the full sets.
+   A Bloom filter keeps the texts of the other documents out of that shuffle.
 """
 
 import math
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from hazeline.execution import checkpoint
 from hazeline.llm.batches import Columns, bytes_of, cut_bytes, lists_of, map_texts, offsets_of, run_offsets, scramble
+from hazeline.llm.bloom import sieve
 from hazeline.llm.components import connected_components
 from hazeline.llm.frames import join_salted, join_summary, repeat_documents, thin_repeats
 from hazeline.llm.tiles import PairTest, connect_within_groups, link_tiles
@@ -71,7 +73,7 @@ def near_duplicates(
     lists = _shared_lists(signed.join(copies, "row_id", "left_semi"), most_members=2 * block_size)
     prefixes = checkpoint(_prefixes(lists.join(signed, "row_id"), needed, block_size))
 
-    wanted = thin_repeats(texts, lambda crowds: crowds.distinct())
+    wanted = sieve(thin_repeats(texts, lambda crowds: crowds.distinct()), prefixes)
     candidates = _clusters(prefixes, needed).join(prefixes, "row_id").join(wanted, ["doc_id", "digest"])
     components = _confirmed(candidates, Fraction(threshold).limit_denominator(10**6), shingle_words, block_size)
 
