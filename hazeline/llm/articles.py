@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from itertools import pairwise, takewhile
 from typing import NamedTuple
 
-from hazeline.llm.html_tokens import ASIDE, HEADER, HEADINGS, HINTED_ASIDE, PROSE, TEXT, Node
+from hazeline.llm.html_tokens import ASIDE, HEADER, HEADINGS, HINTED_ASIDE, LAYOUT, PROSE, TEXT, Node
 from hazeline.llm.wrappers import Term, match, outline
 
 # A text within an article is the template's if it is the same on this many pages, and on half of the host's.
@@ -50,6 +50,10 @@ class Block(NamedTuple):
     def is_constant(self) -> bool:
         return self.slot.n_distinct == 1 < self.slot.n
 
+    @property
+    def is_headline(self) -> bool:
+        return self.tag == "h1" and not self.is_constant
+
     @property
     def is_menu(self) -> bool:
         is_running_text = self.tag == "p" or self.tag in HEADINGS
@@ -59,7 +63,8 @@ class Block(NamedTuple):
 def main_text(page: Node, wrapper: Term | None) -> str:
     """The headline and the blocks of the article, one to a line."""
     wrapper = wrapper or outline(page)
-    article = _article([block for block in _blocks((page,), wrapper, wrapper, False) if not block.is_menu])
+    blocks = [block for block in _blocks((page,), wrapper, wrapper, False) if not block.is_menu]
+    article = _article(_without_titled_asides(blocks))
 
     def is_template(block: Block) -> bool:
         return block.is_constant and block.slot.n >= max(MIN_SUPPORT, wrapper.n / 2) and block.tag != "h1"
@@ -68,7 +73,24 @@ def main_text(page: Node, wrapper: Term | None) -> str:
     own = [block for block in article if not is_template(block)]
     are_copies = 2 * sum(len(block.text) for block in own) <= sum(len(block.text) for block in article)
     are_copies |= all(block.is_constant for block in article)
-    return "\n".join(block.text for block in (article if are_copies else own))
+    headings = _headings_above(own)
+    kept = (block for block in article if are_copies or not is_template(block) or block.path[-1] in headings)
+    return "\n".join(block.text for block in kept)
+
+
+def _headings_above(blocks: list[Block]) -> set[Node]:
+    """The headings that stand right above one of the blocks. They belong to it even if every page has them."""
+    around = {node for block in blocks for node in block.path}
+    neighbours = (pair for parent in around for pair in pairwise(parent.children))
+    return {above for above, below in neighbours if above.tag in HEADINGS and below in around}
+
+
+def _without_titled_asides(blocks: list[Block]) -> list[Block]:
+    """Where a page has a headline of its own, a title that all pages share no longer saves a hinted aside."""
+    holders = {node for block in blocks if block.is_headline for node in block.path}
+    hinted = {node for block in blocks if block.tag == "h1" for node in block.path if node.role == HINTED_ASIDE}
+    asides = {node for node in hinted - holders if holders and not node.has_main}
+    return [block for block in blocks if asides.isdisjoint(block.path)]
 
 
 def _blocks(path: tuple[Node, ...], term: Term, container: Term, in_record: bool) -> Iterator[Block]:
@@ -99,15 +121,18 @@ def _in_header(path: tuple[Node, ...]) -> bool:
 
 
 def _is_aside(node: Node, path: tuple[Node, ...]) -> bool:
-    """An article within an article is a comment. A mere hint gives way where the element holds the headline."""
+    """An article within an article is a comment. A mere hint gives way to a headline, `main`, or a whole page."""
     is_comment = node.tag == "article" and any(outer.tag == "article" for outer in path)
-    return node.role == ASIDE or ((node.role == HINTED_ASIDE or is_comment) and not node.has_headline)
+    is_whole_page = node.tag == "form" and all(len(outer.children) == 1 for outer in path)
+    is_frame = node.has_headline or node.has_main or (is_whole_page and node.children[0].tag in LAYOUT)
+    return node.role == ASIDE or ((node.role == HINTED_ASIDE or is_comment) and not is_frame)
 
 
 def _article(blocks: list[Block]) -> list[Block]:
     """The declared article around the heaviest container, or else that container. Records after it are comments."""
     articles = {node for block in blocks for node in block.path if node.tag == "article"}
-    declared = {node for node in articles if node.has_headline or len(articles) == 1}
+    stands_alone = len(articles) == 1 and not _is_teaser(*articles, blocks)
+    declared = {node for node in articles if node.has_headline or stands_alone}
     declared = declared or {node for block in blocks for node in block.path if node.tag == "main"}
     candidates = [block for block in blocks if not declared.isdisjoint(block.path)]
     candidates = candidates or [block for block in blocks if not _in_header(block.path)]
@@ -116,37 +141,68 @@ def _article(blocks: list[Block]) -> list[Block]:
 
     best = _heaviest(candidates)
     region = next((node for node in best.path if node in articles), None)
-    found = [block for block in blocks if region in block.path] if region else _undeclared_article(blocks, best)
+    found = _declared_article(blocks, region) if region else _undeclared_article(blocks, best)
     while found[-1].in_record and not best.in_record:
         found.pop()
     return found
 
 
+def _is_teaser(article: Node, blocks: list[Block]) -> bool:
+    """Whether the page's headline stands elsewhere, beside more varying text than the article has."""
+
+    def weight(node: Node) -> float:
+        return sum(block.novelty * len(block.text) for block in blocks if node in block.path and block.tag != "h1")
+
+    home = next((block.path[-2] for block in blocks if block.is_headline and not _in_header(block.path)), None)
+    is_elsewhere = home and not any(home in block.path and article in block.path for block in blocks)
+    return bool(is_elsewhere) and weight(home) > weight(article)
+
+
 def _heaviest(blocks: list[Block]) -> Block:
     """A block of the container whose slots hold the most novel, unlinked text, on average over the host's pages."""
     weights = defaultdict(dict)
     for block in blocks:
         slot = block.slot
         weights[id(block.container)][id(slot)] = block.novelty * (slot.chars - slot.link_chars) / block.container.n
-    leads = {id(block.container) for above, block in pairwise(blocks) if above.tag == "h1" and not above.is_constant}
+    leads = {id(block.container) for above, block in pairwise(blocks) if above.is_headline}
     totals = {key: sum(slots.values()) * (LEAD_WEIGHT if key in leads else 1) for key, slots in weights.items()}
     return max(blocks, key=lambda block: totals[id(block.container)])
 
 
+def _declared_article(blocks: list[Block], region: Node) -> list[Block]:
+    """The blocks of an `article` element, after the headline above it if it has none of its own."""
+    start, end = _span(blocks, region)
+    above = None if region.has_headline else _last_headline(blocks, start)
+    return _outer_headline(blocks, above, start) + blocks[start:end]
+
+
 def _undeclared_article(blocks: list[Block], best: Block) -> list[Block]:
     """The smallest container around all varying blocks in the same place as the best, from the headline on."""
     body = [block for block in blocks if block is best or (not block.is_constant and block.place == best.place)]
     *outer, region = (node for node in takewhile(body[-1].path.__contains__, body[0].path) if node.tag not in PROSE)
-    inside = [place for place, block in enumerate(blocks) if region in block.path]
-    start, end = inside[0], inside[-1] + 1
-    headlines = [place for place, block in enumerate(blocks) if block.tag == "h1" and not block.is_constant]
-    above = max((place for place in headlines if place <= blocks.index(body[0])), default=None)
+    start, end = _span(blocks, region)
+    above = _last_headline(blocks, blocks.index(body[0]))
     if above is None:
         return blocks[start:end]
 
     headline = blocks[above]
     if above >= start or len(headline.path) == 2 or (len(outer) > 1 and outer[-1] in headline.path):
         return blocks[above:end]
-    # Further away, a headline that was seen only once may be the name of the site.
-    is_own = headline.slot.n > 1 or (above + 1 == start and not _in_header(headline.path))
-    return [headline] * is_own + blocks[start:end]
+    return _outer_headline(blocks, above, start) + blocks[start:end]
+
+
+def _span(blocks: list[Block], region: Node) -> tuple[int, int]:
+    inside = [place for place, block in enumerate(blocks) if region in block.path]
+    return inside[0], inside[-1] + 1
+
+
+def _last_headline(blocks: list[Block], until: int) -> int | None:
+    return next((place for place in range(until, -1, -1) if blocks[place].is_headline), None)
+
+
+def _outer_headline(blocks: list[Block], above: int | None, start: int) -> list[Block]:
+    """Outside the article, a headline that was seen only once may be the name of the site."""
+    if above is None:
+        return []
+    headline = blocks[above]
+    return [headline] * (headline.slot.n > 1 or (above + 1 == start and not _in_header(headline.path)))

@@ -26,17 +26,21 @@ IMPLIED_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td
 IMPLIED_ENDS["tr"] = {"tr", "td", "th"}
 # Words in a class, id or role that name the parts of a page around its article.
 HEADER_WORDS = {"header", "masthead", "banner"}
-ASIDE_WORDS = frozenset(
-    """ad ads advert advertisement sponsor sponsored promo nav navbar navigation menu breadcrumb breadcrumbs pagination
-    sidebar complementary related footer contentinfo cookie cookies consent notice newsletter subscribe popup
-    share social comment comments replies""".split()
+ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement sponsor sponsored promo".split())
+ASIDE_WORDS = ADVERT_WORDS.union(
+    """nav navbar navigation menu breadcrumb breadcrumbs pagination sidebar complementary related footer contentinfo
+    cookie cookies consent notice alert dialog alertdialog newsletter subscribe popup
+    share social comment comments commentlist replies disqus""".split()
 )
+# Names that tell what an element has, or what is switched on in it, and not what it is.
+_STATE = re.compile(r"(?:has|with|no|tag|category)[-_].*|.*[-_](?:open|closed|enabled|disabled|free)")
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 # Comments, elements whose content is never shown as text, tags, and declarations. An open end runs to the page's.
 _MARKUP = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)"
-    r"|(script|style|title|textarea|noscript|iframe|template)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    r"<(?:!--(?:-?>|.*?(?:--!?>|\Z))"
+    rf"|(script|style|title|textarea|noscript|iframe|template)(?=[\s/>])(?!{_ATTRIBUTES}(?<=[\s\x22\x27]/)>)"
+    r".*?(?:</\1\s*>|\Z)"
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?"
     r"|[!?/][^>]*+>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
@@ -55,6 +59,7 @@ class Node:
     text: str = ""
     link_chars: int = 0
     has_headline: bool = False
+    has_main: bool = False
 
 
 def parse_page(page: str) -> Node:
@@ -93,10 +98,10 @@ class _Builder:
         elif tag in ("br", "hr"):
             self._flush()
         elif tag not in WITHOUT_CONTENT:
-            self.in_link |= tag == "a"
+            self.in_link |= tag == "a" and not _is_target(attributes)
             if tag in self.muted:
                 self.muted.append(tag)
-            elif not self.muted and not attributes.endswith("/") and _describe(tag, attributes)[1] == ASIDE:
+            elif not self.muted and not attributes.endswith("/") and self._mutes(_describe(tag, attributes)[1]):
                 self.muted, self.muted_at = [tag], len(self.open)
 
     def end(self, tag: str) -> None:
@@ -114,6 +119,13 @@ class _Builder:
             self._close()
         return self.open[0]
 
+    def _mutes(self, role: str | None) -> bool:
+        """Whether an inline element is left out. A mere hint tears no hole into a sentence or a listing."""
+        if role != HINTED_ASIDE:
+            return role == ASIDE
+        in_sentence = self.open[-1].tag in PROSE and any(map(str.strip, self.parts[-2:]))
+        return not in_sentence and not self.n_open["pre"]
+
     def _flush(self) -> None:
         if self.parts:
             if text := " ".join("".join(self.parts).split()):
@@ -130,7 +142,9 @@ class _Builder:
         if node.tag in LAYOUT and node.label == node.tag and node.children:
             node.label += ">" + node.children[0].tag
         node.has_headline |= node.tag == "h1"
+        node.has_main |= node.tag == "main"
         self.open[-1].has_headline |= node.has_headline
+        self.open[-1].has_main |= node.has_main
         if node.children:
             self.open[-1].children.append(node)
         return node
@@ -141,6 +155,13 @@ def _decoded(raw: str) -> str:
     return html.unescape(re.sub(r"(?<=&#)0*(\d{1,8})\d*", r"\1", raw)) if "&" in raw else raw
 
 
+def _is_target(attributes: str) -> bool:
+    """Whether an anchor only names a place in the page."""
+    if "href" in attributes.lower():
+        return False
+    return any(name.lower() in ("name", "id") for name, *_ in _ATTRIBUTE.findall(attributes))
+
+
 @lru_cache(maxsize=4096)
 def _describe(tag: str, attributes: str) -> tuple[str, str | None]:
     """An element's label and role. The label has its first name without numbers, which vary from page to page."""
@@ -150,11 +171,11 @@ def _describe(tag: str, attributes: str) -> tuple[str, str | None]:
         names += values.get("id", "").split()
     label = re.sub(r"(?<!\Ah)\d+", "", f"{tag}.{names[0]}") if names else tag
 
-    telling = " ".join(name for name in names if not re.match("(?:has|with|no|tag|category)[-_]", name))
+    telling = " ".join(name for name in names if not _STATE.fullmatch(name))
     words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", telling)}
     is_hidden = "hidden" in values or re.search(r"display\s*:\s*none", values.get("style", ""))
     if is_hidden or tag in ASIDE_BLOCKS or tag in CONTROLS:
         return label, ASIDE
     if tag == "form" or words & ASIDE_WORDS:
-        return label, HINTED_ASIDE if tag in BLOCKS else ASIDE
+        return label, ASIDE if tag not in BLOCKS and words & ADVERT_WORDS else HINTED_ASIDE
     return label, HEADER if tag == "header" or words & HEADER_WORDS else None

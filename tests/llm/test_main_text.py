@@ -35,6 +35,14 @@ SITES = {
     "far": """<div class=t><h1>The Daily Kalo</h1>{menu}</div><div class=w><div class=u><h1>{title}</h1></div></div>
         <div class=m><div class=b>{body}</div><div class=s><p>{other}</p></div></div><div class=f>{fixed}</div>""",
     "commented": """{menu}<article><h1>{title}</h1>{body}<div class=x>{records}</div></article>""",
+    "framed": """<form><div class=nav>{menu}</div><div class=post><h2>{title}</h2>{body}</div></form>""",
+    "wrapped": """<div class="layout sidebar-right"><main><article><h2>{title}</h2>{body}</article></main>
+        <div class=sidebar><p>{other}</p></div></div>""",
+    "stateful": """<header><h1>The Daily Kalo</h1></header><h1>{title}</h1><article class="post comments-open">{body}
+        <div role=dialog>{other}</div><ins class=adsbygoogle>{other}</ins><ol class=commentlist><li>{other}</ol>""",
+    "titled": """<article><h1>{title}</h1><div class=newsletter><h1>Join us</h1><p>{other}</p></div>{body}
+        <section class=comments><h1>Comments</h1><p>{other}</p></section></article>""",
+    "teasing": """<div class=post><h1>{title}</h1>{body}</div><div class=more><article><p>{other}</article></div>""",
 }
 
 
@@ -126,8 +134,14 @@ def test_mismatches_become_slots_optional_parts_and_repeated_groups():
         ("<article>" + "<div>" * 5000 + "deep" + "</div>" * 5000 + "<p>after", "deep\nafter"),
         ("<p>a&#" + "9" * 5000 + ";" + "<a " * 50_000, "a�"),
         ("<article>" + "<p>word<h2>head</h2>" * 20_000, "\n".join(["word", "head"] * 20_000)),
+        ("<pre><span class=code-comment># a</span> b</pre><p>c <a class=related href=x>d</a> e", "# a b\nc d e"),
+        ("<p>a<p> <span class=share>no</span>", "a"),
+        ("<script src='x'/><p>a<iframe src=x /><p>b<script src=x/>no</script>", "a\nb"),
+        ("<p>a<!--><p>b<!-- no --!><p>c", "a\nb\nc"),
+        ("<article><a name=top><ul><li>a<li>b</ul></article>", "a\nb"),
+        ("<form><h2>Sign in</h2><p>Name, please</p></form>", ""),
     ],
-    ids=range(12),
+    ids=range(18),
 )
 def test_single_odd_pages(page, text):
     assert main_text(parse_page(page), None) == main_text(parse_page(page), wrapper_of(page, page, page)) == text
@@ -140,6 +154,13 @@ def test_a_wrapper_from_three_pages_serves_unseen_ones(site):
     assert [main_text(parse_page(page), wrapper) for page, _ in unseen] == [text for _, text in unseen]
 
 
+def test_a_heading_on_every_page_stays_only_above_the_articles_own_text():
+    layout = "<article><h1>{}</h1><h2>Method</h2><p>{}</p><h4>Advert</h4><div class=ad>Buy</div><p>{}</p><h2>More</h2>"
+    texts = [[prose(3 * seed + part, 20) for part in range(3)] for seed in range(5)]
+    wrapper, (title, first, second) = wrapper_of(*(layout.format(*own) for own in texts)), texts[0]
+    assert main_text(parse_page(layout.format(*texts[0])), wrapper) == f"{title}\nMethod\n{first}\n{second}"
+
+
 def test_a_wrapper_stays_small_and_what_it_forgot_is_still_extracted():
     names = [prose(seed, 4).replace(" ", "") for seed in range(2 * MAX_TERMS)]
     pages = [f"<article><h1>{name}</h1><div class={name}>own text</div></article>" for name in names]
