@@ -25,6 +25,7 @@ from hazeline.execution import checkpoint
 from hazeline.llm.batches import Columns, bytes_of, cut_bytes, map_partitions, scramble, text_slices
 from hazeline.llm.bloom import BloomFilter
 from hazeline.llm.language_id import UNDETERMINED
+from hazeline.llm.tallies import Tally, sum_tallies
 from hazeline.llm.words import hash_words
 from hazeline.operators.joins import union_all
 
@@ -33,6 +34,7 @@ SPACES, STOPS = b" \t", b".,;:!?\n\x0b\x0c\r"
 
 _LETTER, _SPACE, _STOP = range(3)
 _KINDS = bytes(_STOP if byte in STOPS else _SPACE if byte in SPACES else _LETTER for byte in range(256))
+_PHRASES = "lang string, phrase string, frequency long"
 
 # Gives each task a function that marks some of the digests it is shown.
 Chooser = Callable[[], Callable[[np.ndarray], np.ndarray]]
@@ -54,6 +56,7 @@ def frequent_phrases(
     sample_count: float = 10,
     lowered_count: int = 3,
     filter_bytes: int = 64 << 20,
+    bucket_bytes: int = 2 << 20,
 ) -> DataFrame:
     """Every `phrase` of up to `max_words` words with a `frequency` of `min_count` or more in a `lang`.
 
@@ -63,6 +66,7 @@ def frequent_phrases(
     The sample holds `sample_count` occurrences, on average, of a phrase right at the threshold, and proposes those
     with `lowered_count`. These two and `filter_bytes` decide the cost, never the result. The default filter suits
     some 50 million proposals. With far more, most phrases pass it and are counted, so let `min_count` grow too.
+    Counts are added up in one bucket for every `bucket_bytes` of text, which bounds the phrases that a task holds.
 
     A null language is `und`. A null or empty text adds nothing, a long one is read whole, and a repeated row counts
     again. Other columns are ignored, and an empty table gives no rows.
@@ -71,19 +75,21 @@ def frequent_phrases(
         raise ValueError("min_count and max_words must be at least 1")
     context = docs.sparkSession.sparkContext
     texts = docs.select(F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang"), "text")
-    sample = _chosen_digests(texts, partial(_sampled, sample_count / min_count), max_words)
-    proposals = checkpoint(sample.groupBy("digest").agg(F.sum("n").alias("n")).where(F.col("n") >= lowered_count))
+    n_bytes, share = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, min(sample_count / min_count, 1)
+    n_buckets, n_sample_buckets = n_bytes // bucket_bytes + 1, int(n_bytes * share) // bucket_bytes + 1
+    sample = partial(_chosen, chooser=partial(_sampled, share), max_words=max_words)
+    proposals = checkpoint(sum_tallies(texts, sample, _as_digests, "digest long", n_sample_buckets, lowered_count))
     proposed = context.broadcast(BloomFilter.sized_for(proposals.count(), filter_bytes).adding(proposals))
 
     passes, settled = [], None
     while True:
         count = partial(_count, proposed=proposed, settled=settled, max_words=max_words)
-        counts = map_partitions(texts, count, "lang string, phrase string, n long").groupBy("lang", "phrase")
-        frequent = checkpoint(counts.agg(F.sum("n").alias("frequency")).where(F.col("frequency") >= min_count))
+        frequent = checkpoint(sum_tallies(texts, count, _as_phrases, _PHRASES, n_buckets, min_count))
         passes.append(frequent.withColumn("pass_no", F.lit(len(passes) + 1)))
 
         as_texts = frequent.select("lang", F.col("phrase").alias("text"))
-        failures = checkpoint(_chosen_digests(as_texts, partial(_unproposed, proposed), max_words))
+        find_failures = partial(_failures, proposed=proposed, max_words=max_words)
+        failures = checkpoint(map_partitions(as_texts, find_failures, "digest long"))
         if failures.isEmpty():
             return union_all(passes)
         settled, proposed = proposed, context.broadcast(proposed.value.adding(failures))
@@ -99,31 +105,41 @@ def _unproposed(proposed: Broadcast) -> Callable[[np.ndarray], np.ndarray]:
     return lambda digests: ~proposed.value.holds(digests)
 
 
-def _chosen_digests(texts: DataFrame, chooser: Chooser, max_words: int) -> DataFrame:
-    """Partial counts (`digest`, `n`) of the chosen occurrences of phrases that are short enough to grow."""
+def _chosen(batches: Iterator[pa.RecordBatch], chooser: Chooser, max_words: int) -> Iterator[Tally]:
+    """Count, by digest alone, the chosen occurrences of phrases that are short enough to grow."""
+    choose = chooser()
+    for words in _words_by_language(batches):
+        digests, is_phrase = words.digests, np.ones(len(words.digests), bool)
+        for n_words in range(1, max_words):
+            distinct, counts = np.unique(digests[is_phrase & choose(digests)], return_counts=True)
+            yield Tally("", cut_bytes(distinct, np.arange(len(distinct) + 1)), distinct, counts)
+            digests = _extended(digests[:-1], words.digests[n_words:])
+            is_phrase = is_phrase[:-1] & words.continues[n_words - 1 : -1]
+
+
+def _failures(batches: Iterator[pa.RecordBatch], proposed: Broadcast, max_words: int) -> Iterator[Columns]:
+    for tally in _chosen(batches, partial(_unproposed, proposed), max_words):
+        yield {"digest": tally.digests.view(np.int64)}
+
+
+def _as_digests(scope: str, digests: pa.Array, totals: np.ndarray) -> Columns:
+    return {"digest": bytes_of(digests)[0].view(np.int64)}
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        choose = chooser()
-        for words in _words_by_language(batches):
-            digests, is_phrase = words.digests, np.ones(len(words.digests), bool)
-            for n_words in range(1, max_words):
-                distinct, counts = np.unique(digests[is_phrase & choose(digests)], return_counts=True)
-                yield {"digest": distinct.view(np.int64), "n": counts}
-                digests = _extended(digests[:-1], words.digests[n_words:])
-                is_phrase = is_phrase[:-1] & words.continues[n_words - 1 : -1]
 
-    return map_partitions(texts, run, "digest long, n long")
+def _as_phrases(lang: str, phrases: pa.Array, totals: np.ndarray) -> Columns:
+    return {"lang": pa.repeat(lang, len(phrases)), "phrase": phrases, "frequency": totals}
 
 
 def _count(
     batches: Iterator[pa.RecordBatch], proposed: Broadcast, settled: Broadcast | None, max_words: int
-) -> Iterator[Columns]:
+) -> Iterator[Tally]:
     """Count the phrases whose parts are all `proposed`, except those whose parts were all `settled` before."""
     for words in _words_by_language(batches):
         starts, digests = np.arange(len(words.digests)), words.digests
         is_new = np.full(len(starts), settled is None)
-        yield {"lang": [words.lang], "phrase": [""], "n": [is_new.sum()]}
-        yield _tally(words, starts[is_new], 1)
+        if settled is None:
+            yield Tally(words.lang, pa.array([""]), np.zeros(1, np.uint64), np.array([len(starts)]))
+            yield _tally(words, starts, digests, 1)
         for n_words in range(2, max_words + 1):
             is_proposed = proposed.value.holds(digests)
             if settled:
@@ -132,13 +148,15 @@ def _count(
             growing = np.flatnonzero(is_proposed[:-1] & is_proposed[1:] & overlaps_next)
             starts, is_new = starts[growing], is_new[growing] | is_new[growing + 1]
             digests = _extended(digests[growing], words.digests[starts + n_words - 1])
-            yield _tally(words, starts[is_new], n_words)
+            yield _tally(words, starts[is_new], digests[is_new], n_words)
 
 
-def _tally(words: Words, starts: np.ndarray, n_words: int) -> Columns:
-    parts = (words.texts.take(starts + place) for place in range(n_words))
-    phrases, counts = pc.value_counts(pc.binary_join_element_wise(*parts, " ")).flatten()
-    return {"lang": pa.repeat(words.lang, len(phrases)), "phrase": phrases, "n": counts}
+def _tally(words: Words, starts: np.ndarray, digests: np.ndarray, n_words: int) -> Tally:
+    parts = [words.texts.take(starts + place) for place in range(n_words)]
+    phrases = (pc.binary_join_element_wise(*parts, " ") if n_words > 1 else parts[0]).dictionary_encode()
+    numbers, distinct = phrases.indices.to_numpy(), np.empty(len(phrases.dictionary), np.uint64)
+    distinct[numbers] = digests
+    return Tally(words.lang, phrases.dictionary, distinct, np.bincount(numbers))
 
 
 def _extended(phrases: np.ndarray, next_words: np.ndarray) -> np.ndarray:

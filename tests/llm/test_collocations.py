@@ -69,8 +69,9 @@ def docs(spark):
         ({"sample_count": 4, "lowered_count": 4}, range(1, 2)),
         ({"sample_count": 2, "lowered_count": 2}, range(2, 6)),
         ({"filter_bytes": 8}, range(1, 2)),
+        ({"sample_count": 4, "lowered_count": 4, "bucket_bytes": 1000}, range(1, 2)),
     ],
-    ids=["whole corpus as sample", "poor sample", "overfull filter"],
+    ids=["whole corpus as sample", "poor sample", "overfull filter", "many buckets"],
 )
 def test_counts_are_exact_whatever_the_sample_proposes(docs, options, passes):
     phrases = frequent_phrases(docs, min_count=4, **options)
