@@ -14,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hazeline.llm.batches import Columns, bytes_of, cut_bytes, map_partitions, offsets_of, run_offsets
 
@@ -46,6 +47,9 @@ def sum_tallies(
     A task holds the distinct keys of one bucket at a time, however often they were counted, so `n_buckets` should
     grow with the number of keys. It and `buffer_bytes` decide the cost, never the result.
     """
+    # Buckets are few and equally large, so they are dealt out in turn. A hash would give some tasks twice their share.
+    n_tasks = min(n_buckets, int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    n_buckets += -n_buckets % n_tasks
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return (_parcels(tallies, n_buckets) for tallies in _gathered(tally(batches), buffer_bytes))
@@ -56,8 +60,8 @@ def sum_tallies(
             if len(wanted := np.flatnonzero(totals >= min_total)):
                 yield report(scope, keys.take(wanted), totals[wanted])
 
-    parcels = map_partitions(frame, send, _PARCELS).repartition("bucket").sortWithinPartitions("bucket", "scope")
-    return map_partitions(parcels, receive, schema)
+    parcels = map_partitions(frame, send, _PARCELS).repartitionById(n_tasks, F.expr(f"int(bucket % {n_tasks})"))
+    return map_partitions(parcels.sortWithinPartitions("bucket", "scope"), receive, schema)
 
 
 def _gathered(tallies: Iterable[Tally], buffer_bytes: int) -> Iterator[list[Tally]]:

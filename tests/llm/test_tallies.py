@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from hazeline.llm.batches import records
 from hazeline.llm.tallies import BUFFER_BYTES, Tally, _parcels, _totals, sum_tallies
@@ -21,7 +22,7 @@ def summed(frame, n_buckets, **options):
     def report(scope, keys, totals):
         return {"scope": pa.repeat(scope, len(keys)), "key": keys, "n": totals}
 
-    return rows(sum_tallies(frame, tally, report, SCHEMA, n_buckets, **options))
+    return sum_tallies(frame, tally, report, SCHEMA, n_buckets, **options)
 
 
 @pytest.mark.parametrize("n_buckets, buffer_bytes", [(1, 0), (3, 200), (2**40, BUFFER_BYTES)])
@@ -33,7 +34,7 @@ def test_totals_equal_a_plain_count(spark, n_buckets, buffer_bytes):
     for scope, key, n in counts:
         totals[scope, key] += n
     found = summed(spark.createDataFrame(counts, SCHEMA), n_buckets, min_total=5, buffer_bytes=buffer_bytes)
-    assert sorted(found) == sorted((*key, n) for key, n in totals.items() if n >= 5)
+    assert sorted(rows(found)) == sorted((*key, n) for key, n in totals.items() if n >= 5)
 
 
 def test_a_bucket_that_outgrows_the_buffer_is_added_up_in_steps():
@@ -45,5 +46,12 @@ def test_a_bucket_that_outgrows_the_buffer_is_added_up_in_steps():
     assert dict(zip(keys.to_pylist(), totals)) == {b"hot": 30 * 2**31, b"0": 10, b"1": 10, b"2": 10}
 
 
+def test_every_task_gets_equally_many_buckets(spark):
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = spark.createDataFrame([("", "x" * length, 1) for length in range(3 * n_tasks)], SCHEMA)
+    tasks = Counter(rows(summed(counts, n_buckets=2 * n_tasks + 1).select(F.spark_partition_id())))
+    assert list(tasks.values()) == [3] * n_tasks
+
+
 def test_an_empty_table(spark):
-    assert summed(spark.createDataFrame([], SCHEMA), n_buckets=4) == []
+    assert rows(summed(spark.createDataFrame([], SCHEMA), n_buckets=4)) == []
