@@ -18,6 +18,21 @@ def test_csv_reads_back_exactly(spark, out_dir):
     assert rows(OutputFolder(spark, out_dir).write_csv("table", table)) == rows(table)
 
 
+def test_a_long_csv_is_cut_into_files_that_each_have_a_header(spark, out_dir):
+    stored = OutputFolder(spark, out_dir).write_csv("long", spark.range(450_000, numPartitions=1))
+    files = [part.read_text().splitlines() for part in Path(out_dir, "long").glob("*.csv")]
+    assert sorted((lines[0], len(lines) - 1) for lines in files) == [("id", 50_000), ("id", 200_000), ("id", 200_000)]
+    assert fingerprint(stored).first() == fingerprint(spark.range(450_000)).first()
+
+
+def test_a_session_can_ask_for_shorter_csv_files(spark, out_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxRecordsPerFile", "2")
+    table = session.range(5, numPartitions=1).selectExpr("id", "'two\\nlines' AS note")
+    assert rows(OutputFolder(session, out_dir).write_csv("short", table)) == rows(table)
+    assert len(list(Path(out_dir, "short").glob("*.csv"))) == 3
+
+
 def test_an_empty_report_still_has_its_header(spark, out_dir):
     OutputFolder(spark, out_dir).write_report("none", spark.range(5).where("id > 9"))
     assert [part.read_text() for part in Path(out_dir, "none").glob("*.csv")] == ["id\n"]
