@@ -9,6 +9,7 @@ from hazeline.operators.keys import fingerprint
 from hazeline.sources.keyed_table import KeyedTable
 from hazeline.sources.outputs import OutputFolder
 from tests.comparing import rows
+from tests.metrics import measured
 
 
 def test_csv_reads_back_exactly(spark, out_dir):
@@ -94,6 +95,21 @@ def test_a_keyed_table_reads_and_rewrites_only_the_months_that_a_batch_touches(s
     assert rows(table.read()) == expected
 
 
+def test_a_large_change_leaves_the_other_rows_of_a_keyed_table_unshuffled(spark, out_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    before = session.range(1_200_000).selectExpr("id", "false AS is_new")
+    after = before.selectExpr("id", "id % 20 = 0 AS is_new")
+    change = after.where("is_new")
+    table = KeyedTable(OutputFolder(session, out_dir).root / "table", before.schema, ["id"])
+    table.create(before)
+    table.upsert(change, 1)
+
+    for stored, expected in [(table.read(), after), (table.read(matching=change.select("id")), change)]:
+        assert sum(measured(stored, "Exchange", "shuffleRecordsWritten")) < 400_000
+        assert fingerprint(stored).first() == fingerprint(expected).first()
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_path(spark, "work").startswith(shared_folder(spark))
     assert scratch_path(spark, "work") != scratch_path(spark, "work")
