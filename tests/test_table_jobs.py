@@ -53,6 +53,20 @@ def test_the_warehouse_holds_only_accepted_cities_and_answers_sql(spark, awkward
     assert rows(saved) == [("stage_spells", n_events), ("stations_per_city", 3)]
 
 
+def test_a_report_with_a_row_per_reading_is_saved_in_short_files(spark, tmp_path, out_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    data = OutputFolder(session, str(tmp_path / "data"))
+    month = frame(session, "station_days", [reading("a", when, 1.0) for when in days("2022-11-01", "2022-11-30")])
+    readings = month.drop("station_id").crossJoin(session.range(7000).selectExpr("string(id) AS station_id"))
+    empty = {name: frame(session, name, []) for name in ("stations", "stage_events")}
+    data.write_tables({"station_days": readings, **empty})
+
+    saved = warehouse.run_sql_reports(session, data.root.path, out_dir, ["rolling_means"])
+    assert rows(saved) == [("rolling_means", 210_000)]
+    assert sorted(len(pd.read_csv(part)) for part in Path(out_dir, "rolling_means").glob("*.csv")) == [10_000, 200_000]
+
+
 def test_a_repeated_key_stops_publishing_before_any_write(spark, tmp_path, out_dir):
     data_dir = write_tables(
         tmp_path / "data",
