@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazeline.execution import sized_checkpoint
 from hazeline.functions import calendar
 from hazeline.functions.columns import labelled_rows
 from hazeline.functions.numbers import null_count, percent, rounded
@@ -147,9 +148,24 @@ def panel_labels(readings: DataFrame, events: DataFrame, study: Study = DEFAULT_
 
 
 def preview(rows: DataFrame, order: Sequence[str] = ("station_id", "obs_date"), top: int = 5) -> DataFrame:
-    """Each city's first rows. Spark keeps only the top rows of each map task before the shuffle."""
-    place = F.row_number().over(Window.partitionBy("city").orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= top)
+    """Each city's first rows, found without sorting the others.
+
+    The rows that agree up to the last `order` column are hashed into `top` buckets. Each bucket's minimum is
+    the key of another row, so no wanted row comes after the city's `top`-th minimum.
+    """
+
+    def first(frame: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("city").orderBy(*order))
+        return frame.withColumn("place", place).where(F.col("place") <= top)
+
+    *leading, last = "city", *order
+    minima = rows.groupBy(*leading, F.pmod(F.xxhash64(last), max(top, 1))).agg(F.min(last).alias(last))
+    # As one struct, null keys match too.
+    group = F.struct(*leading)
+    bound = F.max(F.when(F.col("place") == top, F.col(last)))
+    bounds = sized_checkpoint(first(minima).groupBy(group.alias("_group")).agg(bound.alias("_bound")))
+    in_reach = (group == F.col("_group")) & F.coalesce(F.col(last) <= F.col("_bound"), F.lit(True))
+    return first(rows.join(bounds, in_reach, "left_semi"))
 
 
 def source_file_summary(readings: DataFrame) -> DataFrame:

@@ -7,11 +7,12 @@ from itertools import accumulate
 import numpy as np
 import pytest
 
-from hazeline.operators import joins, quantiles, sketches
+from hazeline.operators import joins, profiling, quantiles, sketches
 from hazeline.operators.distributions import TAIL_QUANTILES
 from hazeline.operators.nearest import EARTH_RADIUS_KM, nearest_in_city
 from hazeline.operators.ordering import stored_slices, with_ranks, with_running_total
 from tests.comparing import rows
+from tests.metrics import measured
 
 
 @pytest.mark.parametrize("slices", [1, 7, 40])
@@ -31,6 +32,31 @@ def test_ranks_carry_ties_across_slices(spark, slices):
     assert rows(ranked, "name", "place", "rank", "dense_rank") == sorted(expected)
 
 
+@pytest.mark.parametrize("top", [1, 5])
+def test_a_preview_is_exact_with_short_stations_repeats_and_nulls(spark, top):
+    chance = random.Random(top)
+    data, expected = [], []
+    for city in [None, *map(str, range(60))]:
+        stations, days = ([None, *range(chance.choice([1, 3, 40]))][chance.randrange(2) :] for _ in range(2))
+        own = [(city, chance.choice(stations), chance.choice(days)) for _ in range(chance.choice([1, 4, 12, 80]))]
+        ordered = sorted(own, key=lambda row: [-1 if value is None else value for value in row[1:]])
+        data += own
+        expected += [(*row, place) for place, row in enumerate(ordered[:top], 1)]
+
+    first = profiling.preview(spark.createDataFrame(data, "city string, station_id int, obs_date int"), top=top)
+    assert rows(first) == rows(spark.createDataFrame(expected, first.schema))
+
+
+def test_a_preview_does_not_sort_the_whole_table(spark):
+    table = spark.range(400_000, numPartitions=1).selectExpr(
+        "string(id % 50) AS city",
+        "string(id % 100) AS station_id",
+        "date_from_unix_date(int(id div 100)) AS obs_date",
+        "sha1(string(id % 100)) AS source_file",
+    )
+    assert max(measured(profiling.preview(table), "Sort", "peakMemory")) < 16_000_000
+
+
 def test_running_totals_continue_across_slices(spark):
     numbers = spark.range(200).selectExpr("id % 2 AS parity", "id", "id AS amount")
     totals = with_running_total(
