@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from hazeline import reports
 from hazeline.errors import DataError
 from hazeline.execution import checkpoint, concurrently
+from hazeline.functions.columns import labelled_rows
 from hazeline.jobs.deliveries import ingest_station_files
 from hazeline.operators import log_loading, log_rules, warehouse
-from hazeline.operators.joins import union_all
 from hazeline.operators.keys import with_match
 from hazeline.operators.star_schema import relationship_report, star_schema
 from hazeline.sources.event_logs import saved_logs
@@ -57,16 +57,15 @@ def run_sql_reports(
 
     A name that ends in `.sql` is the path of a query of one's own.
     """
-    saved = save_reports(OutputFolder(spark, out_dir), data_dir, names or reports.STANDING_REPORTS)
-    return union_all(
-        rows.agg(F.lit(name).alias("report"), F.count("*").alias("n_rows")) for name, rows in saved.items()
-    )
+    _, counts = save_reports(OutputFolder(spark, out_dir), data_dir, names or reports.STANDING_REPORTS)
+    cells = {name: [F.lit(n_rows).cast("bigint")] for name, n_rows in counts.items()}
+    return spark.range(1, numPartitions=1).select(labelled_rows(["report", "n_rows"], cells))
 
 
-def save_reports(out: OutputFolder, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
-    """Run the reports on a data folder or warehouse, and return them as saved."""
+def save_reports(out: OutputFolder, data_dir: str, names: Sequence[str]) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """Run the reports on a data folder or warehouse. Returns them as saved, and their numbers of rows."""
     reports.open_views(out.spark, data_dir)
-    return out.write_csvs(dict(reports.load_report(out.spark, name) for name in names))
+    return out.write_counted_csvs(dict(reports.load_report(out.spark, name) for name in names))
 
 
 def raw_files_to_reports(
@@ -86,7 +85,7 @@ def raw_files_to_reports(
     out = OutputFolder(spark, out_dir)
     ingest_station_files(spark, raw_dir, registry, out.path("ingested"), study)
     cities = publish_warehouse(spark, out.path("ingested"), out.path("warehouse"), log_dir)
-    saved = save_reports(
+    saved, _ = save_reports(
         OutputFolder(spark, out.path("reports")), out.path("warehouse"), names or reports.STANDING_REPORTS
     )
     published = cities.where("published").select("city")

@@ -67,6 +67,27 @@ def test_a_report_with_a_row_per_reading_is_saved_in_short_files(spark, tmp_path
     assert sorted(len(pd.read_csv(part)) for part in Path(out_dir, "rolling_means").glob("*.csv")) == [10_000, 200_000]
 
 
+def test_reports_are_counted_without_reading_their_files_again(spark, awkward_dir, tmp_path, out_dir):
+    own_queries = {
+        "empty": "SELECT city, count(*) AS n FROM readings WHERE file_year < 0 GROUP BY city",
+        "sorted": "SELECT id FROM range(100) ORDER BY id % 7",
+        "first_three": "SELECT id FROM range(100) LIMIT 3",
+        "line_breaks": r"SELECT * FROM VALUES (1, 'two\nlines'), (NULL, NULL) AS notes(id, note)",
+        "one_column": "SELECT * FROM VALUES ('a'), (''), (NULL) AS notes(`pm2.5 note`)",
+    }
+    for name, query in own_queries.items():
+        (tmp_path / f"{name}.sql").write_text(query)
+    names = ["rolling_means", *(str(tmp_path / f"{name}.sql") for name in own_queries)]
+
+    saved = warehouse.run_sql_reports(spark, awkward_dir, out_dir, names)
+    n_readings = Tables(spark, awkward_dir).readings.count()
+    expected = dict(rolling_means=n_readings, empty=0, sorted=100, first_three=3, line_breaks=2, one_column=2)
+    assert saved.dtypes == [("report", "string"), ("n_rows", "bigint")]
+    assert rows(saved) == sorted(expected.items())
+    assert {name: len(read_report(out_dir, name)) for name in expected} == expected
+    assert saved.inputFiles() == []
+
+
 def test_a_repeated_key_stops_publishing_before_any_write(spark, tmp_path, out_dir):
     data_dir = write_tables(
         tmp_path / "data",
